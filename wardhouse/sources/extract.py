@@ -1,0 +1,94 @@
+"""An extract: a folder with one Parquet table, file or folder, per stage of the flow."""
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
+
+from wardhouse.operators.history import distinct_versions, latest_versions
+from wardhouse.resources import RESOURCES, Resource
+
+_LOAD_FIELDS = [
+    StructField("date", DateType()),
+    StructField("_rescued_data", StringType()),
+    StructField("extraction_timestamp", TimestampType()),
+    StructField("api_url_or_params", StringType()),
+]
+TABLE_SCHEMAS = {
+    "api_endpoints": "base_url string, site_name string",
+    "api_responses": "url string, http_status int, body string",
+    "landed_pages": (
+        "file_id bigint, base_url string, resource_type string, folder_date date, page_no int, "
+        "landed_at timestamp, content string"
+    ),
+    "audit_log": (
+        "run_timestamp timestamp, pipeline_step string, target_catalog string, status string, "
+        "objects_processed string"
+    ),
+}
+
+
+def records_schema(resource: Resource) -> StructType:
+    """The columns of a resource's ``<resource>_records`` table."""
+    return StructType([*resource.schema, *_LOAD_FIELDS])
+
+
+@dataclass(frozen=True)
+class Extract:
+    """Reads ``<folder>/<table>.parquet``."""
+
+    spark: SparkSession
+    folder: str
+
+    def endpoints(self) -> DataFrame:
+        """The ``base_url`` of every site of the server."""
+        return self._table("api_endpoints")
+
+    def responses(self) -> DataFrame:
+        """The server's recorded answer to each URL."""
+        return _spread(self._table("api_responses"), "url")
+
+    def landed_pages(self) -> DataFrame:
+        """An archive of raw files that wait to be loaded, one row per file."""
+        return _spread(self._table("landed_pages"), "file_id")
+
+    def audit_log(self) -> DataFrame:
+        """One row per resource and past fetch run."""
+        return self._table("audit_log")
+
+    def records(self, resource: Resource) -> DataFrame:
+        """Bronze rows: one per delivery of a record."""
+        path = f"{self.folder}/{resource.slug}_records.parquet"
+        return self.spark.read.schema(records_schema(resource)).parquet(path)
+
+    def all_records(self) -> dict[Resource, DataFrame]:
+        return {resource: self.records(resource) for resource in RESOURCES}
+
+    def record_stream(self, resource: Resource) -> DataFrame:
+        """Bronze rows as a stream, each file once."""
+        # A file stream rejects the path of a single file but accepts a pattern that matches it.
+        folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(self.folder))
+        pattern = f"{folder}/{{{resource.slug}_records.parquet}}"
+        return self.spark.readStream.schema(records_schema(resource)).parquet(pattern)
+
+    def changes(self, resource: Resource, through: str | None = None) -> DataFrame:
+        """Every delivery, flattened up to the column ``through``."""
+        return resource.flatten(self.records(resource), through)
+
+    def versions(self, resource: Resource, through: str | None = None) -> DataFrame:
+        """Every version, once."""
+        return distinct_versions(self.changes(resource, through), resource.versioning)
+
+    def current(self, resource: Resource, through: str | None = None) -> DataFrame:
+        """Every record's latest version."""
+        return latest_versions(self.changes(resource, through), resource.versioning)
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
+
+def _spread(texts: DataFrame, key: str) -> DataFrame:
+    """JSON compresses so well that a table can be much work yet too small to split by size."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts if texts.rdd.getNumPartitions() >= cores else texts.repartition(cores, key)
