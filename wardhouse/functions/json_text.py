@@ -15,16 +15,14 @@ def first_character(text: Column) -> Column:
     return F.regexp_extract(text, r"^\s*(\S)", 1)
 
 
-def element_texts(array_text: Column) -> Column:
-    """The elements of a JSON array: strings unquoted, nulls as null and all else as JSON text."""
-    return F.from_json(array_text, "array<string>", _STRICT)
+def element_texts(text: Column) -> Column:
+    """The elements of exactly one JSON array, else null. Strings lose their quotes."""
+    return F.get(_with_end_mark(text, "array<string>"), 0)
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value. Never null."""
-    # The element appended after the text comes second only if the text is one complete value.
-    elements = element_texts(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.size(elements).eqNullSafe(2)
+    return _with_end_mark(text, "string").isNotNull()
 
 
 def is_json_object(text: Column) -> Column:
@@ -35,3 +33,9 @@ def is_json_object(text: Column) -> Column:
 def json_string(text: Column) -> Column:
     """``text`` quoted and escaped as a JSON string."""
     return F.to_json(text.cast("variant"))
+
+
+def _with_end_mark(text: Column, value_type: str) -> Column:
+    """``text`` parsed as the first of two list elements, which only one whole value can be."""
+    marked = F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")), f"array<{value_type}>", _STRICT)
+    return F.get(F.filter(F.array(marked), lambda values: F.size(values) == 2), 0)

@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
-_OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
-_ISO_TIME = rf"^(?!0000)\d{{4}}(?:-\d\d(?:-\d\d(?:{_CLOCK}({_OFFSET})?)?)?)?\z"
-_LOCAL_PART = rf"^[\d-]+(?:{_CLOCK})?"
-_FIRST_INSTANT = "0000-01-01T00:00:00"
+_WITHOUT_OFFSET = r"^\d{4}(?:-\d\d(?:-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)?)?\z"
+_FIRST_INSTANT = "0001-01-01T00:00:00"
 
 
 def parse_instant(text: Column) -> Column:
@@ -20,20 +17,23 @@ def parse_instant(text: Column) -> Column:
 
     A year, month or date means its first instant, and a time without an offset is in UTC.
     """
-    # Nearly all values have seconds and an offset, and the cast alone validates those.
-    # Recognising them by position is several times cheaper than matching the pattern.
-    complete = (
-        (text.substr(5, 1) == "-")
-        & (text.substr(17, 1) == ":")
-        & (text.endswith("Z") | text.substr(-6, 1).isin("+", "-"))
-        & (text >= "0001")
+    # A bare cast would use the session's zone, and take a time without a date for one of today.
+    # So the text is completed first. Most values need nothing, and are told without a pattern.
+    has_offset = (F.instr(text, ":") == 14) & (
+        text.endswith("Z") | text.contains("+") | (F.locate("-", text, 17) > 0)
     )
-    local = F.regexp_extract(text, _LOCAL_PART, 0)
-    completed = F.concat(
-        F.overlay(F.lit(_FIRST_INSTANT), local, 1),
-        F.regexp_replace(F.regexp_extract(text, _ISO_TIME, 1), "^$", "Z"),
+    completed = (
+        F.when((F.instr(text, "-") > 5) | (text < _FIRST_INSTANT[:4]), None)
+        .when(
+            has_offset,
+            F.when(F.locate(":", text, 15) == 17, text).otherwise(F.overlay(text, F.lit(":00"), 17, 0)),
+        )
+        .when(
+            text.rlike(_WITHOUT_OFFSET),
+            F.concat(F.overlay(F.lit(_FIRST_INSTANT), text, 1), F.lit("Z")),
+        )
     )
-    return F.when(complete, text).when(text.rlike(_ISO_TIME), completed).try_cast("timestamp")
+    return completed.try_cast("timestamp")
 
 
 def parse_date(text: Column) -> Column:

@@ -4,15 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from wardhouse.functions.sql_text import literal, quoted
+from wardhouse.functions.sql_text import literal, quoted, type_sql
 
 # The variant types that each scalar column accepts. A cast alone would also take "7" or "yes".
 _ACCEPTED = {"boolean": "^BOOLEAN", "bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
 
 
-def member_sql(value: str, name: str) -> str:
-    """The member with exactly this name, as a variant; null if ``value`` is no object."""
-    return f"try_cast({value} AS STRUCT<{quoted(name)}: VARIANT>).{quoted(name)}"
+def member_sql(value: str, name: str, data_type: DataType) -> str:
+    """The member with exactly this name, cast to ``data_type``; null if ``value`` is no object."""
+    return f"try_cast({value} AS STRUCT<{quoted(name)}: {type_sql(data_type)}>).{quoted(name)}"
 
 
 def members_sql(value: str) -> str:

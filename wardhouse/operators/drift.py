@@ -12,7 +12,7 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from wardhouse.functions.json_text import json_string
 from wardhouse.functions.sql_text import quoted, type_sql
@@ -38,10 +38,10 @@ def rescue_drift(
     """
     carried = [name for name in records.columns if name not in ("record", "record_text")]
     typed = _typed_fields("record", schema, {*carried, *reserved, RESCUED}, depth=0)
-    return records.select(
+    return records.withColumn("_misfits", rescued_values(schema)).select(
         *(F.expr(value).alias(name) for name, value in typed.items()),
         *carried,
-        _rescued_json(rescued_values(schema)).alias(RESCUED),
+        _rescued_json(F.col("_misfits")).alias(RESCUED),
     )
 
 
@@ -91,16 +91,18 @@ def _rescued_json(misfits: Column) -> Column:
         return F.concat(json_string(misfit["path"]), F.lit(":"), value)
 
     members = F.array_join(F.transform(misfits, as_member), ",")
-    return F.nullif(F.concat(F.lit("{"), members, F.lit("}")), F.lit("{}"))
+    return F.when(F.size(misfits) > 0, F.concat(F.lit("{"), members, F.lit("}")))
 
 
 def _typed_fields(
     value: str, schema: StructType, reserved: Collection[str], depth: int
 ) -> dict[str, str]:
-    return {
-        name: _typed(member_sql(value, field.name), field.dataType, depth + 1)
-        for name, field in _by_column_name(schema, reserved).items()
-    }
+    def typed(field: StructField) -> str:
+        if _casts_exactly(field.dataType):
+            return member_sql(value, field.name, field.dataType)
+        return _typed(member_sql(value, field.name, VariantType()), field.dataType, depth + 1)
+
+    return {name: typed(field) for name, field in _by_column_name(schema, reserved).items()}
 
 
 def _by_column_name(schema: StructType, reserved: Collection[str]) -> dict[str, StructField]:
@@ -118,8 +120,6 @@ def _by_column_name(schema: StructType, reserved: Collection[str]) -> dict[str,
 
 def _typed(value: str, expected: DataType, depth: int) -> str:
     """SQL for the part of the variant ``value`` that fits ``expected``."""
-    if _casts_exactly(expected):
-        return f"try_cast({value} AS {type_sql(expected)})"
     if isinstance(expected, ArrayType):
         item = f"item{depth}"
         typed_item = _typed(item, expected.elementType, depth + 1)

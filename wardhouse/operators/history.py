@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.ordered import running_max, with_next, with_previous, with_running
 from wardhouse.operators.rows import greatest_per_key, having
+from wardhouse.operators.skew import is_crowded
 
 START = "__START_AT"
 END = "__END_AT"
@@ -77,32 +78,40 @@ def latest_versions(changes: DataFrame, versioning: Versioning) -> DataFrame:
 def version_history(changes: DataFrame, versioning: Versioning) -> DataFrame:
     """One row per version, closed by the key's next version.
 
-    The payload is shuffled once, by version. Only keys and sequence values are put in order.
+    The keys are counted first. Ordinary ones are deduplicated and ordered in a single shuffle.
+    Crowded ones are deduplicated before their shuffle and ordered in slices.
     """
-    timeline = usable_changes(changes, versioning).select(*versioning.version).distinct()
-    ends = with_next(timeline, versioning.keys, [versioning.sequence], {END: versioning.sequence})
+    keys, sequence = versioning.keys, versioning.sequence
+    crowded = is_crowded(having(changes, *keys), keys)
+    ordinary = distinct_versions(changes.where(~crowded).repartition(*keys), versioning)
+    in_order = Window.partitionBy(*keys).orderBy(sequence)
+    sliced = with_next(
+        distinct_versions(changes.where(crowded), versioning), keys, [sequence], {END: sequence}
+    )
     return (
-        distinct_versions(changes, versioning)
-        .join(having(ends, END), versioning.version, "left")
-        .select(*changes.columns, F.col(versioning.sequence).alias(START), END)
+        ordinary.withColumn(END, F.lead(sequence).over(in_order))
+        .unionByName(sliced)
+        .select(*changes.columns, F.col(sequence).alias(START), END)
     )
 
 
-def revised_versions(history: DataFrame, changes: DataFrame, versioning: Versioning) -> DataFrame:
-    """The history rows that ``changes`` add or may alter, to be upserted by version.
+def with_affected_versions(
+    changes: DataFrame, history: DataFrame, versioning: Versioning
+) -> DataFrame:
+    """``changes`` and the stored versions that they may replace or close.
 
-    Stored versions that ended before a key's earliest change cannot be affected and are not read
-    any further, so a long history costs little when its changes arrive in order.
+    Upserting the history of these rows gives the same table as a rebuild. Versions that ended
+    before a key's earliest change are left out, so a long history costs little to extend.
     """
     earliest = (
-        usable_changes(changes, versioning)
+        having(changes, *versioning.keys)
         .groupBy(*versioning.keys)
         .agg(F.min(versioning.sequence).alias("_earliest"))
     )
     affected = lookup(history, earliest, versioning.keys, "inner").where(
         F.col(END).isNull() | (F.col(END) > F.col("_earliest"))
     )
-    return version_history(changes.unionByName(affected.select(*changes.columns)), versioning)
+    return changes.unionByName(affected.select(*changes.columns))
 
 
 def merge_actions(before: DataFrame, after: DataFrame, versioning: Versioning) -> DataFrame:

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.json_text import element_texts, first_character, is_json
 
+_NO_RECORDS = r"^\s*+(?:\[\s*+\]\s*+)?\z"
+
 
 def page_state(content: Column) -> Column:
     """``empty`` (blank or ``[]``), ``array``, ``object`` (a lone record) or ``corrupt``."""
     opening = first_character(content)
     return (
-        F.when(content.rlike(r"^\s*+(?:\[\s*+\]\s*+)?\z"), "empty")
+        F.when(content.rlike(_NO_RECORDS), "empty")
         .when(~is_json(content), "corrupt")
         .when(opening == "[", "array")
         .when(opening == "{", "object")
@@ -24,27 +26,23 @@ def split_records(pages: DataFrame) -> DataFrame:
     Adds ``record_pos`` from 0, the JSON text ``record_text`` and the variant ``record``. A corrupt
     page, or an element that is no object, keeps its text in a row whose ``record`` is null.
     """
-    content, state = F.col("content"), F.col("_state")
-    listed = F.arrays_zip(
-        element_texts(content).alias("text"),
-        F.try_parse_json(content).try_cast("array<variant>").alias("value"),
-    )
+    content, text, value = F.col("content"), F.col("_element.text"), F.col("_element.value")
+    values = F.coalesce(F.try_parse_json(content).try_cast("array<variant>"), F.array())
+    listed = F.arrays_zip(element_texts(content).alias("text"), values.alias("value"))
     whole = F.array(F.struct(content.alias("text"), F.lit(None).cast("variant").alias("value")))
-    elements = F.when(state == "array", listed).when(state != "empty", whole)
-    # A record that repeats a member name cannot become a variant, and neither can its page.
-    # The page's other records are then parsed one by one.
-    parsed = F.coalesce("_element.value", F.when(state != "corrupt", F.try_parse_json("_element.text")))
+    elements = F.when(~content.rlike(_NO_RECORDS), F.coalesce(listed, whole))
+    # Besides lone records, this parses those of a page that cannot become one variant because
+    # some record in it repeats a member name. Only that record then counts as corrupt.
+    parsed = F.coalesce(value, F.when(is_json(text), F.try_parse_json(text)))
     is_object = F.col("_parsed").try_cast("struct<>").isNotNull()
-    quoted_again = F.when(~is_object, F.to_json("_element.value"))
     return (
-        pages.withColumn("_state", page_state(content))
-        .select("*", F.posexplode(elements).alias("record_pos", "_element"))
+        pages.select("*", F.posexplode(elements).alias("record_pos", "_element"))
         .withColumn("_parsed", parsed)
         .withColumns(
             {
-                "record_text": F.coalesce(quoted_again, "_element.text"),
+                "record_text": F.coalesce(F.when(~is_object, F.to_json(value)), text),
                 "record": F.when(is_object, F.col("_parsed")),
             }
         )
-        .drop("content", "_state", "_element", "_parsed")
+        .drop("content", "_element", "_parsed")
     )

@@ -96,7 +96,7 @@ def layer_reconciliation(bronze: Mapping[Resource, DataFrame]) -> DataFrame:
     Only conditions can stay unpublished: they reach their mart through a known encounter.
     """
     usable = F.isnotnull("id") & F.isnotnull("updated_at")
-    totals = (
+    records = (
         deliveries(bronze)
         .groupBy(*VERSION)
         .agg(F.count("*").alias("rows"))
@@ -105,18 +105,15 @@ def layer_reconciliation(bronze: Mapping[Resource, DataFrame]) -> DataFrame:
             F.sum("rows").alias("rows"),
             F.sum(F.when(usable, F.col("rows"))).alias("usable"),
             F.count_if(usable).alias("versions"),
-        )
-        .groupBy("resource_type")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("rows", "usable", "versions")),
-            F.count_if(F.col("versions") > 0).alias("records"),
+            F.max(usable).cast("int").alias("records"),
         )
     )
+    resources = listing(records.sparkSession, "resource_type", [kind.name for kind in bronze])
+    counts = ["rows", "usable", "versions", "records", "unpublished"]
     return (
-        listing(totals.sparkSession, "resource_type", [resource.name for resource in bronze])
-        .join(totals, "resource_type", "left")
-        .join(_conditions_without_encounter(bronze), "resource_type", "left")
-        .fillna(0)
+        stack([resources, records, _conditions_without_encounter(bronze)])
+        .groupBy("resource_type")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
         .selectExpr(
             "resource_type",
             "rows AS bronze_rows",
@@ -168,8 +165,7 @@ def _conditions_without_encounter(bronze: Mapping[Resource, DataFrame]) -> DataF
     return (
         latest_versions(conditions, CONDITION.versioning)
         .groupBy(reference_id("encounter_reference").alias("encounter_id"))
-        .count()
+        .agg(F.count("*").alias("unpublished"))
         .join(encounters.select("encounter_id").distinct(), "encounter_id", "left_anti")
-        .groupBy(F.lit(CONDITION.name).alias("resource_type"))
-        .agg(F.sum("count").alias("unpublished"))
+        .withColumn("resource_type", F.lit(CONDITION.name))
     )

@@ -14,6 +14,8 @@ from wardhouse.resources import Resource
 HLL_PRECISION = 14
 # A quantile's rank is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 2000
+# Every input split makes a sketch. They are merged in this many groups first, not all in one task.
+MERGE_LANES = 256
 
 
 def distinct_patients(observations: DataFrame) -> DataFrame:
@@ -58,18 +60,28 @@ def heavy_patients(bronze: Mapping[Resource, DataFrame], share: float = 0.01) ->
     """The patient references that hold about ``share`` or more of a resource's bronze rows.
 
     All with at least ``share`` are reported, and none with less than half of it. A frequent-items
-    sketch with 50 / ``share`` counters is off by less than a tenth of ``share``, so cutting at
+    sketch with 15 / ``share`` counters is off by less than a quarter of ``share``, so cutting at
     three quarters keeps both promises.
     """
-    top = F.expr(f"approx_top_k(reference, {int(2 / share)}, {int(50 / share)})")
+    counters, candidates = int(15 / share), int(2 / share)
     references = stack(
         rows.select(F.lit(resource.name).alias("resource_type"), "subject.reference")
         for resource, rows in bronze.items()
     )
     return (
         having(references, "reference")
+        .withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("resource_type", "lane")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(reference, {counters}) AS sketch"),
+            F.count("*").alias("total_rows"),
+        )
         .groupBy("resource_type")
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+            F.sum("total_rows").alias("total_rows"),
+        )
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {candidates})"))
         .select(
             "resource_type", F.inline("top").alias("patient_reference", "approx_rows"), "total_rows"
         )

@@ -96,6 +96,12 @@ class Resource:
         known = [*self._identity, *self.attributes, *self.bronze_only]
         return reduce(merge_types, (attribute.schema for attribute in known))
 
+    @property
+    def bronze_columns(self) -> list[str]:
+        """The bronze columns that ``flatten`` reads."""
+        roots = (attribute.schema.names[0] for attribute in [*self._identity, *self.attributes])
+        return [*dict.fromkeys(roots), *AUDIT_COLUMNS]
+
     def flat_schema(self) -> StructType:
         """The columns that ``flatten`` returns."""
         columns = {a.name: a.data_type for a in [*self._identity, *self.attributes]} | _AUDIT_TYPES

@@ -20,6 +20,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """What lies directly in this folder; nothing if it is missing."""
         if not self.exists():
@@ -40,15 +44,18 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create this file in one step, so that a crash never leaves half of it."""
-        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")._path
-        stream = self._system.create(draft, False)
+    def write_text(self, text: str) -> None:
+        stream = self._system.create(self._path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path):
+
+    def create_atomically(self, text: str) -> None:
+        """Create this file in one step, so that a crash never leaves half of it."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+        draft.write_text(text)
+        if not self._system.rename(draft._path, self._path):
             raise OSError(f"Could not create {self.path}")
 
 

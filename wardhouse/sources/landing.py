@@ -17,6 +17,8 @@ from wardhouse.concurrency import side_by_side
 from wardhouse.sources.files import Location
 from wardhouse.sources.paging import page_records
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FILES_PER_PACK = 10_000
 _PACKED = "packed_file"
 _PACKED_SCHEMA = f"{_PACKED} struct<file_id: bigint, landed_micros: bigint, content: string>"
 
@@ -25,11 +27,20 @@ _PACKED_SCHEMA = f"{_PACKED} struct<file_id: bigint, landed_micros: bigint, cont
 class LandingZone:
     root: Location
 
+    def __post_init__(self) -> None:
+        # Unless told otherwise, Spark lists with one task per folder, three times for each batch.
+        spark = self.root.spark
+        if spark.conf.get(_LISTING_TASKS, None) is None:
+            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+
     def land(self, pages: DataFrame, resource_types: Sequence[str]) -> None:
         """Write the resources of every fetched page that has entries as one JSON array."""
         line = F.concat(F.lit("["), F.array_join(page_records(), ","), F.lit("]"))
         lines = pages.where("entries IS NOT NULL").select(
-            "resource_type", F.col("fetch_date").alias("date"), line.alias("line")
+            "resource_type",
+            F.col("fetch_date").alias("date"),
+            F.col("base_url").alias("share"),
+            line.alias("line"),
         )
         self._append(lines, resource_types)
 
@@ -41,11 +52,12 @@ class LandingZone:
         lines = archive.select(
             "resource_type",
             F.col("folder_date").alias("date"),
+            F.expr(f"file_id DIV {_FILES_PER_PACK}").alias("share"),
             F.to_json(F.struct(packed.alias(_PACKED))).alias("line"),
         )
         self._append(lines, pending)
         for kind in pending:
-            receipts[kind].create_text("")
+            receipts[kind].write_text("")
 
     def read(self, resource_type: str) -> DataFrame:
         """Every page: its ``content``, folder ``date`` and ``source_file``.
@@ -66,12 +78,16 @@ class LandingZone:
         return folder.path
 
     def _append(self, lines: DataFrame, resource_types: Sequence[str]) -> None:
+        """Write few files per day, and yet share a day with many pages among many tasks."""
+        spark = self.root.spark
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
         def write(resource_type: str) -> None:
-            own = lines.where(F.col("resource_type") == resource_type).select("date", "line")
-            writer = own.hint("rebalance", "date").write.mode("append").partitionBy("date")
-            writer.text(self._folder(resource_type))
+            own = lines.where(F.col("resource_type") == resource_type)
+            writer = own.repartition(tasks, "date", "share").select("date", "line").write
+            writer.mode("append").partitionBy("date").text(self._folder(resource_type))
 
-        side_by_side(self.root.spark, write, resource_types)
+        side_by_side(spark, write, resource_types)
 
 
 def _pages(lines: DataFrame) -> DataFrame:

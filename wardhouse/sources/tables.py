@@ -4,6 +4,7 @@ Each table has one writer at a time.
 """
 
 import hashlib
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from wardhouse.sources.files import Location, OwnFolder
 # Marks a staged upsert as complete, and one left by an earlier run as applied.
 _READY = "_READY"
 _APPLIED = "_APPLIED"
+_LAST_WRITE = "_LAST_WRITE"
 
 
 @dataclass(frozen=True, eq=False)
@@ -63,6 +65,11 @@ class Table:
         """Whether nothing was ever written."""
         return not self.folder.has_match("[!_.]*")
 
+    def last_write(self) -> str | None:
+        """A token that changes whenever a write to a partitioned table begins."""
+        token = self.folder / _LAST_WRITE
+        return token.read_text() if token.exists() else None
+
     def append(self, rows: DataFrame) -> None:
         self._insert(rows, overwrite=False)
 
@@ -85,7 +92,7 @@ class Table:
         incoming = self._staged(stage)
         kept = self._partitions_of(incoming).join(incoming, list(keys), "left_anti")
         kept.write.mode("append").parquet(stage.path)
-        (stage / _READY).create_text("")
+        (stage / _READY).write_text("")
         self.overwrite(self._staged(stage))
         stage.discard(_READY)
 
@@ -106,7 +113,7 @@ class Table:
             stage = self.staging / name
             if (stage / _READY).exists() and not (stage / _APPLIED).exists():
                 self.overwrite(self._staged(stage))
-                (stage / _APPLIED).create_text("")
+                (stage / _APPLIED).write_text("")
 
     @property
     def _derived(self) -> dict[str, Column]:
@@ -127,6 +134,8 @@ class Table:
         return self._visible(stored)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        if self.partitioning:
+            (self.folder / _LAST_WRITE).write_text(uuid.uuid4().hex)
         if self._derived:
             # Rebalancing gives small partitions one file each and splits large ones.
             rows = rows.withColumns(self._derived).hint("rebalance", *self._derived)

@@ -14,8 +14,8 @@ from wardhouse.operators.history import (
     Versioning,
     collapse_unchanged,
     latest_versions,
-    revised_versions,
     version_history,
+    with_affected_versions,
 )
 from wardhouse.operators.joins import lookup
 from wardhouse.resources import Resource
@@ -28,10 +28,10 @@ _VALIDITY = [StructField(START, TimestampType()), StructField(END, TimestampType
 def merge_history(history: Table, changes: DataFrame, versioning: Versioning) -> None:
     """Put each change in its place among the stored versions and adjust the one before it."""
     if history.is_empty():
-        revised = version_history(changes, versioning)
-    else:
-        revised = revised_versions(history.read(), changes, versioning)
-    history.upsert(revised, versioning.version)
+        history.upsert(version_history(changes, versioning), versioning.version)
+        return
+    with cached(with_affected_versions(changes, history.read(), versioning)) as affected:
+        history.upsert(version_history(affected, versioning), versioning.version)
 
 
 def merge_latest(latest: Table, changes: DataFrame, versioning: Versioning) -> None:
@@ -69,7 +69,8 @@ def keep_history(database: Database, resource: Resource, bronze: DataFrame) -> T
     """Merge the new rows of a ``bronze`` stream into the resource's silver table."""
     history = history_table(database, resource)
     _merge_stream(
-        resource.flatten(bronze),
+        resource,
+        bronze,
         lambda changes: merge_history(history, changes, resource.versioning),
         database.checkpoint(f"silver_{resource.slug}"),
     )
@@ -80,7 +81,8 @@ def keep_latest(database: Database, resource: Resource, bronze: DataFrame) -> Ta
     """Upsert the new rows of a ``bronze`` stream into a table of each record's latest state."""
     latest = latest_table(database, resource)
     _merge_stream(
-        resource.flatten(bronze),
+        resource,
+        bronze,
         lambda changes: merge_latest(latest, changes, resource.versioning),
         database.checkpoint(f"current_{resource.slug}"),
     )
@@ -111,13 +113,13 @@ def keep_change_only_history(
         versions = lookup(history.read(), changed, versioning.keys, "left_semi")
         compact.upsert(collapse_unchanged(versions, versioning, untracked), versioning.keys)
 
-    _merge_stream(resource.flatten(bronze), merge, database.checkpoint(name))
+    _merge_stream(resource, bronze, merge, database.checkpoint(name))
     return compact
 
 
-def _merge_stream(changes: DataFrame, merge: Callable[[DataFrame], None], checkpoint: str) -> None:
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
-            merge(batch)
-
-    drain(changes, write_batch, checkpoint)
+def _merge_stream(
+    resource: Resource, bronze: DataFrame, merge: Callable[[DataFrame], None], checkpoint: str
+) -> None:
+    # Flattening inside the batch lets a step that needs only the keys skip parsing the rest.
+    needed = bronze.select(*resource.bronze_columns)
+    drain(needed, lambda batch, _batch_id: merge(resource.flatten(batch)), checkpoint)

@@ -1,8 +1,9 @@
 """The warehouse: a landing zone and bronze, silver and gold tables under one root folder."""
 
+import hashlib
 import json
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import partial
 from urllib.parse import quote
 
@@ -104,10 +105,19 @@ class Warehouse:
         """Merge the bronze rows appended since the last merge into the history."""
         return keep_history(self.database, resource, self.bronze_stream(resource))
 
-    def publish(self, mart: Mart, as_of: date | None = None) -> Table:
-        """Rebuild a gold table from the current rows of its silver tables."""
-        current = [current_rows(self.silver(resource).read()) for resource in mart.sources]
-        return self.database.publish(mart.name, mart.rows(current, as_of), mart.comment, "gold")
+    def publish(self, mart: Mart, as_of: date | None = None, force: bool = False) -> Table:
+        """Rebuild a gold table from current silver rows, if they or the day have changed."""
+        day = (as_of or datetime.now(UTC).date()) if mart.dated else None
+        sources = [self.silver(resource) for resource in mart.sources]
+        rows = mart.rows([current_rows(silver.read()) for silver in sources], day)
+        gold = self.database.table(mart.name, rows.schema, mart.comment, "gold")
+        # The receipt lies among the table's files, so the next overwrite takes it away with them.
+        inputs = repr([day, *(silver.last_write() for silver in sources)])
+        receipt = gold.folder / f"_BUILT_FROM_{hashlib.sha256(inputs.encode()).hexdigest()}"
+        if force or not receipt.exists():
+            gold.overwrite(rows)
+            receipt.write_text("")
+        return gold
 
     def bronze(self, resource: Resource) -> Table:
         """A resource's bronze table. Opening it for the first time freezes its schema."""
@@ -125,6 +135,10 @@ class Warehouse:
     def silver(self, resource: Resource) -> Table:
         return history_table(self.database, resource)
 
+    def current(self, resource: Resource) -> DataFrame:
+        """Every record's latest version, as the functions in ``wardhouse.plans`` expect it."""
+        return current_rows(self.silver(resource).read())
+
     def file_metrics(self) -> Table:
         schema = StructType.fromDDL(_FILE_METRICS)
         return self.database.table("file_metrics", schema, "What each raw file held", "ops", BY_LOAD)
@@ -141,7 +155,7 @@ class Warehouse:
         """Store ``schema`` for all later loads, unless one is stored. Returns the stored one."""
         stored = self._schema_file(resource_type)
         if not stored.exists():
-            stored.create_text(schema.json())
+            stored.create_atomically(schema.json())
         return StructType.fromJson(json.loads(stored.read_text()))
 
     def _schema_file(self, resource_type: str) -> Location:

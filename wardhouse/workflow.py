@@ -54,16 +54,24 @@ def run_day(
 
 
 def ingest(warehouse: Warehouse, api: PagedApi, plan: DataFrame, run: FetchRun) -> DataFrame:
-    """Fetch the chains of ``plan``, land their pages and log the run. Returns all requests.
+    """Land the chains of ``plan`` and log the run. Returns all requests.
 
-    A failed request ends its own chain only, and the pages before it still land. The run is
-    logged last, so the audit log never vouches for files that are not there.
+    The run is logged last, so the audit log never vouches for files that are not there.
+    """
+    pages = land_chains(warehouse, api, plan, run)
+    log_run(warehouse.database, pages, run)
+    return pages
+
+
+def land_chains(warehouse: Warehouse, api: PagedApi, plan: DataFrame, run: FetchRun) -> DataFrame:
+    """Fetch the chains of ``plan``, land their pages and record failures. Returns all requests.
+
+    A failed request ends its own chain only, and the pages before it still land.
     """
     pages = materialize(api.fetch(plan, run.max_pages), "pages")
     warehouse.landing.land(pages, run.resource_types)
     failed = pages.where("error IS NOT NULL").select(*CHAIN, "page_no", "url", "error")
     failed_chains(warehouse.database).append(failed.withColumn("run_timestamp", F.lit(run.started)))
-    log_run(warehouse.database, pages, run)
     return pages
 
 
