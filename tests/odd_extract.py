@@ -64,6 +64,7 @@ _DAMAGED_PAGES = [
     '"text"',
     "<html>\n</html>",
     '[{"id": "cut',
+    '[{"id": "}], \\"{"}, null, {"id": "\U0001f600", "x": [{}]}, {"id": "}, cut\\',
     '[{"id": "x"}] trailing',
     '{"id": "x"}{"id": "y"}',
     "[{'id': 'x'}]",
@@ -80,7 +81,9 @@ def write_odd_extract(folder: Path, seed: int = 7) -> str:
         table.mkdir()
         rows = maker.bronze_rows(resource)
         for part in range(FILES_PER_TABLE):
-            pq.write_table(records_table(resource, rows[part::FILES_PER_TABLE]), table / f"{part}.parquet")
+            pq.write_table(
+                records_table(resource, rows[part::FILES_PER_TABLE]), table / f"{part}.parquet"
+            )
     sites = [f"https://site-{number}.example/r4" for number in range(4)]
     _write(folder, "api_endpoints", [(site, None) for site in sites])
     _write(folder, "api_responses", maker.responses(sites))
@@ -104,7 +107,9 @@ def records_table(resource: Resource, rows: list[dict]) -> pa.Table:
 def _write(folder: Path, name: str, rows: list[tuple]) -> None:
     columns = [column.split() for column in TABLE_SCHEMAS[name].split(", ")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    table = pa.Table.from_pylist(
+        [dict(zip(schema.names, row, strict=True)) for row in rows], schema
+    )
     pq.write_table(table, folder / f"{name}.parquet")
 
 
@@ -131,9 +136,13 @@ class _Maker(random.Random):
         if self.chance(0.05):
             return self.choice(["2025", "2025-03", "1969-12-31T23:30:00", "2025-02-15T00:00+00:00"])
         days = self.choice([-240, -90, -30, -7, -1, 0, 0, 1, 2, 7, 14, 30, 31, 90, 136])
-        instant = datetime(2025, 2, 15) + timedelta(days, microseconds=self.choice([0, 0, 0, 1, -1]))
+        instant = datetime(2025, 2, 15) + timedelta(
+            days, microseconds=self.choice([0, 0, 0, 1, -1])
+        )
         elsewhere = instant + timedelta(hours=5, minutes=30)
-        spellings = [f"{instant.isoformat()}Z", instant.isoformat(), f"{elsewhere.isoformat()}+05:30"]
+        spellings = [
+            f"{instant.isoformat()}Z", instant.isoformat(), f"{elsewhere.isoformat()}+05:30"
+        ]
         return self.choice([*spellings, f"{instant:%Y-%m-%dT%H:%M:%S.%f}999Z"])
 
     def value(self, data_type: DataType, path: str):
@@ -151,7 +160,9 @@ class _Maker(random.Random):
         if path.endswith("reference"):
             return self.reference("Encounter" if path.startswith("encounter") else "Patient")
         if path == "birthDate":
-            return self.choice(["1980", "1980-01-01", "1935-06-30T23:00:00-05:00", "2031-05", "n/a"])
+            return self.choice(
+                ["1980", "1980-01-01", "1935-06-30T23:00:00-05:00", "2031-05", "n/a"]
+            )
         if path == "effectiveDateTime" or path.split(".")[-1] in _TIME_FIELDS:
             return self.time()
         return self.choice(_VOCABULARIES.get(path, _WORDS))
@@ -197,7 +208,9 @@ class _Maker(random.Random):
             pages = [[self.drifted(self.record(resource)) for _ in range(6)] for _ in range(12)]
             texts = [json.dumps(page, ensure_ascii=self.chance(0.5)) for page in pages]
             for text in [*texts, texts[0], json.dumps(pages[0][0]), *_DAMAGED_PAGES]:
-                landed = datetime(2025, 6, self.choice([27, 28, 29]), self.choice([0, 23]), tzinfo=UTC)
+                landed = datetime(
+                    2025, 6, self.choice([27, 28, 29]), self.choice([0, 23]), tzinfo=UTC
+                )
                 folder = self.choice([date(2025, 6, 26), date(2024, 1, 31)])
                 rows.append((3 * len(rows), sites[0], resource.name, folder, 1, landed, text))
         return rows
@@ -224,7 +237,9 @@ class _Maker(random.Random):
         links = [{"relation": "self", "url": first_url}, None, {"relation": "Next", "url": "x"}]
 
         def bundle(*onward: dict, entry=entries) -> tuple:
-            body = {"link": [*links, *({"relation": "next"} | link for link in onward)], "entry": entry}
+            body = {
+                "link": [*links, *({"relation": "next"} | link for link in onward)], "entry": entry
+            }
             return 200, json.dumps(body, indent=self.choice([None, 1]))
 
         if not last:

@@ -95,17 +95,20 @@ def load(files: list[dict], schemas: dict[str, StructType] = KNOWN_SCHEMAS) -> I
         schema = schemas[file["resource_type"]]
         for position, (record, text) in enumerate(elements(file["content"])):
             is_object = isinstance(record, dict)
+            found = misfits(record, schema) if is_object else [("_corrupt", "corrupt", text)]
             yield file | {
                 "record_pos": position,
                 "is_object": is_object,
                 "fields": typed(record if is_object else {}, schema),
-                "misfits": list(misfits(record, schema)) if is_object else [("_corrupt", "corrupt", text)],
+                "misfits": list(found),
             }
 
 
 def objects(files: list[dict], resource_type: str) -> list[dict]:
     own = (file for file in files if file["resource_type"] == resource_type)
-    return [record for file in own for record, _ in elements(file["content"]) if type(record) is dict]
+    return [
+        record for file in own for record, _ in elements(file["content"]) if type(record) is dict
+    ]
 
 
 def infer(values: list, known: DataType | None = None) -> DataType:
@@ -131,7 +134,9 @@ def infer(values: list, known: DataType | None = None) -> DataType:
 
 def bundles(data_dir: str) -> dict[str, dict]:
     """The body of every successful response by URL."""
-    answers = (row for row in read_rows(data_dir, "api_responses") if (row["http_status"] or 400) < 400)
+    answers = (
+        row for row in read_rows(data_dir, "api_responses") if (row["http_status"] or 400) < 400
+    )
     bodies = {row["url"]: parse(row["body"]) for row in answers}
     return {url: body for url, body in bodies.items() if isinstance(body, dict)}
 
@@ -158,7 +163,8 @@ def as_record_tables(files: list[dict], source_url: str) -> dict[str, pa.Table]:
     records = list(load(files))
     return {
         f"{resource.slug}_records": records_table(
-            resource, [row(record) for record in records if record["resource_type"] == resource.name]
+            resource,
+            [row(record) for record in records if record["resource_type"] == resource.name],
         )
         for resource in RESOURCES
     }

@@ -19,7 +19,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_job_takes_parameters_and_writes_its_result(spark, odd_dir, tmp_path):
-    command = ["run", "daily_inpatient_census", "--data", odd_dir, "--output", str(tmp_path / "out")]
+    command = [
+        "run", "daily_inpatient_census", "--data", odd_dir, "--output", str(tmp_path / "out")
+    ]
     assert cli.main([*command, "--set", "first_day=2025-06-24"]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 7
     with pytest.raises(SystemExit, match="first_day, last_day"):
@@ -31,7 +33,8 @@ def test_daily_run_publishes_despite_failed_chains_and_backfill_fills_gaps(
 ):
     def answer(day):
         record = {"id": f"made-up-{day}", "meta": {"lastUpdated": day}}
-        return f"{SITE}/Patient?_lastUpdated={day}", [(200, json.dumps({"entry": [{"resource": record}]}))]
+        body = json.dumps({"entry": [{"resource": record}]})
+        return f"{SITE}/Patient?_lastUpdated={day}", [(200, body)]
 
     client = HttpClient(opener=answering(dict(map(answer, ["2025-03-01", "2025-03-10"]))))
     monkeypatch.setattr(cli, "_api", lambda _options: LiveApi(client, connections=2))

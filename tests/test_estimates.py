@@ -78,9 +78,13 @@ def test_all_heavy_references_and_no_light_ones_are_reported(job, result_of, any
 
 @for_job("length_of_stay_model")
 def test_every_later_stay_gets_a_length(job, result_of, any_dir):
-    later = [stay for stay in defined("inpatient_stays", any_dir) if stay["admission_time"] >= CUTOFF]
+    later = [
+        stay for stay in defined("inpatient_stays", any_dir) if stay["admission_time"] >= CUTOFF
+    ]
     rows = rows_of(result_of(job))
-    assert_same_rows([row[:2] for row in rows], [(s["encounter_id"], actual_days(s)) for s in later])
+    assert_same_rows(
+        [row[:2] for row in rows], [(s["encounter_id"], actual_days(s)) for s in later]
+    )
     assert all(0 <= predicted < float("inf") for *_, predicted in rows)
 
 
@@ -144,6 +148,7 @@ def test_risk_model_ranks_readmitted_stays_higher(spark, data_root):
     scored = estimates.readmission_risk_model(spark, str(data_root / "sf0.1"))
     settled = scored.where(F.col("discharge_time") < datetime(2025, 5, 25, tzinfo=UTC)).collect()
     returned, stayed_away = (
-        np.array([row.risk for row in settled if row.readmitted == label]) for label in (True, False)
+        np.array([row.risk for row in settled if row.readmitted == label])
+        for label in (True, False)
     )
     assert (np.sign(returned[:, None] - stayed_away[None]).mean() + 1) / 2 >= 0.6

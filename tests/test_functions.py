@@ -59,9 +59,12 @@ def test_calendar_parts_are_utc_also_before_1970(spark):
 
 def test_reference_ids_are_positional(spark):
     expected = dict.fromkeys(["Patient/1", "Group/1", "Patient/1/_history/2"], "1")
-    expected |= {"https://h/Patient/1": "", "Patient/": "", "Patient/1 ": "1 ", "#p": None, None: None}
+    expected |= {"https://h/Patient/1": "", "Patient/": "", "Patient/1 ": "1 "}
+    expected |= dict.fromkeys(["#p", "urn:uuid:1", None])
     assert evaluate(spark, reference_id, expected) == expected
-    assert evaluate(spark, named_id, expected) == {text: id or None for text, id in expected.items()}
+    assert evaluate(spark, named_id, expected) == {
+        text: id or None for text, id in expected.items()
+    }
 
 
 def test_age_is_unrounded_and_defaults_to_today(spark):

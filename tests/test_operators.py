@@ -57,7 +57,9 @@ def instant(chance):
     """Times on both sides of 1970 that often tie or miss each other by a microsecond."""
     if chance.random() < 0.05:
         return None
-    return EPOCH + timedelta(hours=chance.randint(-20, 20), microseconds=chance.choice([0, 0, 1, -1]))
+    return EPOCH + timedelta(
+        hours=chance.randint(-20, 20), microseconds=chance.choice([0, 0, 1, -1])
+    )
 
 
 @pytest.fixture
@@ -99,7 +101,9 @@ def test_as_of_joins(spark, chance, probes):
     marked = spark.createDataFrame(marks, "key string, marked timestamp, mark int")
     latest, following = [], []
     for key, time, probe in probes:
-        own = [(at, mark) for other, at, mark in marks if None not in (key, time, at) and other == key]
+        own = [
+            (at, mark) for other, at, mark in marks if None not in (key, time, at) and other == key
+        ]
         latest.append((probe, max((m for m in own if m[0] <= time), default=(0, None))[1]))
         following.append((probe, min((m for m in own if m[0] > time), default=(0, None))[1]))
     arguments = probe_frame(spark, probes), marked, ["key"], "time", "marked"
@@ -118,7 +122,9 @@ def test_covering_interval_with_nested_empty_and_reversed_intervals(spark, chanc
             if None not in (key, time, start, end) and other == key and start <= time <= end
         ]
         expected.append((probe, -max(covering)[1] if covering else None))
-    intervals = spark.createDataFrame(spans, "key string, start timestamp, end timestamp, label int")
+    intervals = spark.createDataFrame(
+        spans, "key string, start timestamp, end timestamp, label int"
+    )
     joined = join_covering(
         probe_frame(spark, probes), intervals, ["key"], "time", ("start", "end"), "label"
     )
@@ -138,7 +144,9 @@ def test_trailing_totals_are_not_disturbed_by_huge_values_outside(spark, chance,
         ]
         expected.append((probe, len(inside), sum(inside, 0.0)))
     readings = spark.createDataFrame(values, "key string, time timestamp, value double")
-    totals = with_trailing_totals(probe_frame(spark, probes), readings, ["key"], "time", "value", width)
+    totals = with_trailing_totals(
+        probe_frame(spark, probes), readings, ["key"], "time", "value", width
+    )
     assert_same_rows(totals.drop("key", "time"), expected)
 
 
@@ -173,7 +181,9 @@ def test_joins_equal_plain_left_joins(spark, numbers):
 
 
 def test_cooccurrences_across_tiles(spark, chance):
-    holdings = [(chance.choice([0, chance.randrange(30)]), chance.randrange(17)) for _ in range(200)]
+    holdings = [
+        (chance.choice([0, chance.randrange(30)]), chance.randrange(17)) for _ in range(200)
+    ]
     baskets = [sorted({item for other, item in holdings if other == own}) for own in range(30)]
     expected = Counter(pair for items in baskets for pair in combinations(items, 2))
     counted = cooccurrences(spark.createDataFrame(holdings, "b int, i int"), "b", "i", tile_side=4)

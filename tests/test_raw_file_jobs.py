@@ -167,4 +167,24 @@ def test_bundles_give_each_resource_unchanged(job, result_of, any_dir):
         for entry in plain.entry_resources(bundle)
     ]
     rows = result_of(job).collect()
-    assert_same_rows([(*row[:4], recanonical(row.resource), row.next_url) for row in rows], expected)
+    assert_same_rows(
+        [(*row[:4], recanonical(row.resource), row.next_url) for row in rows], expected
+    )
+
+
+@for_job("cut_off_record_salvage")
+def test_salvage_finds_the_longest_whole_start_of_a_cut_file(job, result_of, files):
+    expected = []
+    for file in files:
+        text = file["content"]
+        if plain.parse(text) is plain.UNREADABLE:
+            ends = (end for end in range(len(text), 0, -1) if text[end - 1] == "}")
+            starts = (plain.parse(text[:end] + "]") for end in ends)
+            records = next((start for start in starts if isinstance(start, list)), [])
+            expected += [
+                (*identity(record), plain.canonical(records[record["record_pos"]]))
+                for record in plain.load([file | {"content": json.dumps(records)}])
+                if record["is_object"]
+            ]
+    rows = result_of(job).collect()
+    assert_same_rows([(*row[:4], recanonical(row.resource)) for row in rows], expected)

@@ -36,9 +36,9 @@ def crowded(spark, settings):
 
 
 def largest_task_share(frame):
-    return frame.groupBy(F.spark_partition_id()).agg(F.count(frame.columns[-1])).agg(
-        F.max(f"count({frame.columns[-1]})")
-    ).first()[0] / ROWS
+    """Counts the last column, so that the window which computes it cannot be optimised away."""
+    tasks = frame.groupBy(F.spark_partition_id()).agg(F.count(frame.columns[-1]).alias("rows"))
+    return tasks.agg(F.max("rows")).first()[0] / ROWS
 
 
 def test_ordered_operators_share_a_hot_key_among_tasks(crowded):
@@ -63,7 +63,8 @@ def test_hot_join_key_is_split_even_between_aggregations_on_it(crowded, settings
 
 
 def test_history_of_ordinary_keys_takes_one_shuffle(crowded):
-    history = version_history(crowded.where("key != 0").withColumn("value", -F.col("at")), Versioning(("key",), "at"))
+    changes = crowded.where("key != 0").withColumn("value", -F.col("at"))
+    history = version_history(changes, Versioning(("key",), "at"))
     assert plan_of(history).count("Exchange") == 1
 
 

@@ -74,4 +74,6 @@ def test_another_catalog_learns_a_table_from_its_files(spark, database, table):
 
 def test_publishing_replaces_the_earlier_content(spark, database):
     database.publish("report", rows(spark, STORED), "", "gold")
-    assert_same_rows(database.publish("report", rows(spark, [(9, "z")]), "", "gold").read(), [(9, "z")])
+    assert_same_rows(
+        database.publish("report", rows(spark, [(9, "z")]), "", "gold").read(), [(9, "z")]
+    )

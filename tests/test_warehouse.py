@@ -42,7 +42,8 @@ def drop(tmp_path):
 
 
 def patient(day, city, **more):
-    return {"id": "p1", "meta": {"lastUpdated": f"2025-01-0{day}"}, "address": [{"city": city}]} | more
+    meta = {"lastUpdated": f"2025-01-0{day}"}
+    return {"id": "p1", "meta": meta, "address": [{"city": city}]} | more
 
 
 def test_refreshes_add_only_new_files_and_place_late_versions(warehouse, drop, tmp_path):
@@ -100,7 +101,8 @@ def test_replayed_bronze_batch_replaces_its_first_attempt(warehouse, drop, monke
 
 def test_inferred_schema_is_frozen_and_keeps_awkward_names(spark, warehouse, drop):
     warehouse = replace(warehouse, infer_schemas=True)
-    first = {"id": "1", "Id": 5, "date": "x", "a.b": {}, "valueQuantity": {"value": 7, "unit": "kg"}}
+    weight = {"value": 7, "unit": "kg"}
+    first = {"id": "1", "Id": 5, "date": "x", "a.b": {}, "valueQuantity": weight}
     drop("page_1", first, resource="Observation")
     columns = warehouse.load_bronze(OBSERVATION).read().columns
     drop("page_2", {"id": "2", "Id": 45.0, "note": "new"}, resource="Observation")
@@ -109,7 +111,9 @@ def test_inferred_schema_is_frozen_and_keeps_awkward_names(spark, warehouse, dro
     assert bronze.read().columns == columns
     assert spark.sql(f"SHOW TBLPROPERTIES {bronze.name} ('layer')").first().value == "bronze"
     assert_same_rows(
-        bronze.read().select("Id_", "date_", "`a.b`", "valueQuantity.value", "date", "_rescued_data"),
+        bronze.read().select(
+            "Id_", "date_", "`a.b`", "valueQuantity.value", "date", "_rescued_data"
+        ),
         [
             (5, "x", "{}", 7.0, date(2025, 3, 1), '{"valueQuantity.unit":"kg"}'),
             (None, None, None, None, date(2025, 3, 1), '{"Id":45.0,"note":"new"}'),
@@ -139,19 +143,24 @@ def test_repeated_member_name_spoils_only_its_own_record(spark):
 
 
 def test_day_fetched_again_reaches_the_next_load(spark, warehouse, tmp_path):
-    run = workflow.FetchRun(datetime(2025, 1, 3, tzinfo=UTC), resource_types=["Patient"], max_pages=2)
+    run = workflow.FetchRun(
+        datetime(2025, 1, 3, tzinfo=UTC), resource_types=["Patient"], max_pages=2
+    )
     plan = run.plan(listing(spark, "base_url", [SITE]))
     for day, city in enumerate(["Oslo", "Bodø"], start=1):
         body = json.dumps({"entry": [{"resource": patient(day, city)}]}, indent=2)
         answer = (f"{SITE}/Patient?_lastUpdated=2025-01-03", 200, body)
-        api = RecordedApi(spark.createDataFrame([answer], "url string, http_status int, body string"))
+        api = RecordedApi(
+            spark.createDataFrame([answer], "url string, http_status int, body string")
+        )
         workflow.ingest(warehouse, api, plan, run)
         assert warehouse.load_bronze(PATIENT).read().count() == day
 
     landed = (tmp_path / "tables/landing/Patient/date=2025-01-03").glob("part-*")
     pages = [json.loads(line) for file in landed for line in file.read_text("utf-8").splitlines()]
     assert sorted(pages, key=str) == [[patient(1, "Oslo")], [patient(2, "Bodø")]]
-    assert rows_of(workflow.audit_log(warehouse.database).read().select("status")) == [("FAILED",)] * 2
+    log = workflow.audit_log(warehouse.database).read()
+    assert rows_of(log.select("status")) == [("FAILED",)] * 2
     assert_same_rows(
         workflow.failed_chains(warehouse.database).read().select("fetch_date", "error"),
         [(date(2025, 1, 1), "no response"), (date(2025, 1, 2), "no response")] * 2,

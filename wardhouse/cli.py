@@ -125,8 +125,9 @@ def _report_failures(pages: DataFrame) -> int:
 def _job_argument(signature: inspect.Signature, setting: str) -> tuple[str, object]:
     """Read ``name=value`` as the kind of value that the parameter's default is."""
     name, _, text = setting.partition("=")
-    if name not in list(signature.parameters)[2:]:
-        raise SystemExit(f"This job takes: {', '.join(list(signature.parameters)[2:]) or 'nothing'}")
+    _spark, _data_dir, *settable = signature.parameters
+    if name not in settable:
+        raise SystemExit(f"This job takes: {', '.join(settable) or 'nothing'}")
     match signature.parameters[name].default:
         case datetime():
             return name, _instant(text)

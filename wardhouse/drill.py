@@ -37,7 +37,8 @@ def table_counts(tables: Mapping[str, Table]) -> DataFrame:
     counts = ids.groupBy("table_name").agg(
         F.count("*").alias("row_count"), F.count_distinct("id").alias("id_count")
     )
-    return listing(ids.sparkSession, "table_name", list(tables)).join(counts, "table_name", "left").fillna(0)
+    names = listing(ids.sparkSession, "table_name", list(tables))
+    return names.join(counts, "table_name", "left").fillna(0)
 
 
 class _PlannedStop(Exception):

@@ -22,16 +22,14 @@ def parse_instant(text: Column) -> Column:
     has_offset = (F.instr(text, ":") == 14) & (
         text.endswith("Z") | text.contains("+") | (F.locate("-", text, 17) > 0)
     )
+    has_seconds = F.locate(":", text, 15) == 17
+    odd_year = (F.instr(text, "-") > 5) | (text < "0001")
+    in_utc = F.concat(F.overlay(F.lit(_FIRST_INSTANT), text, 1), F.lit("Z"))
     completed = (
-        F.when((F.instr(text, "-") > 5) | (text < _FIRST_INSTANT[:4]), None)
-        .when(
-            has_offset,
-            F.when(F.locate(":", text, 15) == 17, text).otherwise(F.overlay(text, F.lit(":00"), 17, 0)),
-        )
-        .when(
-            text.rlike(_WITHOUT_OFFSET),
-            F.concat(F.overlay(F.lit(_FIRST_INSTANT), text, 1), F.lit("Z")),
-        )
+        F.when(odd_year, None)
+        .when(has_offset & has_seconds, text)
+        .when(has_offset, F.overlay(text, F.lit(":00"), 17, 0))
+        .when(text.rlike(_WITHOUT_OFFSET), in_utc)
     )
     return completed.try_cast("timestamp")
 

@@ -25,6 +25,21 @@ def elements_sql(value: str) -> str:
     return f"try_cast({value} AS ARRAY<VARIANT>)"
 
 
+def children_sql(value: str) -> str:
+    """The ``key`` and ``value`` of all members or elements. Elements have a null key."""
+    keyless = "element -> named_struct('key', NULL::STRING, 'value', element)"
+    return f"coalesce({members_sql(value)}, transform({elements_sql(value)}, {keyless}), array())"
+
+
+def kind_sql(value: str) -> str:
+    """``OBJECT``, ``ARRAY`` or the name of a scalar's variant type, without looking inside."""
+    return (
+        f"CASE WHEN {is_kind_sql(value, StructType())} THEN 'OBJECT' "
+        f"WHEN {is_kind_sql(value, ArrayType(StructType()))} THEN 'ARRAY' "
+        f"ELSE schema_of_variant({value}) END"
+    )
+
+
 def is_kind_sql(value: str, expected: DataType) -> str:
     """Whether ``value`` itself is of the JSON kind that ``expected`` stores."""
     if isinstance(expected, StructType):

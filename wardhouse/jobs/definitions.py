@@ -15,7 +15,8 @@ CASE WHEN {text} >= '0001' AND regexp_full_match({text},
     '\d\d\d\d(-\d\d(-\d\d([T ]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?)?)?')
 THEN timezone('UTC', TRY_CAST(
     left(left({text}, 10) || '-01-01', 10) || ' '
-    || left(regexp_extract({text}, '[T ]([\d:]+)', 1) || IF(length({text}) > 10, '', '00') || ':00:00', 8)
+    || left(regexp_extract({text}, '[T ]([\d:]+)', 1)
+            || IF(length({text}) > 10, '', '00') || ':00:00', 8)
     || regexp_extract({text}, '\.\d\d?\d?\d?\d?\d?')
     || coalesce(nullif(regexp_extract({text}, ':.*([+-][\d:]+)', 1), ''), '+00') AS TIMESTAMPTZ))
 END"""

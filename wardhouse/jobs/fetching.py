@@ -8,6 +8,7 @@ from wardhouse import workflow
 from wardhouse.jobs.defaults import FIRST_DAY, RUN, database_at, warehouse_at
 from wardhouse.plans import audit
 from wardhouse.resources import RESOURCE_TYPES
+from wardhouse.scratch import materialize
 from wardhouse.sources import paging
 from wardhouse.sources.extract import Extract
 from wardhouse.sources.live_api import LiveApi
@@ -47,6 +48,14 @@ def pagination_chain_outcomes(spark: SparkSession, data_dir: str, run: FetchRun
     return paging.chain_outcomes(_recorded_pages(Extract(spark, data_dir), run))
 
 
+def resumed_chain_pages(spark: SparkSession, data_dir: str, run: FetchRun = RUN) -> DataFrame:
+    """Resume the chains that a run cut short, and list the pages that it would have missed."""
+    extract = Extract(spark, data_dir)
+    api = RecordedApi(extract.responses())
+    pages = materialize(api.fetch(run.plan(extract.endpoints()), run.max_pages), "pages")
+    return paging.landed_page_summary(paging.resume_chains(api, pages, run.max_pages))
+
+
 def bundle_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unwrap all recorded responses into one row per resource."""
     return paging.bundle_entries(Extract(spark, data_dir).responses())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.jobs.defaults import FIRST_DAY, PREVIOUS_REFRESH, RUN, database_at
 from wardhouse.operators.history import END, START, counted_versions, merge_actions
+from wardhouse.operators.rows import having
 from wardhouse.plans import conditions, encounters, patients
 from wardhouse.resources import AUDIT_COLUMNS, CONDITION, ENCOUNTER, OBSERVATION, PATIENT, Resource
 from wardhouse.scratch import materialize
@@ -15,7 +16,29 @@ from wardhouse.sources.extract import Extract
 from wardhouse.streaming import silver
 
 
-def silver_patient_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def flatten_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every delivered patient that has an id as one flat, typed row."""
+    return _flattened(spark, data_dir, PATIENT)
+
+
+def flatten_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every delivered encounter that has an id as one flat, typed row."""
+    return _flattened(spark, data_dir, ENCOUNTER)
+
+
+def flatten_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every delivered condition that has an id as one flat, typed row."""
+    return _flattened(spark, data_dir, CONDITION)
+
+
+def flatten_observation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every delivered observation that has an id as one flat, typed row."""
+    return _flattened(spark, data_dir, OBSERVATION)
+
+
+def silver_patient_history(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Stream patients into a stored history with every version of each."""
     return _history(spark, data_dir, root, PATIENT)
 
@@ -121,6 +144,10 @@ def condition_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions.resolution_times(versions)
 
 
+def _flattened(spark: SparkSession, data_dir: str, resource: Resource) -> DataFrame:
+    return having(Extract(spark, data_dir).changes(resource), resource.key)
+
+
 def _history(spark: SparkSession, data_dir: str, root: str | None, resource: Resource) -> DataFrame:
     bronze = Extract(spark, data_dir).record_stream(resource)
     return silver.keep_history(database_at(spark, root), resource, bronze).read()

@@ -8,9 +8,10 @@ from wardhouse.functions.times import utc_date
 from wardhouse.jobs.defaults import warehouse_at
 from wardhouse.operators.drift import RESCUED, rescued_paths, rescued_values
 from wardhouse.operators.joins import lookup
-from wardhouse.operators.json_records import split_records
+from wardhouse.operators.json_records import salvage_records, split_records
 from wardhouse.operators.rows import stack
-from wardhouse.operators.schemas import apply_hints, describe_schemas, infer_schemas
+from wardhouse.operators.schemas import apply_hints, describe_schemas, record_shapes
+from wardhouse.operators.skew import spread_if_small
 from wardhouse.resources import AUDIT_COLUMNS, QUANTITY_HINTS, RESOURCE_TYPES, RESOURCES
 from wardhouse.sources.extract import Extract
 from wardhouse.warehouse import Warehouse
@@ -53,10 +54,10 @@ def landing_file_metrics(spark: SparkSession, data_dir: str, root: str | None =
 def schema_inference(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Infer each resource's schema from all raw files and store it. Returns every path's type."""
     warehouse = warehouse_at(spark, root)
-    records = split_records(Extract(spark, data_dir).landed_pages())
+    records = _raw_records(spark, data_dir)
     stored = {
-        resource_type: warehouse.freeze_schema(resource_type, apply_hints(schema, QUANTITY_HINTS))
-        for resource_type, schema in infer_schemas(records, "resource_type").items()
+        name: warehouse.freeze_schema(name, apply_hints(shape.data_type(), QUANTITY_HINTS))
+        for name, shape in record_shapes(records, F.col("resource_type")).items()
     }
     return describe_schemas(spark, stored, QUANTITY_HINTS, "resource_type")
 
@@ -68,12 +69,27 @@ def rescued_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.when(kind == resource.name, rescued_values(resource.schema)) for resource in RESOURCES)
     )
     return (
-        split_records(Extract(spark, data_dir).landed_pages())
+        _raw_records(spark, data_dir)
         .select("file_id", "record_pos", "resource_type", F.inline(misfits))
         .select("file_id", "record_pos", "path", "resource_type", "reason", "raw_value")
     )
 
 
+def cut_off_record_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the whole records from raw files that were cut off, which bronze cannot type."""
+    return salvage_records(Extract(spark, data_dir).landed_pages()).selectExpr(
+        "file_id",
+        "record_pos",
+        "resource_type",
+        "try_variant_get(record, '$.id', 'string') AS id",
+        "record_text AS resource",
+    )
+
+
+def _raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_records(spread_if_small(Extract(spark, data_dir).landed_pages()))
+
+
 def _load(warehouse: Warehouse, files: DataFrame, name: str) -> DataFrame:
     """Restore and load ``files``. Returns what all bronze rows have in common afterwards."""
     warehouse.landing.restore(files, RESOURCE_TYPES, name)

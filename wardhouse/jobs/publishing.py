@@ -63,7 +63,7 @@ def encounter_master_changes(
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Carry the waiting files through all layers of a loaded warehouse; return the encounter mart."""
+    """Refresh a loaded warehouse with the waiting files. Returns the encounter mart."""
     warehouse = _loaded_warehouse(Extract(spark, data_dir), root)
     return warehouse.refresh(RUN.day, F.col("landed_at"))[ENCOUNTER_MASTER.name].read()
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardhouse.jobs.defaults import database_at
+from wardhouse.jobs.defaults import SOURCE_URL, database_at
 from wardhouse.plans import flattening, integrity, loads
 from wardhouse.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES
 from wardhouse.sources.extract import Extract
@@ -62,18 +62,27 @@ def first_element_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescued_value_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring rescued units, quoted numbers and issue times back into observation columns."""
-    return flattening.recover_rescued_values(Extract(spark, data_dir).current(OBSERVATION))
+    recovered = flattening.recover_rescued_values(Extract(spark, data_dir).current(OBSERVATION))
+    return recovered.select(
+        "observation_id", "value_numeric", "value_source", "unit", "issued_timestamp"
+    )
+
+
+def observation_unit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which units each kind of measurement arrives."""
+    return flattening.unit_profile(Extract(spark, data_dir).current(OBSERVATION))
 
 
 def reference_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the references between resources by whether and how they resolve."""
-    extract = Extract(spark, data_dir)
-    return integrity.reference_integrity(
-        extract.current(PATIENT, through="updated_at"),
-        extract.current(ENCOUNTER, through="patient_reference"),
-        extract.current(CONDITION, through="encounter_reference"),
-        extract.current(OBSERVATION, through="encounter_reference"),
-    )
+    return integrity.reference_integrity(*_linked_records(Extract(spark, data_dir)))
+
+
+def missing_record_requests(
+    spark: SparkSession, data_dir: str, source_url: str = SOURCE_URL
+) -> DataFrame:
+    """List the requests for patients and encounters that are referred to but were never loaded."""
+    return integrity.missing_records(*_linked_records(Extract(spark, data_dir)), source_url)
 
 
 def clinical_consistency_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +94,12 @@ def clinical_consistency_findings(spark: SparkSession, data_dir: str) -> DataFra
         extract.current(CONDITION, through="recorded_time"),
         extract.current(OBSERVATION, through="issued_timestamp"),
     )
+
+
+def _linked_records(extract: Extract) -> list[DataFrame]:
+    return [
+        extract.current(PATIENT, through="updated_at"),
+        extract.current(ENCOUNTER, through="patient_reference"),
+        extract.current(CONDITION, through="encounter_reference"),
+        extract.current(OBSERVATION, through="encounter_reference"),
+    ]

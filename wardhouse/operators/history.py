@@ -56,7 +56,7 @@ def distinct_versions(changes: DataFrame, versioning: Versioning) -> DataFrame:
 
 
 def counted_versions(changes: DataFrame, versioning: Versioning, *figures: Column) -> DataFrame:
-    """Like ``distinct_versions``, with the number of ``deliveries`` and other aggregates of them."""
+    """Like ``distinct_versions``, with the number of ``deliveries`` and further ``figures``."""
     winner = F.max(F.struct(*versioning.precedence(changes))).alias("_winner")
     return (
         usable_changes(changes, versioning)
@@ -147,9 +147,8 @@ def collapse_unchanged(
     ignored = {*keys, *untracked, START, END}
     tracked = F.struct(*(name for name in history.columns if name not in ignored))
     compared = with_previous(history, keys, [START], {"_before": tracked})
-    opening = compared.select(
-        *history.columns, F.when(~tracked.eqNullSafe(F.col("_before")), F.col(START)).alias("_opens")
-    )
+    opens = F.when(~tracked.eqNullSafe(F.col("_before")), F.col(START))
+    opening = compared.select(*history.columns, opens.alias("_opens"))
     values = F.struct(*(name for name in history.columns if name not in {*keys, START}))
     return (
         with_running(opening, keys, [START], {"_opened": running_max("_opens")})

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.json_text import element_texts, first_character, is_json
+from wardhouse.operators.rows import named
 
 _NO_RECORDS = r"^\s*+(?:\[\s*+\]\s*+)?\z"
+_TOKEN = r'"(?:[^"\\]++|\\.?)*+"?|[^"{}\[\]]++|.'
 
 
 def page_state(content: Column) -> Column:
@@ -46,3 +48,21 @@ def split_records(pages: DataFrame) -> DataFrame:
         )
         .drop("content", "_element", "_parsed")
     )
+
+
+def salvage_records(pages: DataFrame) -> DataFrame:
+    """Like ``split_records``, for the whole records at the start of arrays that were cut off."""
+    content = F.col("content")
+
+    def advance(seen: Column, token: Column) -> Column:
+        closes = token.isin("}", "]")
+        depth = seen["depth"] + F.when(token.isin("{", "["), 1).when(closes, -1).otherwise(0)
+        length = seen["length"] + F.length(token)
+        whole = F.when(closes & (depth == 1), length).otherwise(seen["whole"])
+        return F.struct(named(depth=depth, length=length, whole=whole))
+
+    start = F.struct(named(depth=F.lit(0), length=F.lit(0), whole=F.lit(0)))
+    scanned = F.aggregate(F.regexp_extract_all(content, F.lit(_TOKEN), 0), start, advance)
+    cut_off = pages.where((first_character(content) == "[") & ~is_json(content))
+    closed = cut_off.withColumn("content", F.concat(F.left(content, scanned["whole"]), F.lit("]")))
+    return split_records(closed).where("record IS NOT NULL")

@@ -1,55 +1,97 @@
 """Inferring, extending and describing the nested schemas of JSON records.
 
-Inference reads every record. Types are merged on the executors, and only the finished schema
-comes back to the application.
+Inference reads every record. Spark reduces them to the different kinds of value seen at each path,
+and only that list, which is the size of the schema, is fetched.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
-from wardhouse.functions.sql_text import literal
-from wardhouse.functions.variant_sql import by_name_sql, elements_sql, members_sql
+from wardhouse.functions.variant_sql import children_sql, kind_sql
 
-# Spark's names for merged variant types and the column types they stand for. VARIANT is a mix of
-# kinds and VOID is null only.
-_COLUMN_TYPES = {"OBJECT": "STRUCT", "DECIMAL": "DOUBLE", "VARIANT": "STRING", "VOID": "STRING"}
-_NAME_OR_TYPE = re.compile(r"`(?:[^`]|``)*`|\w+:|(OBJECT|DECIMAL|VARIANT|VOID)(?:\(\d+,\d+\))?")
+# How many levels of nesting one pass over the records opens. Deeper ones take further passes.
+LEVELS_PER_PASS = 8
 
+# A variant holds an integer beyond 64 bits as a decimal with at least 19 digits and no fraction.
+_INTEGER = re.compile(r"BIGINT|DECIMAL\((19|[23]\d),0\)")
+_NUMBER = re.compile(r"BIGINT|DECIMAL|DOUBLE")
 
-def infer_schemas(records: DataFrame, group: str) -> dict[str, StructType]:
-    """The schema of each ``group`` in the output of ``split_records``.
-
-    Numbers are bigint if all are written as integers that fit one, else double. Text is never
-    taken for a time or number. Paths with only nulls, or with a mix of kinds, are strings.
-    """
-    merged = records.groupBy(group).agg(F.schema_of_variant_agg("record")).collect()
-    inferred = {name: _column_type(variant_type) for name, variant_type in merged}
-    return {name: schema for name, schema in inferred.items() if isinstance(schema, StructType)}
 
+@dataclass
+class Shape:
+    """The kinds of non-null value seen at a path, and the shapes below it.
 
-def extend_schema(records: DataFrame, schema: StructType) -> StructType:
-    """Add to ``schema`` every further member that ``records`` show where it expects an object.
-
-    Known fields keep their types, and a record that sends one in the wrong shape hides nothing
-    that the other records show inside it.
+    The elements of arrays are found under the name ``None``.
     """
-    unknown = (
-        records.selectExpr(f"inline({_unknown_members('record', schema, [])})")
-        .groupBy("steps")
-        .agg(F.schema_of_variant_agg("value"))
-        .collect()
+
+    kinds: set[str] = field(default_factory=set)
+    below: dict[str | None, "Shape"] = field(default_factory=lambda: defaultdict(Shape))
+
+    def note(self, steps: Sequence[str | None], kind: str) -> None:
+        """Record that a value of ``kind`` was seen at the end of ``steps``."""
+        if steps:
+            self.below[steps[0]].note(steps[1:], kind)
+        elif kind != "VOID":
+            self.kinds.add(kind)
+
+    def data_type(self, known: DataType | None = None) -> DataType:
+        """The type that holds what was seen; with a ``known`` type, that plus further members.
+
+        Known fields keep their types, so a record that sends one in the wrong shape hides nothing
+        that other records show inside it.
+        """
+        own = self._plain_type() if known is None else known
+        if isinstance(own, ArrayType):
+            return ArrayType(self.below[None].data_type(known and known.elementType))
+        if not isinstance(own, StructType):
+            return own
+        types = {member.name: member.dataType for member in own}
+        names = [*types, *sorted(self.below.keys() - {None, *types})]
+        return StructType(
+            [StructField(name, self.below[name].data_type(types.get(name))) for name in names]
+        )
+
+    def _plain_type(self) -> DataType:
+        """Text is never taken for a time or number. Only nulls, or mixed kinds, give a string."""
+        if self.kinds and all(map(_NUMBER.match, self.kinds)):
+            return LongType() if all(map(_INTEGER.match, self.kinds)) else DoubleType()
+        if self.kinds == {"OBJECT"}:
+            return StructType()
+        if self.kinds == {"ARRAY"}:
+            return ArrayType(StringType())
+        return BooleanType() if self.kinds == {"BOOLEAN"} else StringType()
+
+
+def record_shapes(records: DataFrame, group: Column) -> dict[str, Shape]:
+    """The shape of the records of each ``group`` in the output of ``split_records``."""
+    shapes: dict[str, Shape] = defaultdict(Shape)
+    unopened = records.where("record IS NOT NULL").select(
+        group.alias("group"), F.array().cast("array<string>").alias("steps"), "record"
     )
-    for steps, variant_type in sorted(unknown, key=lambda row: [step or "" for step in row.steps]):
-        addition = _column_type(variant_type)
-        for step in reversed(steps):
-            is_element = step is None
-            addition = ArrayType(addition) if is_element else StructType().add(step, addition)
-        schema = merge_types(schema, addition)
-    return schema
+    while True:
+        nodes = unopened.select("group", F.inline(F.expr(_nodes_sql("record", []))))
+        sightings = nodes.withColumn("record", F.isnotnull("record")).distinct().collect()
+        for sighting in sightings:
+            shapes[sighting.group].note(sighting.steps, sighting.kind)
+        if not any(sighting.record for sighting in sightings):
+            return shapes
+        unopened = nodes.where("record IS NOT NULL")
 
 
 def merge_types(known: DataType, addition: DataType) -> DataType:
@@ -58,15 +100,15 @@ def merge_types(known: DataType, addition: DataType) -> DataType:
         return ArrayType(merge_types(known.elementType, addition.elementType))
     if not (isinstance(known, StructType) and isinstance(addition, StructType)):
         return known
-    types = {field.name: field.dataType for field in known}
-    for field in addition:
-        types[field.name] = merge_types(types.get(field.name, field.dataType), field.dataType)
+    types = {member.name: member.dataType for member in known}
+    for member in addition:
+        types[member.name] = merge_types(types.get(member.name, member.dataType), member.dataType)
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
 def apply_hints(schema: StructType, hints: StructType) -> StructType:
     """``schema`` with each hinted top-level field added, or replaced as a whole."""
-    return StructType(list({field.name: field for field in [*schema, *hints]}.values()))
+    return StructType(list({member.name: member for member in [*schema, *hints]}.values()))
 
 
 def describe_schemas(
@@ -74,21 +116,21 @@ def describe_schemas(
 ) -> DataFrame:
     """One row per path of each schema, with its type and whether a hint decided it."""
     rows = [
-        (name, path, data_type, field.name in hints.names)
+        {group: name, "path": path, "data_type": data_type, "hinted": member.name in hints.names}
         for name, schema in schemas.items()
-        for field in schema
-        for path, data_type in schema_paths(field.dataType, field.name)
+        for member in schema
+        for path, data_type in schema_paths(member.dataType, member.name)
     ]
-    columns = f"{group} string, path string, data_type string, hinted boolean"
-    return spark.createDataFrame(rows, columns)
+    columns = {group: "string", "path": "string", "data_type": "string", "hinted": "bool"}
+    return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(columns)))
 
 
 def schema_paths(data_type: DataType, path: str) -> Iterator[tuple[str, str]]:
     """``path`` and all paths below it, each with its type's name. Array elements add ``[]``."""
     if isinstance(data_type, StructType):
         yield path, "struct"
-        for field in data_type:
-            yield from schema_paths(field.dataType, f"{path}.{field.name}")
+        for member in data_type:
+            yield from schema_paths(member.dataType, f"{path}.{member.name}")
     elif isinstance(data_type, ArrayType):
         yield path, "array"
         yield from schema_paths(data_type.elementType, f"{path}[]")
@@ -96,31 +138,18 @@ def schema_paths(data_type: DataType, path: str) -> Iterator[tuple[str, str]]:
         yield path, data_type.simpleString()
 
 
-def _column_type(variant_type: str) -> DataType:
-    ddl = _NAME_OR_TYPE.sub(lambda match: _COLUMN_TYPES.get(match[1], match[0]), variant_type)
-    return DataType.fromDDL(ddl)
+def _nodes_sql(value: str, keys: list[str]) -> str:
+    """SQL for the ``steps`` to and ``kind`` of ``value`` and everything in it.
 
-
-def _unknown_members(value: str, expected: DataType, steps: list[str]) -> str:
-    """SQL for the ``steps`` to, and ``value`` of, members that ``expected`` lacks.
-
-    A null step leads into the elements of an array.
+    Values on the last level of a pass are handed on unopened, in ``record``.
     """
-    part = f"part{len(steps)}"
-    if isinstance(expected, ArrayType):
-        parts = elements_sql(value)
-        found = _unknown_members(part, expected.elementType, [*steps, "NULL"])
-    elif isinstance(expected, StructType):
-        parts = members_sql(value)
-        below = {
-            field.name: _unknown_members(
-                f"{part}.value", field.dataType, [*steps, literal(field.name)]
-            )
-            for field in expected
-        }
-        path = ", ".join([*steps, f"{part}.key"])
-        itself = f"array(named_struct('steps', array({path}), 'value', {part}.value))"
-        found = by_name_sql(f"{part}.key", below, itself)
-    else:
-        return "array()"
-    return f"coalesce(flatten(transform({parts}, {part} -> {found})), array())"
+    is_last = len(keys) == LEVELS_PER_PASS
+    itself = (
+        f"array(named_struct('steps', concat(steps, array({', '.join(keys)})), "
+        f"'kind', {kind_sql(value)}, 'record', {value if is_last else 'NULL::VARIANT'}))"
+    )
+    if is_last:
+        return itself
+    child = f"child{len(keys)}"
+    below = _nodes_sql(f"{child}.value", [*keys, f"{child}.key"])
+    return f"concat({itself}, flatten(transform({children_sql(value)}, {child} -> {below})))"

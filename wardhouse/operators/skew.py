@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Keeping tasks balanced when keys or input files are not."""
 
 from collections.abc import Sequence
 
@@ -22,3 +22,13 @@ def is_crowded(rows: DataFrame, keys: Sequence[str]) -> Column:
     counts = rows.groupBy(key_hash).count().where(F.col("count") > limit)
     crowded = [row[0] for row in counts.orderBy(F.desc("count")).take(_MAX_LISTED_KEYS + 1)]
     return key_hash.isin(crowded) if len(crowded) <= _MAX_LISTED_KEYS else F.lit(True)
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to all cores if it has hardly more splits than there are cores.
+
+    Spark splits files by size, and gives the largest files to the same task. That leaves most
+    cores idle when a small input is costly to process, as JSON is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < 2 * cores else rows

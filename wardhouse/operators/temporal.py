@@ -59,8 +59,8 @@ def with_trailing_totals(
     span = microseconds(width)
     offset = F.pmod(F.unix_micros(time), F.lit(span))
     block = F.unix_micros(time) - offset
-    asked = probes.withColumns(
-        {"_block": block, "_offset": offset, "_is_reading": F.lit(False), "_spread": F.hash("*")}
+    asked = probes.select(
+        "*", *named(_block=block, _offset=offset, _is_reading=F.lit(False), _spread=F.xxhash64("*"))
     )
     listed = (
         having(readings, *keys, time, value)
@@ -125,8 +125,9 @@ def join_covering(
         F.struct((-start).alias("earliness"), label).alias("_candidate"),
     )
     sizes = sized.groupBy(*keys).agg(F.collect_set("_size").alias("_sizes"))
-    visits = lookup(having(probes, time).select(*keys, time).distinct(), sizes, keys, "inner").select(
-        *keys, time, F.explode("_sizes").alias("_size"), (F.unix_micros(time) + _ORIGIN).alias("_at")
+    moments = having(probes, time).select(*keys, time).distinct()
+    visits = lookup(moments, sizes, keys, "inner").select(
+        *keys, time, *named(_size=F.explode("_sizes"), _at=F.unix_micros(time) + _ORIGIN)
     )
     # Pieces have no time, so they sort before the visits at the same position.
     answered = with_running(
@@ -177,5 +178,5 @@ def _sort_columns(time: str, is_probe: bool) -> list[Column]:
     return [
         F.col(time).alias("_time"),
         F.lit(is_probe).alias("_is_probe"),
-        F.hash("*").alias("_spread"),
+        F.xxhash64("*").alias("_spread"),
     ]

@@ -43,7 +43,7 @@ def audit_rows(
 def freshness(
     audit_log: DataFrame, resource_types: Sequence[str], as_of: datetime, max_age: timedelta = DAY
 ) -> DataFrame:
-    """Per resource, whether a run succeeded within ``max_age`` of ``as_of``, and how many failed."""
+    """Per resource, its failed runs and whether one succeeded within ``max_age`` of ``as_of``."""
     runs = audit_log.where(F.col("run_timestamp") <= as_of).select(
         F.col("objects_processed").alias("resource_type"),
         "run_timestamp",

@@ -20,8 +20,9 @@ def prevalence(conditions: DataFrame, patients: DataFrame) -> DataFrame:
     residents = patients.select("patient_id", F.struct("state").alias("home"))
     populations = residents.groupBy("home").agg(F.count("*").alias("population"))
     ongoing = diagnosed(conditions.where(F.col("clinical_status").isin(*ONGOING_STATUSES)))
+    held = ongoing.select("patient_id", "condition_name").distinct()
     cases = (
-        lookup(ongoing.select("patient_id", "condition_name").distinct(), residents, ["patient_id"], "inner")
+        lookup(held, residents, ["patient_id"], "inner")
         .groupBy("home", "condition_name")
         .agg(F.count("*").alias("patients"))
     )

@@ -1,4 +1,4 @@
-"""Reports about visits and stays. They take current records unless a parameter says ``versions``."""
+"""Reports about encounters. They take current records unless a parameter says ``versions``."""
 
 from datetime import date, timedelta
 
@@ -130,7 +130,7 @@ def daily_census(encounters: DataFrame, first_day: date, last_day: date) -> Data
 def readmissions(encounters: DataFrame, within: timedelta = 30 * DAY) -> DataFrame:
     """Each finished inpatient stay with the patient's next admission, however far off.
 
-    All columns of ``encounters`` are kept, and ``readmitted`` tells whether it came ``within`` time.
+    ``readmitted`` tells whether that came ``within`` time. All columns of ``encounters`` are kept.
     """
     stays = having(
         inpatient_stays(encounters).withColumn("patient_id", named_id("patient_reference")),

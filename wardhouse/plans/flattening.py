@@ -10,6 +10,7 @@ from wardhouse.functions.paths import extract_path
 from wardhouse.functions.times import parse_instant, utc_month
 from wardhouse.operators.drift import RESCUED
 from wardhouse.operators.rows import named, stack
+from wardhouse.plans.observations import measurements
 from wardhouse.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, UPDATED_AT, Resource
 
 # The lists in which sources commonly send several elements.
@@ -32,7 +33,9 @@ def unreadable_times(bronze: Mapping[Resource, DataFrame]) -> DataFrame:
             for attribute in (UPDATED_AT, *resource.attributes)
             if attribute.is_time
         ]
-        return rows.select(F.lit(resource.name).alias("resource_type"), "id", F.inline(F.array(times)))
+        return rows.select(
+            F.lit(resource.name).alias("resource_type"), "id", F.inline(F.array(times))
+        )
 
     raw = F.col("raw_value")
     return (
@@ -68,7 +71,7 @@ def first_element_loss(bronze: Mapping[Resource, DataFrame]) -> DataFrame:
 
 
 def field_completeness(versions: Mapping[Resource, DataFrame]) -> DataFrame:
-    """How well each column is filled per month; ``vanished`` if less than half as well as before."""
+    """How well each column is filled per month; ``vanished`` if that has more than halved."""
 
     def monthly(resource: Resource, rows: DataFrame) -> DataFrame:
         names = resource.attribute_names
@@ -105,18 +108,30 @@ def recover_rescued_values(observations: DataFrame) -> DataFrame:
         "quoted_value": _rescued_text("valueQuantity.value"),
         "issued_at": _rescued_text("issuedAt"),
     }
+    recovered = {
+        "value_numeric": F.coalesce(typed, F.when(readable, quoted.try_cast("double"))),
+        "value_source": source,
+        "issued_timestamp": F.coalesce("issued_timestamp", parse_instant(F.col("issued_at"))),
+    }
     return (
         observations.withColumn("members", F.when(is_json(rescued), F.try_parse_json(rescued)))
         .withColumns(texts)
-        .select(
-            "observation_id",
-            F.coalesce(typed, F.when(readable, quoted.try_cast("double"))).alias("value_numeric"),
-            source.alias("value_source"),
-            "unit",
-            F.coalesce("issued_timestamp", parse_instant(F.col("issued_at"))).alias(
-                "issued_timestamp"
-            ),
-        )
+        .withColumns(recovered)
+        .select(*observations.columns, "value_source", "unit")
+    )
+
+
+def unit_profile(observations: DataFrame) -> DataFrame:
+    """The units in which each kind of measurement arrives, with their shares and mean values.
+
+    The marts hold bare numbers, so a kind with several units is one whose averages mislead.
+    """
+    of_kind = F.sum("measurements").over(Window.partitionBy("observation_name"))
+    return (
+        measurements(recover_rescued_values(observations))
+        .groupBy("observation_name", "unit")
+        .agg(F.count("*").alias("measurements"), F.avg("value_numeric").alias("mean_value"))
+        .withColumn("share", F.col("measurements") / of_kind)
     )
 
 

@@ -17,32 +17,9 @@ def reference_integrity(
 
     The marts match on the id alone, so they also match ``Group/1`` to patient ``1``.
     """
-    references = (
-        stack(
-            [
-                _references(ENCOUNTER, encounters, [PATIENT]),
-                _references(CONDITION, conditions, [PATIENT, ENCOUNTER]),
-                _references(OBSERVATION, observations, [PATIENT, ENCOUNTER]),
-            ]
-        )
-        .groupBy("source_type", "target_type", "reference")
-        .agg(F.count("*").alias("records"))
-        .withColumn("id", reference_id("reference"))
-    )
-    targets = stack(
-        rows.select(named(target_type=F.lit(kind.name), id=F.col(kind.key), known=F.lit(True)))
-        for kind, rows in ((PATIENT, patients), (ENCOUNTER, encounters))
-    )
-    outcome = (
-        F.when(F.isnull("reference"), "missing")
-        .when(F.isnull("id") | (F.col("id") == ""), "malformed")
-        .when(F.substring_index("reference", "/", 1) != F.col("target_type"), "wrong_type")
-        .when(F.isnull("known"), "orphan")
-        .otherwise("resolved")
-    )
     return (
-        lookup(references, targets, ["target_type", "id"])
-        .groupBy("source_type", "target_type", outcome.alias("outcome"))
+        _checked_references(patients, encounters, conditions, observations)
+        .groupBy("source_type", "target_type", "outcome")
         .agg(
             F.sum("records").alias("records"),
             F.count("reference").alias("distinct_references"),
@@ -51,6 +28,27 @@ def reference_integrity(
     )
 
 
+def missing_records(
+    patients: DataFrame,
+    encounters: DataFrame,
+    conditions: DataFrame,
+    observations: DataFrame,
+    source_url: str,
+) -> DataFrame:
+    """The records that well-formed references name but no load brought, and the URL of each.
+
+    Searching by update day never finds a record that was last changed before the first run.
+    """
+    escaped_id = F.replace(F.url_encode("id"), F.lit("+"), F.lit("%20"))
+    return (
+        _checked_references(patients, encounters, conditions, observations)
+        .where("outcome = 'orphan'")
+        .groupBy(F.col("target_type").alias("resource_type"), "id")
+        .agg(F.sum("records").alias("referring_records"))
+        .withColumn("url", F.concat_ws("/", F.lit(source_url), "resource_type", escaped_id))
+    )
+
+
 def consistency_findings(
     patients: DataFrame, encounters: DataFrame, conditions: DataFrame, observations: DataFrame
 ) -> DataFrame:
@@ -85,6 +83,35 @@ def consistency_findings(
     )
 
 
+def _checked_references(
+    patients: DataFrame, encounters: DataFrame, conditions: DataFrame, observations: DataFrame
+) -> DataFrame:
+    """Each link's different references, with their ``records``, ``id`` and ``outcome``."""
+    links = [
+        _references(ENCOUNTER, encounters, [PATIENT]),
+        _references(CONDITION, conditions, [PATIENT, ENCOUNTER]),
+        _references(OBSERVATION, observations, [PATIENT, ENCOUNTER]),
+    ]
+    references = (
+        stack(links)
+        .groupBy("source_type", "target_type", "reference")
+        .agg(F.count("*").alias("records"))
+        .withColumn("id", reference_id("reference"))
+    )
+    targets = stack(
+        rows.select(named(target_type=F.lit(kind.name), id=F.col(kind.key), known=F.lit(True)))
+        for kind, rows in ((PATIENT, patients), (ENCOUNTER, encounters))
+    )
+    outcome = (
+        F.when(F.isnull("reference"), "missing")
+        .when(F.isnull("id") | (F.col("id") == ""), "malformed")
+        .when(F.substring_index("reference", "/", 1) != F.col("target_type"), "wrong_type")
+        .when(F.isnull("known"), "orphan")
+        .otherwise("resolved")
+    )
+    return lookup(references, targets, ["target_type", "id"]).withColumn("outcome", outcome)
+
+
 def _references(source: Resource, rows: DataFrame, targets: list[Resource]) -> DataFrame:
     links = [
         F.struct(named(target_type=F.lit(target.name), reference=F.col(f"{target.slug}_reference")))

@@ -37,7 +37,7 @@ def deliveries(bronze: Mapping[Resource, DataFrame]) -> DataFrame:
 
 
 def load_metrics(bronze: Mapping[Resource, DataFrame]) -> DataFrame:
-    """Per load, the rows read, split into null keys, null sequences, new versions and duplicates."""
+    """Each load's rows, split into null keys, null sequences, new versions and duplicates."""
     delivered = deliveries(bronze)
     read = delivered.groupBy(*LOAD).agg(
         F.count("*").alias("rows_read"),

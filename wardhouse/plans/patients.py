@@ -15,6 +15,7 @@ from wardhouse.operators.components import connected_items
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.ordered import running_sum, with_previous, with_running
 from wardhouse.operators.rows import having, named, stack
+from wardhouse.plans.observations import TAKEN
 from wardhouse.resources import PATIENT
 
 # Simultaneous events are numbered in this order.
@@ -64,7 +65,8 @@ def patient_summary(
 ) -> DataFrame:
     """One overview row per patient. Each resource is summed up before it meets the others."""
     owner = reference_id("patient_reference").alias("patient_id")
-    nights = F.when(F.col("encounter_class") == INPATIENT_CLASS, non_negative(length_of_stay_days()))
+    is_inpatient = F.col("encounter_class") == INPATIENT_CLASS
+    nights = F.when(is_inpatient, non_negative(length_of_stay_days()))
     visits = encounters.groupBy(owner).agg(
         F.count("*").alias("encounters"),
         F.sum(nights).alias("inpatient_days"),
@@ -91,19 +93,12 @@ def patient_timeline(
     encounters: DataFrame, conditions: DataFrame, observations: DataFrame
 ) -> DataFrame:
     """Every dated event of each patient, numbered from 1 in time order."""
+    stay = {"admission": "admission_time", "discharge": "discharge_time"}
     events = stack(
         [
-            _events(
-                encounters,
-                "encounter_id",
-                "encounter_class",
-                admission="admission_time",
-                discharge="discharge_time",
-            ),
+            _events(encounters, "encounter_id", "encounter_class", **stay),
             _events(conditions, "condition_id", "condition_name", condition="recorded_time"),
-            _events(
-                observations, "observation_id", "observation_name", observation="effective_timestamp"
-            ),
+            _events(observations, "observation_id", "observation_name", observation=TAKEN),
         ]
     )
     numbered = with_running(

@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
 from wardhouse.operators.history import distinct_versions, latest_versions
+from wardhouse.operators.skew import spread_if_small
 from wardhouse.resources import RESOURCES, Resource
-from wardhouse.sources.files import Location
-
-_SMALLEST_SPLIT_BYTES = 4 << 20
 
 _LOAD_FIELDS = [
     StructField("date", DateType()),
@@ -50,11 +48,11 @@ class Extract:
 
     def responses(self) -> DataFrame:
         """The server's recorded answer to each URL."""
-        return self._json_table("api_responses")
+        return spread_if_small(self._table("api_responses"))
 
     def landed_pages(self) -> DataFrame:
         """An archive of raw files that wait to be loaded, one row per file."""
-        return self._json_table("landed_pages")
+        return self._table("landed_pages")
 
     def audit_log(self) -> DataFrame:
         """One row per resource and past fetch run."""
@@ -89,9 +87,3 @@ class Extract:
 
     def _table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
-
-    def _json_table(self, name: str) -> DataFrame:
-        """JSON compresses so well that a table too small to split can take seconds to parse."""
-        rows, cores = self._table(name), self.spark.sparkContext.defaultParallelism
-        size = Location(self.spark, f"{self.folder}/{name}.parquet").size()
-        return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows

@@ -20,10 +20,6 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
         """What lies directly in this folder; nothing if it is missing."""
         if not self.exists():

@@ -35,8 +35,8 @@ class HttpClient:
         """One frame of responses per planned chain, so a task holds one chain at a time."""
         for plan in plans:
             for chain in plan.to_dict("records"):
-                responses = list(self._follow(chain.pop("url"), max_pages))
-                yield pd.DataFrame(responses, columns=RESPONSE_COLUMNS, dtype=object).assign(**chain)
+                answers = list(self._follow(chain.pop("url"), max_pages))
+                yield pd.DataFrame(answers, columns=RESPONSE_COLUMNS, dtype=object).assign(**chain)
 
     def _follow(self, first_url: str, max_pages: int) -> Iterator[tuple]:
         url = first_url

@@ -67,7 +67,9 @@ class LandingZone:
         reader = self.root.spark.read.option("recursiveFileLookup", True)
         return _pages(reader.text(self._folder(resource_type)))
 
-    def read_stream(self, resource_type: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    def read_stream(
+        self, resource_type: str, options: Mapping[str, str] | None = None
+    ) -> DataFrame:
         """Like ``read``, as a stream that reads each file once."""
         reader = self.root.spark.readStream.options(recursiveFileLookup=True, **(options or {}))
         return _pages(reader.text(self._folder(resource_type)))

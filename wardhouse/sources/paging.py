@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.json_text import is_json_object
@@ -127,6 +127,25 @@ def chain_outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
+def resume_chains(api: PagedApi, pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Take up the failed and capped chains of ``pages`` again, for another ``max_pages``.
+
+    Returns the further requests, numbered on from the earlier ones. A page that a chain has
+    already brought is left out, so a chain that was capped because it loops adds nothing.
+    """
+    stopped = chain_outcomes(pages).where("resume_url IS NOT NULL")
+    further = api.fetch(stopped.select(*CHAIN, F.col("resume_url").alias("url")), max_pages)
+    first_visit = F.min("page_no").over(Window.partitionBy(*CHAIN, "url"))
+    return (
+        further.join(pages.where("entries IS NOT NULL"), [*CHAIN, "url"], "left_anti")
+        .withColumn("first_visit", first_visit)
+        .where("page_no = first_visit")
+        .join(stopped, CHAIN)
+        .withColumn("page_no", F.expr("int(pages_landed + page_no)"))
+        .select(*PAGE_COLUMNS)
+    )
+
+
 def bundle_entries(responses: DataFrame) -> DataFrame:
     """One row per resource in every successful response, whether or not a chain reaches it."""
     return (

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ class RecordedApi:
         """
         if max_pages < 1:
             raise ValueError("max_pages must be at least 1")
-        bundles = materialize(read_bundles(self.responses), "bundles")
+        bundles = self._bundles
         links = bundles.where(leads_on()).select("url", F.array("next_url").alias("path"))
         stride = max(math.isqrt(max_pages - 1), 1)
         strides = materialize(_extended(links, links, stride - 1), "strides")
@@ -45,6 +46,10 @@ class RecordedApi:
             .select(*PAGE_COLUMNS)
         )
 
+    @cached_property
+    def _bundles(self) -> DataFrame:
+        return materialize(read_bundles(self.responses), "bundles")
+
 
 def _extended(paths: DataFrame, onward: DataFrame, times: int) -> DataFrame:
     """Append to each ``path``, ``times`` over, the ``onward`` path of the URL that it ends in."""

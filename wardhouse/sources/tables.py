@@ -1,9 +1,10 @@
 """Parquet tables in Spark's catalog, with writes that are safe to repeat after a crash.
 
-Each table has one writer at a time.
+Nothing here locks files: a partition must have one writer at a time.
 """
 
 import hashlib
+import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ _READY = "_READY"
 _APPLIED = "_APPLIED"
 _LAST_WRITE = "_LAST_WRITE"
 
+_REGISTERING = threading.Lock()
+
 
 @dataclass(frozen=True, eq=False)
 class Partitioning:
@@ -178,8 +181,9 @@ class Database:
             self.root / f"staging/{name}",
             partitioning,
         )
-        if not self.spark.catalog.tableExists(table.name):
-            self._register(table, schema, comment, layer)
+        with _REGISTERING:
+            if not self.spark.catalog.tableExists(table.name):
+                self._register(table, schema, comment, layer)
         table.recover()
         return table
 

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from wardhouse.operators.drift import RESCUED, column_type, rescue_drift
 from wardhouse.operators.json_records import page_state, split_records
-from wardhouse.operators.schemas import apply_hints, extend_schema
+from wardhouse.operators.schemas import apply_hints, record_shapes
+from wardhouse.operators.skew import spread_if_small
 from wardhouse.sources.tables import Partitioning, Table
 from wardhouse.streaming.batches import drain
 
@@ -26,7 +27,8 @@ _FILE = ["source_file", "file_id"]
 
 def first_load_schema(pages: DataFrame, known: StructType, hints: StructType) -> StructType:
     """``known`` plus every member that ``pages`` show. Hinted fields keep their hinted type."""
-    shown = extend_schema(split_records(pages), known)
+    records = split_records(spread_if_small(pages))
+    shown = record_shapes(records, F.lit("all"))["all"].data_type(known)
     return apply_hints(shown, StructType([hint for hint in hints if hint.name in shown.names]))
 
 
@@ -93,7 +95,7 @@ def load_pages(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         load = F.lit(f"{resource_type.lower()}-batch-{batch_id:06d}")
         started = time.monotonic()
-        bronze.overwrite(to_rows(batch).withColumn(LOAD_ID, load))
+        bronze.overwrite(to_rows(spread_if_small(batch)).withColumn(LOAD_ID, load))
         if metrics is None:
             return
         measured = {

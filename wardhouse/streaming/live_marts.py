@@ -106,10 +106,11 @@ def _affected_encounters(
         changed = changes[resource].select(resource.key).distinct()
         return lookup(rows, changed, [resource.key], "left_semi").select(ENCOUNTER.key)
 
+    visits = encounters.withColumn(PATIENT.key, reference_id("patient_reference"))
     affected = stack(
         [
             changes[ENCOUNTER].select(ENCOUNTER.key),
-            touched_by(PATIENT, encounters.withColumn(PATIENT.key, reference_id("patient_reference"))),
+            touched_by(PATIENT, visits),
             changes[CONDITION].select(reference_id("encounter_reference").alias(ENCOUNTER.key)),
             touched_by(CONDITION, mart),
         ]

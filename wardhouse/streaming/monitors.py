@@ -15,6 +15,7 @@ from wardhouse.resources import Resource
 from wardhouse.sources.tables import Database, Partitioning, Table, by_month
 from wardhouse.streaming.batches import cached, drain
 
+_SEEN_VERSIONS = "resource_type string, id string, updated_at timestamp, batch_id bigint"
 _HOURLY_COUNTS = (
     "resource_type string, hour_start timestamp, deliveries bigint, versions bigint, "
     "last_extracted timestamp"
@@ -60,7 +61,7 @@ def keep_hourly_update_counts(database: Database, bronze: Mapping[Resource, Data
     schema = StructType.fromDDL(_HOURLY_COUNTS)
     seen = database.table(
         "hourly_seen_versions",
-        StructType.fromDDL("resource_type string, id string, updated_at timestamp, batch_id bigint"),
+        StructType.fromDDL(_SEEN_VERSIONS),
         "The batch that first brought each version",
         "ops",
         by_month("updated_at"),
@@ -74,10 +75,8 @@ def keep_hourly_update_counts(database: Database, bronze: Mapping[Resource, Data
         this_batch = F.lit(batch_id)
         with cached(batch):
             seen.append(seen.missing(batch.select(*VERSION)).withColumn("batch_id", this_batch))
-            new = seen.read().where(F.col("batch_id") == this_batch).selectExpr("*", "1 AS versions")
-            sent = batch.selectExpr("*", "1 AS deliveries", "extraction_timestamp AS last_extracted")
-            hourly = stack([new, sent]).withColumn("hour_start", utc_hour("updated_at"))
-            tallies.overwrite(_summed(hourly).withColumn("batch_id", this_batch))
+            new = seen.read().where(F.col("batch_id") == this_batch)
+            tallies.overwrite(_tally(batch, new).withColumn("batch_id", this_batch))
         counts.overwrite(_summed(tallies.read()))
 
     usable = having(deliveries(bronze), *VERSION).drop(RESCUED)
@@ -85,6 +84,14 @@ def keep_hourly_update_counts(database: Database, bronze: Mapping[Resource, Data
     return counts
 
 
+def _tally(delivered: DataFrame, new_versions: DataFrame) -> DataFrame:
+    units = [
+        delivered.selectExpr("*", "1 AS deliveries", "extraction_timestamp AS last_extracted"),
+        new_versions.selectExpr("*", "1 AS versions"),
+    ]
+    return _summed(stack(units).withColumn("hour_start", utc_hour("updated_at")))
+
+
 def _summed(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("resource_type", "hour_start").agg(
         F.sum("deliveries").alias("deliveries"),

@@ -141,7 +141,9 @@ class Warehouse:
 
     def file_metrics(self) -> Table:
         schema = StructType.fromDDL(_FILE_METRICS)
-        return self.database.table("file_metrics", schema, "What each raw file held", "ops", BY_LOAD)
+        return self.database.table(
+            "file_metrics", schema, "What each raw file held", "ops", BY_LOAD
+        )
 
     def record_schema(self, resource: Resource) -> StructType:
         """The frozen schema against which a resource's records are typed."""

@@ -91,4 +91,6 @@ def audit_log(database: Database, earlier: DataFrame | None = None) -> Table:
 
 def failed_chains(database: Database) -> Table:
     schema = StructType.fromDDL(_FAILURE_SCHEMA)
-    return database.table("failed_chains", schema, "The request that ended each failed chain", "ops")
+    return database.table(
+        "failed_chains", schema, "The request that ended each failed chain", "ops"
+    )
