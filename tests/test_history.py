@@ -2,12 +2,12 @@
 
 from itertools import groupby
 
+import hypothesis
 import pytest
-from hypothesis import HealthCheck, example, given, settings
+from hypothesis import HealthCheck, example, given
 from hypothesis import strategies as st
 
 from tests.comparing import assert_same_rows
-from wardhouse.operators import skew
 from wardhouse.operators.history import (
     Versioning,
     collapse_unchanged,
@@ -16,6 +16,7 @@ from wardhouse.operators.history import (
     valid_at,
     version_history,
 )
+from wardhouse.operators.skew import crowded_key_filter
 from wardhouse.scratch import scratch_folder
 from wardhouse.sources.tables import Database, by_hash
 from wardhouse.streaming.silver import merge_history
@@ -46,7 +47,7 @@ change = st.tuples(
 )
 
 
-@settings(
+@hypothesis.settings(
     max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
 )
 @given(st.lists(st.lists(change, min_size=2, max_size=9), min_size=2, max_size=3))
@@ -65,11 +66,12 @@ CROWDED = [(key, n % 37, "ABA"[n % 37 // 13], n % 3) for n in range(120) for key
 CROWDED += [("cold", 1, "A", 1), ("cold", 2, None, 1), ("cold", 3, None, 2), ("void", None, "A", 1)]
 
 
-@pytest.mark.parametrize("listed_keys", [1, 1000], ids=["too_many_to_list", "listed"])
-def test_crowded_and_ordinary_keys_get_the_same_history(spark, monkeypatch, listed_keys):
-    monkeypatch.setattr(skew, "_MAX_LISTED_KEYS", listed_keys)
-    history = version_history(changes_frame(spark, CROWDED), VERSIONING)
-    assert_same_rows(history, expected_history(CROWDED))
+@pytest.mark.parametrize(("tasks", "crowded_keys"), [("1", 1), ("7", 2)])
+def test_crowded_and_ordinary_keys_get_the_same_history(spark, settings, tasks, crowded_keys):
+    settings({"spark.sql.shuffle.partitions": tasks})
+    changes = changes_frame(spark, CROWDED)
+    assert changes.where(crowded_key_filter(changes, ["key"])).count() == 120 * crowded_keys
+    assert_same_rows(version_history(changes, VERSIONING), expected_history(CROWDED))
 
 
 def test_current_and_past_rows(spark):

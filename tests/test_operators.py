@@ -12,14 +12,7 @@ from tests.comparing import assert_same_rows
 from wardhouse.operators.components import connected_items
 from wardhouse.operators.cooccurrence import cooccurrences
 from wardhouse.operators.joins import join_children, lookup
-from wardhouse.operators.ordered import (
-    running_max,
-    running_min,
-    running_sum,
-    with_next,
-    with_previous,
-    with_running,
-)
+from wardhouse.operators.ordered import KeyOrder, running_max, running_min, running_sum
 from wardhouse.operators.ranking import exact_medians, with_count_rank, with_share_below
 from wardhouse.operators.temporal import (
     join_covering,
@@ -71,9 +64,11 @@ def probe_frame(spark, probes):
     return spark.createDataFrame(probes, "key string, time timestamp, probe int")
 
 
-def test_neighbours_reach_across_slices(spark, numbers):
-    before = with_previous(frame(spark, numbers), ["key"], ["at"], {"previous": "value"})
-    both = with_next(before, ["key"], ["at"], {"next": "value"})
+@pytest.mark.parametrize("sliced", [True, False])
+def test_neighbours(spark, numbers, sliced):
+    in_order = KeyOrder(["key"], ["at"], sliced)
+    before = in_order.with_previous(frame(spark, numbers), previous="value")
+    both = in_order.with_next(before, next="value")
     expected = []
     for row in numbers:
         earlier, later = around(numbers, *row[:2])
@@ -81,7 +76,8 @@ def test_neighbours_reach_across_slices(spark, numbers):
     assert_same_rows(both, expected)
 
 
-def test_running_aggregates_reach_across_slices(spark, numbers):
+@pytest.mark.parametrize("sliced", [True, False])
+def test_running_aggregates(spark, numbers, sliced):
     totals = {
         "sum_before": running_sum("value"),
         "sum_after": running_sum("value", after=True),
@@ -93,7 +89,8 @@ def test_running_aggregates_reach_across_slices(spark, numbers):
         earlier, later = (list(filter(None, side)) for side in around(numbers, *row[:2]))
         extremes = max(earlier, default=None), min(later, default=None)
         expected.append((*row, sum(earlier), sum(later), *extremes))
-    assert_same_rows(with_running(frame(spark, numbers), ["key"], ["at"], totals), expected)
+    in_order = KeyOrder(["key"], ["at"], sliced)
+    assert_same_rows(in_order.with_running(frame(spark, numbers), **totals), expected)
 
 
 def test_as_of_joins(spark, chance, probes):

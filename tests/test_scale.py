@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from wardhouse import OBSERVATION, PATIENT, Warehouse
 from wardhouse.jobs import histories, quality, reports
 from wardhouse.jobs.catalog import JOBS
-from wardhouse.operators import ordered
 from wardhouse.operators.history import Versioning, version_history
 from wardhouse.operators.joins import join_children, lookup
+from wardhouse.operators.ordered import KeyOrder, running_sum
 from wardhouse.scratch import materialize, scratch_folder
 from wardhouse.sources.extract import Extract
 
@@ -42,8 +42,9 @@ def largest_task_share(frame):
 
 
 def test_ordered_operators_share_a_hot_key_among_tasks(crowded):
-    lagged = ordered.with_previous(crowded, ["key"], ["at"], {"before": "at"})
-    summed = ordered.with_running(crowded, ["key"], ["at"], {"total": ordered.running_sum("at")})
+    in_order = KeyOrder(["key"], ["at"])
+    lagged = in_order.with_previous(crowded, before="at")
+    summed = in_order.with_running(crowded, total=running_sum("at"))
     assert largest_task_share(lagged) < 0.2
     assert largest_task_share(summed) < 0.2
 

@@ -2,6 +2,7 @@
 
 from wardhouse.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
 from wardhouse.session import build_session
+from wardhouse.sources.tables import Database
 from wardhouse.warehouse import Warehouse
 
 __all__ = [
@@ -10,6 +11,7 @@ __all__ = [
     "OBSERVATION",
     "PATIENT",
     "RESOURCES",
+    "Database",
     "Resource",
     "Warehouse",
     "build_session",

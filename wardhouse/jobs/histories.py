@@ -111,8 +111,8 @@ def history_late_merge(
 
 def patient_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn patient history into a log of single attribute changes."""
-    versions = Extract(spark, data_dir).versions(PATIENT, through="primary_language")
-    return patients.attribute_changes(versions)
+    changes = Extract(spark, data_dir).changes(PATIENT, through="primary_language")
+    return patients.attribute_changes(changes)
 
 
 def encounter_patient_at_admission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +126,8 @@ def encounter_patient_at_admission(spark: SparkSession, data_dir: str) -> DataFr
 
 def encounter_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and time the moves of encounters from one status to another."""
-    versions = Extract(spark, data_dir).versions(ENCOUNTER, through="status")
-    return encounters.status_transitions(versions)
+    changes = Extract(spark, data_dir).changes(ENCOUNTER, through="status")
+    return encounters.status_transitions(changes)
 
 
 def condition_month_end_status(

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.operators.skew import shuffle_tasks
+
 TILE_SIDE = 128
 
 
@@ -34,9 +36,8 @@ def cooccurrences(
         )
     )
     # Tiles are small before they are unfolded. A fixed count keeps Spark from merging them again.
-    tasks = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        tiles.repartition(tasks, "firsts", "seconds")
+        tiles.repartition(shuffle_tasks(holdings.sparkSession), "firsts", "seconds")
         .withColumn("item_a", F.explode("firsts"))
         .withColumn("item_b", F.explode("seconds"))
         .where("item_a < item_b")

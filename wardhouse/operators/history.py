@@ -9,13 +9,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import lookup
-from wardhouse.operators.ordered import running_max, with_next, with_previous, with_running
+from wardhouse.operators.ordered import KeyOrder, running_max
 from wardhouse.operators.rows import greatest_per_key, having
-from wardhouse.operators.skew import is_crowded
 
 START = "__START_AT"
 END = "__END_AT"
@@ -38,6 +37,11 @@ class Versioning:
         """The columns that identify a version."""
         return [*self.keys, self.sequence]
 
+    @property
+    def in_order(self) -> KeyOrder:
+        """Each key's versions from oldest to newest."""
+        return KeyOrder(self.keys, [self.sequence])
+
     def precedence(self, changes: DataFrame) -> list[str]:
         """The columns that rank the deliveries of a version, most significant first."""
         settled = {*self.version, *self.tiebreak}
@@ -78,21 +82,16 @@ def latest_versions(changes: DataFrame, versioning: Versioning) -> DataFrame:
 def version_history(changes: DataFrame, versioning: Versioning) -> DataFrame:
     """One row per version, closed by the key's next version.
 
-    The keys are counted first. Ordinary ones are deduplicated and ordered in a single shuffle.
-    Crowded ones are deduplicated before their shuffle and ordered in slices.
+    Ordinary keys are deduplicated and ordered in a single shuffle. Crowded ones are deduplicated
+    before their shuffle and ordered in slices.
     """
-    keys, sequence = versioning.keys, versioning.sequence
-    crowded = is_crowded(having(changes, *keys), keys)
-    ordinary = distinct_versions(changes.where(~crowded).repartition(*keys), versioning)
-    in_order = Window.partitionBy(*keys).orderBy(sequence)
-    sliced = with_next(
-        distinct_versions(changes.where(crowded), versioning), keys, [sequence], {END: sequence}
-    )
-    return (
-        ordinary.withColumn(END, F.lead(sequence).over(in_order))
-        .unionByName(sliced)
-        .select(*changes.columns, F.col(sequence).alias(START), END)
-    )
+    sequence = versioning.sequence
+
+    def close_versions(own: DataFrame, in_order: KeyOrder) -> DataFrame:
+        versions = distinct_versions(own, versioning).withColumn(START, F.col(sequence))
+        return in_order.with_next(versions, **{END: sequence})
+
+    return versioning.in_order.transform(having(changes, *versioning.keys), close_versions)
 
 
 def with_affected_versions(
@@ -146,17 +145,20 @@ def collapse_unchanged(
     keys = versioning.keys
     ignored = {*keys, *untracked, START, END}
     tracked = F.struct(*(name for name in history.columns if name not in ignored))
-    compared = with_previous(history, keys, [START], {"_before": tracked})
-    opens = F.when(~tracked.eqNullSafe(F.col("_before")), F.col(START))
-    opening = compared.select(*history.columns, opens.alias("_opens"))
     values = F.struct(*(name for name in history.columns if name not in {*keys, START}))
-    return (
-        with_running(opening, keys, [START], {"_opened": running_max("_opens")})
-        .groupBy(*keys, F.coalesce("_opens", "_opened").alias("_run"))
-        .agg(F.max_by(values, START).alias("_last"), F.count("*").alias("versions_merged"))
-        .select(*keys, F.col("_run").alias(START), "_last.*", "versions_merged")
-        .select(*history.columns, "versions_merged")
-    )
+    opens = F.when(~tracked.eqNullSafe(F.col("_before")), F.col(START))
+
+    def collapse(own: DataFrame, in_order: KeyOrder) -> DataFrame:
+        compared = in_order.with_previous(own, _before=tracked).withColumn("_opens", opens)
+        return (
+            in_order.with_running(compared.drop("_before"), _opened=running_max("_opens"))
+            .groupBy(*keys, F.coalesce("_opens", "_opened").alias("_run"))
+            .agg(F.max_by(values, START).alias("_last"), F.count("*").alias("versions_merged"))
+            .select(*keys, F.col("_run").alias(START), "_last.*", "versions_merged")
+            .select(*history.columns, "versions_merged")
+        )
+
+    return versioning.in_order.transform(history, collapse)
 
 
 def current_rows(history: DataFrame) -> DataFrame:

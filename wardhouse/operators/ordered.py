@@ -1,21 +1,23 @@
-"""Lag, lead and running aggregates that never put a whole key into one task.
+"""Lag, lead and running aggregates that never put a large key into one task.
 
 ``Window.partitionBy(key)`` sorts all rows of a key in one task, which stalls the job when one
 patient or record holds a large share of the table. Here the rows are first cut into slices by
 range partitioning on key and order. The bounds come from a sample, so slices are about equally
 large however the keys and times are distributed. Windows then run inside each slice, and one or
-two rows per slice meet in a small window that carries values across the cuts.
+two envoy rows per slice meet in a small window that carries values across the cuts.
 
 Each operator is a single chain of transformations. The sampled bounds differ between evaluations,
 so slice numbers must never be matched between two branches of a plan.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wardhouse.operators.skew import crowded_key_filter
+
 _SLICE = "_slice"
 _ENVOY = "_envoy"
 
@@ -45,73 +47,91 @@ def running_max(value: Column | str, after: bool = False) -> Running:
     return Running(value, F.max, F.greatest, after)
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column | str]
-) -> DataFrame:
-    """Add each of ``values`` as it is on the key's previous row. ``order`` must have no ties."""
-    return _with_neighbour(rows, keys, order, values, F.lag)
-
-
-def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column | str]
-) -> DataFrame:
-    """Add each of ``values`` as it is on the key's next row. ``order`` must have no ties."""
-    return _with_neighbour(rows, keys, order, values, F.lead)
-
-
-def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Running]
-) -> DataFrame:
-    """Add running aggregates per key. Rows that tie in ``order`` are taken in any order."""
-    in_slice = Window.partitionBy(*keys, _SLICE)
-    among_envoys = _among_envoys(keys)
-    local = {_ENVOY: F.row_number().over(in_slice.orderBy(*order)) == 1}
-    carried, final = {}, {}
-    for name, total in totals.items():
-        carry = f"_carry_{name}"
-        local[name] = total.aggregate(total.value).over(_frame(in_slice, order, total.after))
-        local[carry] = total.aggregate(total.value).over(in_slice)
-        carried[carry] = F.when(
-            F.col(_ENVOY), total.aggregate(carry).over(_frame(among_envoys, [_SLICE], total.after))
+@dataclass(frozen=True)
+class KeyOrder:
+    """The rows of each key in ascending ``order``. Without ``sliced``, plain windows are used."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    sliced: bool = True
+
+    def with_previous(self, rows: DataFrame, **values: Column | str) -> DataFrame:
+        """Add each of ``values`` as it is on the key's previous row. The order must not tie."""
+        return self._with_neighbour(rows, values, F.lag)
+
+    def with_next(self, rows: DataFrame, **values: Column | str) -> DataFrame:
+        """Add each of ``values`` as it is on the key's next row. The order must not tie."""
+        return self._with_neighbour(rows, values, F.lead)
+
+    def with_running(self, rows: DataFrame, **totals: Running) -> DataFrame:
+        """Add running aggregates per key. Rows that tie are taken in any order."""
+        local, carried, final = {}, {}, {}
+        for name, total in totals.items():
+            frame = _frame(self._in_slice, self.order, total.after)
+            local[name] = total.aggregate(total.value).over(frame)
+        if not self.sliced:
+            nothing = F.lit(None)
+            return rows.withColumns({n: totals[n].combine(local[n], nothing) for n in totals})
+        for name, total in totals.items():
+            carry, frame = f"_carry_{name}", _frame(self._among_envoys, [_SLICE], total.after)
+            local[carry] = total.aggregate(total.value).over(self._in_slice)
+            carried[carry] = F.when(F.col(_ENVOY), total.aggregate(carry).over(frame))
+            final[name] = total.combine(F.col(name), F.col(carry))
+        local[_ENVOY] = F.row_number().over(self._in_slice.orderBy(*self.order)) == 1
+        return (
+            self._slices(rows)
+            .withColumns(local)
+            .withColumns(carried)
+            .withColumns({carry: F.max(carry).over(self._in_slice) for carry in carried})
+            .withColumns(final)
+            .select(*rows.columns, *totals)
+        )
+
+    def transform(
+        self, rows: DataFrame, steps: Callable[[DataFrame, "KeyOrder"], DataFrame]
+    ) -> DataFrame:
+        """Apply per-key ``steps`` to ``rows``, slicing only the keys that need it.
+
+        The keys are counted first, so use this where they are cheap to read. All steps on ordinary
+        keys then share a single shuffle.
+        """
+        crowded = crowded_key_filter(rows, self.keys)
+        ordinary = rows if crowded is None else rows.where(~crowded)
+        result = steps(ordinary.repartition(*self.keys), replace(self, sliced=False))
+        return result if crowded is None else result.unionByName(steps(rows.where(crowded), self))
+
+    def _with_neighbour(
+        self,
+        rows: DataFrame,
+        values: Mapping[str, Column | str],
+        shift: Callable[[Column | str], Column],
+    ) -> DataFrame:
+        in_slice = self._in_slice.orderBy(*self.order)
+        if not self.sliced:
+            return rows.withColumns({n: shift(value).over(in_slice) for n, value in values.items()})
+        at_an_end = F.lag(_SLICE).over(in_slice).isNull() | F.lead(_SLICE).over(in_slice).isNull()
+        # A struct is never null, which tells a neighbour's null value from a missing neighbour.
+        own = F.named_struct(*(part for n, value in values.items() for part in (F.lit(n), value)))
+        across_cut = shift(own).over(self._among_envoys.orderBy(*self.order))
+        return (
+            self._slices(rows)
+            .withColumns({"_neighbour": shift(own).over(in_slice), _ENVOY: at_an_end})
+            .withColumn("_neighbour", F.coalesce("_neighbour", across_cut))
+            .select(*rows.columns, "_neighbour.*")
         )
-        final[name] = total.combine(F.col(name), F.col(carry))
-    return (
-        _sliced(rows, keys, order)
-        .withColumns(local)
-        .withColumns(carried)
-        .withColumns({carry: F.max(carry).over(in_slice) for carry in carried})
-        .withColumns(final)
-        .drop(_SLICE, _ENVOY, *carried)
-    )
-
-
-def _with_neighbour(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Mapping[str, Column | str],
-    shift: Callable[[Column | str], Column],
-) -> DataFrame:
-    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    at_either_end = F.lag(_SLICE).over(in_slice).isNull() | F.lead(_SLICE).over(in_slice).isNull()
-    # A struct is never null, which tells a neighbour's null value from a missing neighbour.
-    own = F.named_struct(*(part for name, value in values.items() for part in (F.lit(name), value)))
-    across_cut = shift(own).over(_among_envoys(keys).orderBy(*order))
-    return (
-        _sliced(rows, keys, order)
-        .withColumns({"_neighbour": shift(own).over(in_slice), _ENVOY: at_either_end})
-        .withColumn("_neighbour", F.coalesce("_neighbour", across_cut))
-        .select(*rows.columns, "_neighbour.*")
-    )
-
-
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-
-
-def _among_envoys(keys: Sequence[str]) -> WindowSpec:
-    """The rows that stand for a key's slices share a window; all others stay in their slice."""
-    return Window.partitionBy(*keys, F.when(~F.col(_ENVOY), F.col(_SLICE)))
+
+    def _slices(self, rows: DataFrame) -> DataFrame:
+        ranged = rows.repartitionByRange(*self.keys, *self.order)
+        return ranged.withColumn(_SLICE, F.spark_partition_id())
+
+    @property
+    def _in_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *([_SLICE] if self.sliced else []))
+
+    @property
+    def _among_envoys(self) -> WindowSpec:
+        """The envoys of a key's slices share a window; all other rows stay in their slice."""
+        return Window.partitionBy(*self.keys, F.when(~F.col(_ENVOY), F.col(_SLICE)))
 
 
 def _frame(window: WindowSpec, order: Sequence[str], after: bool) -> WindowSpec:

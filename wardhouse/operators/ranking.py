@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import lookup
-from wardhouse.operators.ordered import running_sum, with_running
+from wardhouse.operators.ordered import KeyOrder, running_sum
 
 
 def with_count_rank(rows: DataFrame, keys: Sequence[str], count: str, name: str) -> DataFrame:
@@ -33,8 +33,9 @@ def with_count_rank(rows: DataFrame, keys: Sequence[str], count: str, name: str)
 def value_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key and different value, how many rows are ``below``, ``equal`` and ``above`` it."""
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("equal"))
-    totals = {"below": running_sum("equal"), "above": running_sum("equal", after=True)}
-    return with_running(counts, keys, [value], totals)
+    return KeyOrder(keys, [value]).with_running(
+        counts, below=running_sum("equal"), above=running_sum("equal", after=True)
+    )
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -28,6 +28,8 @@ from wardhouse.functions.variant_sql import children_sql, kind_sql
 # How many levels of nesting one pass over the records opens. Deeper ones take further passes.
 LEVELS_PER_PASS = 8
 
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_NAME_STRING_OR_DIGITS = rf'("{_CHARACTERS}"\s*+:)|"{_CHARACTERS}(")|\d++'
 # A variant holds an integer beyond 64 bits as a decimal with at least 19 digits and no fraction.
 _INTEGER = re.compile(r"BIGINT|DECIMAL\((19|[23]\d),0\)")
 _NUMBER = re.compile(r"BIGINT|DECIMAL|DOUBLE")
@@ -81,8 +83,13 @@ class Shape:
 def record_shapes(records: DataFrame, group: Column) -> dict[str, Shape]:
     """The shape of the records of each ``group`` in the output of ``split_records``."""
     shapes: dict[str, Shape] = defaultdict(Shape)
-    unopened = records.where("record IS NOT NULL").select(
-        group.alias("group"), F.array().cast("array<string>").alias("steps"), "record"
+    # Records that differ only in their strings and digits have one shape, so one of them will do.
+    skeleton = F.regexp_replace("record_text", _NAME_STRING_OR_DIGITS, "$1$2")
+    unopened = (
+        records.groupBy(group.alias("group"), F.when(F.isnotnull("record"), skeleton))
+        .agg(F.any_value("record").alias("record"))
+        .where("record IS NOT NULL")
+        .withColumn("steps", F.array().cast("array<string>"))
     )
     while True:
         nodes = unopened.select("group", F.inline(F.expr(_nodes_sql("record", []))))

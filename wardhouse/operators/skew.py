@@ -2,26 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key with more rows than this session setting allows is crowded.
+# Keys with no more rows than this session setting are never worth splitting.
 CROWDED_KEY_ROWS = "spark.wardhouse.crowdedKeyRows"
-_DEFAULT_ROWS = 10_000
-_MAX_LISTED_KEYS = 1000
+_DEFAULT_ROWS = 5000
 
 
-def is_crowded(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Count ``rows`` by key, and return a test that holds for all rows of crowded keys.
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    Only key hashes are shuffled, and a bounded list of them is fetched. Should more keys be
-    crowded than the list takes, the test holds for every row.
+
+def crowded_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Count ``rows`` by key, and give a filter for the largest, or ``None`` if all are small.
+
+    At most as many key hashes are fetched as a shuffle has tasks. That is enough: any other key
+    holds less than the rows of one average task.
     """
-    limit = int(rows.sparkSession.conf.get(CROWDED_KEY_ROWS, str(_DEFAULT_ROWS)))
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash).count().where(F.col("count") > limit)
-    crowded = [row[0] for row in counts.orderBy(F.desc("count")).take(_MAX_LISTED_KEYS + 1)]
-    return key_hash.isin(crowded) if len(crowded) <= _MAX_LISTED_KEYS else F.lit(True)
+    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
+    least = int(spark.conf.get(CROWDED_KEY_ROWS, str(_DEFAULT_ROWS)))
+    counts = rows.groupBy(key_hash).count().where(F.col("count") > least)
+    largest = counts.orderBy(F.desc("count")).take(shuffle_tasks(spark))
+    return key_hash.isin([row[0] for row in largest]) if largest else None
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:

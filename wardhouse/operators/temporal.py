@@ -8,14 +8,8 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.times import microseconds
 from wardhouse.operators.joins import lookup
-from wardhouse.operators.ordered import (
-    Running,
-    running_max,
-    running_min,
-    running_sum,
-    with_running,
-)
-from wardhouse.operators.rows import having, stack
+from wardhouse.operators.ordered import KeyOrder, Running, running_max, running_min, running_sum
+from wardhouse.operators.rows import having, named, stack
 
 # Added to epoch microseconds so that instants before 1970 are positive numbers too.
 _ORIGIN = 1 << 62
@@ -76,16 +70,12 @@ def with_trailing_totals(
             F.when(F.col("_again"), F.col("_totals")).alias("_older"),
         )
     )
-    summed = with_running(
+    summed = KeyOrder([*keys, "_block"], ["_offset", "_is_reading", "_spread"]).with_running(
         stack([asked, listed]),
-        [*keys, "_block"],
-        ["_offset", "_is_reading", "_spread"],
-        {
-            "_own_count": running_sum("_own.count"),
-            "_own_sum": running_sum("_own.sum"),
-            "_older_count": running_sum("_older.count", after=True),
-            "_older_sum": running_sum("_older.sum", after=True),
-        },
+        _own_count=running_sum("_own.count"),
+        _own_sum=running_sum("_own.sum"),
+        _older_count=running_sum("_older.count", after=True),
+        _older_sum=running_sum("_older.sum", after=True),
     )
     return summed.where("NOT _is_reading").select(
         *probes.columns,
@@ -105,6 +95,7 @@ def join_covering(
     """Give each probe the ``label`` of its key's latest-starting interval that contains its time.
 
     Both ``bounds`` are inclusive, ties go to the least label, and intervals may nest and overlap.
+    The probes must be distinct rows.
 
     This is a centred interval tree laid out as rows. An interval is cut at the roundest binary
     number inside it. That leaves two pieces in neighbouring cells of equal size, each reaching the
@@ -125,23 +116,17 @@ def join_covering(
         F.struct((-start).alias("earliness"), label).alias("_candidate"),
     )
     sizes = sized.groupBy(*keys).agg(F.collect_set("_size").alias("_sizes"))
-    moments = having(probes, time).select(*keys, time).distinct()
-    visits = lookup(moments, sizes, keys, "inner").select(
-        *keys, time, *named(_size=F.explode("_sizes"), _at=F.unix_micros(time) + _ORIGIN)
-    )
-    # Pieces have no time, so they sort before the visits at the same position.
-    answered = with_running(
-        _in_cells(stack([pieces, visits])),
-        [*keys, "_size", "_cell"],
-        ["_position", time],
-        {"_best": running_min("_candidate")},
+    visits = lookup(probes, sizes, keys).select(
+        *probes.columns,
+        *named(_size=F.explode_outer("_sizes"), _at=F.unix_micros(time) + _ORIGIN),
+        F.xxhash64(*probes.columns).alias("_spread"),
     )
-    winners = (
-        having(answered, time, "_best")
-        .groupBy(*keys, time)
-        .agg(F.min("_best").getField(label).alias(label))
+    # Pieces have no hash, so they sort before the visits at the same position.
+    answered = KeyOrder([*keys, "_size", "_cell"], ["_position", "_spread"]).with_running(
+        _in_cells(stack([pieces, visits])), _best=running_min("_candidate")
     )
-    return lookup(probes, winners, [*keys, time]).select(*probes.columns, label)
+    best = F.min("_best").getField(label).alias(label)
+    return having(answered, "_spread").groupBy(*probes.columns).agg(best)
 
 
 def _in_cells(points: DataFrame) -> DataFrame:
@@ -164,9 +149,9 @@ def _as_of_join(
         *keys, *_sort_columns(mark_time, is_probe=False), F.struct(*payload).alias("_mark")
     )
     asked = probes.select("*", *_sort_columns(probe_time, is_probe=True))
-    order = ["_time", "_is_probe", "_spread"]
+    in_order = KeyOrder(keys, ["_time", "_is_probe", "_spread"])
     return (
-        with_running(stack([asked, listed]), keys, order, {"_match": nearest})
+        in_order.with_running(stack([asked, listed]), _match=nearest)
         .where("_is_probe")
         .withColumn("_match", F.when(F.col("_time").isNotNull(), F.col("_match")))
         .select(*probes.columns, "_match.*")

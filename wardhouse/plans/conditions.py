@@ -26,14 +26,15 @@ def prevalence(conditions: DataFrame, patients: DataFrame) -> DataFrame:
         .groupBy("home", "condition_name")
         .agg(F.count("*").alias("patients"))
     )
-    shares = lookup(cases, populations, ["home"], "inner").selectExpr(
+    ranked = with_count_rank(cases, ["home"], "patients", "state_rank")
+    return lookup(ranked, populations, ["home"]).selectExpr(
         "home.state",
         "condition_name",
         "patients",
         "population",
         "patients / population AS prevalence",
+        "state_rank",
     )
-    return with_count_rank(shares, ["state"], "patients", "state_rank")
 
 
 def comorbidity_pairs(conditions: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Reports about encounters. They take current records unless a parameter says ``versions``."""
+"""Reports about encounters.
+
+They take current records, except that ``versions`` are a whole history, and ``changes`` are that
+or flattened deliveries.
+"""
 
 from datetime import date, timedelta
 
@@ -21,11 +25,13 @@ from wardhouse.functions.times import (
     utc_date,
     utc_month,
 )
+from wardhouse.operators.history import distinct_versions
 from wardhouse.operators.joins import join_children, lookup
-from wardhouse.operators.ordered import with_previous
+from wardhouse.operators.ordered import KeyOrder
 from wardhouse.operators.ranking import with_count_rank
 from wardhouse.operators.rows import having, stack
 from wardhouse.operators.temporal import join_latest, join_next
+from wardhouse.resources import ENCOUNTER
 
 
 def monthly_volume(encounters: DataFrame) -> DataFrame:
@@ -193,17 +199,18 @@ def practitioner_workload(encounters: DataFrame) -> DataFrame:
     return with_count_rank(monthly, ["month"], "encounters", "month_rank")
 
 
-def status_transitions(versions: DataFrame) -> DataFrame:
+def status_transitions(changes: DataFrame) -> DataFrame:
     """How often encounters move from one status to another, and how long the first had lasted."""
-    key, order = ["encounter_id"], ["updated_at"]
-    compared = with_previous(
-        versions.select(*key, *order, "status"),
-        key,
-        order,
-        {"from_status": "status", "previous_update": "updated_at"},
-    )
-    spells = compared.where("previous_update IS NULL OR status IS DISTINCT FROM from_status")
-    transitions = having(with_previous(spells, key, order, {"since": "updated_at"}), "since")
+    versioning = ENCOUNTER.versioning
+
+    def find_transitions(own: DataFrame, in_order: KeyOrder) -> DataFrame:
+        compared = in_order.with_previous(
+            distinct_versions(own, versioning), from_status="status", last_update="updated_at"
+        )
+        spells = compared.where("last_update IS NULL OR status IS DISTINCT FROM from_status")
+        return having(in_order.with_previous(spells, since="updated_at"), "since")
+
+    transitions = versioning.in_order.transform(having(changes, ENCOUNTER.key), find_transitions)
     hours = elapsed("since", "updated_at", HOUR)
     return transitions.groupBy("from_status", F.col("status").alias("to_status")).agg(
         F.count("*").alias("transitions"),

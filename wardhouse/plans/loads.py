@@ -12,7 +12,7 @@ from wardhouse.functions.clinical import reference_id
 from wardhouse.functions.times import utc_date
 from wardhouse.operators.drift import RESCUED
 from wardhouse.operators.history import latest_versions, usable_changes
-from wardhouse.operators.ordered import running_min, with_running
+from wardhouse.operators.ordered import KeyOrder, running_min
 from wardhouse.operators.rows import having, listing, stack
 from wardhouse.resources import CONDITION, ENCOUNTER, UPDATED_AT, Resource
 from wardhouse.sources.paging import LOOKBACK_DAYS
@@ -69,12 +69,13 @@ def late_arrivals(
     bronze: Mapping[Resource, DataFrame], lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Versions that first came after the lookback, or in a later load than a newer version."""
-    versions = with_running(
-        _first_deliveries(deliveries(bronze)),
-        ["resource_type", "id"],
-        ["updated_at"],
-        {"newer_extracted": running_min("first_extracted", after=True)},
-    )
+
+    def compare_with_newer(own: DataFrame, in_order: KeyOrder) -> DataFrame:
+        earliest_newer = running_min("first_extracted", after=True)
+        return in_order.with_running(_first_deliveries(own), newer_extracted=earliest_newer)
+
+    by_record = KeyOrder(["resource_type", "id"], ["updated_at"])
+    versions = by_record.transform(having(deliveries(bronze), "id"), compare_with_newer)
     delay = F.datediff(utc_date("first_extracted"), utc_date("updated_at"))
     return versions.select(
         *VERSION,

@@ -9,7 +9,7 @@ from wardhouse.functions.clinical import is_finite, named_id, reference_id
 from wardhouse.functions.times import DAY, shifted, utc_month
 from wardhouse.operators.history import latest_versions
 from wardhouse.operators.joins import lookup
-from wardhouse.operators.ordered import with_previous
+from wardhouse.operators.ordered import KeyOrder
 from wardhouse.operators.rows import having
 from wardhouse.operators.temporal import join_covering, with_trailing_totals
 from wardhouse.plans.conditions import diagnosed
@@ -115,9 +115,8 @@ def rolling_baseline(observations: DataFrame, width: timedelta = 7 * DAY) -> Dat
     points = having(in_series(measurements(observations)), TAKEN).select(
         "observation_id", *SERIES, TAKEN, "value_numeric"
     )
-    followed = with_previous(
-        points, SERIES, [TAKEN, "observation_id"], {"previous_value": "value_numeric"}
-    )
+    in_order = KeyOrder(SERIES, [TAKEN, "observation_id"])
+    followed = in_order.with_previous(points, previous_value="value_numeric")
     return with_trailing_totals(followed, points, SERIES, TAKEN, "value_numeric", width).select(
         *followed.columns,
         F.col("trailing_count").alias("baseline_count"),
@@ -130,12 +129,12 @@ def encounter_attribution(observations: DataFrame, encounters: DataFrame) -> Dat
 
     If several were under way, the one that began last gets it.
     """
-    known = encounters.where("encounter_id != ''").select("encounter_id")
+    known = encounters.select("encounter_id")
     linked = observations.select(
         "observation_id",
         reference_id("patient_reference").alias("patient_id"),
         TAKEN,
-        reference_id("encounter_reference").alias("encounter_id"),
+        named_id("encounter_reference").alias("encounter_id"),
     )
     loose = lookup(linked, known, ["encounter_id"], "left_anti").drop("encounter_id")
     stays = encounters.withColumn("patient_id", named_id("patient_reference"))

@@ -1,4 +1,7 @@
-"""Reports about patients. They take current records unless a parameter says ``versions``."""
+"""Reports about patients.
+
+They take current records, except that ``changes`` are flattened deliveries or a whole history.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +15,9 @@ from wardhouse.functions.clinical import (
     reference_id,
 )
 from wardhouse.operators.components import connected_items
+from wardhouse.operators.history import distinct_versions
 from wardhouse.operators.joins import lookup
-from wardhouse.operators.ordered import running_sum, with_previous, with_running
+from wardhouse.operators.ordered import KeyOrder, running_sum
 from wardhouse.operators.rows import having, named, stack
 from wardhouse.plans.observations import TAKEN
 from wardhouse.resources import PATIENT
@@ -43,19 +47,20 @@ def demographics_cube(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def attribute_changes(versions: DataFrame) -> DataFrame:
+def attribute_changes(changes: DataFrame) -> DataFrame:
     """A change log: which attribute changed from one version to the next, from what, to what."""
-    names = PATIENT.attribute_names
-    texts = versions.select(
-        "patient_id",
-        F.col("updated_at").alias("changed_at"),
-        F.array(*(F.col(name).cast("string") for name in names)).alias("new_value"),
-    )
-    compared = with_previous(texts, ["patient_id"], ["changed_at"], {"old_value": "new_value"})
+    names, versioning = PATIENT.attribute_names, PATIENT.versioning
+
+    def compare_versions(own: DataFrame, in_order: KeyOrder) -> DataFrame:
+        texts = F.array(*(F.col(name).cast("string") for name in names))
+        versions = distinct_versions(own, versioning).withColumn("new_value", texts)
+        return in_order.with_previous(versions, old_value="new_value")
+
+    compared = versioning.in_order.transform(having(changes, PATIENT.key), compare_versions)
     pairs = F.arrays_zip(F.lit(names).alias("attribute"), "old_value", "new_value")
     return (
         having(compared, "old_value")
-        .select("patient_id", "changed_at", F.inline(pairs))
+        .select("patient_id", F.col("updated_at").alias("changed_at"), F.inline(pairs))
         .where("old_value IS DISTINCT FROM new_value")
     )
 
@@ -101,11 +106,8 @@ def patient_timeline(
             _events(observations, "observation_id", "observation_name", observation=TAKEN),
         ]
     )
-    numbered = with_running(
-        having(events, "patient_id", "event_time"),
-        ["patient_id"],
-        ["event_time", "type_no", "record_id"],
-        {"earlier_events": running_sum(F.lit(1))},
+    numbered = KeyOrder(["patient_id"], ["event_time", "type_no", "record_id"]).with_running(
+        having(events, "patient_id", "event_time"), earlier_events=running_sum(F.lit(1))
     )
     return numbered.select(
         "patient_id",

@@ -56,7 +56,10 @@ class Attribute:
     def column(self) -> Column:
         """The typed value; null where it is missing or unreadable."""
         sent = extract_path(self.path)
-        return (_TIME_READERS[self.data_type](sent) if self.is_time else sent).alias(self.name)
+        if self.is_time:
+            return _TIME_READERS[self.data_type](sent).alias(self.name)
+        # A needless alias can keep Spark from seeing that two branches of a plan share a shuffle.
+        return sent if self.name == self.path else sent.alias(self.name)
 
 
 UPDATED_AT = Attribute("updated_at", "meta.lastUpdated", TimestampType())

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.concurrency import side_by_side
+from wardhouse.operators.skew import shuffle_tasks
 from wardhouse.sources.files import Location
 from wardhouse.sources.paging import page_records
 
@@ -82,7 +83,7 @@ class LandingZone:
     def _append(self, lines: DataFrame, resource_types: Sequence[str]) -> None:
         """Write few files per day, and yet share a day with many pages among many tasks."""
         spark = self.root.spark
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(spark)
 
         def write(resource_type: str) -> None:
             own = lines.where(F.col("resource_type") == resource_type)

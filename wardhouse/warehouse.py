@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardhouse.concurrency import side_by_side
-from wardhouse.operators.history import current_rows
+from wardhouse.operators.history import current_rows, valid_at
 from wardhouse.operators.schemas import merge_types
 from wardhouse.plans.marts import MARTS, Mart
 from wardhouse.resources import QUANTITY_HINTS, RESOURCES, Resource
@@ -135,9 +135,10 @@ class Warehouse:
     def silver(self, resource: Resource) -> Table:
         return history_table(self.database, resource)
 
-    def current(self, resource: Resource) -> DataFrame:
-        """Every record's latest version, as the functions in ``wardhouse.plans`` expect it."""
-        return current_rows(self.silver(resource).read())
+    def current(self, resource: Resource, at: datetime | None = None) -> DataFrame:
+        """Every record's latest version, or the one valid ``at`` an instant, for reports to use."""
+        history = self.silver(resource).read()
+        return current_rows(history) if at is None else valid_at(history, at)
 
     def file_metrics(self) -> Table:
         schema = StructType.fromDDL(_FILE_METRICS)
