@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from wardhouse.jobs.definitions import definition_sql
 from wardhouse.resources import RESOURCES
-from wardhouse.sources.extract import TABLE_SCHEMAS
+from wardhouse.sources.datasets import TABLE_SCHEMAS
 
 TABLES = [*TABLE_SCHEMAS, *(f"{resource.slug}_records" for resource in RESOURCES)]
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, StructType
 
 from wardhouse import RESOURCES, Resource
-from wardhouse.sources.extract import TABLE_SCHEMAS, records_schema
+from wardhouse.sources.datasets import TABLE_SCHEMAS, records_schema
 
 FILES_PER_TABLE = 3
 

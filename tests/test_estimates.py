@@ -16,7 +16,7 @@ from wardhouse.jobs import estimates
 from wardhouse.jobs.defaults import MODEL_CUTOFF
 from wardhouse.models.segments import MEASURES
 from wardhouse.models.stays import predict_length_of_stay
-from wardhouse.sources.extract import Extract
+from wardhouse.sources.datasets import Dataset
 
 CUTOFF = MODEL_CUTOFF.replace(tzinfo=None)
 
@@ -133,8 +133,8 @@ def test_stay_model_beats_the_training_mean_on_later_stays(spark, data_root):
 
 
 def test_stay_model_never_looks_at_the_discharges_it_predicts(spark, sample_dir):
-    extract = Extract(spark, sample_dir)
-    encounters, patients = extract.current(ENCOUNTER), extract.current(PATIENT)
+    dataset = Dataset(spark, sample_dir)
+    encounters, patients = dataset.current(ENCOUNTER), dataset.current(PATIENT)
     postponed = F.when(F.col("admission_time") >= MODEL_CUTOFF, shifted("discharge_time", 40 * DAY))
     altered = encounters.withColumn("discharge_time", postponed.otherwise(F.col("discharge_time")))
     first, second = (

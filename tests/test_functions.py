@@ -9,7 +9,7 @@ from wardhouse.functions.clinical import age_years, length_of_stay_days, named_i
 from wardhouse.functions.json_text import is_json, is_json_object
 from wardhouse.functions.paths import extract_path
 from wardhouse.functions.times import parse_date, parse_instant, utc_date, utc_hour, utc_month
-from wardhouse.sources.extract import Extract, records_schema
+from wardhouse.sources.datasets import Dataset, records_schema
 
 INSTANTS = {
     "1980": datetime(1980, 1, 1),
@@ -100,4 +100,4 @@ def test_only_one_whole_value_is_json(spark):
 def test_schemas_derived_from_a_resource_match_its_data(spark, sample_dir, resource):
     stored = spark.read.parquet(f"{sample_dir}/{resource.slug}_records.parquet")
     assert records_schema(resource).simpleString() == stored.schema.simpleString()
-    assert Extract(spark, sample_dir).changes(resource).schema == resource.flat_schema()
+    assert Dataset(spark, sample_dir).changes(resource).schema == resource.flat_schema()

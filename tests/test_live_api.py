@@ -12,7 +12,7 @@ from tests import plain_python as plain
 from tests.comparing import assert_as_defined, assert_same_rows, rows_of
 from wardhouse.jobs.defaults import RUN
 from wardhouse.jobs.fetching import live_api_fetch
-from wardhouse.sources.extract import Extract
+from wardhouse.sources.datasets import Dataset
 from wardhouse.sources.http_chains import HttpClient
 from wardhouse.sources.live_api import LiveApi
 from wardhouse.sources.recorded_api import RecordedApi
@@ -61,12 +61,12 @@ def test_live_chains_end_like_recorded_ones(spark, odd_dir, live_api):
 
 @pytest.mark.parametrize("max_pages", [1, 7])
 def test_both_apis_give_the_same_pages_for_any_cap(spark, odd_dir, live_api, max_pages):
-    extract = Extract(spark, odd_dir)
+    dataset = Dataset(spark, odd_dir)
     live, recorded = (
-        api.fetch(RUN.plan(extract.endpoints()), max_pages).selectExpr(
+        api.fetch(RUN.plan(dataset.endpoints()), max_pages).selectExpr(
             "* EXCEPT (error)", "error IS NULL"
         )
-        for api in (live_api, RecordedApi(extract.responses()))
+        for api in (live_api, RecordedApi(dataset.responses()))
     )
     assert_same_rows(live, rows_of(recorded))
 

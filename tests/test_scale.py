@@ -13,7 +13,7 @@ from wardhouse.operators.history import Versioning, version_history
 from wardhouse.operators.joins import join_children, lookup
 from wardhouse.operators.ordered import KeyOrder, running_sum
 from wardhouse.scratch import materialize, scratch_folder
-from wardhouse.sources.extract import Extract
+from wardhouse.sources.datasets import Dataset
 
 ROWS = 30_000
 REPORT_MODULES = {module.__name__ for module in (histories, quality, reports)}
@@ -73,7 +73,7 @@ def test_current_records_are_reduced_before_their_shuffle_and_read_few_columns(
     spark, settings, sample_dir
 ):
     settings({"spark.sql.maxMetadataStringLength": "10000"})
-    plan = plan_of(Extract(spark, sample_dir).current(OBSERVATION, through="patient_reference"))
+    plan = plan_of(Dataset(spark, sample_dir).current(OBSERVATION, through="patient_reference"))
     assert re.search(r"Exchange.*WindowGroupLimit.*Partial", plan, re.DOTALL)
     assert "PushedFilters: [IsNotNull(id)]" in plan
     assert "valueString" not in plan and "_rescued_data" not in plan

@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_as_defined
+from tests.odd_extract import FILES_PER_TABLE
 from wardhouse import ENCOUNTER, OBSERVATION, PATIENT, RESOURCES
 from wardhouse.resources import AUDIT_COLUMNS
 from wardhouse.scratch import scratch_folder
-from wardhouse.sources.extract import Extract, records_schema
+from wardhouse.sources.datasets import Dataset, records_schema
 from wardhouse.sources.tables import Database, Table
 from wardhouse.streaming import live_marts, monitors, silver
 
@@ -34,8 +35,8 @@ LIVE_TABLES = {
         "live_master_condition",
     ),
     "stream_observation_enrichment": (
-        lambda database, bronze, extract: live_marts.keep_observation_feed(
-            database, bronze[OBSERVATION], extract.current(PATIENT)
+        lambda database, bronze, dataset: live_marts.keep_observation_feed(
+            database, bronze[OBSERVATION], dataset.current(PATIENT)
         ),
         "observation_feed",
     ),
@@ -79,13 +80,14 @@ def kept_through_a_crash(spark, odd_dir):
     def run(name):
         keep, victim = LIVE_TABLES[name]
         bronze = {resource: file_by_file(resource) for resource in RESOURCES}
-        arguments = CrashingDatabase(spark, victim), bronze, Extract(spark, odd_dir)
+        database, dataset = CrashingDatabase(spark, victim), Dataset(spark, odd_dir)
         with pytest.raises(StreamingQueryException, match="made-up crash"):
-            keep(*arguments)
-        keep(*arguments)
-        writes = arguments[0].writes
-        table = keep(*arguments)
-        assert arguments[0].writes == writes == 4
+            keep(database, bronze, dataset)
+        # One write per batch, one for the replay, and one to finish an interrupted upsert.
+        writes = FILES_PER_TABLE + 1 + len((database.root / f"staging/{victim}").names())
+        for _ in ("restart", "run without new rows"):
+            table = keep(database, bronze, dataset)
+            assert database.writes == writes
         return table.read()
 
     with ThreadPoolExecutor() as pool:

@@ -14,9 +14,9 @@ def rows(spark, values):
     return spark.createDataFrame(values, "key int, value string")
 
 
-def open_table(database):
+def open_table(database, columns="key int, value string"):
     tens = Partitioning("tens", "bigint", F.expr("key DIV 10"))
-    schema = StructType.fromDDL("key int, value string")
+    schema = StructType.fromDDL(columns)
     return database.table("items", schema, "It's for testing", "silver", tens)
 
 
@@ -55,11 +55,13 @@ def test_upsert_that_dies_after_damaging_a_partition_is_finished_once(
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(Table, "overwrite", lose_rows_and_die)
         table.upsert(rows(spark, [(2, "x")]), ["key"])
-    assert table.read().where("key = 1").isEmpty()
+    assert open_table(database).read().where("key = 1").isEmpty()
 
-    assert_same_rows(open_table(database).read(), [(1, "a"), (2, "x"), *STORED[2:]])
+    table.recover()
+    assert_same_rows(table.read(), [(1, "a"), (2, "x"), *STORED[2:]])
     table.upsert(rows(spark, [(2, "newer")]), ["key"])
-    assert_same_rows(open_table(database).read(), [(1, "a"), (2, "newer"), *STORED[2:]])
+    table.recover()
+    assert_same_rows(table.read(), [(1, "a"), (2, "newer"), *STORED[2:]])
 
 
 def test_missing_treats_null_as_a_value(spark, table):
@@ -72,6 +74,17 @@ def test_another_catalog_learns_a_table_from_its_files(spark, database, table):
     assert_same_rows(open_table(elsewhere).read(), STORED)
 
 
+def test_added_column_is_null_in_stored_rows(database, table):
+    wider = open_table(database, "key int, value string, note string")
+    assert_same_rows(wider.read(), [(*row, None) for row in STORED])
+
+
+def test_table_of_the_same_name_elsewhere_is_left_alone(spark, database, table, tmp_path):
+    with pytest.raises(ValueError, match="exists, but not in"):
+        open_table(Database(spark, str(tmp_path / "other"), database.name))
+    assert_same_rows(table.read(), STORED)
+
+
 def test_publishing_replaces_the_earlier_content(spark, database):
     database.publish("report", rows(spark, STORED), "", "gold")
     assert_same_rows(

@@ -12,13 +12,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import plain_python as plain
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_as_defined, assert_same_rows, rows_of
 from wardhouse import OBSERVATION, PATIENT, RESOURCES, Warehouse, workflow
+from wardhouse.concurrency import side_by_side
 from wardhouse.drill import interrupt_refresh
+from wardhouse.jobs.catalog import JOBS
 from wardhouse.operators.drift import rescue_drift
 from wardhouse.operators.json_records import split_records
 from wardhouse.operators.rows import listing
-from wardhouse.sources.extract import Extract
+from wardhouse.sources.datasets import Dataset
 from wardhouse.sources.recorded_api import RecordedApi
 from wardhouse.sources.tables import Table
 
@@ -64,6 +66,8 @@ def test_refreshes_add_only_new_files_and_place_late_versions(warehouse, drop, t
         ("Bergen", 24.0, f"{SITE}/Patient/_history")
     ]
 
+    assert warehouse.current(PATIENT, at=datetime(2025, 1, 2, tzinfo=UTC)).first().city == "Bodø"
+
     stored = set(tmp_path.rglob("*.parquet"))
     warehouse.refresh(as_of=date(2024, 1, 1))
     assert set(tmp_path.rglob("*.parquet")) == stored
@@ -71,6 +75,20 @@ def test_refreshes_add_only_new_files_and_place_late_versions(warehouse, drop, t
     assert older.read().first().current_age == 28.0
 
 
+def test_jobs_give_the_same_results_over_a_warehouse(spark, warehouse, odd_dir):
+    dataset = Dataset(spark, odd_dir)
+    for resource in RESOURCES * 2:
+        warehouse.import_bronze(resource, dataset.records(resource), "once")
+    workflow.audit_log(warehouse.database, earlier=dataset.audit_log())
+    warehouse.refresh()
+
+    def check(job):
+        assert_as_defined(JOBS[job](spark, warehouse.database.root.path), job, odd_dir)
+
+    jobs = ["patient_summary", "field_completeness", "layer_reconciliation", "audit_freshness"]
+    side_by_side(spark, check, [*jobs, "stream_drift_alerts", "observation_components"])
+
+
 def test_drill_leaves_damage_that_the_next_refresh_mends(spark, warehouse, drop):
     drop("page_1", patient(1, "Oslo"), patient(2, "Bodø"))
     silver = warehouse.refresh()["silver_patient"]
@@ -123,7 +141,7 @@ def test_inferred_schema_is_frozen_and_keeps_awkward_names(spark, warehouse, dro
 
 @pytest.mark.parametrize("resource", RESOURCES, ids=lambda resource: resource.name)
 def test_typed_columns_keep_whatever_fits(spark, odd_dir, resource):
-    files = Extract(spark, odd_dir).landed_pages().where(f"resource_type = '{resource.name}'")
+    files = Dataset(spark, odd_dir).landed_pages().where(f"resource_type = '{resource.name}'")
     typed = rescue_drift(split_records(files.select("file_id", "content")), resource.schema)
     actual = {
         (row.pop("file_id"), row.pop("record_pos")): row

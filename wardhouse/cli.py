@@ -1,4 +1,4 @@
-"""Run the warehouse, or any job over an extract, from the command line."""
+"""Run the warehouse, or any job, from the command line."""
 
 import argparse
 import inspect
@@ -38,7 +38,7 @@ def _list_jobs(_options: argparse.Namespace) -> None:
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    """Run a job over an extract."""
+    """Run a job over a warehouse or an extract."""
     job = JOBS[options.job]
     arguments = dict(_job_argument(inspect.signature(job), setting) for setting in options.set)
     result = job(build_session(), options.data, **arguments)
@@ -183,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     add("jobs", _list_jobs)
     run = add("run", _run_job)
     run.add_argument("job", choices=JOBS, metavar="job")
-    run.add_argument("--data", required=True, help="folder of the extract")
+    run.add_argument("--data", required=True, help="folder of the warehouse or extract")
     run.add_argument("--output", help="new folder for the result as Parquet; default: show some")
     run.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     return parser

@@ -1,4 +1,4 @@
-"""Ready-made jobs over an extract, each a function of ``(spark, data_dir)``.
+"""Ready-made jobs over a warehouse or an extract, each a function of ``(spark, data_dir)``.
 
 A job wires the library to the tables in ``data_dir`` and returns a DataFrame. Dates default to
 the period in ``wardhouse.jobs.defaults``. Jobs that store tables take a ``root`` folder: given the

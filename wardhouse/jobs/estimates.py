@@ -8,26 +8,26 @@ from wardhouse.jobs.defaults import MODEL_CUTOFF
 from wardhouse.models import segments, stays
 from wardhouse.plans import sketches
 from wardhouse.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT
-from wardhouse.sources.extract import Extract
+from wardhouse.sources.datasets import open_dataset
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many patients had each kind of observation, per month and overall."""
-    current = Extract(spark, data_dir).current(OBSERVATION, through="effective_timestamp")
+    current = open_dataset(spark, data_dir).current(OBSERVATION, through="effective_timestamp")
     return sketches.distinct_patients(current)
 
 
 def approx_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and usual range of every kind of measurement."""
-    current = Extract(spark, data_dir).current(OBSERVATION, through="value_numeric")
+    current = open_dataset(spark, data_dir).current(OBSERVATION, through="value_numeric")
     return sketches.value_percentiles(current)
 
 
 def approx_heavy_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the patient references that flood a feed."""
-    extract = Extract(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     feeds = (ENCOUNTER, CONDITION, OBSERVATION)
-    return sketches.heavy_patients({resource: extract.records(resource) for resource in feeds})
+    return sketches.heavy_patients({resource: dataset.records(resource) for resource in feeds})
 
 
 def length_of_stay_model(
@@ -46,13 +46,13 @@ def readmission_risk_model(
 
 def patient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort patients into five segments by their usual heart rate, weight and glucose."""
-    current = Extract(spark, data_dir).current(OBSERVATION, through="value_numeric")
+    current = open_dataset(spark, data_dir).current(OBSERVATION, through="value_numeric")
     return segments.segment_patients(current)
 
 
 def _stay_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    extract = Extract(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     return (
-        extract.current(ENCOUNTER, through="discharge_time"),
-        extract.current(PATIENT, through="gender"),
+        dataset.current(ENCOUNTER, through="discharge_time"),
+        dataset.current(PATIENT, through="gender"),
     )

@@ -10,7 +10,7 @@ from wardhouse.plans import audit
 from wardhouse.resources import RESOURCE_TYPES
 from wardhouse.scratch import materialize
 from wardhouse.sources import paging
-from wardhouse.sources.extract import Extract
+from wardhouse.sources.datasets import Dataset, open_dataset
 from wardhouse.sources.live_api import LiveApi
 from wardhouse.sources.recorded_api import RecordedApi
 from wardhouse.workflow import FetchRun
@@ -18,15 +18,15 @@ from wardhouse.workflow import FetchRun
 
 def fetch_plan(spark: SparkSession, data_dir: str, run: FetchRun = RUN) -> DataFrame:
     """List the first request of every chain that a run would follow."""
-    return run.plan(Extract(spark, data_dir).endpoints())
+    return run.plan(open_dataset(spark, data_dir).endpoints())
 
 
 def api_ingest(
     spark: SparkSession, data_dir: str, run: FetchRun = RUN, root: str | None = None
 ) -> DataFrame:
     """Fetch a run from the recorded API, land its pages and log it. Returns the landed pages."""
-    extract = Extract(spark, data_dir)
-    api, plan = RecordedApi(extract.responses()), run.plan(extract.endpoints())
+    dataset = open_dataset(spark, data_dir)
+    api, plan = RecordedApi(dataset.responses()), run.plan(dataset.endpoints())
     return paging.landed_page_summary(workflow.ingest(warehouse_at(spark, root), api, plan, run))
 
 
@@ -38,42 +38,42 @@ def live_api_fetch(
     root: str | None = None,
 ) -> DataFrame:
     """Fetch a run from the sites over HTTP, land it and log it. Returns how each chain ended."""
-    plan = run.plan(Extract(spark, data_dir).endpoints())
+    plan = run.plan(open_dataset(spark, data_dir).endpoints())
     pages = workflow.ingest(warehouse_at(spark, root), api or LiveApi(), plan, run)
     return paging.chain_outcomes(pages)
 
 
 def pagination_chain_outcomes(spark: SparkSession, data_dir: str, run: FetchRun = RUN) -> DataFrame:
     """Tell how each chain of a run ends, and where a failed or capped one would resume."""
-    return paging.chain_outcomes(_recorded_pages(Extract(spark, data_dir), run))
+    return paging.chain_outcomes(_recorded_pages(open_dataset(spark, data_dir), run))
 
 
 def resumed_chain_pages(spark: SparkSession, data_dir: str, run: FetchRun = RUN) -> DataFrame:
     """Resume the chains that a run cut short, and list the pages that it would have missed."""
-    extract = Extract(spark, data_dir)
-    api = RecordedApi(extract.responses())
-    pages = materialize(api.fetch(run.plan(extract.endpoints()), run.max_pages), "pages")
+    dataset = open_dataset(spark, data_dir)
+    api = RecordedApi(dataset.responses())
+    pages = materialize(api.fetch(run.plan(dataset.endpoints()), run.max_pages), "pages")
     return paging.landed_page_summary(paging.resume_chains(api, pages, run.max_pages))
 
 
 def bundle_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unwrap all recorded responses into one row per resource."""
-    return paging.bundle_entries(Extract(spark, data_dir).responses())
+    return paging.bundle_entries(open_dataset(spark, data_dir).responses())
 
 
 def audit_log_append(
     spark: SparkSession, data_dir: str, run: FetchRun = RUN, root: str | None = None
 ) -> DataFrame:
     """Append a run's outcome to the stored audit log. Returns the whole log."""
-    extract, database = Extract(spark, data_dir), database_at(spark, root)
-    log = workflow.audit_log(database, earlier=extract.audit_log())
-    workflow.log_run(database, _recorded_pages(extract, run), run)
+    dataset, database = open_dataset(spark, data_dir), database_at(spark, root)
+    log = workflow.audit_log(database, earlier=dataset.audit_log())
+    workflow.log_run(database, _recorded_pages(dataset, run), run)
     return log.read()
 
 
 def audit_freshness(spark: SparkSession, data_dir: str, as_of: datetime = RUN.started) -> DataFrame:
     """Tell for each resource whether a fetch succeeded in the last day, and how many failed."""
-    return audit.freshness(Extract(spark, data_dir).audit_log(), RESOURCE_TYPES, as_of)
+    return audit.freshness(open_dataset(spark, data_dir).audit_log(), RESOURCE_TYPES, as_of)
 
 
 def backfill_fetch_plan(
@@ -83,11 +83,11 @@ def backfill_fetch_plan(
     last_day: date = RUN.day - timedelta(days=2),
 ) -> DataFrame:
     """List the requests for the days that outages and failed runs left uncovered."""
-    extract = Extract(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     return audit.backfill_plan(
-        extract.endpoints(), extract.audit_log(), RESOURCE_TYPES, first_day, last_day
+        dataset.endpoints(), dataset.audit_log(), RESOURCE_TYPES, first_day, last_day
     )
 
 
-def _recorded_pages(extract: Extract, run: FetchRun) -> DataFrame:
-    return RecordedApi(extract.responses()).fetch(run.plan(extract.endpoints()), run.max_pages)
+def _recorded_pages(dataset: Dataset, run: FetchRun) -> DataFrame:
+    return RecordedApi(dataset.responses()).fetch(run.plan(dataset.endpoints()), run.max_pages)

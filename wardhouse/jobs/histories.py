@@ -12,7 +12,7 @@ from wardhouse.operators.rows import having
 from wardhouse.plans import conditions, encounters, patients
 from wardhouse.resources import AUDIT_COLUMNS, CONDITION, ENCOUNTER, OBSERVATION, PATIENT, Resource
 from wardhouse.scratch import materialize
-from wardhouse.sources.extract import Extract
+from wardhouse.sources.datasets import open_dataset
 from wardhouse.streaming import silver
 
 
@@ -71,14 +71,14 @@ def change_only_history(
     root: str | None = None,
 ) -> DataFrame:
     """Stream patients into a history in which only a change of demographics opens a row."""
-    bronze = Extract(spark, data_dir).record_stream(PATIENT)
+    bronze = open_dataset(spark, data_dir).record_stream(PATIENT)
     database = database_at(spark, root)
     return silver.keep_change_only_history(database, PATIENT, bronze, untracked).read()
 
 
 def change_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the deliveries of each observation version to the winner, and count them."""
-    changes = Extract(spark, data_dir).changes(OBSERVATION, through="value_boolean")
+    changes = open_dataset(spark, data_dir).changes(OBSERVATION, through="value_boolean")
     first_extracted = F.min("extraction_timestamp").alias("first_extracted")
     return counted_versions(changes, OBSERVATION.versioning, first_extracted).select(
         *OBSERVATION.versioning.version,
@@ -99,7 +99,7 @@ def history_late_merge(
     root: str | None = None,
 ) -> DataFrame:
     """Merge the encounters loaded ``since`` into the earlier history; tell each version's fate."""
-    changes, versioning = Extract(spark, data_dir).changes(ENCOUNTER), ENCOUNTER.versioning
+    changes, versioning = open_dataset(spark, data_dir).changes(ENCOUNTER), ENCOUNTER.versioning
     history = silver.history_table(database_at(spark, root), ENCOUNTER)
     is_new = F.col("extraction_timestamp") >= since
     silver.merge_history(history, changes.where(~is_new), versioning)
@@ -111,22 +111,22 @@ def history_late_merge(
 
 def patient_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn patient history into a log of single attribute changes."""
-    changes = Extract(spark, data_dir).changes(PATIENT, through="primary_language")
+    changes = open_dataset(spark, data_dir).changes(PATIENT, through="primary_language")
     return patients.attribute_changes(changes)
 
 
 def encounter_patient_at_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each encounter the patient's demographics as they stood at admission."""
-    extract = Extract(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     return encounters.patient_at_admission(
-        extract.current(ENCOUNTER, through="admission_time"),
-        extract.versions(PATIENT, through="state"),
+        dataset.current(ENCOUNTER, through="admission_time"),
+        dataset.versions(PATIENT, through="state"),
     )
 
 
 def encounter_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and time the moves of encounters from one status to another."""
-    changes = Extract(spark, data_dir).changes(ENCOUNTER, through="status")
+    changes = open_dataset(spark, data_dir).changes(ENCOUNTER, through="status")
     return encounters.status_transitions(changes)
 
 
@@ -134,20 +134,20 @@ def condition_month_end_status(
     spark: SparkSession, data_dir: str, first_month: date = FIRST_DAY, last_month: date = RUN.day
 ) -> DataFrame:
     """Count diagnoses by the status that they had when each month ended."""
-    versions = Extract(spark, data_dir).versions(CONDITION, through="condition_name")
+    versions = open_dataset(spark, data_dir).versions(CONDITION, through="condition_name")
     return conditions.month_end_status(versions, first_month, last_month)
 
 
 def condition_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how long each diagnosis was active before it was resolved, and if it came back."""
-    versions = Extract(spark, data_dir).versions(CONDITION, through="condition_name")
+    versions = open_dataset(spark, data_dir).versions(CONDITION, through="condition_name")
     return conditions.resolution_times(versions)
 
 
 def _flattened(spark: SparkSession, data_dir: str, resource: Resource) -> DataFrame:
-    return having(Extract(spark, data_dir).changes(resource), resource.key)
+    return having(open_dataset(spark, data_dir).changes(resource), resource.key)
 
 
 def _history(spark: SparkSession, data_dir: str, root: str | None, resource: Resource) -> DataFrame:
-    bronze = Extract(spark, data_dir).record_stream(resource)
+    bronze = open_dataset(spark, data_dir).record_stream(resource)
     return silver.keep_history(database_at(spark, root), resource, bronze).read()

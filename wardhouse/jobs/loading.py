@@ -13,7 +13,7 @@ from wardhouse.operators.rows import stack
 from wardhouse.operators.schemas import apply_hints, describe_schemas, record_shapes
 from wardhouse.operators.skew import spread_if_small
 from wardhouse.resources import AUDIT_COLUMNS, QUANTITY_HINTS, RESOURCE_TYPES, RESOURCES
-from wardhouse.sources.extract import Extract
+from wardhouse.sources.datasets import open_dataset
 from wardhouse.warehouse import Warehouse
 
 _RECORD = ["file_id", "record_pos", "resource_type", "id"]
@@ -21,7 +21,8 @@ _RECORD = ["file_id", "record_pos", "resource_type", "id"]
 
 def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the raw files into typed bronze tables. Returns each record's identity and lineage."""
-    loaded = _load(warehouse_at(spark, root), Extract(spark, data_dir).landed_pages(), "waiting")
+    files = open_dataset(spark, data_dir).landed_pages()
+    loaded = _load(warehouse_at(spark, root), files, "waiting")
     return loaded.select(
         *_RECORD,
         "last_updated",
@@ -36,7 +37,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -
 def bronze_first_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Infer and freeze each schema from the first day's files, then load the rest against it."""
     warehouse = warehouse_at(spark, root, infer_schemas=True)
-    files = Extract(spark, data_dir).landed_pages().withColumn("day", utc_date("landed_at"))
+    files = open_dataset(spark, data_dir).landed_pages().withColumn("day", utc_date("landed_at"))
     first_days = files.groupBy("resource_type").agg(F.min("day").alias("first_day"))
     dated = lookup(files, first_days, ["resource_type"])
     _load(warehouse, dated.where("day = first_day"), "first")
@@ -47,7 +48,7 @@ def bronze_first_load(spark: SparkSession, data_dir: str, root: str | None = Non
 def landing_file_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the raw files and record for each what it held and how long its batch took."""
     warehouse = warehouse_at(spark, root, measure_files=True)
-    _load(warehouse, Extract(spark, data_dir).landed_pages(), "waiting")
+    _load(warehouse, open_dataset(spark, data_dir).landed_pages(), "waiting")
     return warehouse.file_metrics().read().drop("source_file", "load_id")
 
 
@@ -77,7 +78,7 @@ def rescued_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cut_off_record_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the whole records from raw files that were cut off, which bronze cannot type."""
-    return salvage_records(Extract(spark, data_dir).landed_pages()).selectExpr(
+    return salvage_records(open_dataset(spark, data_dir).landed_pages()).selectExpr(
         "file_id",
         "record_pos",
         "resource_type",
@@ -87,7 +88,7 @@ def cut_off_record_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_records(spread_if_small(Extract(spark, data_dir).landed_pages()))
+    return split_records(spread_if_small(open_dataset(spark, data_dir).landed_pages()))
 
 
 def _load(warehouse: Warehouse, files: DataFrame, name: str) -> DataFrame:

@@ -18,7 +18,7 @@ from wardhouse.plans.marts import (
     row_changes,
 )
 from wardhouse.resources import RESOURCE_TYPES, RESOURCES, Resource
-from wardhouse.sources.extract import Extract
+from wardhouse.sources.datasets import Dataset, open_dataset
 from wardhouse.sources.recorded_api import RecordedApi
 from wardhouse.streaming.silver import merge_history
 from wardhouse.warehouse import Warehouse
@@ -29,42 +29,42 @@ def gold_patient_snapshot(
     spark: SparkSession, data_dir: str, as_of: date | None = RUN.day, root: str | None = None
 ) -> DataFrame:
     """Publish every current patient with their age on ``as_of``; ``None`` means today."""
-    return _publish(warehouse_at(spark, root), Extract(spark, data_dir), PATIENT_SNAPSHOT, as_of)
+    return _publish(open_dataset(spark, data_dir), root, PATIENT_SNAPSHOT, as_of)
 
 
 def gold_encounter_master(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish current encounters with their patient and their diagnoses."""
-    return _publish(warehouse_at(spark, root), Extract(spark, data_dir), ENCOUNTER_MASTER)
+    return _publish(open_dataset(spark, data_dir), root, ENCOUNTER_MASTER)
 
 
 def gold_observation_analytics(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Publish current observations with patient demographics."""
-    return _publish(warehouse_at(spark, root), Extract(spark, data_dir), OBSERVATION_ANALYTICS)
+    return _publish(open_dataset(spark, data_dir), root, OBSERVATION_ANALYTICS)
 
 
 def encounter_master_as_of(
     spark: SparkSession, data_dir: str, instant: datetime = PAST_INSTANT
 ) -> DataFrame:
     """Rebuild the encounter mart as the source stood at ``instant``, whenever that was learnt."""
-    return _encounter_master_of(Extract(spark, data_dir), F.col("updated_at") <= instant)
+    return _encounter_master_of(open_dataset(spark, data_dir), F.col("updated_at") <= instant)
 
 
 def encounter_master_changes(
     spark: SparkSession, data_dir: str, since: datetime = PREVIOUS_REFRESH
 ) -> DataFrame:
     """List the rows to add to and remove from the encounter mart of the loads before ``since``."""
-    extract = Extract(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     return row_changes(
-        _encounter_master_of(extract, F.col("extraction_timestamp") < since),
-        _encounter_master_of(extract, F.lit(True)),
+        _encounter_master_of(dataset, F.col("extraction_timestamp") < since),
+        _encounter_master_of(dataset, F.lit(True)),
     )
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Refresh a loaded warehouse with the waiting files. Returns the encounter mart."""
-    warehouse = _loaded_warehouse(Extract(spark, data_dir), root)
+    warehouse = _loaded_warehouse(open_dataset(spark, data_dir), root)
     return warehouse.refresh(RUN.day, F.col("landed_at"))[ENCOUNTER_MASTER.name].read()
 
 
@@ -72,11 +72,11 @@ def daily_workflow(
     spark: SparkSession, data_dir: str, run: FetchRun = RUN, root: str | None = None
 ) -> DataFrame:
     """Fetch, log and refresh a loaded warehouse for one day. Returns the observation mart."""
-    extract = Extract(spark, data_dir)
-    warehouse = _loaded_warehouse(extract, root)
-    workflow.audit_log(warehouse.database, earlier=extract.audit_log())
-    api, load_time = RecordedApi(extract.responses()), F.coalesce("landed_at", F.lit(run.started))
-    tables = workflow.run_day(warehouse, api, extract.endpoints(), run, load_time)
+    dataset = open_dataset(spark, data_dir)
+    warehouse = _loaded_warehouse(dataset, root)
+    workflow.audit_log(warehouse.database, earlier=dataset.audit_log())
+    api, load_time = RecordedApi(dataset.responses()), F.coalesce("landed_at", F.lit(run.started))
+    tables = workflow.run_day(warehouse, api, dataset.endpoints(), run, load_time)
     return tables[OBSERVATION_ANALYTICS.name].read()
 
 
@@ -87,7 +87,7 @@ def refresh_restart(
     root: str | None = None,
 ) -> DataFrame:
     """Rehearse a crash: break off a refresh mid-merge, restart it and count every stored table."""
-    warehouse, files = warehouse_at(spark, root), Extract(spark, data_dir).landed_pages()
+    warehouse, files = warehouse_at(spark, root), open_dataset(spark, data_dir).landed_pages()
     landed_at = F.col("landed_at")
     warehouse.landing.restore(files.where(landed_at < second_wave), RESOURCE_TYPES, "first")
     warehouse.refresh(RUN.day, landed_at)
@@ -98,34 +98,36 @@ def refresh_restart(
 
 
 def _publish(
-    warehouse: Warehouse, extract: Extract, mart: Mart, as_of: date | None = None
+    dataset: Dataset, root: str | None, mart: Mart, as_of: date | None = None
 ) -> DataFrame:
+    warehouse = warehouse_at(dataset.spark, root)
+
     def merge(resource: Resource) -> None:
-        merge_history(warehouse.silver(resource), extract.changes(resource), resource.versioning)
+        merge_history(warehouse.silver(resource), dataset.changes(resource), resource.versioning)
 
     side_by_side(warehouse.spark, merge, mart.sources)
     return warehouse.publish(mart, as_of).read()
 
 
-def _encounter_master_of(extract: Extract, counts: Column) -> DataFrame:
+def _encounter_master_of(dataset: Dataset, counts: Column) -> DataFrame:
     """The encounter mart over the deliveries for which ``counts`` holds."""
     last_needed = ("discharge_time", "state", "condition_name")
     return ENCOUNTER_MASTER.rows(
         [
-            latest_versions(extract.changes(source, through).where(counts), source.versioning)
+            latest_versions(dataset.changes(source, through).where(counts), source.versioning)
             for source, through in zip(ENCOUNTER_MASTER.sources, last_needed, strict=True)
         ]
     )
 
 
-def _loaded_warehouse(extract: Extract, root: str | None) -> Warehouse:
-    """A warehouse with the extract's records in bronze and silver, and its raw files waiting."""
-    warehouse = warehouse_at(extract.spark, root)
+def _loaded_warehouse(dataset: Dataset, root: str | None) -> Warehouse:
+    """A warehouse with the dataset's records in bronze and silver, and its raw files waiting."""
+    warehouse = warehouse_at(dataset.spark, root)
 
     def take_over(resource: Resource) -> None:
-        warehouse.import_bronze(resource, extract.records(resource), "extract")
+        warehouse.import_bronze(resource, dataset.records(resource), "earlier")
         warehouse.merge_silver(resource)
-        warehouse.landing.restore(extract.landed_pages(), [resource.name], "waiting")
+        warehouse.landing.restore(dataset.landed_pages(), [resource.name], "waiting")
 
-    side_by_side(extract.spark, take_over, RESOURCES)
+    side_by_side(dataset.spark, take_over, RESOURCES)
     return warehouse

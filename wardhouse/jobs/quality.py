@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wardhouse.jobs.defaults import SOURCE_URL, database_at
 from wardhouse.plans import flattening, integrity, loads
 from wardhouse.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES
-from wardhouse.sources.extract import Extract
+from wardhouse.sources.datasets import Dataset, open_dataset
 from wardhouse.sources.tables import by_month
 
 
 def load_quality_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store for every load how many rows were read, dropped, repeated and rescued."""
-    metrics = loads.load_metrics(Extract(spark, data_dir).all_records())
+    metrics = loads.load_metrics(open_dataset(spark, data_dir).all_records())
     table = database_at(spark, root).table(
         "load_metrics",
         metrics.schema,
@@ -25,24 +25,24 @@ def load_quality_metrics(spark: SparkSession, data_dir: str, root: str | None =
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every bronze row on its way to the marts."""
-    return loads.layer_reconciliation(Extract(spark, data_dir).all_records())
+    return loads.layer_reconciliation(open_dataset(spark, data_dir).all_records())
 
 
 def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find versions that came with different content, so that history had to choose."""
-    return loads.version_conflicts(Extract(spark, data_dir).all_records())
+    return loads.version_conflicts(open_dataset(spark, data_dir).all_records())
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List versions that came after the lookback, or after a newer version of their record."""
-    return loads.late_arrivals(Extract(spark, data_dir).all_records())
+    return loads.late_arrivals(open_dataset(spark, data_dir).all_records())
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how well each silver column is filled per month, and flag sudden drops."""
-    extract = Extract(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     return flattening.field_completeness(
-        {kind: extract.versions(kind, through=kind.attribute_names[-1]) for kind in RESOURCES}
+        {kind: dataset.versions(kind, through=kind.attribute_names[-1]) for kind in RESOURCES}
     )
 
 
@@ -50,56 +50,56 @@ def cast_failure_quarantine(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Store the date and time texts that flattening cannot read."""
-    failures = flattening.unreadable_times(Extract(spark, data_dir).all_records())
+    failures = flattening.unreadable_times(open_dataset(spark, data_dir).all_records())
     comment = "Dates and times that could not be read, as they were sent"
     return database_at(spark, root).publish("time_quarantine", failures, comment, "ops").read()
 
 
 def first_element_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure what flattening leaves out by taking the first element of each list."""
-    return flattening.first_element_loss(Extract(spark, data_dir).all_records())
+    return flattening.first_element_loss(open_dataset(spark, data_dir).all_records())
 
 
 def rescued_value_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring rescued units, quoted numbers and issue times back into observation columns."""
-    recovered = flattening.recover_rescued_values(Extract(spark, data_dir).current(OBSERVATION))
-    return recovered.select(
+    current = open_dataset(spark, data_dir).current(OBSERVATION)
+    return flattening.recover_rescued_values(current).select(
         "observation_id", "value_numeric", "value_source", "unit", "issued_timestamp"
     )
 
 
 def observation_unit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which units each kind of measurement arrives."""
-    return flattening.unit_profile(Extract(spark, data_dir).current(OBSERVATION))
+    return flattening.unit_profile(open_dataset(spark, data_dir).current(OBSERVATION))
 
 
 def reference_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the references between resources by whether and how they resolve."""
-    return integrity.reference_integrity(*_linked_records(Extract(spark, data_dir)))
+    return integrity.reference_integrity(*_linked_records(open_dataset(spark, data_dir)))
 
 
 def missing_record_requests(
     spark: SparkSession, data_dir: str, source_url: str = SOURCE_URL
 ) -> DataFrame:
     """List the requests for patients and encounters that are referred to but were never loaded."""
-    return integrity.missing_records(*_linked_records(Extract(spark, data_dir)), source_url)
+    return integrity.missing_records(*_linked_records(open_dataset(spark, data_dir)), source_url)
 
 
 def clinical_consistency_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List current records whose times or patients contradict each other."""
-    extract = Extract(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     return integrity.consistency_findings(
-        extract.current(PATIENT, through="birth_date"),
-        extract.current(ENCOUNTER, through="discharge_time"),
-        extract.current(CONDITION, through="recorded_time"),
-        extract.current(OBSERVATION, through="issued_timestamp"),
+        dataset.current(PATIENT, through="birth_date"),
+        dataset.current(ENCOUNTER, through="discharge_time"),
+        dataset.current(CONDITION, through="recorded_time"),
+        dataset.current(OBSERVATION, through="issued_timestamp"),
     )
 
 
-def _linked_records(extract: Extract) -> list[DataFrame]:
+def _linked_records(dataset: Dataset) -> list[DataFrame]:
     return [
-        extract.current(PATIENT, through="updated_at"),
-        extract.current(ENCOUNTER, through="patient_reference"),
-        extract.current(CONDITION, through="encounter_reference"),
-        extract.current(OBSERVATION, through="encounter_reference"),
+        dataset.current(PATIENT, through="updated_at"),
+        dataset.current(ENCOUNTER, through="patient_reference"),
+        dataset.current(CONDITION, through="encounter_reference"),
+        dataset.current(OBSERVATION, through="encounter_reference"),
     ]

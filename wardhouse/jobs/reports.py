@@ -7,41 +7,41 @@ from pyspark.sql import DataFrame, SparkSession
 from wardhouse.jobs.defaults import FIRST_DAY, RUN
 from wardhouse.plans import conditions, encounters, marts, observations, patients
 from wardhouse.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT
-from wardhouse.sources.extract import Extract
+from wardhouse.sources.datasets import open_dataset
 
 
 def patient_demographics_cube(
     spark: SparkSession, data_dir: str, as_of: date | None = RUN.day
 ) -> DataFrame:
     """Count patients by gender, state and age band, with every subtotal."""
-    current = Extract(spark, data_dir).current(PATIENT, through="state")
+    current = open_dataset(spark, data_dir).current(PATIENT, through="state")
     return patients.demographics_cube(marts.patient_snapshot(current, as_of))
 
 
 def patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each patient's encounters, diagnoses and observations in one row."""
-    extract = Extract(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     return patients.patient_summary(
-        extract.current(PATIENT, through="gender"),
-        extract.current(ENCOUNTER, through="discharge_time"),
-        extract.current(CONDITION, through="clinical_status"),
-        extract.current(OBSERVATION, through="effective_timestamp"),
+        dataset.current(PATIENT, through="gender"),
+        dataset.current(ENCOUNTER, through="discharge_time"),
+        dataset.current(CONDITION, through="clinical_status"),
+        dataset.current(OBSERVATION, through="effective_timestamp"),
     )
 
 
 def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each patient's admissions, diagnoses, observations and discharges in time order."""
-    extract = Extract(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     return patients.patient_timeline(
-        extract.current(ENCOUNTER, through="discharge_time"),
-        extract.current(CONDITION, through="recorded_time"),
-        extract.current(OBSERVATION, through="effective_timestamp"),
+        dataset.current(ENCOUNTER, through="discharge_time"),
+        dataset.current(CONDITION, through="recorded_time"),
+        dataset.current(OBSERVATION, through="effective_timestamp"),
     )
 
 
 def patient_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the patient ids that may be one person."""
-    current = Extract(spark, data_dir).current(PATIENT, through="primary_phone_or_email")
+    current = open_dataset(spark, data_dir).current(PATIENT, through="primary_phone_or_email")
     return patients.duplicate_clusters(current)
 
 
@@ -52,7 +52,7 @@ def encounter_volume_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_of_stay_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the length of stay per encounter class and diagnosis."""
-    diagnoses = Extract(spark, data_dir).current(CONDITION, through="condition_name")
+    diagnoses = open_dataset(spark, data_dir).current(CONDITION, through="condition_name")
     return encounters.stay_by_condition(_encounters(spark, data_dir), diagnoses)
 
 
@@ -92,46 +92,46 @@ def practitioner_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encounter_fact_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each encounter's diagnoses and observations in one row."""
-    extract = Extract(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     return encounters.encounter_fact_rollup(
-        extract.current(ENCOUNTER, through="encounter_class"),
-        extract.current(CONDITION, through="condition_name"),
-        extract.current(OBSERVATION, through="effective_timestamp"),
+        dataset.current(ENCOUNTER, through="encounter_class"),
+        dataset.current(CONDITION, through="condition_name"),
+        dataset.current(OBSERVATION, through="effective_timestamp"),
     )
 
 
 def condition_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank diagnoses in each state by the share of patients who have them now."""
-    extract = Extract(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     return conditions.prevalence(
-        extract.current(CONDITION, through="condition_name"),
-        extract.current(PATIENT, through="state"),
+        dataset.current(CONDITION, through="condition_name"),
+        dataset.current(PATIENT, through="state"),
     )
 
 
 def comorbidity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find diagnoses that occur in the same patients."""
-    current = Extract(spark, data_dir).current(CONDITION, through="condition_name")
+    current = open_dataset(spark, data_dir).current(CONDITION, through="condition_name")
     return conditions.comorbidity_pairs(current)
 
 
 def observation_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack multi-value observations into one row per reading."""
-    return observations.component_readings(Extract(spark, data_dir).records(OBSERVATION))
+    return observations.component_readings(open_dataset(spark, data_dir).records(OBSERVATION))
 
 
 def latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each patient's most recent result of every kind."""
-    current = Extract(spark, data_dir).current(OBSERVATION, through="value_boolean")
+    current = open_dataset(spark, data_dir).current(OBSERVATION, through="value_boolean")
     return observations.latest_results(current)
 
 
 def observation_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe measurements and answers per month and gender."""
-    extract = Extract(spark, data_dir)
+    dataset = open_dataset(spark, data_dir)
     mart = marts.observation_analytics(
-        extract.current(OBSERVATION, through="value_boolean"),
-        extract.current(PATIENT, through="gender"),
+        dataset.current(OBSERVATION, through="value_boolean"),
+        dataset.current(PATIENT, through="gender"),
     )
     return observations.monthly_trends(mart)
 
@@ -148,19 +148,19 @@ def observation_rolling_baseline(spark: SparkSession, data_dir: str) -> DataFram
 
 def observation_encounter_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the encounter of observations that name none that is known."""
-    current = Extract(spark, data_dir).current(OBSERVATION, through="effective_timestamp")
+    current = open_dataset(spark, data_dir).current(OBSERVATION, through="effective_timestamp")
     return observations.encounter_attribution(current, _encounters(spark, data_dir))
 
 
 def measurements_around_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare measurements in the 90 days before and after a diagnosis was first recorded."""
-    diagnoses = Extract(spark, data_dir).current(CONDITION, through="recorded_time")
+    diagnoses = open_dataset(spark, data_dir).current(CONDITION, through="recorded_time")
     return observations.around_diagnosis(_measurements(spark, data_dir), diagnoses)
 
 
 def _encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Extract(spark, data_dir).current(ENCOUNTER, through="discharge_time")
+    return open_dataset(spark, data_dir).current(ENCOUNTER, through="discharge_time")
 
 
 def _measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Extract(spark, data_dir).current(OBSERVATION, through="value_numeric")
+    return open_dataset(spark, data_dir).current(OBSERVATION, through="value_numeric")

@@ -9,7 +9,7 @@ from wardhouse.concurrency import side_by_side
 from wardhouse.jobs.defaults import PREVIOUS_REFRESH, database_at, warehouse_at
 from wardhouse.resources import ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
 from wardhouse.scratch import materialize
-from wardhouse.sources.extract import Extract
+from wardhouse.sources.datasets import open_dataset
 from wardhouse.sources.tables import Table
 from wardhouse.streaming import live_marts, monitors, silver
 from wardhouse.streaming.live_marts import MASTER_SOURCES
@@ -19,7 +19,7 @@ def stream_current_encounters(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Keep a table of every encounter's latest state."""
-    bronze = Extract(spark, data_dir).record_stream(ENCOUNTER)
+    bronze = open_dataset(spark, data_dir).record_stream(ENCOUNTER)
     return silver.keep_latest(database_at(spark, root), ENCOUNTER, bronze).read()
 
 
@@ -27,9 +27,9 @@ def stream_observation_enrichment(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Keep a feed with every different observation result once, and the patient's demographics."""
-    extract = Extract(spark, data_dir)
-    patients = materialize(extract.current(PATIENT, through="gender"), "patients")
-    bronze = extract.record_stream(OBSERVATION)
+    dataset = open_dataset(spark, data_dir)
+    patients = materialize(dataset.current(PATIENT, through="gender"), "patients")
+    bronze = dataset.record_stream(OBSERVATION)
     return live_marts.keep_observation_feed(database_at(spark, root), bronze, patients).read()
 
 
@@ -54,11 +54,11 @@ def stream_encounter_master(
     root: str | None = None,
 ) -> DataFrame:
     """Build the encounter mart from the loads before ``since``, then update it with the rest."""
-    extract, warehouse = Extract(spark, data_dir), warehouse_at(spark, root)
+    dataset, warehouse = open_dataset(spark, data_dir), warehouse_at(spark, root)
 
     def catch_up(name: str, loads: Column) -> Table:
         def deliver(source: Resource) -> tuple[Resource, DataFrame]:
-            warehouse.import_bronze(source, extract.records(source).where(loads), name)
+            warehouse.import_bronze(source, dataset.records(source).where(loads), name)
             return source, warehouse.bronze_stream(source)
 
         bronze = dict(side_by_side(spark, deliver, MASTER_SOURCES))
@@ -70,4 +70,5 @@ def stream_encounter_master(
 
 
 def _all_streams(spark: SparkSession, data_dir: str) -> dict[Resource, DataFrame]:
-    return {resource: Extract(spark, data_dir).record_stream(resource) for resource in RESOURCES}
+    dataset = open_dataset(spark, data_dir)
+    return {resource: dataset.record_stream(resource) for resource in RESOURCES}

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 
 from wardhouse.functions.paths import extract_path, path_schema
 from wardhouse.functions.times import parse_date, parse_instant
-from wardhouse.operators.history import Versioning
+from wardhouse.operators.history import END, START, Versioning
 from wardhouse.operators.schemas import merge_types
 
 _AUDIT_TYPES = {
@@ -83,6 +83,14 @@ class Resource:
         """The flat column that holds the record's id."""
         return f"{self.slug}_id"
 
+    @property
+    def bronze_table(self) -> str:
+        return f"bronze_{self.slug}"
+
+    @property
+    def silver_table(self) -> str:
+        return f"silver_{self.slug}"
+
     @property
     def attribute_names(self) -> list[str]:
         """The flat columns that hold the record's content."""
@@ -110,6 +118,10 @@ class Resource:
         columns = {a.name: a.data_type for a in [*self._identity, *self.attributes]} | _AUDIT_TYPES
         return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
+    def history_schema(self) -> StructType:
+        """The columns of the silver table."""
+        return self.flat_schema().add(START, TimestampType()).add(END, TimestampType())
+
     def flatten(
         self, bronze: DataFrame, through: str | None = None, extra: Sequence[Column] = ()
     ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""An extract: a folder with one Parquet table, file or folder, per stage of the flow."""
+"""The folders that jobs read: an extract of Parquet tables, or the root of a warehouse."""
 
 import re
 from dataclasses import dataclass
@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
-from wardhouse.operators.history import distinct_versions, latest_versions
+from wardhouse.operators.history import current_rows, distinct_versions, latest_versions
 from wardhouse.operators.skew import spread_if_small
 from wardhouse.resources import RESOURCES, Resource
+from wardhouse.sources.files import Location
 
 _LOAD_FIELDS = [
     StructField("date", DateType()),
@@ -35,9 +36,15 @@ def records_schema(resource: Resource) -> StructType:
     return StructType([*resource.schema, *_LOAD_FIELDS])
 
 
+def open_dataset(spark: SparkSession, folder: str) -> "Dataset":
+    """The extract or warehouse in ``folder``."""
+    is_warehouse = Location(spark, f"{folder}/{RESOURCES[0].bronze_table}").exists()
+    return (WarehouseDataset if is_warehouse else Dataset)(spark, folder)
+
+
 @dataclass(frozen=True)
-class Extract:
-    """Reads ``<folder>/<table>.parquet``."""
+class Dataset:
+    """An extract: ``<folder>/<table>.parquet``, a file or a folder, for each stage of the flow."""
 
     spark: SparkSession
     folder: str
@@ -60,18 +67,19 @@ class Extract:
 
     def records(self, resource: Resource) -> DataFrame:
         """Bronze rows: one per delivery of a record."""
-        path = f"{self.folder}/{resource.slug}_records.parquet"
-        return self.spark.read.schema(records_schema(resource)).parquet(path)
+        reader = self.spark.read.schema(records_schema(resource))
+        return reader.parquet(self._records_path(resource))
 
     def all_records(self) -> dict[Resource, DataFrame]:
         return {resource: self.records(resource) for resource in RESOURCES}
 
     def record_stream(self, resource: Resource) -> DataFrame:
         """Bronze rows as a stream, each file once."""
-        # A file stream rejects the path of a single file but accepts a pattern that matches it.
-        folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(self.folder))
-        pattern = f"{folder}/{{{resource.slug}_records.parquet}}"
-        return self.spark.readStream.schema(records_schema(resource)).parquet(pattern)
+        path = self._records_path(resource)
+        if Location(self.spark, path).is_file():
+            # A file stream rejects the path of a single file but takes a pattern that matches it.
+            path = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path[:-1]) + f"[{path[-1]}]"
+        return self.spark.readStream.schema(records_schema(resource)).parquet(path)
 
     def changes(self, resource: Resource, through: str | None = None) -> DataFrame:
         """Every delivery, flattened up to the column ``through``."""
@@ -86,4 +94,33 @@ class Extract:
         return latest_versions(self.changes(resource, through), resource.versioning)
 
     def _table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def _records_path(self, resource: Resource) -> str:
+        return self._path(f"{resource.slug}_records")
+
+
+class WarehouseDataset(Dataset):
+    """A warehouse, read without changing it. It has no recorded responses or archive of pages.
+
+    Versions and current records come from the stored histories, so they cost only a scan.
+    """
+
+    def versions(self, resource: Resource, through: str | None = None) -> DataFrame:
+        return self._history(resource).select(resource.flat_schema().names)
+
+    def current(self, resource: Resource, through: str | None = None) -> DataFrame:
+        return current_rows(self._history(resource)).select(resource.flat_schema().names)
+
+    def _history(self, resource: Resource) -> DataFrame:
+        reader = self.spark.read.schema(resource.history_schema())
+        return reader.parquet(self._path(resource.silver_table))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def _records_path(self, resource: Resource) -> str:
+        return self._path(resource.bronze_table)

@@ -1,10 +1,17 @@
 """Small files and folders on any file system that Spark can reach."""
 
+import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 
+def fingerprint(*values: object) -> str:
+    """A short name for some plain values that is the same in every run."""
+    return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
+
+
 class Location:
     """A path on the cluster's file system, for schemas, markers and folders; never for rows."""
 
@@ -20,6 +27,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._system.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """What lies directly in this folder; nothing if it is missing."""
         if not self.exists():
@@ -47,6 +57,12 @@ class Location:
         finally:
             stream.close()
 
+    def once(self, action: Callable[[], None]) -> None:
+        """Run ``action`` unless this file exists, and then create the file as its receipt."""
+        if not self.exists():
+            action()
+            self.write_text("")
+
     def create_atomically(self, text: str) -> None:
         """Create this file in one step, so that a crash never leaves half of it."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")

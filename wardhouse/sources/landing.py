@@ -9,6 +9,7 @@ each line then wraps one original file's text together with its id and landing t
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +44,10 @@ class LandingZone:
             F.col("base_url").alias("share"),
             line.alias("line"),
         )
-        self._append(lines, resource_types)
+        side_by_side(self.root.spark, partial(self._append, lines), resource_types)
 
     def restore(self, archive: DataFrame, resource_types: Sequence[str], name: str) -> None:
         """Put archived raw files, one per row, back into their folders, once per ``name``."""
-        receipts = {kind: self.root / f"_restored/{kind}-{name}" for kind in resource_types}
-        pending = [kind for kind, receipt in receipts.items() if not receipt.exists()]
         packed = F.struct("file_id", F.unix_micros("landed_at").alias("landed_micros"), "content")
         lines = archive.select(
             "resource_type",
@@ -56,9 +55,12 @@ class LandingZone:
             F.expr(f"file_id DIV {_FILES_PER_PACK}").alias("share"),
             F.to_json(F.struct(packed.alias(_PACKED))).alias("line"),
         )
-        self._append(lines, pending)
-        for kind in pending:
-            receipts[kind].write_text("")
+
+        def restore_once(resource_type: str) -> None:
+            receipt = self.root / f"_restored/{resource_type}-{name}"
+            receipt.once(lambda: self._append(lines, resource_type))
+
+        side_by_side(self.root.spark, restore_once, resource_types)
 
     def read(self, resource_type: str) -> DataFrame:
         """Every page: its ``content``, folder ``date`` and ``source_file``.
@@ -80,17 +82,12 @@ class LandingZone:
         folder.make_folder()
         return folder.path
 
-    def _append(self, lines: DataFrame, resource_types: Sequence[str]) -> None:
+    def _append(self, lines: DataFrame, resource_type: str) -> None:
         """Write few files per day, and yet share a day with many pages among many tasks."""
-        spark = self.root.spark
-        tasks = shuffle_tasks(spark)
-
-        def write(resource_type: str) -> None:
-            own = lines.where(F.col("resource_type") == resource_type)
-            writer = own.repartition(tasks, "date", "share").select("date", "line").write
-            writer.mode("append").partitionBy("date").text(self._folder(resource_type))
-
-        side_by_side(spark, write, resource_types)
+        own = lines.where(F.col("resource_type") == resource_type)
+        shares = own.repartition(shuffle_tasks(self.root.spark), "date", "share")
+        writer = shares.select("date", "line").write.mode("append").partitionBy("date")
+        writer.text(self._folder(resource_type))
 
 
 def _pages(lines: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 Nothing here locks files: a partition must have one writer at a time.
 """
 
-import hashlib
 import threading
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from wardhouse.functions.sql_text import literal, quoted, type_sql
 from wardhouse.functions.times import utc_month
-from wardhouse.sources.files import Location, OwnFolder
+from wardhouse.sources.files import Location, OwnFolder, fingerprint
 
 # Marks a staged upsert as complete, and one left by an earlier run as applied.
 _READY = "_READY"
@@ -87,6 +87,7 @@ class Table:
         rows are rewritten. Spark replaces a partition by deleting it first, so their new content
         is staged in full beforehand, and ``recover`` can finish what a crash interrupts.
         """
+        self.recover()
         if self.is_empty():
             self.overwrite(rows)
             return
@@ -96,7 +97,7 @@ class Table:
         kept = self._partitions_of(incoming).join(incoming, list(keys), "left_anti")
         kept.write.mode("append").parquet(stage.path)
         (stage / _READY).write_text("")
-        self.overwrite(self._staged(stage))
+        self._apply(stage)
         stage.discard(_READY)
 
     def missing(self, rows: DataFrame) -> DataFrame:
@@ -111,12 +112,14 @@ class Table:
         return offered.join(known, "row", "left_anti").select("row.*")
 
     def recover(self) -> None:
-        """Finish an upsert that was staged completely but may not have reached the table."""
+        """Finish an upsert that was staged completely but may not have reached the table.
+
+        A writer calls this before it derives new rows from stored ones. Readers must not.
+        """
         for name in self.staging.names():
             stage = self.staging / name
-            if (stage / _READY).exists() and not (stage / _APPLIED).exists():
-                self.overwrite(self._staged(stage))
-                (stage / _APPLIED).write_text("")
+            if (stage / _READY).exists():
+                (stage / _APPLIED).once(partial(self._apply, stage))
 
     @property
     def _derived(self) -> dict[str, Column]:
@@ -127,6 +130,9 @@ class Table:
     def _visible(self, stored: DataFrame) -> DataFrame:
         return stored.drop(*self._derived)
 
+    def _apply(self, stage: Location) -> None:
+        self.overwrite(self._staged(stage))
+
     def _staged(self, stage: Location) -> DataFrame:
         return self.spark.read.schema(self.read().schema).parquet(stage.path)
 
@@ -157,7 +163,7 @@ class Database:
     def __init__(self, spark: SparkSession, root: str, name: str | None = None):
         self.spark = spark
         self.root = Location(spark, root)
-        self.name = name or f"wardhouse_{hashlib.sha256(self.root.path.encode()).hexdigest()[:12]}"
+        self.name = name or f"wardhouse_{fingerprint(self.root.path)}"
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {literal(self.root.path)}"
         )
@@ -174,7 +180,7 @@ class Database:
         layer: str,
         partitioning: Partitioning | None = None,
     ) -> Table:
-        """Open a table, creating it if needed and finishing any interrupted upsert."""
+        """Open a table, creating it if needed. Columns that its older files lack read as null."""
         table = Table(
             f"{quoted(self.name)}.{quoted(name)}",
             self.root / name,
@@ -182,9 +188,7 @@ class Database:
             partitioning,
         )
         with _REGISTERING:
-            if not self.spark.catalog.tableExists(table.name):
-                self._register(table, schema, comment, layer)
-        table.recover()
+            self._register(table, schema, comment, layer)
         return table
 
     def publish(self, name: str, rows: DataFrame, comment: str, layer: str) -> Table:
@@ -203,11 +207,25 @@ class Database:
                 f"PARTITIONED BY ({quoted(table.partitioning.name)})"
             )
         definitions = ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
+        properties = {
+            "layer": layer,
+            "folder": fingerprint(table.folder.path),
+            "definition": fingerprint(definitions, layout, comment),
+        }
+        if self.spark.catalog.tableExists(table.name):
+            known = dict(self.spark.sql(f"SHOW TBLPROPERTIES {table.name}").collect())
+            if properties.items() <= known.items():
+                return
+            if known.get("folder") != properties["folder"]:
+                raise ValueError(f"{table.name} exists, but not in {table.folder.path}")
+            # The table is external, so this only removes its outdated entry from the catalog.
+            self.spark.sql(f"DROP TABLE {table.name}")
+        listed = ", ".join(f"{literal(key)} = {literal(text)}" for key, text in properties.items())
         table.folder.make_folder()
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table.name} ({definitions}) USING parquet {layout} "
+            f"CREATE TABLE {table.name} ({definitions}) USING parquet {layout} "
             f"LOCATION {literal(table.folder.path)} COMMENT {literal(comment)} "
-            f"TBLPROPERTIES ('layer' = {literal(layer)})"
+            f"TBLPROPERTIES ({listed})"
         )
         if table.partitioning and not table.is_empty():
             self.spark.catalog.recoverPartitions(table.name)

@@ -44,6 +44,7 @@ def keep_encounter_master(database: Database, bronze: Mapping[Resource, DataFram
     )
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
+        mart.recover()
         with cached(batch):
             changes = {
                 resource: batch.where(f"{resource.slug} IS NOT NULL").select(f"{resource.slug}.*")

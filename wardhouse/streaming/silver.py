@@ -6,7 +6,7 @@ Every merge may be repeated with the same changes, and takes them in any order.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType
 
 from wardhouse.operators.history import (
     END,
@@ -22,11 +22,10 @@ from wardhouse.resources import Resource
 from wardhouse.sources.tables import Database, Table, by_hash, by_month
 from wardhouse.streaming.batches import cached, drain
 
-_VALIDITY = [StructField(START, TimestampType()), StructField(END, TimestampType())]
-
 
 def merge_history(history: Table, changes: DataFrame, versioning: Versioning) -> None:
     """Put each change in its place among the stored versions and adjust the one before it."""
+    history.recover()
     if history.is_empty():
         history.upsert(version_history(changes, versioning), versioning.version)
         return
@@ -36,6 +35,7 @@ def merge_history(history: Table, changes: DataFrame, versioning: Versioning) ->
 
 def merge_latest(latest: Table, changes: DataFrame, versioning: Versioning) -> None:
     """Keep for each key the newest of its stored row and its changes."""
+    latest.recover()
     if not latest.is_empty():
         keys = list(versioning.keys)
         rivals = latest.read().join(changes.select(*keys).distinct(), keys, "left_semi")
@@ -46,8 +46,8 @@ def merge_latest(latest: Table, changes: DataFrame, versioning: Versioning) -> N
 def history_table(database: Database, resource: Resource) -> Table:
     """The silver table of a resource."""
     return database.table(
-        f"silver_{resource.slug}",
-        StructType([*resource.flat_schema(), *_VALIDITY]),
+        resource.silver_table,
+        resource.history_schema(),
         f"Every version of each {resource.slug}, valid from {START} until {END}",
         "silver",
         by_month(resource.versioning.sequence),
@@ -72,7 +72,7 @@ def keep_history(database: Database, resource: Resource, bronze: DataFrame) -> T
         resource,
         bronze,
         lambda changes: merge_history(history, changes, resource.versioning),
-        database.checkpoint(f"silver_{resource.slug}"),
+        database.checkpoint(resource.silver_table),
     )
     return history
 
@@ -101,7 +101,7 @@ def keep_change_only_history(
     history = history_table(database, resource)
     compact = database.table(
         name,
-        StructType([*history.read().schema, StructField("versions_merged", LongType())]),
+        resource.history_schema().add("versions_merged", LongType()),
         f"One row per unchanged stretch of each {resource.slug}",
         "silver",
         by_hash(versioning.keys),

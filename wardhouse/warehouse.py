@@ -1,6 +1,5 @@
 """The warehouse: a landing zone and bronze, silver and gold tables under one root folder."""
 
-import hashlib
 import json
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -13,10 +12,11 @@ from pyspark.sql.types import StructType
 
 from wardhouse.concurrency import side_by_side
 from wardhouse.operators.history import current_rows, valid_at
+from wardhouse.operators.rows import stack
 from wardhouse.operators.schemas import merge_types
 from wardhouse.plans.marts import MARTS, Mart
 from wardhouse.resources import QUANTITY_HINTS, RESOURCES, Resource
-from wardhouse.sources.files import Location
+from wardhouse.sources.files import Location, fingerprint
 from wardhouse.sources.landing import LandingZone
 from wardhouse.sources.tables import Database, Table
 from wardhouse.streaming.bronze import (
@@ -72,7 +72,7 @@ class Warehouse:
         def load(resource: Resource) -> dict[str, Table]:
             bronze = self.load_bronze(resource, load_time)
             silver = self.merge_silver(resource)
-            return {f"bronze_{resource.slug}": bronze, f"silver_{resource.slug}": silver}
+            return {resource.bronze_table: bronze, resource.silver_table: silver}
 
         def publish(mart: Mart) -> dict[str, Table]:
             return {mart.name: self.publish(mart, as_of)}
@@ -88,7 +88,7 @@ class Warehouse:
             self.landing.read_stream(resource.name, self._stream_options),
             partial(self._bronze_rows, resource, load_time=load_time),
             bronze,
-            self.database.checkpoint(f"bronze_{resource.slug}"),
+            self.database.checkpoint(resource.bronze_table),
             resource.name,
             self.file_metrics() if self.measure_files else None,
         )
@@ -98,31 +98,30 @@ class Warehouse:
         """Take over bronze rows that were loaded elsewhere. A ``name`` is imported only once."""
         bronze = self.bronze(resource)
         tagged = rows.withColumn(LOAD_ID, F.lit(f"import-{name}"))
-        bronze.overwrite(bronze.read().limit(0).unionByName(tagged, allowMissingColumns=True))
+        # Stacking them under no stored rows adds the columns that they lack, at any depth.
+        widened = stack([bronze.read().where("false"), tagged])
+        (bronze.folder / f"_IMPORTED_{name}").once(lambda: bronze.overwrite(widened))
         return bronze
 
     def merge_silver(self, resource: Resource) -> Table:
         """Merge the bronze rows appended since the last merge into the history."""
         return keep_history(self.database, resource, self.bronze_stream(resource))
 
-    def publish(self, mart: Mart, as_of: date | None = None, force: bool = False) -> Table:
+    def publish(self, mart: Mart, as_of: date | None = None) -> Table:
         """Rebuild a gold table from current silver rows, if they or the day have changed."""
         day = (as_of or datetime.now(UTC).date()) if mart.dated else None
         sources = [self.silver(resource) for resource in mart.sources]
         rows = mart.rows([current_rows(silver.read()) for silver in sources], day)
         gold = self.database.table(mart.name, rows.schema, mart.comment, "gold")
         # The receipt lies among the table's files, so the next overwrite takes it away with them.
-        inputs = repr([day, *(silver.last_write() for silver in sources)])
-        receipt = gold.folder / f"_BUILT_FROM_{hashlib.sha256(inputs.encode()).hexdigest()}"
-        if force or not receipt.exists():
-            gold.overwrite(rows)
-            receipt.write_text("")
+        inputs = fingerprint(day, rows.dtypes, *(silver.last_write() for silver in sources))
+        (gold.folder / f"_BUILT_FROM_{inputs}").once(lambda: gold.overwrite(rows))
         return gold
 
     def bronze(self, resource: Resource) -> Table:
         """A resource's bronze table. Opening it for the first time freezes its schema."""
         return self.database.table(
-            f"bronze_{resource.slug}",
+            resource.bronze_table,
             bronze_schema(self.record_schema(resource)),
             f"Every delivered {resource.slug}, typed, with rescued data and lineage",
             "bronze",
