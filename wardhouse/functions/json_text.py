@@ -17,12 +17,13 @@ def first_character(text: Column) -> Column:
 
 def element_texts(text: Column) -> Column:
     """The elements of exactly one JSON array, else null. Strings lose their quotes."""
-    return F.get(_with_end_mark(text, "array<string>"), 0)
+    marked = F.array(_with_end_mark(text, "array<string>"))
+    return F.get(F.filter(marked, lambda values: F.size(values) == 2), 0)[0]
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value. Never null."""
-    return _with_end_mark(text, "string").isNotNull()
+    return F.size(_with_end_mark(text, "string")).eqNullSafe(2)
 
 
 def is_json_object(text: Column) -> Column:
@@ -36,6 +37,5 @@ def json_string(text: Column) -> Column:
 
 
 def _with_end_mark(text: Column, value_type: str) -> Column:
-    """``text`` parsed as the first of two list elements, which only one whole value can be."""
-    marked = F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")), f"array<{value_type}>", _STRICT)
-    return F.get(F.filter(F.array(marked), lambda values: F.size(values) == 2), 0)
+    """Parse a list of ``text`` and an end mark. It has two elements only if that is one value."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")), f"array<{value_type}>", _STRICT)

@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardhouse.operators.skew import crowded_key_filter
+from wardhouse.operators.skew import per_key
 
 _SLICE = "_slice"
 _ENVOY = "_envoy"
@@ -90,15 +90,10 @@ class KeyOrder:
     def transform(
         self, rows: DataFrame, steps: Callable[[DataFrame, "KeyOrder"], DataFrame]
     ) -> DataFrame:
-        """Apply per-key ``steps`` to ``rows``, slicing only the keys that need it.
-
-        The keys are counted first, so use this where they are cheap to read. All steps on ordinary
-        keys then share a single shuffle.
-        """
-        crowded = crowded_key_filter(rows, self.keys)
-        ordinary = rows if crowded is None else rows.where(~crowded)
-        result = steps(ordinary.repartition(*self.keys), replace(self, sliced=False))
-        return result if crowded is None else result.unionByName(steps(rows.where(crowded), self))
+        """Apply ``steps`` as ``per_key`` does, giving them this order sliced where needed."""
+        return per_key(
+            rows, self.keys, lambda own, crowded: steps(own, replace(self, sliced=crowded))
+        )
 
     def _with_neighbour(
         self,

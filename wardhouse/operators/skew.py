@@ -1,6 +1,6 @@
 """Keeping tasks balanced when keys or input files are not."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,22 @@ def crowded_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return key_hash.isin([row[0] for row in largest]) if largest else None
 
 
+def per_key(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame, bool], DataFrame]
+) -> DataFrame:
+    """Apply ``steps``, which work key by key, to ordinary and to crowded keys apart.
+
+    ``steps`` is told whether its keys are crowded. Ordinary ones come partitioned by key, so all
+    their steps share that one shuffle. The keys are counted first; use this where they are cheap
+    to read.
+    """
+    crowded = crowded_key_filter(rows, keys)
+    if crowded is None:
+        return steps(rows.repartition(*keys), False)
+    ordinary = steps(rows.where(~crowded).repartition(*keys), False)
+    return ordinary.unionByName(steps(rows.where(crowded), True))
+
+
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal the rows of a scan out to all cores if it has hardly more splits than there are cores.
 

@@ -5,7 +5,7 @@ Functions that take ``bronze`` expect each resource's bronze rows.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.clinical import reference_id
@@ -14,6 +14,7 @@ from wardhouse.operators.drift import RESCUED
 from wardhouse.operators.history import latest_versions, usable_changes
 from wardhouse.operators.ordered import KeyOrder, running_min
 from wardhouse.operators.rows import having, listing, stack
+from wardhouse.operators.skew import per_key
 from wardhouse.resources import CONDITION, ENCOUNTER, UPDATED_AT, Resource
 from wardhouse.sources.paging import LOOKBACK_DAYS
 
@@ -144,16 +145,21 @@ def _conflicts(resource: Resource, bronze: DataFrame) -> DataFrame:
         )
         for name in sorted(resource.attribute_names)
     ]
-    return (
-        usable_changes(resource.flatten(bronze), resource.versioning)
-        .groupBy(*version, *resource.attribute_names)
-        .agg(F.count("*").alias("deliveries"))
-        .groupBy(*version)
-        .agg(
-            F.sum("deliveries").alias("deliveries"),
+
+    def compare(own: DataFrame, crowded: bool) -> DataFrame:
+        variants = having(own, *version).groupBy(*version, *resource.attribute_names).count()
+        if not crowded:
+            # Most versions have one variant, and dropping them early spares comparing columns.
+            siblings = F.count("*").over(Window.partitionBy(*version))
+            variants = variants.withColumn("siblings", siblings).where("siblings > 1")
+        return variants.groupBy(*version).agg(
+            F.sum("count").alias("deliveries"),
             F.count("*").alias("variants"),
             F.concat_ws(",", *differing).alias("differing_columns"),
         )
+
+    return (
+        per_key(having(resource.flatten(bronze), resource.key), [resource.key], compare)
         .where("variants > 1")
         .withColumnRenamed(resource.key, "id")
         .select(F.lit(resource.name).alias("resource_type"), "*")

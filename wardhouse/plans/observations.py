@@ -149,7 +149,8 @@ def around_diagnosis(
     """Mean measurements in the ``width`` before and after a diagnosis was first recorded.
 
     Only patients with values in both periods count, and each weighs the same. Diagnoses meet a
-    patient's kinds of measurement, never the measurements themselves.
+    patient's kinds of measurement, never the measurements themselves, so no patient makes more
+    pairs than the two vocabularies do.
     """
     points = having(in_series(measurements(observations)), TAKEN)
     first_records = (

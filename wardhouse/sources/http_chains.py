@@ -61,7 +61,7 @@ class HttpClient:
             target = urlsplit(url)
             if target.scheme not in ("http", "https"):
                 return None, None, "not an HTTP URL"
-            request = Request(url, headers={"Accept": "application/fhir+json, application/json"})
+            request = Request(url, headers={"Accept": "application/json"})
             if target[:2] == urlsplit(first_url)[:2]:
                 for name, value in self.headers.items():
                     request.add_unredirected_header(name, value)

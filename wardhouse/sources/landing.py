@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.concurrency import side_by_side
-from wardhouse.operators.skew import shuffle_tasks
 from wardhouse.sources.files import Location
 from wardhouse.sources.paging import page_records
 
@@ -85,7 +84,8 @@ class LandingZone:
     def _append(self, lines: DataFrame, resource_type: str) -> None:
         """Write few files per day, and yet share a day with many pages among many tasks."""
         own = lines.where(F.col("resource_type") == resource_type)
-        shares = own.repartition(shuffle_tasks(self.root.spark), "date", "share")
+        tasks = max(own.rdd.getNumPartitions(), self.root.spark.sparkContext.defaultParallelism)
+        shares = own.repartition(tasks, "date", "share")
         writer = shares.select("date", "line").write.mode("append").partitionBy("date")
         writer.text(self._folder(resource_type))
 
