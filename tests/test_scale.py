@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_same_rows
 from wardhouse import OBSERVATION, PATIENT, Warehouse
 from wardhouse.jobs import histories, quality, reports
 from wardhouse.jobs.catalog import JOBS
@@ -49,6 +50,19 @@ def test_ordered_operators_share_a_hot_key_among_tasks(crowded):
     assert largest_task_share(summed) < 0.2
 
 
+def test_slices_stay_consistent_when_shuffle_output_is_lost(spark, crowded):
+    context, environment = spark.sparkContext._jsc.sc(), spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, first_shuffle = environment.mapOutputTracker(), context.newShuffleId()
+    numbered = KeyOrder(["key"], ["at"]).with_running(crowded, earlier=running_sum(F.lit(1)))
+    expected = [(0, at, at // 2) if at % 2 == 0 else (at, at, 0) for at in range(ROWS)]
+    assert_same_rows(numbered, expected)
+    shuffles = list(filter(tracker.containsShuffle, range(first_shuffle, context.newShuffleId())))
+    for shuffle in shuffles:
+        tracker.unregisterMapOutput(shuffle, 1, environment.blockManager().shuffleServerId())
+    assert len(shuffles) == 4
+    assert_same_rows(numbered, expected)
+
+
 @pytest.mark.parametrize("join", [lookup, lambda many, one, keys: join_children(one, many, keys)])
 def test_hot_join_key_is_split_even_between_aggregations_on_it(crowded, settings, join):
     settings(

@@ -3,9 +3,7 @@
 from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,7 +60,8 @@ def predict_readmission(
 ) -> DataFrame:
     """Score the risk that a patient discharged from ``cutoff`` on returns ``within`` time.
 
-    A logistic regression on the discharges whose outcome was settled before ``cutoff``.
+    A logistic regression on the discharges whose outcome was settled before ``cutoff``. It is
+    fitted by reweighted least squares, which needs only a few passes over them.
     """
     stays = materialize(
         with_demographics(readmissions(encounters, within), patients).select(
@@ -86,9 +85,9 @@ def predict_readmission(
     coming = stays.where(F.col("discharge_time") >= cutoff)
     risk, varied = _label_summary(settled, "label")
     if varied:
-        regression = LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4)
+        regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3)
         coming = Pipeline(stages=[trait_encoder(), regression]).fit(settled).transform(coming)
-        risk = vector_to_array(F.col("probability"))[1]
+        risk = F.col("prediction")
     return coming.select(
         "encounter_id", "discharge_time", "readmitted", F.lit(risk).cast("double").alias("risk")
     )

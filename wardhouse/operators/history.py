@@ -88,8 +88,10 @@ def version_history(changes: DataFrame, versioning: Versioning) -> DataFrame:
     sequence = versioning.sequence
 
     def close_versions(own: DataFrame, in_order: KeyOrder) -> DataFrame:
-        versions = distinct_versions(own, versioning).withColumn(START, F.col(sequence))
-        return in_order.with_next(versions, **{END: sequence})
+        winners = greatest_per_key(own, versioning.version, versioning.precedence(changes))
+        closed = in_order.with_next(winners.withColumn(START, F.col(sequence)), **{END: sequence})
+        # A null sequence sorts first and so closes nothing; it too is dropped afterwards.
+        return having(closed, sequence)
 
     return versioning.in_order.transform(having(changes, *versioning.keys), close_versions)
 

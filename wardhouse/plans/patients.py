@@ -21,6 +21,7 @@ from wardhouse.operators.ordered import KeyOrder, running_sum
 from wardhouse.operators.rows import having, named, stack
 from wardhouse.plans.observations import TAKEN
 from wardhouse.resources import PATIENT
+from wardhouse.scratch import materialize
 
 # Simultaneous events are numbered in this order.
 EVENT_TYPES = ("admission", "condition", "observation", "discharge")
@@ -128,10 +129,13 @@ def duplicate_clusters(patients: DataFrame) -> DataFrame:
     identity = _match_key(
         _normalized("last_name"), _normalized("first_name"), F.col("birth_date").cast("string")
     )
-    clues = patients.select("patient_id", F.explode(F.array(contact, identity)).alias("clue"))
+    people = materialize(
+        patients.select("patient_id", F.array(contact, identity).alias("clues")), "people"
+    )
+    clues = people.select("patient_id", F.explode("clues").alias("clue"))
     followers = connected_items(having(clues, "clue"), "patient_id", "clue", "cluster_id")
     sizes = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    labelled = patients.join(followers, "patient_id", "left").select(
+    labelled = people.join(followers, "patient_id", "left").select(
         "patient_id", F.coalesce("cluster_id", "patient_id").alias("cluster_id")
     )
     return (

@@ -83,9 +83,9 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that share ``keys`` with ``rows``, and add the rest.
 
-        The keys must be non-null and must determine the partition. Only partitions that receive
-        rows are rewritten. Spark replaces a partition by deleting it first, so their new content
-        is staged in full beforehand, and ``recover`` can finish what a crash interrupts.
+        The keys must be non-null, and the partition must be derived from them. Only partitions
+        that receive rows are rewritten. Spark replaces a partition by deleting it first, so their
+        new content is staged in full beforehand, and ``recover`` can finish what a crash stops.
         """
         self.recover()
         if self.is_empty():
