@@ -62,8 +62,8 @@ class CrashingDatabase(Database):
         table, database = super().table(name, *definition), self
 
         class Crashing(Table):
-            def _insert(self, rows, overwrite):
-                super()._insert(rows, overwrite)
+            def write(self, rows, overwrite):
+                super().write(rows, overwrite)
                 database.writes += 1
                 if database.writes == 2:
                     raise OSError("made-up crash")

@@ -46,14 +46,14 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, table, tmp_path):
 def test_upsert_that_dies_after_damaging_a_partition_is_finished_once(
     spark, database, table, monkeypatch
 ):
-    overwrite = Table.overwrite
+    write = Table.write
 
-    def lose_rows_and_die(self, content):
-        overwrite(self, content.where("key != 1"))
+    def lose_rows_and_die(self, content, overwrite):
+        write(self, content.where("key != 1"), overwrite)
         raise OSError("made-up crash")
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(Table, "overwrite", lose_rows_and_die)
+        patched.setattr(Table, "write", lose_rows_and_die)
         table.upsert(rows(spark, [(2, "x")]), ["key"])
     assert open_table(database).read().where("key = 1").isEmpty()
 

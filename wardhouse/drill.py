@@ -46,8 +46,8 @@ class _PlannedStop(Exception):
 
 
 class _FailingTable(Table):
-    def overwrite(self, rows: DataFrame) -> None:
-        super().overwrite(current_rows(rows))
+    def write(self, rows: DataFrame, overwrite: bool) -> None:
+        super().write(current_rows(rows), overwrite)
         raise _PlannedStop(f"The recovery drill stopped the write to {self.name}")
 
 

@@ -5,7 +5,7 @@ Nothing here locks files: a partition must have one writer at a time.
 
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +17,7 @@ from wardhouse.functions.sql_text import literal, quoted, type_sql
 from wardhouse.functions.times import utc_month
 from wardhouse.sources.files import Location, OwnFolder, fingerprint
 
-# Marks a staged upsert as complete, and one left by an earlier run as applied.
+# Marks a staged rewrite as complete, and one left by an earlier run as applied.
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 _LAST_WRITE = "_LAST_WRITE"
@@ -74,32 +74,51 @@ class Table:
         return token.read_text() if token.exists() else None
 
     def append(self, rows: DataFrame) -> None:
-        self._insert(rows, overwrite=False)
+        self.write(self._clustered(rows), overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall into, or all of an unpartitioned table."""
-        self._insert(rows, overwrite=True)
+        self.write(self._clustered(rows), overwrite=True)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the stored rows that share ``keys`` with ``rows``, and add the rest.
 
-        The keys must be non-null, and the partition must be derived from them. Only partitions
-        that receive rows are rewritten. Spark replaces a partition by deleting it first, so their
-        new content is staged in full beforehand, and ``recover`` can finish what a crash stops.
+        The keys must be non-null, and the partition must be derived from them.
         """
+
+        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return self._clustered(stored.join(new, list(keys), "left_anti").unionByName(new))
+
         self.recover()
         if self.is_empty():
             self.overwrite(rows)
-            return
+        else:
+            self.rewrite(rows, merge)
+
+    def rewrite(
+        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Replace the partitions that ``changes`` fall into by ``merge(their rows, changes)``.
+
+        Spark replaces a partition by deleting it first, so the new content is staged in full
+        beforehand, and ``recover`` can finish what a crash interrupts.
+        """
         stage = OwnFolder(self.staging)
-        rows.write.mode("append").parquet(stage.path)
-        incoming = self._staged(stage)
-        kept = self._partitions_of(incoming).join(incoming, list(keys), "left_anti")
-        kept.write.mode("append").parquet(stage.path)
+        changes.write.parquet((stage / "changes").path)
+        changes = self.spark.read.schema(changes.schema).parquet((stage / "changes").path)
+        merge(self._partitions_of(changes), changes).write.parquet((stage / "content").path)
         (stage / _READY).write_text("")
         self._apply(stage)
         stage.discard(_READY)
 
+    def write(self, rows: DataFrame, overwrite: bool) -> None:
+        """Write without a shuffle. Each task makes a file for every partition among its rows."""
+        if self.partitioning:
+            (self.folder / _LAST_WRITE).write_text(uuid.uuid4().hex)
+        columns = map(quoted, self.spark.table(self.name).columns)
+        rows.withColumns(self._derived).selectExpr(*columns).write.insertInto(self.name, overwrite)
+        self.spark.catalog.refreshTable(self.name)
+
     def missing(self, rows: DataFrame) -> DataFrame:
         """The distinct ``rows`` that no stored row equals in their columns; null equals null."""
         offered = rows.distinct()
@@ -112,7 +131,7 @@ class Table:
         return offered.join(known, "row", "left_anti").select("row.*")
 
     def recover(self) -> None:
-        """Finish an upsert that was staged completely but may not have reached the table.
+        """Finish a rewrite that was staged completely but may not have reached the table.
 
         A writer calls this before it derives new rows from stored ones. Readers must not.
         """
@@ -130,11 +149,15 @@ class Table:
     def _visible(self, stored: DataFrame) -> DataFrame:
         return stored.drop(*self._derived)
 
-    def _apply(self, stage: Location) -> None:
-        self.overwrite(self._staged(stage))
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives small partitions one file each and splits large ones."""
+        if not self._derived:
+            return rows
+        return self._visible(rows.withColumns(self._derived).hint("rebalance", *self._derived))
 
-    def _staged(self, stage: Location) -> DataFrame:
-        return self.spark.read.schema(self.read().schema).parquet(stage.path)
+    def _apply(self, stage: Location) -> None:
+        content = self.spark.read.schema(self.read().schema).parquet((stage / "content").path)
+        self.write(content, overwrite=True)
 
     def _partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into."""
@@ -142,16 +165,6 @@ class Table:
         stored = self.spark.table(self.name).where(F.col(self.partitioning.name).isin(touched))
         return self._visible(stored)
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        if self.partitioning:
-            (self.folder / _LAST_WRITE).write_text(uuid.uuid4().hex)
-        if self._derived:
-            # Rebalancing gives small partitions one file each and splits large ones.
-            rows = rows.withColumns(self._derived).hint("rebalance", *self._derived)
-        columns = map(quoted, self.spark.table(self.name).columns)
-        rows.selectExpr(*columns).write.insertInto(self.name, overwrite)
-        self.spark.catalog.refreshTable(self.name)
-
 
 class Database:
     """Tables and stream checkpoints under one root folder, and their names in the catalog.

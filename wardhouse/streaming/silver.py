@@ -4,6 +4,7 @@ Every merge may be repeated with the same changes, and takes them in any order.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType
@@ -12,10 +13,12 @@ from wardhouse.operators.history import (
     END,
     START,
     Versioning,
+    affected_versions,
     collapse_unchanged,
     latest_versions,
+    merged_versions,
+    version_ends,
     version_history,
-    with_affected_versions,
 )
 from wardhouse.operators.joins import lookup
 from wardhouse.resources import Resource
@@ -24,23 +27,37 @@ from wardhouse.streaming.batches import cached, drain
 
 
 def merge_history(history: Table, changes: DataFrame, versioning: Versioning) -> None:
-    """Put each change in its place among the stored versions and adjust the one before it."""
+    """Put each change in its place among the stored versions and adjust the one before it.
+
+    The new ends are worked out from keys and sequences alone. Only the partitions that they fall
+    into are then read in full, shuffled once and replaced.
+    """
     history.recover()
     if history.is_empty():
-        history.upsert(version_history(changes, versioning), versioning.version)
+        history.overwrite(version_history(changes, versioning))
         return
-    with cached(with_affected_versions(changes, history.read(), versioning)) as affected:
-        history.upsert(version_history(affected, versioning), versioning.version)
+    with cached(affected_versions(history.read(), changes, versioning)) as affected:
+        history.rewrite(
+            version_ends(affected, versioning),
+            lambda stored, ends: merged_versions(stored, changes, ends, versioning),
+        )
 
 
 def merge_latest(latest: Table, changes: DataFrame, versioning: Versioning) -> None:
     """Keep for each key the newest of its stored row and its changes."""
+    partition = latest.partitioning
+    in_partition = replace(versioning, keys=(partition.name, *versioning.keys))
+
+    def merge(stored: DataFrame, newest: DataFrame) -> DataFrame:
+        # One shuffle both brings a key's two rows together and lays the rows out by partition.
+        rivals = stored.unionByName(newest).withColumn(partition.name, partition.value)
+        return latest_versions(rivals.repartitionByRange(*in_partition.keys), in_partition)
+
     latest.recover()
-    if not latest.is_empty():
-        keys = list(versioning.keys)
-        rivals = latest.read().join(changes.select(*keys).distinct(), keys, "left_semi")
-        changes = changes.unionByName(rivals)
-    latest.upsert(latest_versions(changes, versioning), versioning.keys)
+    if latest.is_empty():
+        latest.overwrite(latest_versions(changes, versioning))
+    else:
+        latest.rewrite(latest_versions(changes, versioning), merge)
 
 
 def history_table(database: Database, resource: Resource) -> Table:
