@@ -64,6 +64,13 @@ def test_upsert_that_dies_after_damaging_a_partition_is_finished_once(
     assert_same_rows(table.read(), [(1, "a"), (2, "newer"), *STORED[2:]])
 
 
+def test_append_does_not_publish_the_tasks_of_a_killed_one(spark, table):
+    leftover = table.folder / "_temporary/0/task_202501010000_0001_m_000000/tens=3"
+    rows(spark, [(31, "z")]).write.parquet(leftover.path)
+    table.append(rows(spark, [(31, "z")]))
+    assert_same_rows(table.read(), [*STORED, (31, "z")])
+
+
 def test_missing_treats_null_as_a_value(spark, table):
     offered = rows(spark, [(21, None), (1, "a"), (1, None), (1, None), (40, "d")])
     assert_same_rows(table.missing(offered), [(1, None), (40, "d")])

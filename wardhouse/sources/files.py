@@ -1,10 +1,11 @@
-"""Small files and folders on any file system that Spark can reach."""
+"""Files and folders on any file system that Spark can reach."""
 
 import hashlib
+import secrets
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def fingerprint(*values: object) -> str:
@@ -12,6 +13,16 @@ def fingerprint(*values: object) -> str:
     return hashlib.sha256(repr(values).encode()).hexdigest()[:16]
 
 
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds files to a folder.
+
+    Appends normally share one work folder, so the next one would publish the finished tasks of a
+    job that was killed along with its own. An attempt number of its own prevents that.
+    """
+    attempt = secrets.randbelow(1 << 31)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+
+
 class Location:
     """A path on the cluster's file system, for schemas, markers and folders; never for rows."""
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.concurrency import side_by_side
-from wardhouse.sources.files import Location
+from wardhouse.sources.files import Location, appending
 from wardhouse.sources.paging import page_records
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -86,7 +86,7 @@ class LandingZone:
         own = lines.where(F.col("resource_type") == resource_type)
         tasks = max(own.rdd.getNumPartitions(), self.root.spark.sparkContext.defaultParallelism)
         shares = own.repartition(tasks, "date", "share")
-        writer = shares.select("date", "line").write.mode("append").partitionBy("date")
+        writer = appending(shares.select("date", "line")).partitionBy("date")
         writer.text(self._folder(resource_type))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from wardhouse.functions.sql_text import literal, quoted, type_sql
 from wardhouse.functions.times import utc_month
-from wardhouse.sources.files import Location, OwnFolder, fingerprint
+from wardhouse.sources.files import Location, OwnFolder, appending, fingerprint
 
 # Marks a staged rewrite as complete, and one left by an earlier run as applied.
 _READY = "_READY"
@@ -115,8 +115,14 @@ class Table:
         """Write without a shuffle. Each task makes a file for every partition among its rows."""
         if self.partitioning:
             (self.folder / _LAST_WRITE).write_text(uuid.uuid4().hex)
-        columns = map(quoted, self.spark.table(self.name).columns)
-        rows.withColumns(self._derived).selectExpr(*columns).write.insertInto(self.name, overwrite)
+        fitted = rows.withColumns(self._derived).to(self.spark.table(self.name).schema)
+        if overwrite:
+            fitted.write.insertInto(self.name, overwrite=True)
+        elif self.partitioning:
+            appending(fitted).partitionBy(self.partitioning.name).parquet(self.folder.path)
+            self.spark.catalog.recoverPartitions(self.name)
+        else:
+            appending(fitted).parquet(self.folder.path)
         self.spark.catalog.refreshTable(self.name)
 
     def missing(self, rows: DataFrame) -> DataFrame:
