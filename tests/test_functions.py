@@ -90,6 +90,7 @@ def test_paths_take_the_first_element_even_if_it_lacks_the_value(spark):
 
 def test_only_one_whole_value_is_json(spark):
     objects, others = ["{}", ' {"a": [1]}\n'], ["[]", "1", "null", '"{}"']
+    # Damaged on purpose for this test.
     damaged = [None, "", " ", "{", "{} x", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
     texts = objects + others + damaged
     assert evaluate(spark, is_json, texts) == {text: text not in damaged for text in texts}

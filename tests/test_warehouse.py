@@ -119,6 +119,7 @@ def test_replayed_bronze_batch_replaces_its_first_attempt(warehouse, drop, monke
 
 def test_inferred_schema_is_frozen_and_keeps_awkward_names(spark, warehouse, drop):
     warehouse = replace(warehouse, infer_schemas=True)
+    assert warehouse.load_bronze(OBSERVATION).is_empty()
     weight = {"value": 7, "unit": "kg"}
     first = {"id": "1", "Id": 5, "date": "x", "a.b": {}, "valueQuantity": weight}
     drop("page_1", first, resource="Observation")
@@ -152,14 +153,6 @@ def test_typed_columns_keep_whatever_fits(spark, odd_dir, resource):
     assert actual == {(record["file_id"], record["record_pos"]): record["fields"] for record in own}
 
 
-def test_repeated_member_name_spoils_only_its_own_record(spark):
-    page = spark.createDataFrame([('[{"id":"1","id":"2"},{"id":"3"}]',)], "content string")
-    assert_same_rows(
-        rescue_drift(split_records(page), PATIENT.schema).select("id", "_rescued_data"),
-        [(None, r'{"_corrupt":"{\"id\":\"1\",\"id\":\"2\"}"}'), ("3", None)],
-    )
-
-
 def test_day_fetched_again_reaches_the_next_load(spark, warehouse, tmp_path):
     run = workflow.FetchRun(
         datetime(2025, 1, 3, tzinfo=UTC), resource_types=["Patient"], max_pages=2

@@ -27,6 +27,7 @@ CHAINS_FAILED = 3
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     options = _parser().parse_args(argv)
     return options.command(options) or 0
 
@@ -103,6 +104,7 @@ def _fetch_run(options: argparse.Namespace) -> FetchRun:
         resource_types=options.resource or RESOURCE_TYPES,
         lookback_days=options.lookback_days,
         max_pages=options.max_pages,
+        catalog=options.database or FetchRun.catalog,
     )
 
 

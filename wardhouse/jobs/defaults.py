@@ -21,8 +21,10 @@ MODEL_CUTOFF = datetime(2025, 3, 1, tzinfo=UTC)
 
 
 def database_at(spark: SparkSession, root: str | None) -> Database:
+    """The tables under ``root``, or under a fresh scratch folder."""
     return Database(spark, root or scratch_folder(spark, "warehouse"))
 
 
 def warehouse_at(spark: SparkSession, root: str | None, **options: bool) -> Warehouse:
+    """The warehouse under ``root``, or under a fresh scratch folder."""
     return Warehouse(database_at(spark, root), SOURCE_URL, **options)

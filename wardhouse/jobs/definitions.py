@@ -23,6 +23,7 @@ END"""
 
 
 def has_definition(name: str) -> bool:
+    """Whether there is SQL of that name."""
     return (_FOLDER / f"{name}.sql").exists()
 
 

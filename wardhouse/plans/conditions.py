@@ -49,7 +49,7 @@ def comorbidity_pairs(conditions: DataFrame) -> DataFrame:
     )
     for side in "ab":
         name = f"condition_{side}"
-        pairs = lookup(pairs, holders.toDF(name, f"patients_{side}"), [name], "inner")
+        pairs = lookup(pairs, holders.toDF(name, f"patients_{side}"), [name])
     by_chance = F.col("patients_a").cast("double") * F.col("patients_b")
     return pairs.select(
         "condition_a",

@@ -103,6 +103,7 @@ class Mart:
     dated: bool = False
 
     def rows(self, current: Sequence[DataFrame], as_of: date | None = None) -> DataFrame:
+        """The mart's content, given the ``current`` rows of its sources in their order."""
         return self.build(*current, as_of) if self.dated else self.build(*current)
 
 

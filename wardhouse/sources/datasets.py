@@ -71,6 +71,7 @@ class Dataset:
         return reader.parquet(self._records_path(resource))
 
     def all_records(self) -> dict[Resource, DataFrame]:
+        """The bronze rows of every resource."""
         return {resource: self.records(resource) for resource in RESOURCES}
 
     def record_stream(self, resource: Resource) -> DataFrame:

@@ -75,8 +75,9 @@ class HttpClient:
 
 def _next_url(body: str | None) -> str | None:
     try:
-        bundle = json.loads(body or "")
-    except ValueError:
+        # NaN and Infinity are no JSON, and int refuses them as Spark will.
+        bundle = json.loads(body or "", parse_constant=int)
+    except (ValueError, RecursionError):
         return None
     match bundle:
         case {"entry": [_, *_], "link": [*links]}:

@@ -26,6 +26,8 @@ _PACKED_SCHEMA = f"{_PACKED} struct<file_id: bigint, landed_micros: bigint, cont
 
 @dataclass(frozen=True)
 class LandingZone:
+    """The raw pages under ``root``."""
+
     root: Location
 
     def __post_init__(self) -> None:
@@ -61,6 +63,10 @@ class LandingZone:
 
         side_by_side(self.root.spark, restore_once, resource_types)
 
+    def is_empty(self, resource_type: str) -> bool:
+        """Whether no file of a resource has landed yet."""
+        return not (self.root / resource_type).has_match("date=*/[!_.]*")
+
     def read(self, resource_type: str) -> DataFrame:
         """Every page: its ``content``, folder ``date`` and ``source_file``.
 

@@ -21,6 +21,8 @@ PAGE_COLUMNS = [*CHAIN, "page_no", "url", "error", "entries", "next_url"]
 
 
 class PagedApi(Protocol):
+    """Something that answers searches: a live server or a recording of one."""
+
     def fetch(self, plan: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
         """Follow each chain of ``plan`` to a failure, an empty page, its last page or the cap."""
 

@@ -58,6 +58,7 @@ class Table:
         return self.folder.spark
 
     def read(self) -> DataFrame:
+        """The stored rows, without a derived partition column."""
         return self._visible(self.spark.table(self.name))
 
     def read_stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -74,6 +75,7 @@ class Table:
         return token.read_text() if token.exists() else None
 
     def append(self, rows: DataFrame) -> None:
+        """Add ``rows``. To make this safe to repeat, pass them through ``missing`` first."""
         self.write(self._clustered(rows), overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:

@@ -58,6 +58,7 @@ class Warehouse:
 
     @property
     def landing(self) -> LandingZone:
+        """Where raw pages wait to be loaded."""
         return LandingZone(self.database.root / "landing")
 
     def refresh(
@@ -83,10 +84,12 @@ class Warehouse:
 
     def load_bronze(self, resource: Resource, load_time: Column | None = None) -> Table:
         """Append the files that landed since the last load."""
+        schema = self.record_schema(resource)
+        lineage = f"{self.source_url}/{resource.name}/_history"
         bronze = self.bronze(resource)
         load_pages(
             self.landing.read_stream(resource.name, self._stream_options),
-            partial(self._bronze_rows, resource, load_time=load_time),
+            partial(bronze_rows, schema=schema, source_url=lineage, load_time=load_time),
             bronze,
             self.database.checkpoint(resource.bronze_table),
             resource.name,
@@ -119,7 +122,7 @@ class Warehouse:
         return gold
 
     def bronze(self, resource: Resource) -> Table:
-        """A resource's bronze table. Opening it for the first time freezes its schema."""
+        """A resource's deliveries. Opening the table for the first time freezes its schema."""
         return self.database.table(
             resource.bronze_table,
             bronze_schema(self.record_schema(resource)),
@@ -129,9 +132,11 @@ class Warehouse:
         )
 
     def bronze_stream(self, resource: Resource) -> DataFrame:
+        """A resource's deliveries as a stream, for live tables to follow."""
         return self.bronze(resource).read_stream(self._stream_options)
 
     def silver(self, resource: Resource) -> Table:
+        """A resource's history."""
         return history_table(self.database, resource)
 
     def current(self, resource: Resource, at: datetime | None = None) -> DataFrame:
@@ -140,15 +145,18 @@ class Warehouse:
         return current_rows(history) if at is None else valid_at(history, at)
 
     def file_metrics(self) -> Table:
+        """The figures that ``measure_files`` records."""
         schema = StructType.fromDDL(_FILE_METRICS)
         return self.database.table(
             "file_metrics", schema, "What each raw file held", "ops", BY_LOAD
         )
 
     def record_schema(self, resource: Resource) -> StructType:
-        """The frozen schema against which a resource's records are typed."""
+        """The frozen schema of a resource's records. Inference waits for the first files."""
         schema = resource.schema
         if self.infer_schemas and not self._schema_file(resource.name).exists():
+            if self.landing.is_empty(resource.name):
+                return schema
             schema = first_load_schema(self.landing.read(resource.name), schema, QUANTITY_HINTS)
         # A schema stored by plain inference may lack or mistype fields that silver relies on.
         return merge_types(resource.schema, self.freeze_schema(resource.name, schema))
@@ -163,12 +171,6 @@ class Warehouse:
     def _schema_file(self, resource_type: str) -> Location:
         return self.database.root / f"schemas/{quote(resource_type, safe='')}.json"
 
-    def _bronze_rows(
-        self, resource: Resource, pages: DataFrame, load_time: Column | None
-    ) -> DataFrame:
-        lineage = f"{self.source_url}/{resource.name}/_history"
-        return bronze_rows(pages, self.record_schema(resource), lineage, load_time)
-
     @property
     def _stream_options(self) -> dict[str, str]:
         # By default a file stream skips files a week older than its newest, such as restored ones.

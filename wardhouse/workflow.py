@@ -34,6 +34,7 @@ class FetchRun:
 
     @property
     def day(self) -> date:
+        """The last day that the run asks for."""
         return self.run_date or self.started.astimezone(UTC).date()
 
     def plan(self, endpoints: DataFrame) -> DataFrame:
@@ -90,6 +91,7 @@ def audit_log(database: Database, earlier: DataFrame | None = None) -> Table:
 
 
 def failed_chains(database: Database) -> Table:
+    """Where and why chains failed, over all runs."""
     schema = StructType.fromDDL(_FAILURE_SCHEMA)
     return database.table(
         "failed_chains", schema, "The request that ended each failed chain", "ops"
