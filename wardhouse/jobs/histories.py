@@ -134,14 +134,14 @@ def condition_month_end_status(
     spark: SparkSession, data_dir: str, first_month: date = FIRST_DAY, last_month: date = RUN.day
 ) -> DataFrame:
     """Count diagnoses by the status that they had when each month ended."""
-    versions = open_dataset(spark, data_dir).versions(CONDITION, through="condition_name")
-    return conditions.month_end_status(versions, first_month, last_month)
+    changes = open_dataset(spark, data_dir).changes(CONDITION, through="condition_name")
+    return conditions.month_end_status(changes, first_month, last_month)
 
 
 def condition_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how long each diagnosis was active before it was resolved, and if it came back."""
-    versions = open_dataset(spark, data_dir).versions(CONDITION, through="condition_name")
-    return conditions.resolution_times(versions)
+    changes = open_dataset(spark, data_dir).changes(CONDITION, through="condition_name")
+    return conditions.resolution_times(changes)
 
 
 def _flattened(spark: SparkSession, data_dir: str, resource: Resource) -> DataFrame:

@@ -1,16 +1,24 @@
-"""Reports about diagnoses. They take current records unless a parameter says ``versions``."""
+"""Reports about diagnoses.
 
+They take current records, except that ``changes`` are flattened deliveries or a whole history.
+"""
+
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.clinical import ONGOING_STATUSES, named_id
 from wardhouse.functions.times import DAY, elapsed, utc_month
 from wardhouse.operators.cooccurrence import cooccurrences
+from wardhouse.operators.history import distinct_versions, latest_versions
 from wardhouse.operators.joins import lookup
+from wardhouse.operators.ordered import KeyOrder, running_min
 from wardhouse.operators.ranking import with_count_rank
-from wardhouse.operators.rows import greatest_per_key, having
+from wardhouse.operators.rows import having
+from wardhouse.operators.skew import per_key
+from wardhouse.resources import CONDITION
 from wardhouse.scratch import materialize
 
 
@@ -61,20 +69,21 @@ def comorbidity_pairs(conditions: DataFrame) -> DataFrame:
     )
 
 
-def month_end_status(versions: DataFrame, first_month: date, last_month: date) -> DataFrame:
+def month_end_status(changes: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """Conditions and patients by the name and status that held at the end of each month."""
     first, last = F.lit(first_month.replace(day=1)), F.lit(last_month.replace(day=1))
-    # Only a month's last version can hold at its end, so a condition keeps one row per month.
-    closing = greatest_per_key(
-        versions.withColumn("since", F.greatest(utc_month("updated_at"), first)).where(
-            F.col("since") <= last
-        ),
-        ["condition_id", "since"],
-        ["updated_at"],
-    )
+    by_month = replace(CONDITION.versioning, keys=("condition_id", "since"))
     replaced = F.lead("since").over(Window.partitionBy("condition_id").orderBy("since"))
+
+    def months_held(own: DataFrame, _crowded: bool) -> DataFrame:
+        # Only a month's last version can hold at its end, so even a crowded condition brings
+        # just one row per month to the window.
+        dated = own.withColumn("since", F.greatest(utc_month("updated_at"), first))
+        closing = latest_versions(dated.where(F.col("since") <= last), by_month)
+        return closing.withColumn("until", F.coalesce(F.add_months(replaced, -1), last))
+
     return (
-        closing.withColumn("until", F.coalesce(F.add_months(replaced, -1), last))
+        per_key(having(changes, CONDITION.key), [CONDITION.key], months_held)
         .withColumn("month", F.explode(F.expr("sequence(since, until, INTERVAL 1 MONTH)")))
         .groupBy("month", "condition_name", "clinical_status")
         .agg(
@@ -84,25 +93,26 @@ def month_end_status(versions: DataFrame, first_month: date, last_month: date) -
     )
 
 
-def resolution_times(versions: DataFrame) -> DataFrame:
+def resolution_times(changes: DataFrame) -> DataFrame:
     """For each condition that was ever active: when it was resolved, and whether it came back."""
-    status, updated_at = F.col("clinical_status"), F.col("updated_at")
-    courses = having(
-        versions.groupBy("condition_id").agg(
-            F.max_by("condition_name", updated_at).alias("condition_name"),
-            F.min(F.when(status == "active", updated_at)).alias("active_at"),
-            F.max(F.when(status.isin(*ONGOING_STATUSES), updated_at)).alias("last_ongoing"),
-        ),
-        "active_at",
-    )
-    resolved = versions.where(status == "resolved").select("condition_id", "updated_at")
-    resolutions = (
-        lookup(resolved, courses, ["condition_id"], "inner")
-        .where("updated_at > active_at")
-        .groupBy("condition_id")
-        .agg(F.min("updated_at").alias("resolved_at"))
-    )
-    return courses.join(resolutions, "condition_id", "left").select(
+    versioning = CONDITION.versioning
+
+    def time_if(*statuses: str) -> Column:
+        return F.when(F.col("clinical_status").isin(*statuses), F.col("updated_at"))
+
+    def follow(own: DataFrame, in_order: KeyOrder) -> DataFrame:
+        versions = in_order.with_running(
+            distinct_versions(own, versioning), activated=running_min(time_if("active"))
+        )
+        return versions.groupBy("condition_id").agg(
+            F.max_by("condition_name", "updated_at").alias("condition_name"),
+            F.min(time_if("active")).alias("active_at"),
+            F.min(F.when(F.isnotnull("activated"), time_if("resolved"))).alias("resolved_at"),
+            F.max(time_if(*ONGOING_STATUSES)).alias("last_ongoing"),
+        )
+
+    courses = versioning.in_order.transform(having(changes, CONDITION.key), follow)
+    return having(courses, "active_at").select(
         "condition_id",
         "condition_name",
         "active_at",

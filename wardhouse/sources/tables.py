@@ -1,6 +1,7 @@
 """Parquet tables in Spark's catalog, with writes that are safe to repeat after a crash.
 
-Nothing here locks files: a partition must have one writer at a time.
+Nothing here locks files. A table takes one writer at a time, unless each names a partition of its
+own.
 """
 
 import threading
@@ -70,7 +71,7 @@ class Table:
         return not self.folder.has_match("[!_.]*")
 
     def last_write(self) -> str | None:
-        """A token that changes whenever a write to a partitioned table begins."""
+        """For a table with derived partitions, a token that changes whenever a write begins."""
         token = self.folder / _LAST_WRITE
         return token.read_text() if token.exists() else None
 
@@ -115,7 +116,7 @@ class Table:
 
     def write(self, rows: DataFrame, overwrite: bool) -> None:
         """Write without a shuffle. Each task makes a file for every partition among its rows."""
-        if self.partitioning:
+        if self._derived:
             (self.folder / _LAST_WRITE).write_text(uuid.uuid4().hex)
         fitted = rows.withColumns(self._derived).to(self.spark.table(self.name).schema)
         if overwrite:
