@@ -17,6 +17,7 @@ def first_character(text: Column) -> Column:
 
 def element_texts(text: Column) -> Column:
     """The elements of exactly one JSON array, else null. Strings lose their quotes."""
+    # Filtering a list of one lets the check and the result share a single parse.
     marked = F.array(_with_end_mark(text, "array<string>"))
     return F.get(F.filter(marked, lambda values: F.size(values) == 2), 0)[0]
 

@@ -90,7 +90,7 @@ def version_history(changes: DataFrame, versioning: Versioning) -> DataFrame:
     def close_versions(own: DataFrame, in_order: KeyOrder) -> DataFrame:
         winners = greatest_per_key(own, versioning.version, versioning.precedence(changes))
         closed = in_order.with_next(winners.withColumn(START, F.col(sequence)), **{END: sequence})
-        # A null sequence sorts first and so closes nothing; it too is dropped afterwards.
+        # A null sequence sorts first and closes nothing. Dropping it last spares a second parse.
         return having(closed, sequence)
 
     return versioning.in_order.transform(having(changes, *versioning.keys), close_versions)
