@@ -41,6 +41,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.getFileStatus(self._path).isFile()
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """What lies directly in this folder; nothing if it is missing."""
         if not self.exists():
