@@ -13,11 +13,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage by writing them to the shared folder."""
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
