@@ -24,12 +24,20 @@ from wardhouse import RESOURCES
 UNREADABLE = object()
 KNOWN_SCHEMAS = {resource.name: resource.schema for resource in RESOURCES}
 
+
+class Written(float):
+    """A number that remembers how it was spelled, so that comparisons notice rounding."""
+
+    def __init__(self, spelling: str):
+        self.spelling = spelling
+
+
 _KINDS = {
     StructType: (dict,),
     ArrayType: (list,),
     BooleanType: (bool,),
     LongType: (int,),
-    DoubleType: (int, float),
+    DoubleType: (int, Written),
 }
 
 
@@ -39,13 +47,18 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 
 def parse(text: str | None):
     try:
-        return json.loads(text)
+        return json.loads(text, parse_float=Written)
     except (TypeError, ValueError):
         return UNREADABLE
 
 
 def canonical(value) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    if isinstance(value, dict):
+        members = (f"{canonical(name)}:{canonical(value[name])}" for name in sorted(value))
+        return "{" + ",".join(members) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(canonical, value)) + "]"
+    return value.spelling if isinstance(value, Written) else json.dumps(value, ensure_ascii=False)
 
 
 def elements(content: str) -> list[tuple[object, str]]:
@@ -128,7 +141,7 @@ def infer(values: list, known: DataType | None = None) -> DataType:
     if kinds == {list}:
         listed = [element for value in values for element in value]
         return ArrayType(infer(listed, known and known.elementType))
-    scalars = [({bool}, BooleanType()), ({int}, LongType()), ({int, float}, DoubleType())]
+    scalars = [({bool}, BooleanType()), ({int}, LongType()), ({int, Written}, DoubleType())]
     return next((scalar for allowed, scalar in scalars if kinds and kinds <= allowed), StringType())
 
 

@@ -2,14 +2,16 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from wardhouse import PATIENT
 from wardhouse.operators.drift import rescue_drift
-from wardhouse.operators.json_records import salvage_records, split_records
+from wardhouse.operators.json_records import page_state, salvage_records, split_records
 from wardhouse.operators.schemas import record_shapes
 
+EXACT_NUMBERS = ["12345678901234567.5", "0.12345678901234567890123", "-5.50", "1e400", "9" * 45]
 LONG_TEXT = 'a "quoted" }, line\n' * 100_000
 
 
@@ -28,6 +30,24 @@ def test_repeated_member_name_spoils_only_its_own_record(spark):
     )
 
 
+@pytest.mark.parametrize(
+    "content", ['{"id":"1"},{"id":"2"}]', '[{"id":"5"}],[{"id":"6"}]]', '[{"id":"7"}],[]]']
+)
+def test_text_that_only_closes_like_one_value_is_kept_whole(spark, content):
+    ((record_id, rescued),) = load(page(spark, content)).collect()
+    assert (record_id, json.loads(rescued)) == (None, {"_corrupt": content})
+    assert page(spark, content).select(page_state(F.col("content"))).first()[0] == "corrupt"
+
+
+@pytest.mark.parametrize("number", EXACT_NUMBERS)
+def test_rescued_numbers_stay_as_they_were_written(spark, number):
+    members = f'"a":{number},"b":{{"c":[{number},"{number}, \\"1.0,"]}}'
+    assert load(page(spark, f'[{{"id":"1",{members}}}, {number} ]')).collect() == [
+        ("1", f"{{{members}}}"),
+        (None, f'{{"_corrupt":"{number}"}}'),
+    ]
+
+
 def test_very_long_text_is_rescued_inferred_and_salvaged_whole(spark):
     content = json.dumps([{"id": "1", "note": LONG_TEXT}])
     assert json.loads(load(page(spark, content)).first()._rescued_data) == {"note": LONG_TEXT}

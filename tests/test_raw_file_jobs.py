@@ -30,7 +30,7 @@ def rescued_paths(record):
 
 
 def recanonical(text):
-    return text and plain.canonical(json.loads(text))
+    return text and plain.canonical(plain.parse(text))
 
 
 @for_job("warehouse_refresh")
@@ -46,7 +46,7 @@ def test_daily_run_also_loads_the_pages_that_chains_reach(job, result_of, any_di
         {
             "resource_type": resource_type,
             "landed_at": RUN.started,
-            "content": json.dumps([record for _, record in plain.entry_resources(bundles[url])]),
+            "content": plain.canonical([record for _, record in plain.entry_resources(bundles[url])]),
         }
         for _, resource_type, _, _, url, _, _ in defined_result("api_ingest", any_dir)[1]
     ]

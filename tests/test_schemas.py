@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from wardhouse.operators.drift import rescue_drift
 from wardhouse.operators.json_records import split_records
 from wardhouse.operators.schemas import LEVELS_PER_PASS, apply_hints, record_shapes
 
@@ -11,7 +12,12 @@ DEPTH = LEVELS_PER_PASS + 1
 DEEP = json.loads('{"x":[' * DEPTH + "1" + "]}" * DEPTH)
 # The values that a member takes in a few records, and the type inferred from them.
 CASES = [
-    ([1, None, 10**30], "bigint"),
+    ([2**63 - 1, None, -(2**63)], "bigint"),
+    ([1, 2**63], "decimal(38,0)"),
+    ([10**30, 1 - 10**38], "decimal(38,0)"),
+    ([1, 10**38], "double"),
+    ([[], [7]], "array<bigint>"),
+    ([[7], []], "array<bigint>"),
     ([1, 2.0], "double"),
     ([1e300, 0.5], "double"),
     ([True, None], "boolean"),
@@ -27,10 +33,14 @@ CASES = [
 ]
 
 
-def shapes_of(spark, records_by_group):
-    pages = [(group, json.dumps(records)) for group, records in records_by_group.items()]
-    records = split_records(spark.createDataFrame(pages, "source string, content string"))
-    return record_shapes(records, F.col("source"))
+def records_of(spark, pages_by_group):
+    pages = spark.createDataFrame(list(pages_by_group.items()), "source string, content string")
+    return split_records(pages)
+
+
+def shapes_of(spark, records_by_group, **options):
+    pages = {group: json.dumps(records) for group, records in records_by_group.items()}
+    return record_shapes(records_of(spark, pages), F.col("source"), **options)
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +63,26 @@ def test_known_fields_keep_their_type_and_gain_members(spark):
     )
 
 
+def test_long_number_written_with_a_fraction_is_no_integer(spark):
+    records = records_of(spark, {"all": '{"a": 12345678901234567890.0, "b": 12345678901234567890}'})
+    inferred = record_shapes(records, F.col("source"))["all"].data_type()
+    assert inferred == DataType.fromDDL("a double, b decimal(38,0)")
+
+
+def test_later_records_are_held_to_the_inferred_types(spark):
+    schema = shapes_of(spark, {"all": [{"n": []}, {"n": [7]}, {"big": 2**70}]})["all"].data_type()
+    later = records_of(spark, {"all": json.dumps([{"n": ["x"], "big": 2**71}, {"big": 1.5}])})
+    assert rescue_drift(later, schema).select("big", "_rescued_data").collect() == [
+        (2**71, '{"n":["x"]}'),
+        (None, '{"big":1.5}'),
+    ]
+
+
+def test_members_named_by_data_are_refused_not_cut_short(spark):
+    with pytest.raises(ValueError, match="over 50 different paths"):
+        shapes_of(spark, {"all": [{f"id{n}": n} for n in range(60)]}, max_sightings=50)
+
+
 def test_hints_replace_whole_fields(spark):
     inferred = DataType.fromDDL("amount struct<value: bigint, unit: string>, id string")
     hints = DataType.fromDDL("amount struct<value: double>, extra boolean")

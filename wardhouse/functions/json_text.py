@@ -1,13 +1,24 @@
-"""Strict checks on JSON text.
+"""Strict and lossless handling of JSON text.
 
-Spark's parsers accept single quotes and NaN, and ignore whatever follows the first value.
-A damaged page must not pass for a whole one, so these functions accept none of that.
+Spark's parsers accept single quotes and NaN, ignore whatever follows the first value, and pass
+fractions through a double. A damaged page must not pass for a whole one, and a number must stay as
+it was written, so these functions allow none of that.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Drawn anew by each process and never stored, so no input can hold it.
+_MARK = "~" + secrets.token_hex(10)
+
+# Everything up to the next value that is a number with a fraction or an exponent, and that number.
+_NEXT_FRACTION = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
 
 
 def first_character(text: Column) -> Column:
@@ -18,13 +29,14 @@ def first_character(text: Column) -> Column:
 def element_texts(text: Column) -> Column:
     """The elements of exactly one JSON array, else null. Strings lose their quotes."""
     # Filtering a list of one lets the check and the result share a single parse.
-    marked = F.array(_with_end_mark(text, "array<string>"))
-    return F.get(F.filter(marked, lambda values: F.size(values) == 2), 0)[0]
+    marked = F.array(_with_end_mark(shield_numbers(text), "array<string>"))
+    whole = F.filter(marked, lambda values: F.get(F.get(values, 1), 0) == _MARK)
+    return F.transform(F.get(whole, 0)[0], restore_numbers)
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value. Never null."""
-    return F.size(_with_end_mark(text, "string")).eqNullSafe(2)
+    return F.get(_with_end_mark(text, "string"), 1).eqNullSafe(f'["{_MARK}"]')
 
 
 def is_json_object(text: Column) -> Column:
@@ -37,6 +49,34 @@ def json_string(text: Column) -> Column:
     return F.to_json(text.cast("variant"))
 
 
+def strict_variant(text: Column) -> Column:
+    """``text`` as a variant if it is exactly one JSON value, else null."""
+    return F.when(is_json(text), F.try_parse_json(text))
+
+
+def string_at(value: Column, path: str) -> Column:
+    """What a variant holds at a JSON ``path`` if that is a string, else null."""
+    found = F.try_variant_get(value, path, "variant")
+    return F.when(F.schema_of_variant(found) == "STRING", found.cast("string"))
+
+
+def shield_numbers(text: Column) -> Column:
+    """Wrap the numbers that a parser would round into marked strings, which it leaves alone."""
+    return replace_fractions(text, f'"{_MARK}$2"')
+
+
+def restore_numbers(text: Column) -> Column:
+    """Undo ``shield_numbers`` in any part that was cut from the shielded text."""
+    restored = F.regexp_replace(text, f'"?{_MARK}([0-9.eE+-]++)"?', "$1")
+    return F.when(text.contains(_MARK), restored).otherwise(text)
+
+
+def replace_fractions(text: Column, replacement: str) -> Column:
+    """Replace each number that is not written as an integer; ``$2`` stands for it."""
+    return F.regexp_replace(text, _NEXT_FRACTION, f"$1 {replacement}")
+
+
 def _with_end_mark(text: Column, value_type: str) -> Column:
-    """Parse a list of ``text`` and an end mark. It has two elements only if that is one value."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",[]]")), f"array<{value_type}>", _STRICT)
+    """Parse a list of ``text`` and an end mark. The mark comes second only after one whole value."""
+    listed = F.concat(F.lit("["), text, F.lit(f',["{_MARK}"]]'))
+    return F.from_json(listed, f"array<{value_type}>", _STRICT)

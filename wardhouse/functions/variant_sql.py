@@ -2,12 +2,26 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    LongType,
+    StructType,
+)
 
 from wardhouse.functions.sql_text import literal, quoted, type_sql
 
 # The variant types that each scalar column accepts. A cast alone would also take "7" or "yes".
-_ACCEPTED = {"boolean": "^BOOLEAN", "bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
+# A variant holds an integer beyond 64 bits as a decimal with at least 19 digits and no fraction.
+ACCEPTED_KINDS = {
+    BooleanType(): "^BOOLEAN",
+    LongType(): "^BIGINT",
+    DecimalType(38, 0): "^(BIGINT|DECIMAL[(](19|[23][0-9]),0[)])",
+    DoubleType(): "^(BIGINT|DECIMAL|DOUBLE)",
+}
 
 
 def member_sql(value: str, name: str, data_type: DataType) -> str:
@@ -46,7 +60,7 @@ def is_kind_sql(value: str, expected: DataType) -> str:
         return f"(try_cast({value} AS STRUCT< >) IS NOT NULL)"
     if isinstance(expected, ArrayType):
         return f"(try_cast({value} AS ARRAY<STRUCT< >>) IS NOT NULL)"
-    accepted = _ACCEPTED.get(expected.simpleString())
+    accepted = ACCEPTED_KINDS.get(expected)
     if accepted is None:
         raise ValueError(f"JSON has no {expected.simpleString()} values; use a string field.")
     return f"(schema_of_variant({value}) RLIKE '{accepted}')"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
-from wardhouse.functions.json_text import json_string
+from wardhouse.functions.json_text import json_string, restore_numbers, shield_numbers
 from wardhouse.functions.sql_text import quoted, type_sql
 from wardhouse.functions.variant_sql import (
     by_name_sql,
@@ -23,6 +23,7 @@ from wardhouse.functions.variant_sql import (
     member_sql,
     members_sql,
 )
+from wardhouse.operators.rows import named
 
 RESCUED = "_rescued_data"
 CORRUPT = "_corrupt"
@@ -64,19 +65,22 @@ def rescued_values(schema: StructType) -> Column:
 
     The reason is ``unknown``, ``mismatch``, ``in_array`` or ``corrupt``.
     """
-    # A variant forgets member order and trailing zeros, so those values are cut from the text.
-    return F.expr(f"""
-        IF(record IS NULL,
-           array(named_struct('path', '{CORRUPT}', 'reason', 'corrupt', 'raw_value', record_text)),
-           transform({_misfits("record", schema, [])}, misfit -> named_struct(
-               'path', array_join(misfit.steps, '.'),
-               'reason', misfit.reason,
-               'raw_value', IF(
-                   schema_of_variant(misfit.value) IN ('STRING', 'VOID'),
-                   to_json(misfit.value),
-                   aggregate(misfit.steps, record_text,
-                             (parent, step) -> from_json(parent, 'map<string,string>')[step])))))
-    """)
+    text = F.col("record_text")
+
+    def member(parent: Column, name: Column) -> Column:
+        return F.from_json(parent, "map<string,string>")[name]
+
+    def described(misfit: Column) -> Column:
+        # A variant forgets member order and how numbers were written, so those come from the text.
+        cut = F.aggregate(misfit["steps"], shield_numbers(text), member, restore_numbers)
+        is_plain = F.schema_of_variant(misfit["value"]).isin("STRING", "VOID")
+        raw = F.when(is_plain, F.to_json(misfit["value"])).otherwise(cut)
+        path = F.array_join(misfit["steps"], ".")
+        return F.struct(named(path=path, reason=misfit["reason"], raw_value=raw))
+
+    corrupt = F.struct(named(path=F.lit(CORRUPT), reason=F.lit("corrupt"), raw_value=text))
+    misfits = F.transform(F.expr(_misfits("record", schema, [])), described)
+    return F.when(F.isnull("record"), F.array(corrupt)).otherwise(misfits)
 
 
 def rescued_paths(rescued: Column | str = RESCUED) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.functions.json_text import element_texts, first_character, is_json
+from wardhouse.functions.json_text import element_texts, first_character, is_json, strict_variant
 from wardhouse.operators.rows import named
 
 _NO_RECORDS = r"^\s*+(?:\[\s*+\]\s*+)?\z"
@@ -35,14 +35,15 @@ def split_records(pages: DataFrame) -> DataFrame:
     elements = F.when(~content.rlike(_NO_RECORDS), F.coalesce(listed, whole))
     # Besides lone records, this parses those of a page that cannot become one variant because
     # some record in it repeats a member name. Only that record then counts as corrupt.
-    parsed = F.coalesce(value, F.when(is_json(text), F.try_parse_json(text)))
+    parsed = F.coalesce(value, strict_variant(text))
     is_object = F.col("_parsed").try_cast("struct<>").isNotNull()
+    lost_its_spelling = ~is_object & F.schema_of_variant(value).isin("STRING", "VOID")
     return (
         pages.select("*", F.posexplode(elements).alias("record_pos", "_element"))
         .withColumn("_parsed", parsed)
         .withColumns(
             {
-                "record_text": F.coalesce(F.when(~is_object, F.to_json(value)), text),
+                "record_text": F.when(lost_its_spelling, F.to_json(value)).otherwise(text),
                 "record": F.when(is_object, F.col("_parsed")),
             }
         )

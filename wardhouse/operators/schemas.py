@@ -12,27 +12,15 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
-
-from wardhouse.functions.variant_sql import children_sql, kind_sql
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+
+from wardhouse.functions.json_text import replace_fractions
+from wardhouse.functions.variant_sql import ACCEPTED_KINDS, children_sql, kind_sql
 
 # How many levels of nesting one pass over the records opens. Deeper ones take further passes.
 LEVELS_PER_PASS = 8
-
-_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
-_NAME_STRING_OR_DIGITS = rf'("{_CHARACTERS}"\s*+:)|"{_CHARACTERS}(")|\d++'
-# A variant holds an integer beyond 64 bits as a decimal with at least 19 digits and no fraction.
-_INTEGER = re.compile(r"BIGINT|DECIMAL\((19|[23]\d),0\)")
-_NUMBER = re.compile(r"BIGINT|DECIMAL|DOUBLE")
+# More pairs of path and kind than this mean that member names are data. No table can be that wide.
+MAX_SIGHTINGS = 200_000
 
 
 @dataclass
@@ -71,29 +59,43 @@ class Shape:
 
     def _plain_type(self) -> DataType:
         """Text is never taken for a time or number. Only nulls, or mixed kinds, give a string."""
-        if self.kinds and all(map(_NUMBER.match, self.kinds)):
-            return LongType() if all(map(_INTEGER.match, self.kinds)) else DoubleType()
         if self.kinds == {"OBJECT"}:
             return StructType()
         if self.kinds == {"ARRAY"}:
             return ArrayType(StringType())
-        return BooleanType() if self.kinds == {"BOOLEAN"} else StringType()
+        for scalar, accepted in ACCEPTED_KINDS.items():
+            if self.kinds and all(re.match(accepted, kind) for kind in self.kinds):
+                return scalar
+        return StringType()
 
 
-def record_shapes(records: DataFrame, group: Column) -> dict[str, Shape]:
-    """The shape of the records of each ``group`` in the output of ``split_records``."""
+def record_shapes(
+    records: DataFrame, group: Column, max_sightings: int = MAX_SIGHTINGS
+) -> dict[str, Shape]:
+    """The shape of the records of each ``group`` in the output of ``split_records``.
+
+    Raises ``ValueError`` rather than leave anything out if there are too many different paths.
+    """
     shapes: dict[str, Shape] = defaultdict(Shape)
-    # Records that differ only in their strings and digits have one shape, so one of them will do.
-    skeleton = F.regexp_replace("record_text", _NAME_STRING_OR_DIGITS, "$1$2")
-    unopened = (
-        records.groupBy(group.alias("group"), F.when(F.isnotnull("record"), skeleton))
-        .agg(F.any_value("record").alias("record"))
-        .where("record IS NOT NULL")
-        .withColumn("steps", F.array().cast("array<string>"))
+    text = F.col("record_text")
+    # A variant cannot tell a long integer from the same digits followed by ".0".
+    unambiguous = F.when(
+        text.rlike(r"\.0(?<=[0-9]{19}\.0)"), F.try_parse_json(replace_fractions(text, "0.5"))
     )
+    unopened = records.select(
+        group.alias("group"),
+        F.array().cast("array<string>").alias("steps"),
+        F.explode(F.when(F.isnotnull("record"), F.array(F.coalesce(unambiguous, "record")))),
+    ).withColumnRenamed("col", "record")
     while True:
         nodes = unopened.select("group", F.inline(F.expr(_nodes_sql("record", []))))
-        sightings = nodes.withColumn("record", F.isnotnull("record")).distinct().collect()
+        different = nodes.withColumn("record", F.isnotnull("record")).distinct()
+        sightings = different.take(max_sightings + 1)
+        if len(sightings) > max_sightings:
+            raise ValueError(
+                f"The records have over {max_sightings} different paths and kinds, as objects keyed "
+                "by ids do. Load them against a fixed schema, which rescues such objects whole."
+            )
         for sighting in sightings:
             shapes[sighting.group].note(sighting.steps, sighting.kind)
         if not any(sighting.record for sighting in sightings):
@@ -142,7 +144,7 @@ def schema_paths(data_type: DataType, path: str) -> Iterator[tuple[str, str]]:
         yield path, "array"
         yield from schema_paths(data_type.elementType, f"{path}[]")
     else:
-        yield path, data_type.simpleString()
+        yield path, data_type.simpleString().partition("(")[0]
 
 
 def _nodes_sql(value: str, keys: list[str]) -> str:

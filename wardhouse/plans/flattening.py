@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.functions.json_text import is_json
+from wardhouse.functions.json_text import strict_variant, string_at
 from wardhouse.functions.paths import extract_path
 from wardhouse.functions.times import parse_instant, utc_month
 from wardhouse.operators.drift import RESCUED
@@ -114,7 +114,7 @@ def recover_rescued_values(observations: DataFrame) -> DataFrame:
         "issued_timestamp": F.coalesce("issued_timestamp", parse_instant(F.col("issued_at"))),
     }
     return (
-        observations.withColumn("members", F.when(is_json(rescued), F.try_parse_json(rescued)))
+        observations.withColumn("members", strict_variant(rescued))
         .withColumns(texts)
         .withColumns(recovered)
         .select(*observations.columns, "value_source", "unit")
@@ -137,5 +137,4 @@ def unit_profile(observations: DataFrame) -> DataFrame:
 
 def _rescued_text(path: str) -> Column:
     """The value rescued under ``path`` if it is a JSON string."""
-    value = F.try_variant_get("members", f'$["{path}"]', "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return string_at(F.col("members"), f'$["{path}"]')

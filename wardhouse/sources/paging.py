@@ -11,7 +11,13 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardhouse.functions.json_text import is_json_object
+from wardhouse.functions.json_text import (
+    is_json_object,
+    json_string,
+    restore_numbers,
+    shield_numbers,
+    string_at,
+)
 
 LOOKBACK_DAYS = 3
 MAX_PAGES = 50
@@ -64,9 +70,9 @@ def read_bundles(responses: DataFrame) -> DataFrame:
         .when(~is_json_object(body), "body is no JSON object")
     )
     # Elements are read as text, so that one of the wrong kind cannot spoil its neighbours.
-    bundle = F.from_json(
-        F.when(F.col("error").isNull(), body), "entry array<string>, link array<string>"
-    )
+    readable = F.when(F.col("error").isNull(), shield_numbers(body))
+    bundle = F.from_json(readable, "entry array<string>, link array<string>")
+    resources = F.transform(F.transform("_bundle.entry", _resource_text), restore_numbers)
     next_links = F.filter(
         "_bundle.link", lambda link: F.get_json_object(link, "$.relation") == "next"
     )
@@ -75,10 +81,8 @@ def read_bundles(responses: DataFrame) -> DataFrame:
         .withColumn("_bundle", bundle)
         .withColumns(
             {
-                "entries": F.when(
-                    F.size("_bundle.entry") > 0, F.transform("_bundle.entry", _resource_text)
-                ),
-                "next_url": F.get_json_object(F.get(next_links, 0), "$.url"),
+                "entries": F.when(F.size("_bundle.entry") > 0, resources),
+                "next_url": restore_numbers(F.get_json_object(F.get(next_links, 0), "$.url")),
             }
         )
         .drop("http_status", "body", "_bundle")
@@ -166,8 +170,7 @@ def bundle_entries(responses: DataFrame) -> DataFrame:
 
 
 def _resource_text(entry: Column) -> Column:
-    # get_json_object keeps an object's member order but strips the quotes off a string.
-    other = F.to_json(F.try_variant_get(F.try_parse_json(entry), "$.resource", "variant"))
-    return F.when(
-        entry.contains('"resource":{'), F.get_json_object(entry, "$.resource")
-    ).otherwise(F.when(other != "null", other))
+    text = F.get_json_object(entry, "$.resource")
+    # That keeps an object's member order but strips the quotes off a string.
+    string = F.when(entry.contains('"resource":"'), string_at(F.try_parse_json(entry), "$.resource"))
+    return F.coalesce(json_string(string), text)
