@@ -43,7 +43,7 @@ _DIGITS["oh"] = "0"
 _AT, _DOT = "|".join(AT_NAMES), "|".join(DOT_NAMES)
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
 _ANY_DOT = rf"(?:\.| ?{_OPEN}(?:{_DOT}|\.){_CLOSE} ?| (?:{_DOT}|\.) )"
-_NUMBER = rf"(?:[0-9]++|(?:{'|'.join(_DIGITS)})(?![a-z]))"
+_NUMBER = rf"(?:(?<![0-9])[0-9]++|(?:{'|'.join(_DIGITS)})(?![a-z]))"
 _NUMBER_GAP = rf"(?:[ ,.()\[\]{{}}-]|{_DOT}|dash){{0,5}}+"
 
 _NON_ASCII = re.compile(r"[^\x00-\x7f]")
