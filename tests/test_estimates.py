@@ -15,7 +15,7 @@ from wardhouse.functions.times import DAY, shifted
 from wardhouse.jobs import estimates
 from wardhouse.jobs.defaults import MODEL_CUTOFF
 from wardhouse.models.segments import MEASURES
-from wardhouse.models.stays import predict_length_of_stay
+from wardhouse.models.stays import predict_length_of_stay, predict_readmission
 from wardhouse.sources.datasets import Dataset
 
 CUTOFF = MODEL_CUTOFF.replace(tzinfo=None)
@@ -132,6 +132,30 @@ def test_stay_model_beats_the_training_mean_on_later_stays(spark, data_root):
     assert error <= 0.85 * sum(abs(actual - mean) for _, actual, _ in scored)
 
 
+def test_both_models_learn_each_of_two_thousand_reasons(spark):
+    """Made-up stays, in which only an odd reason means nine days and a return a week later."""
+    visits = spark.range(2000 * 4).selectExpr(
+        "id",
+        "id % 2 AS is_odd",
+        "explode(sequence(0, id % 2)) AS is_return",
+        "id < 2000 AS is_later",
+    )
+    admitted = F.expr("IF(is_later, 20160, 19900) + 16 * is_return")
+    encounters = visits.select(
+        F.concat_ws("-", "id", "is_return").alias("encounter_id"),
+        F.concat(F.lit("Patient/"), "id").alias("patient_reference"),
+        F.lit("inpatient encounter").alias("encounter_class"),
+        F.expr("IF(is_return = 1, 'return', string(id % 2000))").alias("primary_reason"),
+        F.timestamp_seconds(86400 * admitted.cast("long")).alias("admission_time"),
+        F.timestamp_seconds(86400 * (admitted + 9 * F.col("is_odd"))).alias("discharge_time"),
+    ).to(ENCOUNTER.flat_schema())
+    patients, is_first = spark.createDataFrame([], PATIENT.flat_schema()), "encounter_id LIKE '%-0'"
+    lengths = predict_length_of_stay(encounters, patients, MODEL_CUTOFF).where(is_first)
+    assert lengths.where("abs(predicted_days - actual_days) < 1").count() == 2000
+    risks = predict_readmission(encounters, patients, MODEL_CUTOFF).where(is_first)
+    assert risks.where("(risk > 0.5) = readmitted").count() == 2000
+
+
 def test_stay_model_never_looks_at_the_discharges_it_predicts(spark, sample_dir):
     dataset = Dataset(spark, sample_dir)
     encounters, patients = dataset.current(ENCOUNTER), dataset.current(PATIENT)

@@ -1,4 +1,4 @@
-"""Turning a stay's categories into a feature vector of bounded size."""
+"""Turning a stay's categories into a sparse feature vector."""
 
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column
@@ -8,8 +8,7 @@ from wardhouse.functions.clinical import age_years, non_negative
 from wardhouse.functions.times import utc_date
 
 TRAITS = "traits"
-# Free text has a long tail. Only the most frequent values get a weight of their own.
-VOCABULARY_SIZE = 1024
+_NO_LIMIT = (1 << 31) - 1
 
 
 def traits(**categories: Column) -> Column:
@@ -25,5 +24,5 @@ def age_band(instant: str, years: int = 15) -> Column:
 
 
 def trait_encoder() -> CountVectorizer:
-    """One-hot encodes traits. A value never seen in training has no effect on a prediction."""
-    return CountVectorizer(inputCol=TRAITS, outputCol="features", vocabSize=VOCABULARY_SIZE)
+    """One-hot encodes every trait seen in training. Any other has no effect on a prediction."""
+    return CountVectorizer(inputCol=TRAITS, outputCol="features", vocabSize=_NO_LIMIT)

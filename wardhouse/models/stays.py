@@ -3,7 +3,9 @@
 from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +48,7 @@ def predict_length_of_stay(
     coming = stays.where(F.col("admission_time") >= cutoff)
     days, varied = _label_summary(past, "actual_days")
     if varied:
-        regression = LinearRegression(solver="normal", regParam=0.02)
+        regression = LinearRegression(solver="l-bfgs", regParam=0.02, tol=1e-4)
         training = past.withColumn("label", F.log1p("actual_days"))
         coming = Pipeline(stages=[trait_encoder(), regression]).fit(training).transform(coming)
         days = F.greatest(F.expm1("prediction"), F.lit(0.0))
@@ -61,7 +63,7 @@ def predict_readmission(
     """Score the risk that a patient discharged from ``cutoff`` on returns ``within`` time.
 
     A logistic regression on the discharges whose outcome was settled before ``cutoff``. It is
-    fitted by reweighted least squares, which needs only a few passes over them.
+    fitted by L-BFGS, which takes any number of categories.
     """
     stays = materialize(
         with_demographics(readmissions(encounters, within), patients).select(
@@ -85,9 +87,9 @@ def predict_readmission(
     coming = stays.where(F.col("discharge_time") >= cutoff)
     risk, varied = _label_summary(settled, "label")
     if varied:
-        regression = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3)
+        regression = LogisticRegression(regParam=0.01, tol=1e-4)
         coming = Pipeline(stages=[trait_encoder(), regression]).fit(settled).transform(coming)
-        risk = F.col("prediction")
+        risk = vector_to_array("probability")[1]
     return coming.select(
         "encounter_id", "discharge_time", "readmitted", F.lit(risk).cast("double").alias("risk")
     )
