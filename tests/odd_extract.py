@@ -22,6 +22,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "double": pa.float64(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
@@ -43,6 +44,8 @@ _NUMBERS += [float("nan"), float("inf")]
 _RESCUED = [
     None,
     None,
+    '{"maritalStatus.coding": [{"display": ""}], "class": [{"display": "x"}], "severity.text": 5, '
+    '"clinicalStatus": "active"}',
     "{}",
     "null",
     "[1]",
@@ -53,6 +56,14 @@ _RESCUED = [
     '{"valueQuantity.unit": 5, "valueQuantity.value": "7,5", "issuedAt": "2025-06"}',
     '{"valueQuantity": {"unit": "kg"}, "valueQuantity.value": 8, "issuedAt": "soon"}',
 ]
+_CONVERSIONS = [
+    (1, "Body weight", "kg", "g", 999.0, 1.0),
+    (2, "Body weight", "kg", "g", 1000.0, None),
+    (3, "Body weight", "kg", "lb", None, 0.0),
+    (4, "Heart rate", "kg", "former", 2.0, 0.0),
+    (5, "Heart rate", "KG", "/min", 3.0, 1.0),
+    (6, "Blood glucose", "kg", "kg", 4.0, 1.0),
+]
 _WRONG_VALUES = ["yes", "7.5", 7, 45.0, True, [], [1, None], {}, {"x": {"y": [2.5]}}, ["a", {}]]
 _NEW_MEMBERS = ["note", "Id", "date", "a b", "it's", "tag`s", "é", "DECIMAL"]
 _DAMAGED_PAGES = [
@@ -89,6 +100,7 @@ def write_odd_extract(folder: Path, seed: int = 7) -> str:
     _write(folder, "api_responses", maker.responses(sites))
     _write(folder, "landed_pages", maker.landed_pages(sites))
     _write(folder, "audit_log", maker.audit_rows())
+    _write(folder, "unit_conversions", _CONVERSIONS)
     return str(folder)
 
 

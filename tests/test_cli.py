@@ -1,8 +1,9 @@
 import json
+from datetime import UTC, datetime
 
 import pytest
 
-from tests.test_live_api import answering
+from tests.test_live_api import answering, page
 from wardhouse import cli
 from wardhouse.jobs.catalog import JOBS
 from wardhouse.sources.http_chains import HttpClient
@@ -28,6 +29,38 @@ def test_job_takes_parameters_and_writes_its_result(spark, odd_dir, tmp_path):
         cli.main([*command, "--set", "unknown=1"])
 
 
+def test_ages_are_todays_unless_a_day_is_set(spark, odd_dir, tmp_path):
+    cli.main(["run", "gold_patient_snapshot", "--data", odd_dir, "--output", str(tmp_path / "out")])
+    row = spark.read.parquet(str(tmp_path / "out")).where("birth_date IS NOT NULL").first()
+    days = (datetime.now(UTC).date() - row.birth_date).days
+    assert row.current_age * 365.25 == pytest.approx(days, abs=1.01)
+
+
+def test_capped_fetch_says_so_and_backfill_gets_the_rest(spark, tmp_path, monkeypatch):
+    answers = {
+        f"{SITE}/Patient?_lastUpdated=2025-03-{day}": [page(None)] for day in ("08", "09", "10")
+    }
+    answers |= {
+        f"{SITE}/Patient?_lastUpdated=2025-03-09": [page(f"{SITE}/2")],
+        f"{SITE}/2": [page(None)],
+    }
+    client = HttpClient(opener=answering(answers))
+    monkeypatch.setattr(cli, "_api", lambda _options: LiveApi(client, connections=2))
+    run = [
+        "--root",
+        str(tmp_path),
+        "--source-url",
+        SITE,
+        "--date",
+        "2025-03-10",
+        "--resource",
+        "Patient",
+    ]
+    assert cli.main(["fetch", *run, "--max-pages", "1"]) == cli.CHAINS_FAILED
+    assert cli.main(["backfill", *run, "--since", "2025-03-08"]) == 0
+    assert spark.read.text(str(tmp_path / "landing/Patient")).count() == 4
+
+
 def test_daily_run_publishes_despite_failed_chains_and_backfill_fills_gaps(
     spark, tmp_path, monkeypatch, capsys
 ):

@@ -6,6 +6,7 @@ import hypothesis
 import pytest
 from hypothesis import HealthCheck, example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from wardhouse.operators.history import (
@@ -18,7 +19,7 @@ from wardhouse.operators.history import (
 )
 from wardhouse.operators.skew import crowded_key_filter
 from wardhouse.scratch import scratch_folder
-from wardhouse.sources.tables import Database, by_hash
+from wardhouse.sources.tables import Database
 from wardhouse.streaming.silver import merge_history
 
 VERSIONING = Versioning(("key",), "sequence", ("load",))
@@ -56,7 +57,8 @@ change = st.tuples(
 def test_merging_batches_equals_one_rebuild(spark, batches):
     schema = version_history(changes_frame(spark, []), VERSIONING).schema
     database = Database(spark, scratch_folder(spark, "history"))
-    history = database.table("history", schema, "", "silver", by_hash(VERSIONING.version, 3))
+    by_end = F.expr("coalesce(string(__END_AT DIV 2), 'open')")
+    history = database.switched_table("history", schema, "", "silver", by_end)
     for batch in batches:
         merge_history(history, changes_frame(spark, batch), VERSIONING)
     assert_same_rows(history.read(), expected_history([row for batch in batches for row in batch]))

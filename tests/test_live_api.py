@@ -2,6 +2,8 @@
 
 import json
 from contextlib import nullcontext
+from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.error import HTTPError
 
@@ -10,14 +12,18 @@ import pytest
 
 from tests import plain_python as plain
 from tests.comparing import assert_as_defined, assert_same_rows, rows_of
+from wardhouse import Warehouse, workflow
 from wardhouse.jobs.defaults import RUN
 from wardhouse.jobs.fetching import live_api_fetch
+from wardhouse.operators.rows import listing
+from wardhouse.sources import paging
 from wardhouse.sources.datasets import Dataset
-from wardhouse.sources.http_chains import HttpClient
+from wardhouse.sources.http_chains import LOOP, HttpClient
 from wardhouse.sources.live_api import LiveApi
 from wardhouse.sources.recorded_api import RecordedApi
 
 FIRST = "https://clinic.example/r4/Patient"
+RESPONSES = "url string, http_status int, body string"
 
 
 def answering(answers, requests=None):
@@ -54,12 +60,12 @@ def live_api(odd_dir):
 
 
 def test_live_chains_end_like_recorded_ones(spark, odd_dir, live_api):
-    outcomes = live_api_fetch(spark, odd_dir, api=live_api)
+    outcomes = live_api_fetch(spark, odd_dir, RUN, live_api)
     assert_as_defined(outcomes, "pagination_chain_outcomes", odd_dir)
     assert outcomes.select("stop_reason").distinct().count() == 4
 
 
-@pytest.mark.parametrize("max_pages", [1, 7])
+@pytest.mark.parametrize("max_pages", [1, 7, None])
 def test_both_apis_give_the_same_pages_for_any_cap(spark, odd_dir, live_api, max_pages):
     dataset = Dataset(spark, odd_dir)
     live, recorded = (
@@ -71,6 +77,57 @@ def test_both_apis_give_the_same_pages_for_any_cap(spark, odd_dir, live_api, max
     assert_same_rows(live, rows_of(recorded))
 
 
+@pytest.fixture(params=["live", "recorded"])
+def long_chains(request, spark):
+    """A run, its plan and an API with two chains of 130 pages, of which one leads back to 60."""
+    run = replace(RUN, resource_types=["Patient"], lookback_days=1)
+    plan, answers = run.plan(listing(spark, "base_url", ["http://ends", "http://loops"])), {}
+    for chain in plan.collect():
+        urls = [chain.url, *(f"{chain.base_url}/{number}" for number in range(2, 131))]
+        last_link = urls[59] if "loops" in chain.url else None
+        answers |= {url: [page(onward)] for url, onward in zip(urls, [*urls[1:], last_link])}
+    if request.param == "live":
+        return run, plan, LiveApi(HttpClient(opener=answering(answers)), connections=2)
+    recorded = [(url, *answer) for url, (answer,) in answers.items()]
+    return run, plan, RecordedApi(spark.createDataFrame(recorded, RESPONSES))
+
+
+def test_resumed_chains_reach_their_last_page_and_loops_end(long_chains):
+    _, plan, api = long_chains
+    resumed = paging.resume_chains(api, api.fetch(plan, 50)).select("base_url", "page_no", "error")
+    pages = [(site, n, None) for site in ("http://ends", "http://loops") for n in range(51, 131)]
+    assert_same_rows(resumed, [*pages, ("http://loops", 131, LOOP)])
+
+
+def test_capped_chains_are_recorded_and_uncapped_ones_land_whole(database, long_chains):
+    (run, plan, api), warehouse = long_chains, Warehouse(database, FIRST)
+    workflow.land_chains(warehouse, api, plan, run)
+    workflow.land_chains(warehouse, api, plan, replace(run, max_pages=None))
+    assert warehouse.landing.read("Patient").count() == 2 * 50 + 2 * 130
+    assert_same_rows(
+        workflow.failed_chains(database).read().select("page_no", "url", "error"),
+        [
+            (51, "http://ends/51", paging.CAPPED),
+            (51, "http://loops/51", paging.CAPPED),
+            (131, "http://loops/60", LOOP),
+        ],
+    )
+
+
+def test_daily_run_lands_numbers_as_written_and_leaves_no_scratch_data(spark, database):
+    resource = '{"id":"1","n":[12345678901234567.5,0.12345678901234567890123,5.50,1e400]}'
+    entries = ", ".join(f'{{"resource": {value}}}' for value in (resource, "1.10", '"1.10"'))
+    body = f'{{"entry": [{entries}]}}'
+    api = RecordedApi(
+        spark.createDataFrame([(f"{FIRST}?_lastUpdated={RUN.day}", 200, body)], RESPONSES)
+    )
+    warehouse, shared = Warehouse(database, FIRST), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    workflow.run_day(warehouse, api, listing(spark, "base_url", [FIRST.rpartition("/")[0]]), RUN)
+    assert warehouse.landing.read("Patient").first().content == f'[{resource},1.10,"1.10"]'
+    assert set(shared.iterdir()) == before
+
+
 def test_headers_stay_on_their_site_and_links_cannot_leave_http():
     elsewhere, requests = "https://other.example/next", []
     answers = {FIRST: [page(elsewhere)], elsewhere: [page("file:///etc/hostname")]}

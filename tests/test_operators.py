@@ -11,7 +11,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from wardhouse.operators.components import connected_items
 from wardhouse.operators.cooccurrence import cooccurrences
-from wardhouse.operators.joins import join_children, lookup
+from wardhouse.operators.joins import join_children, join_many, lookup
 from wardhouse.operators.ordered import KeyOrder, running_max, running_min, running_sum
 from wardhouse.operators.ranking import exact_medians, with_count_rank, with_share_below
 from wardhouse.operators.temporal import (
@@ -175,15 +175,17 @@ def test_joins_equal_plain_left_joins(spark, numbers):
     assert_same_rows(lookup(many, one, ["key"]), many.join(one, "key", "left").collect())
     family = one.join(many, "key", "left")
     assert_same_rows(join_children(one, many, ["key"]).select(family.columns), family.collect())
+    other = many.toDF("key", "other_at", "other_value").where("other_at < 60")
+    assert_same_rows(join_many(many, other, ["key"]), many.join(other, "key").collect())
 
 
-def test_cooccurrences_across_tiles(spark, chance):
+def test_cooccurrences_in_ordinary_and_crowded_baskets(spark, chance):
     holdings = [
-        (chance.choice([0, chance.randrange(30)]), chance.randrange(17)) for _ in range(200)
+        (chance.choice([0, chance.randrange(30)]), chance.randrange(27)) for _ in range(200)
     ]
     baskets = [sorted({item for other, item in holdings if other == own}) for own in range(30)]
     expected = Counter(pair for items in baskets for pair in combinations(items, 2))
-    counted = cooccurrences(spark.createDataFrame(holdings, "b int, i int"), "b", "i", tile_side=4)
+    counted = cooccurrences(spark.createDataFrame(holdings, "b int, i int"), "b", "i")
     assert_same_rows(counted, [(*pair, count) for pair, count in expected.items()])
 
 

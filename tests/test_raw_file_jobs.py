@@ -46,7 +46,9 @@ def test_daily_run_also_loads_the_pages_that_chains_reach(job, result_of, any_di
         {
             "resource_type": resource_type,
             "landed_at": RUN.started,
-            "content": plain.canonical([record for _, record in plain.entry_resources(bundles[url])]),
+            "content": plain.canonical(
+                [record for _, record in plain.entry_resources(bundles[url])]
+            ),
         }
         for _, resource_type, _, _, url, _, _ in defined_result("api_ingest", any_dir)[1]
     ]

@@ -16,6 +16,14 @@ def test_metrics_are_stored_once(run_twice, name):
     assert_same_rows(*run_twice(name))
 
 
+def test_publishing_again_writes_no_file(spark, odd_dir, tmp_path):
+    stored = []
+    for _ in range(2):
+        JOBS["gold_encounter_master"](spark, odd_dir, root=str(tmp_path))
+        stored.append(set(tmp_path.rglob("*.parquet")))
+    assert stored[0] and stored[0] == stored[1]
+
+
 def test_merging_the_same_changes_again_changes_nothing(run_twice):
     first, second = run_twice("history_late_merge")
     assert len({action for *_, action in first}) == 5

@@ -1,19 +1,23 @@
 """Properties of the physical plans that matter on a cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_as_defined, assert_same_rows
 from wardhouse import OBSERVATION, PATIENT, Warehouse
+from wardhouse.concurrency import side_by_side
 from wardhouse.jobs import histories, quality, reports
 from wardhouse.jobs.catalog import JOBS
 from wardhouse.operators.history import Versioning, version_history
-from wardhouse.operators.joins import join_children, lookup
+from wardhouse.operators.joins import join_children, join_many, lookup
 from wardhouse.operators.ordered import KeyOrder, running_sum
-from wardhouse.scratch import materialize, scratch_folder
+from wardhouse.operators.skew import CROWDED_KEY_ROWS
+from wardhouse.scratch import materialize, materialize_result, scratch_folder, scratch_scope
 from wardhouse.sources.datasets import Dataset
 
 ROWS = 30_000
@@ -93,9 +97,37 @@ def test_current_records_are_reduced_before_their_shuffle_and_read_few_columns(
     assert "valueString" not in plan and "_rescued_data" not in plan
 
 
-def test_current_row_filter_reaches_the_silver_scan(database):
+def test_current_rows_are_read_from_open_partitions_only(database):
     current = Warehouse(database, "https://clinic.example").current(PATIENT)
-    assert "PushedFilters: [IsNull(__END_AT)]" in plan_of(current)
+    assert re.search(
+        r"PartitionFilters: .*StartsWith\(stored_period#\d+, open-\)", plan_of(current)
+    )
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles"),
+    [
+        ("patient_timeline", 1),
+        ("observation_rolling_baseline", 1),
+        ("observation_encounter_attribution", 1),
+        ("encounter_patient_at_admission", 1),
+        ("readmissions_30_day", 1),
+        ("measurements_around_diagnosis", 2),
+    ],
+)
+def test_ordered_work_on_ordinary_keys_takes_one_shuffle(spark, settings, odd_dir, name, shuffles):
+    settings({CROWDED_KEY_ROWS: "5000"})
+    result = JOBS[name](spark, odd_dir)
+    assert plan_of(result).count("Exchange") == shuffles
+    assert_as_defined(result, name, odd_dir)
+
+
+def test_one_keys_product_is_shared_among_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "24"})
+    left, right = (
+        spark.range(rows).selectExpr("0 AS key", f"id AS at_{rows}") for rows in (200, 150)
+    )
+    assert largest_task_share(join_many(left, right, ["key"])) < 0.25
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -111,6 +143,22 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_intermediates_go_with_their_scope(spark):
+    def is_stored(frame):
+        return Path(urlparse(frame.inputFiles()[0]).path).exists()
+
+    steps = []
+
+    def compute():
+        steps.extend(side_by_side(spark, lambda n: materialize(spark.range(n), "step"), [1, 2]))
+        return steps[0].union(steps[1])
+
+    with scratch_scope():
+        result = materialize_result(compute, "result")
+        assert result.count() == 3 and not any(map(is_stored, steps))
+    assert not is_stored(result)
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

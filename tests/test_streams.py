@@ -11,7 +11,7 @@ from wardhouse import ENCOUNTER, OBSERVATION, PATIENT, RESOURCES
 from wardhouse.resources import AUDIT_COLUMNS
 from wardhouse.scratch import scratch_folder
 from wardhouse.sources.datasets import Dataset, records_schema
-from wardhouse.sources.tables import Database, Table
+from wardhouse.sources.tables import Database
 from wardhouse.streaming import live_marts, monitors, silver
 
 # Each live table's definition, how to keep it, and the table whose second write is to crash.
@@ -19,6 +19,7 @@ LIVE_TABLES = {
     "silver_observation_history": (
         lambda database, bronze, _: silver.keep_history(database, OBSERVATION, bronze[OBSERVATION]),
         "silver_observation",
+        "write_idle",
     ),
     "stream_current_encounters": (
         lambda database, bronze, _: silver.keep_latest(database, ENCOUNTER, bronze[ENCOUNTER]),
@@ -49,26 +50,35 @@ LIVE_TABLES = {
         "drift_register",
     ),
 }
+MERGED_BEFORE_THE_CRASH = {
+    "stream_current_encounters",
+    "change_only_history",
+    "stream_encounter_master",
+}
 
 
 class CrashingDatabase(Database):
     """Lets the second write to one table succeed, and then fails before the batch is committed."""
 
-    def __init__(self, spark, victim):
+    def __init__(self, spark, victim, step="show_in_catalog"):
         super().__init__(spark, scratch_folder(spark, "live"))
-        self.victim, self.writes = victim, 0
+        self.victim, self.step, self.writes = victim, step, 0
 
     def table(self, name, *definition):
-        table, database = super().table(name, *definition), self
+        return self._watched(name, super().table(name, *definition), "write")
+
+    def switched_table(self, name, *definition):
+        return self._watched(name, super().switched_table(name, *definition), self.step)
 
-        class Crashing(Table):
-            def write(self, rows, overwrite):
-                super().write(rows, overwrite)
-                database.writes += 1
-                if database.writes == 2:
-                    raise OSError("made-up crash")
+    def _watched(self, name, table, step):
+        def counted(*arguments, **options):
+            getattr(type(table), step)(*arguments, **options)
+            self.writes += 1
+            if self.writes == 2:
+                raise OSError("made-up crash")
 
-        return Crashing(**vars(table)) if name == self.victim else table
+        crashing = type("Crashing", (type(table),), {step: counted})
+        return crashing(**vars(table)) if name == self.victim else table
 
 
 @pytest.fixture(scope="module")
@@ -78,13 +88,13 @@ def kept_through_a_crash(spark, odd_dir):
         return reader.parquet(f"{odd_dir}/{resource.slug}_records.parquet")
 
     def run(name):
-        keep, victim = LIVE_TABLES[name]
+        keep, *victim = LIVE_TABLES[name]
         bronze = {resource: file_by_file(resource) for resource in RESOURCES}
-        database, dataset = CrashingDatabase(spark, victim), Dataset(spark, odd_dir)
+        database, dataset = CrashingDatabase(spark, *victim), Dataset(spark, odd_dir)
         with pytest.raises(StreamingQueryException, match="made-up crash"):
             keep(database, bronze, dataset)
-        # One write per batch, one for the replay, and one to finish an interrupted upsert.
-        writes = FILES_PER_TABLE + 1 + len((database.root / f"staging/{victim}").names())
+        # One write per batch, and one for the replay unless it finds its rows already merged.
+        writes = FILES_PER_TABLE + (name not in MERGED_BEFORE_THE_CRASH)
         for _ in ("restart", "run without new rows"):
             table = keep(database, bronze, dataset)
             assert database.writes == writes

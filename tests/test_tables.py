@@ -1,84 +1,133 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.comparing import assert_same_rows
-from wardhouse.sources.tables import Database, Partitioning, Table
+from wardhouse.operators import joins
+from wardhouse.sources.switched import SwitchedTable
+from wardhouse.sources.tables import Database, Partitioning
 
+COLUMNS = "key int, value string"
 STORED = [(1, "a"), (2, "b"), (11, "c"), (21, None)]
 
 
 def rows(spark, values):
-    return spark.createDataFrame(values, "key int, value string")
+    return spark.createDataFrame(values, COLUMNS)
 
 
-def open_table(database, columns="key int, value string"):
-    tens = Partitioning("tens", "bigint", F.expr("key DIV 10"))
-    schema = StructType.fromDDL(columns)
-    return database.table("items", schema, "It's for testing", "silver", tens)
+def open_table(database, columns=COLUMNS):
+    schema, tens = StructType.fromDDL(columns), F.expr("string(key DIV 10)")
+    return database.switched_table("items", schema, "It's for testing", "silver", tens)
+
+
+def exchange(table, old_keys, new_rows):
+    table.revise(
+        lambda stored: stored.where(F.col("key").isin(old_keys)),
+        lambda _old: rows(table.spark, new_rows),
+        ["key"],
+    )
 
 
 @pytest.fixture
 def table(spark, database):
     opened = open_table(database)
-    opened.upsert(rows(spark, STORED), ["key"])
+    opened.replace(rows(spark, STORED))
+    return opened
+
+
+@pytest.fixture
+def log(spark, database):
+    tens = Partitioning("tens", "bigint", F.expr("key DIV 10"))
+    opened = database.table("log", StructType.fromDDL(COLUMNS), "It's for testing", "silver", tens)
+    opened.append(rows(spark, STORED))
     return opened
 
 
-def test_tables_carry_their_comment_and_layer(spark, table):
-    assert spark.catalog.getTable(table.name).description == "It's for testing"
-    assert spark.sql(f"SHOW TBLPROPERTIES {table.name} ('layer')").first().value == "silver"
+def test_tables_carry_their_comment_and_layer(spark, table, log):
+    for name in (table.name, log.name):
+        assert spark.catalog.getTable(name).description == "It's for testing"
+        assert spark.sql(f"SHOW TBLPROPERTIES {name} ('layer')").first().value == "silver"
 
 
-def test_upsert_rewrites_only_the_partitions_it_touches(spark, table, tmp_path):
-    def files(partition):
-        return set(Path(tmp_path, "tables/items", partition).glob("*.parquet"))
+def test_revising_writes_only_partitions_that_change_and_each_row_once(spark, table, tmp_path):
+    before = set(tmp_path.rglob("*.parquet"))
+    exchange(table, [2, 11], [(2, "x"), (11, "c"), (31, "z")])
+    assert_same_rows(table.read(), [(1, "a"), (2, "x"), (11, "c"), (21, None), (31, "z")])
+    written = spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - before))
+    assert_same_rows(written, [(1, "a"), (2, "x"), (31, "z")])
 
-    untouched = files("tens=1")
-    table.upsert(rows(spark, [(2, "x"), (2, "y"), (31, "z")]), ["key"])
-    assert_same_rows(table.read(), [(1, "a"), (2, "x"), (2, "y"), (11, "c"), (21, None), (31, "z")])
-    assert untouched and files("tens=1") == untouched
-    assert table.staging.names() == []
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_unchanged_rows_are_not_sorted_by_key(table, settings, monkeypatch, broadcast_bytes):
+    plans, write = [], SwitchedTable.write_idle
 
-def test_upsert_that_dies_after_damaging_a_partition_is_finished_once(
-    spark, database, table, monkeypatch
-):
-    write = Table.write
+    def note_plan(self, content, live):
+        plans.append(content._jdf.queryExecution().executedPlan().toString())
+        write(self, content, live)
 
-    def lose_rows_and_die(self, content, overwrite):
-        write(self, content.where("key != 1"), overwrite)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(SwitchedTable, "write_idle", note_plan)
+    exchange(table, [2], [(2, "x")])
+    above_the_stored_rows = plans[0].partition("FileScan")[0]
+    assert "HashJoin" in above_the_stored_rows and "Sort" not in above_the_stored_rows
+    assert ("Exchange" in above_the_stored_rows) == (broadcast_bytes == 0)
+
+
+def test_a_partition_can_lose_all_its_rows_and_come_back(table):
+    exchange(table, [11], [(11, "d")])
+    exchange(table, [11], [(3, "moved")])
+    assert_same_rows(table.read(), [(1, "a"), (2, "b"), (3, "moved"), (21, None)])
+    exchange(table, [3], [(12, "back")])
+    assert_same_rows(table.read(), [(1, "a"), (2, "b"), (12, "back"), (21, None)])
+
+
+def test_a_write_that_dies_leaves_no_trace(database, table, monkeypatch):
+    write = SwitchedTable.write_idle
+
+    def lose_rows_and_die(self, content, live):
+        write(self, content.where("key != 1"), live)
         raise OSError("made-up crash")
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(Table, "write", lose_rows_and_die)
-        table.upsert(rows(spark, [(2, "x")]), ["key"])
-    assert open_table(database).read().where("key = 1").isEmpty()
+        patched.setattr(SwitchedTable, "write_idle", lose_rows_and_die)
+        exchange(table, [2], [(2, "x"), (31, "z")])
+    assert_same_rows(open_table(database).read(), STORED)
+    table.replace(rows(table.spark, [(11, "only")]))
+    assert_same_rows(table.read(), [(11, "only")])
 
-    table.recover()
-    assert_same_rows(table.read(), [(1, "a"), (2, "x"), *STORED[2:]])
-    table.upsert(rows(spark, [(2, "newer")]), ["key"])
-    table.recover()
-    assert_same_rows(table.read(), [(1, "a"), (2, "newer"), *STORED[2:]])
 
+def test_a_crash_during_the_switch_gives_the_old_rows_or_the_new(database, table, monkeypatch):
+    (table.folder / "_LIVE_0").write_text('{"number": 2, "tok')
+    assert_same_rows(open_table(database).read(), STORED)
+    with monkeypatch.context() as patched:
+        patched.setattr(SwitchedTable, "show_in_catalog", lambda *_: None)
+        exchange(table, [2, 11], [(2, "x")])
+    assert_same_rows(open_table(database).read(), [(1, "a"), (2, "x"), (21, None)])
 
-def test_append_does_not_publish_the_tasks_of_a_killed_one(spark, table):
-    leftover = table.folder / "_temporary/0/task_202501010000_0001_m_000000/tens=3"
+
+def test_append_does_not_publish_the_tasks_of_a_killed_one(spark, log):
+    leftover = log.folder / "_temporary/0/task_202501010000_0001_m_000000/tens=3"
     rows(spark, [(31, "z")]).write.parquet(leftover.path)
-    table.append(rows(spark, [(31, "z")]))
-    assert_same_rows(table.read(), [*STORED, (31, "z")])
+    log.append(rows(spark, [(31, "z")]))
+    assert_same_rows(log.read(), [*STORED, (31, "z")])
 
 
-def test_missing_treats_null_as_a_value(spark, table):
+def test_missing_treats_null_as_a_value(spark, log):
     offered = rows(spark, [(21, None), (1, "a"), (1, None), (1, None), (40, "d")])
-    assert_same_rows(table.missing(offered), [(1, None), (40, "d")])
+    assert_same_rows(log.missing(offered), [(1, None), (40, "d")])
 
 
-def test_another_catalog_learns_a_table_from_its_files(spark, database, table):
+def test_another_catalog_learns_tables_from_their_files(spark, database, table, log):
+    exchange(table, [2], [(2, "x")])
     elsewhere = Database(spark, database.root.path, f"{database.name}_again")
-    assert_same_rows(open_table(elsewhere).read(), STORED)
+    assert_same_rows(open_table(elsewhere).read(), [STORED[0], (2, "x"), *STORED[2:]])
+    assert_same_rows(
+        elsewhere.table("log", log.read().schema, "", "", log.partitioning).read(), STORED
+    )
 
 
 def test_added_column_is_null_in_stored_rows(database, table):
@@ -92,8 +141,19 @@ def test_table_of_the_same_name_elsewhere_is_left_alone(spark, database, table,
     assert_same_rows(table.read(), STORED)
 
 
-def test_publishing_replaces_the_earlier_content(spark, database):
-    database.publish("report", rows(spark, STORED), "", "gold")
-    assert_same_rows(
-        database.publish("report", rows(spark, [(9, "z")]), "", "gold").read(), [(9, "z")]
+def test_readers_keep_a_published_table_until_its_successor_is_complete(spark, database, tmp_path):
+    report = database.publish("report", rows(spark, STORED), "", "gold")
+    running_query = spark.table(report.name)
+    failing = rows(spark, STORED).selectExpr(
+        "key", "IF(key > 20, raise_error('made up'), 'x') AS value"
     )
+    with pytest.raises(PySparkException, match="made up"):
+        database.publish("report", failing, "", "gold")
+    spark.catalog.refreshTable(report.name)
+    assert_same_rows(spark.table(report.name), STORED)
+    database.publish("report", rows(spark, [(9, "z")]), "", "gold")
+    assert_same_rows(spark.table(report.name), [(9, "z")])
+    assert_same_rows(running_query, STORED)
+    database.publish("report", rows(spark, []), "", "gold")
+    assert spark.table(report.name).isEmpty()
+    assert len({file.parent for file in Path(tmp_path).rglob("*.parquet")}) == 2

@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import plain_python as plain
 from tests.comparing import assert_as_defined, assert_same_rows, rows_of
@@ -20,7 +21,9 @@ from wardhouse.jobs.catalog import JOBS
 from wardhouse.operators.drift import rescue_drift
 from wardhouse.operators.json_records import split_records
 from wardhouse.operators.rows import listing
+from wardhouse.resources import MOVED_FIELDS, Fallback
 from wardhouse.sources.datasets import Dataset
+from wardhouse.sources.files import OwnFolder
 from wardhouse.sources.recorded_api import RecordedApi
 from wardhouse.sources.tables import Table
 
@@ -70,7 +73,8 @@ def test_refreshes_add_only_new_files_and_place_late_versions(warehouse, drop, t
 
     stored = set(tmp_path.rglob("*.parquet"))
     warehouse.refresh(as_of=date(2024, 1, 1))
-    assert set(tmp_path.rglob("*.parquet")) == stored
+    changed = set(tmp_path.rglob("*.parquet")) ^ stored
+    assert {file.parent.name for file in changed} == {"refresh_no=3"}
     older = warehouse.refresh(as_of=date(2028, 1, 1))["gold_patient_snapshot"]
     assert older.read().first().current_age == 28.0
 
@@ -86,17 +90,115 @@ def test_jobs_give_the_same_results_over_a_warehouse(spark, warehouse, odd_dir):
         assert_as_defined(JOBS[job](spark, warehouse.database.root.path), job, odd_dir)
 
     jobs = ["patient_summary", "field_completeness", "layer_reconciliation", "audit_freshness"]
+    jobs.append("gold_encounter_master")
     side_by_side(spark, check, [*jobs, "stream_drift_alerts", "observation_components"])
 
 
-def test_drill_leaves_damage_that_the_next_refresh_mends(spark, warehouse, drop):
+def test_interrupted_refresh_is_finished_and_logged_once(spark, warehouse, drop):
     drop("page_1", patient(1, "Oslo"), patient(2, "Bodø"))
     silver = warehouse.refresh()["silver_patient"]
-    drop("page_2", patient(3, "Bergen"))
+    drop("page_2", patient(3, "Bergen", nickname="Bo"), patient(2, "Bodø"), {"id": "p2"}, {}, 7)
     interrupt_refresh(warehouse)
-    assert rows_of(silver.read().select("city")) == [("Bergen",)]
+    assert warehouse.bronze(PATIENT).read().count() == 7
+    assert_same_rows(silver.read().select("city"), [("Oslo",), ("Bodø",)])
     warehouse.refresh()
     assert_same_rows(silver.read().select("city"), [("Oslo",), ("Bodø",), ("Bergen",)])
+    assert warehouse.events().where("duration_ms >= 0").count() == 22
+    assert_same_rows(
+        warehouse.events().where("table_name LIKE '%patient%'").drop("duration_ms"),
+        [
+            (1, "bronze_patient", 2, 0, None, None, None),
+            (1, "silver_patient", 2, None, 0, 0, 0),
+            (1, "gold_patient_snapshot", 1, None, None, None, None),
+            (2, "bronze_patient", 5, 2, None, None, None),
+            (2, "silver_patient", 1, None, 2, 1, 1),
+            (2, "gold_patient_snapshot", 1, None, None, None, None),
+        ],
+    )
+
+
+def test_each_refresh_adds_the_figures_of_its_own_loads(spark, warehouse, drop):
+    def refresh(month, *records):
+        drop(f"page_{month}", *records)
+        warehouse.refresh(load_time=F.lit(datetime(2025, month, 1, tzinfo=UTC)))
+        return spark.table(f"{warehouse.database.name}.load_metrics")
+
+    first_files = set(refresh(3, patient(1, "Oslo"), patient(1, "Oslo"), {"x": 1}).inputFiles())
+    metrics = refresh(5, patient(1, "Oslo"), patient(2, "Bodø"), {"id": "p2"})
+    assert first_files < set(metrics.inputFiles())
+    figures = [
+        "rows_read",
+        "null_keys",
+        "null_sequences",
+        "new_versions",
+        "duplicates",
+        "rescued_rows",
+    ]
+    assert_same_rows(metrics.select(figures), [(3, 1, 0, 1, 1, 1), (3, 0, 1, 1, 1, 0)])
+    with_late_load = refresh(4, patient(2, "Bodø")).select(figures)
+    assert_same_rows(with_late_load, [(3, 1, 0, 1, 1, 1), (1, 0, 0, 1, 0, 0), (3, 0, 1, 0, 2, 0)])
+
+
+def test_refreshes_go_on_under_a_changed_mapping(warehouse, drop):
+    def married(day, status):
+        return patient(day, "Oslo", maritalStatus={"coding": [{"display": status}]})
+
+    def statuses(table):
+        return [row.marital_status for row in table.read().orderBy("updated_at").collect()]
+
+    drop(
+        "page_1",
+        patient(1, "Oslo", maritalStatus={"text": "Single"}),
+        married(2, 5),
+        married(3, "Wed"),
+    )
+    tables = warehouse.refresh()
+    assert statuses(tables["silver_patient"]) == ["Single", None, None]
+    warehouse.remap(MOVED_FIELDS)
+    assert statuses(tables["gold_patient_snapshot"]) == ["Wed"]
+    drop("page_2", married(3, "Wed"), married(4, ""))
+    Warehouse(warehouse.database, SITE).refresh()
+    assert statuses(tables["silver_patient"]) == ["Single", None, "Wed", ""]
+    with pytest.raises(ValueError, match="no text column birth_date"):
+        warehouse.remap([Fallback("Patient", "birth_date", "born")])
+
+
+def test_file_of_zero_bytes_is_measured_once(warehouse, drop):
+    warehouse = replace(warehouse, measure_files=True)
+    for name in ("page_1", "page_2"):
+        drop(name).write_bytes(b"")
+        warehouse.load_bronze(PATIENT)
+    drop("page_3", patient(1, "Oslo"))
+    warehouse.load_bronze(PATIENT)
+    assert_same_rows(
+        warehouse.file_metrics().read().selectExpr(
+            "right(source_file, 6)", "file_state", "size_bytes = 0", "rows_loaded"
+        ),
+        [("1.json", "empty", True, 0), ("2.json", "empty", True, 0), ("3.json", "array", False, 1)],
+    )
+
+
+def test_restore_that_dies_before_its_end_adds_no_rows(spark, warehouse, odd_dir, monkeypatch):
+    def die(*_):
+        raise OSError("made-up crash")
+
+    files = Dataset(spark, odd_dir).landed_pages().where("file_id = 0")
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(OwnFolder, "rename_to", die)
+        patched.setattr(OwnFolder, "discard", die)
+        warehouse.landing.restore(files, ["Patient"], "archive")
+    assert warehouse.load_bronze(PATIENT).is_empty()
+    for _ in range(2):
+        warehouse.landing.restore(files, ["Patient"], "archive")
+        assert warehouse.load_bronze(PATIENT).read().count() == 6
+
+
+def test_fresh_checkpoint_cannot_overwrite_a_load(warehouse, drop, monkeypatch, tmp_path):
+    drop("page_1", patient(1, "Oslo"))
+    warehouse.load_bronze(PATIENT)
+    monkeypatch.setattr(warehouse.database, "checkpoint", lambda name: str(tmp_path / "new" / name))
+    with pytest.raises(RuntimeError, match="knows nothing of"):
+        warehouse.load_bronze(PATIENT)
 
 
 def test_replayed_bronze_batch_replaces_its_first_attempt(warehouse, drop, monkeypatch):

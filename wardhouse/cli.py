@@ -8,28 +8,31 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardhouse import workflow
 from wardhouse.jobs.catalog import JOBS
 from wardhouse.operators.rows import listing
 from wardhouse.plans import audit
-from wardhouse.resources import RESOURCE_TYPES
+from wardhouse.resources import RESOURCE_TYPES, Fallback
+from wardhouse.scratch import scratch_scope
 from wardhouse.session import build_session
 from wardhouse.sources.http_chains import HttpClient
 from wardhouse.sources.live_api import LiveApi
-from wardhouse.sources.paging import LOOKBACK_DAYS, MAX_PAGES
+from wardhouse.sources.paging import CAPPED, CHAIN, LOOKBACK_DAYS, unfinished_chains
 from wardhouse.sources.tables import Database
 from wardhouse.warehouse import Warehouse
 from wardhouse.workflow import FetchRun
 
-# The exit status of a run that finished although some of its chains failed.
+# The exit status of a run that finished although some of its chains failed or were capped.
 CHAINS_FAILED = 3
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(argv)
-    return options.command(options) or 0
+    with scratch_scope():
+        return options.command(options) or 0
 
 
 def _list_jobs(_options: argparse.Namespace) -> None:
@@ -39,9 +42,11 @@ def _list_jobs(_options: argparse.Namespace) -> None:
 
 
 def _run_job(options: argparse.Namespace) -> None:
-    """Run a job over a warehouse or an extract."""
+    """Run a job over a warehouse or an extract. Its as_of is now unless it is set."""
     job = JOBS[options.job]
-    arguments = dict(_job_argument(inspect.signature(job), setting) for setting in options.set)
+    signature = inspect.signature(job)
+    now = [f"as_of={datetime.now(UTC).isoformat()}"] if "as_of" in signature.parameters else []
+    arguments = dict(_job_argument(signature, setting) for setting in [*now, *options.set])
     result = job(build_session(), options.data, **arguments)
     if options.output:
         result.write.parquet(options.output)
@@ -57,7 +62,7 @@ def _fetch(options: argparse.Namespace) -> int:
 
 
 def _backfill(options: argparse.Namespace) -> int:
-    """Fetch the days since --since that no successful run has covered."""
+    """Fetch the days since --since that no successful run has covered, and what a cap cut off."""
     warehouse, run = _warehouse(options), _fetch_run(options)
     plan = audit.backfill_plan(
         _sites(options),
@@ -67,6 +72,11 @@ def _backfill(options: argparse.Namespace) -> int:
         run.day - timedelta(days=run.lookback_days - 1),
         run.lookback_days,
     )
+    stopped = workflow.failed_chains(warehouse.database).read()
+    capped = stopped.where((stopped.error == CAPPED) & (stopped.fetch_date >= options.since))
+    wanted = capped.where(capped.resource_type.isin(*run.resource_types))
+    earliest = wanted.groupBy(*CHAIN).agg(F.min_by("url", "page_no").alias("url"))
+    plan = plan.unionByName(earliest.join(plan, CHAIN, "left_anti"))
     return _report_failures(workflow.land_chains(warehouse, _api(options), plan, run))
 
 
@@ -118,9 +128,11 @@ def _api(options: argparse.Namespace) -> LiveApi:
 
 
 def _report_failures(pages: DataFrame) -> int:
-    failed = pages.where("error IS NOT NULL").count()
+    failed = unfinished_chains(pages).count()
     if failed:
-        print(f"{failed} chains failed; the table failed_chains tells where and why.")
+        print(
+            f"{failed} chains failed or were capped; the table failed_chains tells where and why."
+        )
     return CHAINS_FAILED if failed else 0
 
 
@@ -134,9 +146,11 @@ def _job_argument(signature: inspect.Signature, setting: str) -> tuple[str, obje
         case datetime():
             return name, _instant(text)
         case date():
-            return name, date.fromisoformat(text)
-        case FetchRun():
+            return name, _instant(text).date()
+        case FetchRun() | None if name == "run":
             return name, FetchRun(started=_instant(text))
+        case (Fallback(), *_):
+            return name, Fallback.from_json(text)
         case tuple():
             return name, tuple(text.split(","))
     return name, text
@@ -163,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--site", action="append", help="base URL to ask; default --source-url")
     fetching.add_argument("--resource", action="append", choices=RESOURCE_TYPES)
     fetching.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
-    fetching.add_argument("--max-pages", type=int, default=MAX_PAGES)
+    fetching.add_argument("--max-pages", type=int, help="pages per chain; default all")
     fetching.add_argument("--headers", type=Path, help="JSON file of request headers")
     fetching.add_argument("--timeout", type=float, default=30, help="seconds to wait for data")
     fetching.add_argument("--connections", type=int, help="requests in flight at most")

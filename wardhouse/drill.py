@@ -1,37 +1,47 @@
-"""A recovery drill: break off a refresh at its worst moment, to show that a restart mends it."""
+"""Recovery drills: break off a write at its worst moment, to show that nothing is lost."""
 
 from collections.abc import Mapping
 from dataclasses import replace
+from datetime import date
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.history import current_rows
 from wardhouse.operators.rows import listing, stack
-from wardhouse.sources.tables import Database, Table
+from wardhouse.plans.marts import Mart
+from wardhouse.sources.switched import Content, SwitchedTable
+from wardhouse.sources.tables import Database, StoredTable
 from wardhouse.warehouse import Warehouse
 
 
-def interrupt_refresh(warehouse: Warehouse, load_time: Column | None = None) -> None:
-    """Refresh until bronze is written and each history is half rewritten, then stop.
+class PlannedStop(Exception):
+    """The failure that a drill causes."""
+
 
-    The partitions under rewrite are left without their closed versions, as if the job had died
-    between deleting and replacing them. The next ``refresh`` repairs that.
-    """
-    database = _FailingDatabase(warehouse.database)
+def interrupt_refresh(warehouse: Warehouse, load_time: Column | None = None) -> None:
+    """Refresh until bronze is loaded and each history's new rows are half written, then stop."""
     try:
-        replace(warehouse, database=database).refresh(load_time=load_time)
+        _failing(warehouse, "silver_").refresh(load_time=load_time)
     except StreamingQueryException as failure:
-        if _PlannedStop.__name__ not in str(failure):
+        if PlannedStop.__name__ not in str(failure):
             raise
 
 
-def table_counts(tables: Mapping[str, Table]) -> DataFrame:
-    """The stored rows of each table, and the different ids in its first column."""
+def interrupt_publish(warehouse: Warehouse, mart: Mart, as_of: date | None = None) -> PlannedStop:
+    """Publish a mart until half of its rows are written, then fail. Returns the failure."""
+    try:
+        _failing(warehouse, mart.name).publish(mart, as_of, force=True)
+    except PlannedStop as failure:
+        return failure
+    raise RuntimeError(f"The publish of {mart.name} was not interrupted")
+
+
+def table_counts(tables: Mapping[str, StoredTable], id_column: int | str = 0) -> DataFrame:
+    """The stored rows of each table, and the different ids in a column, by default its first."""
     stored = {name: table.read() for name, table in tables.items()}
     ids = stack(
-        rows.select(F.lit(name).alias("table_name"), rows[0].alias("id"))
+        rows.select(F.lit(name).alias("table_name"), rows[id_column].alias("id"))
         for name, rows in stored.items()
     )
     counts = ids.groupBy("table_name").agg(
@@ -41,20 +51,21 @@ def table_counts(tables: Mapping[str, Table]) -> DataFrame:
     return names.join(counts, "table_name", "left").fillna(0)
 
 
-class _PlannedStop(Exception):
-    pass
+def _failing(warehouse: Warehouse, prefix: str) -> Warehouse:
+    return replace(warehouse, database=_FailingDatabase(warehouse.database, prefix))
 
 
-class _FailingTable(Table):
-    def write(self, rows: DataFrame, overwrite: bool) -> None:
-        super().write(current_rows(rows), overwrite)
-        raise _PlannedStop(f"The recovery drill stopped the write to {self.name}")
+class _FailingTable(SwitchedTable):
+    def write_idle(self, rows: DataFrame, live: Content) -> None:
+        super().write_idle(rows.where(F.xxhash64(rows[0]) < 0), live)
+        raise PlannedStop(f"The recovery drill stopped the write to {self.name}")
 
 
 class _FailingDatabase(Database):
-    def __init__(self, database: Database):
+    def __init__(self, database: Database, prefix: str):
         super().__init__(database.spark, database.root.path, database.name)
+        self._prefix = prefix
 
-    def table(self, name: str, *definition) -> Table:
-        table = super().table(name, *definition)
-        return _FailingTable(**vars(table)) if name.startswith("silver_") else table
+    def switched_table(self, name: str, *definition) -> SwitchedTable:
+        table = super().switched_table(name, *definition)
+        return _FailingTable(**vars(table)) if name.startswith(self._prefix) else table

@@ -77,6 +77,6 @@ def replace_fractions(text: Column, replacement: str) -> Column:
 
 
 def _with_end_mark(text: Column, value_type: str) -> Column:
-    """Parse a list of ``text`` and an end mark. The mark comes second only after one whole value."""
+    """Parse a list of ``text`` and an end mark. Only one whole value leaves the mark second."""
     listed = F.concat(F.lit("["), text, F.lit(f',["{_MARK}"]]'))
     return F.from_json(listed, f"array<{value_type}>", _STRICT)

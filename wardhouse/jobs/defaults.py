@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from wardhouse.scratch import scratch_folder
+from wardhouse.sources.paging import MAX_PAGES
 from wardhouse.sources.tables import Database
 from wardhouse.warehouse import Warehouse
 from wardhouse.workflow import FetchRun
@@ -12,7 +13,7 @@ from wardhouse.workflow import FetchRun
 SOURCE_URL = "https://records.example/r4"
 
 FIRST_DAY = date(2024, 7, 1)
-RUN = FetchRun(started=datetime(2025, 6, 30, 6, tzinfo=UTC))
+RUN = FetchRun(started=datetime(2025, 6, 30, 6, tzinfo=UTC), max_pages=MAX_PAGES)
 # Loads before this instant count as already refreshed when old and new states are compared.
 PREVIOUS_REFRESH = datetime(2025, 6, 1, tzinfo=UTC)
 PAST_INSTANT = datetime(2025, 2, 15, tzinfo=UTC)

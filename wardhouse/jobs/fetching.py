@@ -33,11 +33,12 @@ def api_ingest(
 def live_api_fetch(
     spark: SparkSession,
     data_dir: str,
-    run: FetchRun = RUN,
+    run: FetchRun | None = None,
     api: LiveApi | None = None,
     root: str | None = None,
 ) -> DataFrame:
-    """Fetch a run from the sites over HTTP, land it and log it. Returns how each chain ended."""
+    """Fetch today's whole chains over HTTP, land them and log it. Returns how each one ended."""
+    run = run or FetchRun()
     plan = run.plan(open_dataset(spark, data_dir).endpoints())
     pages = workflow.ingest(warehouse_at(spark, root), api or LiveApi(), plan, run)
     return paging.chain_outcomes(pages)
@@ -53,7 +54,7 @@ def resumed_chain_pages(spark: SparkSession, data_dir: str, run: FetchRun = RUN)
     dataset = open_dataset(spark, data_dir)
     api = RecordedApi(dataset.responses())
     pages = materialize(api.fetch(run.plan(dataset.endpoints()), run.max_pages), "pages")
-    return paging.landed_page_summary(paging.resume_chains(api, pages, run.max_pages))
+    return paging.landed_page_summary(paging.resume_chains(api, pages))
 
 
 def bundle_entries(spark: SparkSession, data_dir: str) -> DataFrame:

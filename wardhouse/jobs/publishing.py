@@ -1,29 +1,38 @@
 """Jobs that end in the gold tables, from single marts to the whole daily run."""
 
+import logging
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardhouse import workflow
 from wardhouse.concurrency import side_by_side
-from wardhouse.drill import interrupt_refresh, table_counts
+from wardhouse.drill import interrupt_publish, interrupt_refresh, table_counts
 from wardhouse.jobs.defaults import PAST_INSTANT, PREVIOUS_REFRESH, RUN, warehouse_at
 from wardhouse.operators.history import latest_versions
+from wardhouse.operators.rows import stack
+from wardhouse.plans.flattening import remapped_values
 from wardhouse.plans.marts import (
     ENCOUNTER_MASTER,
+    MARTS,
     OBSERVATION_ANALYTICS,
     PATIENT_SNAPSHOT,
     Mart,
     row_changes,
 )
-from wardhouse.resources import RESOURCE_TYPES, RESOURCES, Resource
-from wardhouse.sources.datasets import Dataset, open_dataset
+from wardhouse.resources import MOVED_FIELDS, RESOURCE_TYPES, RESOURCES, Fallback, Resource
+from wardhouse.scratch import materialize
+from wardhouse.sources.datasets import Dataset, WarehouseDataset, open_dataset
 from wardhouse.sources.recorded_api import RecordedApi
-from wardhouse.streaming.silver import merge_history
+from wardhouse.streaming.silver import keep_history, merge_history
 from wardhouse.warehouse import Warehouse
 from wardhouse.workflow import FetchRun
 
+_LOG = logging.getLogger(__name__)
+
 
 def gold_patient_snapshot(
     spark: SparkSession, data_dir: str, as_of: date | None = RUN.day, root: str | None = None
@@ -64,7 +73,8 @@ def encounter_master_changes(
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Refresh a loaded warehouse with the waiting files. Returns the encounter mart."""
-    warehouse = _loaded_warehouse(open_dataset(spark, data_dir), root)
+    dataset = open_dataset(spark, data_dir)
+    warehouse = _loaded_warehouse(dataset, root, dataset.landed_pages())
     return warehouse.refresh(RUN.day, F.col("landed_at"))[ENCOUNTER_MASTER.name].read()
 
 
@@ -73,7 +83,7 @@ def daily_workflow(
 ) -> DataFrame:
     """Fetch, log and refresh a loaded warehouse for one day. Returns the observation mart."""
     dataset = open_dataset(spark, data_dir)
-    warehouse = _loaded_warehouse(dataset, root)
+    warehouse = _loaded_warehouse(dataset, root, dataset.landed_pages())
     workflow.audit_log(warehouse.database, earlier=dataset.audit_log())
     api, load_time = RecordedApi(dataset.responses()), F.coalesce("landed_at", F.lit(run.started))
     tables = workflow.run_day(warehouse, api, dataset.endpoints(), run, load_time)
@@ -97,13 +107,97 @@ def refresh_restart(
     return table_counts(warehouse.refresh(RUN.day, landed_at))
 
 
+def refresh_event_log(
+    spark: SparkSession,
+    data_dir: str,
+    second_wave: datetime = datetime(2025, 6, 29, tzinfo=UTC),
+    root: str | None = None,
+) -> DataFrame:
+    """Refresh a loaded warehouse with two waves of files. Returns what the refreshes logged."""
+    dataset = open_dataset(spark, data_dir)
+    files, landed_at = dataset.landed_pages(), F.col("landed_at")
+    warehouse = _loaded_warehouse(dataset, root, files.where(landed_at < second_wave))
+    logged = warehouse.events().select("refresh_no").distinct().count()
+    if logged < 1:
+        warehouse.refresh(RUN.day, landed_at)
+    if logged < 2:
+        warehouse.landing.restore(files.where(landed_at >= second_wave), RESOURCE_TYPES, "later")
+        warehouse.refresh(RUN.day, landed_at)
+    return warehouse.events()
+
+
+def mart_safe_publish(
+    spark: SparkSession,
+    data_dir: str,
+    since: datetime = PREVIOUS_REFRESH,
+    as_of: date = RUN.day,
+    root: str | None = None,
+) -> DataFrame:
+    """Rehearse a failed publish: count the marts before it, after it and after its repeat."""
+    dataset, warehouse = open_dataset(spark, data_dir), warehouse_at(spark, root)
+
+    def merge(loads: Column) -> None:
+        def merge_one(resource: Resource) -> None:
+            changes = dataset.changes(resource).where(loads)
+            merge_history(warehouse.silver(resource), changes, resource.versioning)
+
+        side_by_side(spark, merge_one, RESOURCES)
+
+    def census(stage: str) -> DataFrame:
+        counts = table_counts(marts, "patient_id").withColumnRenamed("id_count", "patients")
+        return materialize(counts.select(F.lit(stage).alias("stage"), "*"), "mart-counts")
+
+    is_new = F.col("extraction_timestamp") >= since
+    merge(~is_new)
+    marts = warehouse.publish_marts(as_of)
+    before = census("before")
+    merge(is_new)
+    for failure in side_by_side(
+        spark, lambda mart: interrupt_publish(warehouse, mart, as_of), MARTS
+    ):
+        _LOG.warning("A publish failed, and readers keep the earlier mart: %s", failure)
+    failed = census("failed")
+    warehouse.publish_marts(as_of)
+    return stack([before, failed, census("after")])
+
+
+def silver_remap_rebuild(
+    spark: SparkSession,
+    data_dir: str,
+    mapping: Sequence[Fallback] = MOVED_FIELDS,
+    as_of: date = RUN.day,
+    root: str | None = None,
+) -> DataFrame:
+    """Rebuild histories with moved fields taken from rescued data. Returns the changed values."""
+    dataset, warehouse = open_dataset(spark, data_dir), warehouse_at(spark, root)
+    resources = [resource.with_fallbacks(mapping) for resource in RESOURCES]
+    remapped = [resource for resource in resources if resource.fallbacks]
+
+    def old_history(resource: Resource) -> DataFrame:
+        warehouse.import_bronze(resource, dataset.records(resource), "earlier")
+        columns = dict.fromkeys(fallback.column for fallback in resource.fallbacks)
+        history = warehouse.merge_silver(resource).read()
+        return materialize(history.select(*resource.versioning.version, *columns), "old-history")
+
+    before = side_by_side(spark, old_history, remapped)
+    warehouse.remap(mapping, as_of)
+    return stack(
+        remapped_values(resource, old, warehouse.silver(resource).read())
+        for resource, old in zip(remapped, before, strict=True)
+    )
+
+
 def _publish(
     dataset: Dataset, root: str | None, mart: Mart, as_of: date | None = None
 ) -> DataFrame:
+    """A warehouse's stored silver is used as it is; an extract's new rows are merged first."""
     warehouse = warehouse_at(dataset.spark, root)
+    if isinstance(dataset, WarehouseDataset):
+        source = warehouse_at(dataset.spark, dataset.folder)
+        return warehouse.publish(mart, as_of, source=source).read()
 
     def merge(resource: Resource) -> None:
-        merge_history(warehouse.silver(resource), dataset.changes(resource), resource.versioning)
+        keep_history(warehouse.database, resource, dataset.record_stream(resource))
 
     side_by_side(warehouse.spark, merge, mart.sources)
     return warehouse.publish(mart, as_of).read()
@@ -120,14 +214,15 @@ def _encounter_master_of(dataset: Dataset, counts: Column) -> DataFrame:
     )
 
 
-def _loaded_warehouse(dataset: Dataset, root: str | None) -> Warehouse:
-    """A warehouse with the dataset's records in bronze and silver, and its raw files waiting."""
+def _loaded_warehouse(dataset: Dataset, root: str | None, waiting: DataFrame) -> Warehouse:
+    """A warehouse with the dataset's records in bronze and silver, and raw files ``waiting``."""
     warehouse = warehouse_at(dataset.spark, root)
 
     def take_over(resource: Resource) -> None:
         warehouse.import_bronze(resource, dataset.records(resource), "earlier")
         warehouse.merge_silver(resource)
-        warehouse.landing.restore(dataset.landed_pages(), [resource.name], "waiting")
 
-    side_by_side(dataset.spark, take_over, RESOURCES)
+    steps = [partial(take_over, resource) for resource in RESOURCES]
+    steps.append(partial(warehouse.landing.restore, waiting, RESOURCE_TYPES, "waiting"))
+    side_by_side(dataset.spark, lambda step: step(), steps)
     return warehouse

@@ -3,24 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardhouse.jobs.defaults import SOURCE_URL, database_at
-from wardhouse.plans import flattening, integrity, loads
+from wardhouse.plans import flattening, integrity, loads, units
+from wardhouse.refresh_log import record_load_metrics
 from wardhouse.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES
 from wardhouse.sources.datasets import Dataset, open_dataset
-from wardhouse.sources.tables import by_month
 
 
 def load_quality_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store for every load how many rows were read, dropped, repeated and rescued."""
-    metrics = loads.load_metrics(open_dataset(spark, data_dir).all_records())
-    table = database_at(spark, root).table(
-        "load_metrics",
-        metrics.schema,
-        "What became of the rows of each load",
-        "ops",
-        by_month("extraction_timestamp"),
-    )
-    table.upsert(metrics, loads.LOAD)
-    return table.read()
+    bronze = open_dataset(spark, data_dir).all_records()
+    return record_load_metrics(database_at(spark, root), bronze).read()
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +65,12 @@ def observation_unit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return flattening.unit_profile(open_dataset(spark, data_dir).current(OBSERVATION))
 
 
+def observation_unit_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert measurements to one unit per kind, so that their values can be compared."""
+    dataset = open_dataset(spark, data_dir)
+    return units.standardised(dataset.current(OBSERVATION), dataset.unit_conversions())
+
+
 def reference_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the references between resources by whether and how they resolve."""
     return integrity.reference_integrity(*_linked_records(open_dataset(spark, data_dir)))
@@ -82,7 +80,10 @@ def missing_record_requests(
     spark: SparkSession, data_dir: str, source_url: str = SOURCE_URL
 ) -> DataFrame:
     """List the requests for patients and encounters that are referred to but were never loaded."""
-    return integrity.missing_records(*_linked_records(open_dataset(spark, data_dir)), source_url)
+    dataset = open_dataset(spark, data_dir)
+    _patients, *referring = _linked_records(dataset)
+    loaded = {resource: dataset.records(resource) for resource in (PATIENT, ENCOUNTER)}
+    return integrity.missing_records(*referring, loaded, source_url)
 
 
 def clinical_consistency_findings(spark: SparkSession, data_dir: str) -> DataFrame:

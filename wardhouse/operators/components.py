@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import lookup
-from wardhouse.scratch import materialize
+from wardhouse.scratch import materialize, release
 
 
 def connected_items(memberships: DataFrame, item: str, value: str, name: str) -> DataFrame:
@@ -21,7 +21,8 @@ def connected_items(memberships: DataFrame, item: str, value: str, name: str) ->
     holders = memberships.select(F.col(value).alias("centre"), F.col(item).alias("neighbour"))
     edges = materialize(_as_edges(_with_least(holders)), "links")
     while not _is_flat(edges):
-        edges = materialize(_small_star(_large_star(edges)), "links")
+        before, edges = edges, materialize(_small_star(_large_star(edges)), "links")
+        release(before)
     return edges.select(F.col("high").alias(item), F.col("low").alias(name))
 
 

@@ -3,43 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.skew import shuffle_tasks
+from wardhouse.operators.joins import join_on_grid
+from wardhouse.operators.skew import per_key
+from wardhouse.scratch import materialize
 
-TILE_SIDE = 128
 
-
-def cooccurrences(
-    holdings: DataFrame, basket: str, item: str, tile_side: int = TILE_SIDE
-) -> DataFrame:
+def cooccurrences(holdings: DataFrame, basket: str, item: str) -> DataFrame:
     """Rows of ``item_a`` < ``item_b`` and the number of ``baskets`` that hold both.
 
-    Input rows are never paired. A basket is first reduced to its set of items, which the
-    vocabulary bounds, and equal sets are counted together, so every pair that is written out is a
-    row of the result. A set's pairs are cut into square tiles and the tiles are spread over the
-    cluster, so even a basket with the whole vocabulary is shared among many tasks.
+    Input rows are never paired, only a basket's different items, so every pair that is written out
+    is a row of the result. Ordinary baskets with equal items are unfolded once for all of them. A
+    crowded basket is never gathered; its pairs are made on a grid that spans all tasks.
     """
-    profiles = (
-        holdings.groupBy(basket)
-        .agg(F.sort_array(F.collect_set(item)).alias("items"))
-        .where(F.size("items") > 1)
-        .groupBy("items")
-        .agg(F.count("*").alias("baskets"))
-    )
-    side = F.lit(tile_side)
-    tiles = (
-        profiles.withColumn("top", F.explode(F.sequence(F.lit(1), F.size("items"), side)))
-        .withColumn("left", F.explode(F.sequence("top", F.size("items"), side)))
-        .select(
-            F.slice("items", "top", side).alias("firsts"),
-            F.slice("items", "left", side).alias("seconds"),
-            "baskets",
+
+    def pairs(own: DataFrame, crowded: bool) -> DataFrame:
+        if crowded:
+            sides = (own.withColumnRenamed(item, name) for name in ("item_a", "item_b"))
+            return join_on_grid(*sides, [basket]).selectExpr("item_a", "item_b", "1L AS baskets")
+        return (
+            own.groupBy(basket)
+            .agg(F.sort_array(F.collect_list(item)).alias("items"))
+            .where(F.size("items") > 1)
+            .groupBy("items")
+            .agg(F.count("*").alias("baskets"))
+            .withColumn("item_a", F.explode("items"))
+            .select("item_a", F.explode("items").alias("item_b"), "baskets")
         )
-    )
-    # Tiles are small before they are unfolded. A fixed count keeps Spark from merging them again.
+
+    different = materialize(holdings.select(basket, item).distinct(), "holdings")
     return (
-        tiles.repartition(shuffle_tasks(holdings.sparkSession), "firsts", "seconds")
-        .withColumn("item_a", F.explode("firsts"))
-        .withColumn("item_b", F.explode("seconds"))
+        per_key(different, [basket], pairs)
         .where("item_a < item_b")
         .groupBy("item_a", "item_b")
         .agg(F.sum("baskets").alias("baskets"))

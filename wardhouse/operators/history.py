@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.ordered import KeyOrder, running_max
-from wardhouse.operators.rows import greatest_per_key, having, stack
+from wardhouse.operators.rows import greatest_per_key, having
 
 START = "__START_AT"
 END = "__END_AT"
@@ -97,49 +97,17 @@ def version_history(changes: DataFrame, versioning: Versioning) -> DataFrame:
 
 
 def affected_versions(history: DataFrame, changes: DataFrame, versioning: Versioning) -> DataFrame:
-    """The key and sequence of every version that ``changes`` bring, or whose end they may move.
+    """The rows of ``history`` that ``changes`` may deliver again, or whose end they may move.
 
-    No payload is read. Versions that ended before a key's earliest change are left out, so a long
-    history costs little to extend.
+    Versions that ended before a key's earliest change are left out, so a long history costs little
+    to extend.
     """
-    arriving = usable_changes(changes, versioning).select(*versioning.version)
-    earliest = arriving.groupBy(*versioning.keys).agg(F.min(versioning.sequence).alias("_earliest"))
-    stored = lookup(history, earliest, versioning.keys, "inner").where(
-        F.col(END).isNull() | (F.col(END) > F.col("_earliest"))
-    )
-    return arriving.unionByName(stored.select(*versioning.version))
-
-
-def version_ends(versions: DataFrame, versioning: Versioning) -> DataFrame:
-    """Each different key and sequence of ``versions``, with the key's next sequence as its end."""
-    return versioning.in_order.transform(
-        versions.select(*versioning.version),
-        lambda own, in_order: in_order.with_next(own.distinct(), **{END: versioning.sequence}),
-    )
-
-
-def merged_versions(
-    stored: DataFrame, changes: DataFrame, ends: DataFrame, versioning: Versioning
-) -> DataFrame:
-    """A part of a history with ``changes`` merged in, in the order of the sequence.
-
-    ``ends`` are those of the affected versions, all of which ``stored`` must hold unless they
-    are new. The three meet in one shuffle by version, in which no key can be hot.
-    """
-    version = [versioning.sequence, *versioning.keys]
-    revisions = ends.select(*version, F.struct(END).alias("_revision"))
-    ranked = Window.partitionBy(*version).orderBy(*map(F.desc, versioning.precedence(changes)))
-    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    end = F.coalesce("_revision", F.struct(END)).getField(END)
-    return (
-        stack([stored, distinct_versions(changes, versioning), revisions])
-        .repartitionByRange(*version)
-        .withColumns(
-            {"_rank": F.row_number().over(ranked), "_revision": F.max("_revision").over(whole)}
-        )
-        .where("_rank = 1")
-        .select(*changes.columns, F.col(versioning.sequence).alias(START), end.alias(END))
-    )
+    arriving = usable_changes(changes, versioning).groupBy(*versioning.keys)
+    earliest = arriving.agg(F.min(versioning.sequence).alias("_earliest"))
+    reached = F.col(END).isNull() | (F.col(END) > F.col("_earliest"))
+    return lookup(
+        history, earliest, versioning.keys, "inner"
+    ).where(reached).select(history.columns)
 
 
 def merge_actions(before: DataFrame, after: DataFrame, versioning: Versioning) -> DataFrame:

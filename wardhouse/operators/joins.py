@@ -1,13 +1,17 @@
 """Equi-joins shaped so that adaptive execution can split a hot key over many tasks.
 
-No side is forced into a broadcast: Spark broadcasts one only after finding it small.
+A side is broadcast only after it has been measured and found small.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardhouse.operators.skew import crowded_key_filter, shuffle_tasks
+
+BROADCAST_BYTES = 16 << 20
 _KEY_HASH = "_key_hash"
 
 
@@ -35,3 +39,35 @@ def join_children(parents: DataFrame, children: DataFrame, keys: Sequence[str])
     """
     childless = parents.join(children.select(*keys).distinct(), list(keys), "left_anti")
     return lookup(children, parents, keys, "inner").unionByName(childless, allowMissingColumns=True)
+
+
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Both are read twice.
+
+    Adaptive execution splits by the size of the input, and would leave a small key's large product
+    to one task. So the product of a crowded key is laid over a grid that spans all tasks.
+    """
+    crowded = crowded_key_filter(left.select(*keys).union(right.select(*keys)), keys)
+    if crowded is None:
+        return left.join(right, list(keys))
+    ordinary = left.where(~crowded).join(right.where(~crowded), list(keys))
+    return ordinary.unionByName(join_on_grid(left.where(crowded), right.where(crowded), keys))
+
+
+def join_on_grid(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that gives each left row one row of a grid, and each right row one column."""
+    tasks = shuffle_tasks(left.sparkSession)
+    side, cell = math.isqrt(tasks) + 1, [*keys, "_row", "_column"]
+
+    def placed(rows: DataFrame, own: str, every: str) -> DataFrame:
+        spread = rows.withColumn(own, F.pmod(F.hash("*"), F.lit(side)))
+        copied = spread.withColumn(every, F.explode(F.lit(list(range(side)))))
+        return copied.repartition(tasks, *cell)
+
+    joined = placed(left, "_row", "_column").join(placed(right, "_column", "_row"), cell)
+    return joined.drop("_row", "_column")
+
+
+def probe_side(keys: DataFrame, measured_bytes: int) -> DataFrame:
+    """Have a join look ``keys`` up in a hash table, so that its other side is not sorted."""
+    return keys.hint("broadcast" if measured_bytes <= BROADCAST_BYTES else "shuffle_hash")

@@ -6,6 +6,9 @@ range partitioning on key and order. The bounds come from a sample, so slices ar
 large however the keys and times are distributed. Windows then run inside each slice, and one or
 two envoy rows per slice meet in a small window that carries values across the cuts.
 
+``transform`` counts the keys first and slices only the crowded ones. All others take one shuffle,
+however many steps follow.
+
 Each operator is a single chain of transformations. The sampled bounds differ between evaluations,
 so slice numbers must never be matched between two branches of a plan.
 """
@@ -17,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardhouse.operators.skew import per_key
+from wardhouse.scratch import materialize
 
 _SLICE = "_slice"
 _ENVOY = "_envoy"
@@ -95,6 +99,12 @@ class KeyOrder:
             rows, self.keys, lambda own, crowded: steps(own, replace(self, sliced=crowded))
         )
 
+    def transform_derived(
+        self, rows: DataFrame, steps: Callable[[DataFrame, "KeyOrder"], DataFrame]
+    ) -> DataFrame:
+        """Like ``transform``, for rows that are too costly to compute again just to count them."""
+        return self.transform(materialize(rows, "ordered"), steps)
+
     def _with_neighbour(
         self,
         rows: DataFrame,

@@ -93,8 +93,8 @@ def record_shapes(
         sightings = different.take(max_sightings + 1)
         if len(sightings) > max_sightings:
             raise ValueError(
-                f"The records have over {max_sightings} different paths and kinds, as objects keyed "
-                "by ids do. Load them against a fixed schema, which rescues such objects whole."
+                f"The records have over {max_sightings} different paths, as objects keyed by ids "
+                "do. Load them against a fixed schema, which rescues such objects whole."
             )
         for sighting in sightings:
             shapes[sighting.group].note(sighting.steps, sighting.kind)

@@ -1,9 +1,10 @@
 """Joins on time that sort both sides together instead of comparing all their pairs."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.times import microseconds
@@ -13,6 +14,8 @@ from wardhouse.operators.rows import having, named, stack
 
 # Added to epoch microseconds so that instants before 1970 are positive numbers too.
 _ORIGIN = 1 << 62
+# What a row does in a block of time. At the same instant, asking comes before being counted.
+_ASKING, _OWN, _OLDER = range(3)
 
 
 def join_latest(
@@ -43,42 +46,47 @@ def with_trailing_totals(
     value: str,
     width: timedelta,
 ) -> DataFrame:
-    """Add ``trailing_count`` and ``trailing_sum`` of the key's readings in [time - width, time).
+    """Add ``trailing_count`` and ``trailing_sum`` of the key's readings in [time - width, time)."""
+    listed = having(readings, *keys, time, value).select(*keys, time, F.col(value).alias("_value"))
+    rows = stack([probes.withColumn("_is_probe", F.lit(True)), listed])
+    totals = KeyOrder(keys, [time]).transform_derived(
+        rows, lambda own, in_order: trailing_totals(own, in_order, "_value", width)
+    )
+    return totals.where("_is_probe").select(*probes.columns, "trailing_count", "trailing_sum")
+
+
+def trailing_totals(rows: DataFrame, in_order: KeyOrder, value: str, width: timedelta) -> DataFrame:
+    """Like ``with_trailing_totals``, where the rows are their own readings and ordered by time.
 
     Time is cut into blocks as wide as the window, so a window is the end of the block before plus
     the start of its own. Every reading is listed in its block and again in the next, and two
     running sums per block do the rest. Nothing is subtracted, so a huge value outside the window
     cannot cost any precision.
     """
-    span = microseconds(width)
-    offset = F.pmod(F.unix_micros(time), F.lit(span))
-    block = F.unix_micros(time) - offset
-    asked = probes.select(
-        "*", *named(_block=block, _offset=offset, _is_reading=F.lit(False), _spread=F.xxhash64("*"))
+    span, instant = microseconds(width), F.unix_micros(in_order.order[0])
+    offset, role = F.pmod(instant, F.lit(span)), F.col("_role")
+    roles = F.when(F.isnull(value), F.lit([_ASKING])).otherwise(F.lit([_ASKING, _OWN, _OLDER]))
+    # The hash lets a crowded instant be cut into slices.
+    listed = rows.select("*", *named(_spread=F.xxhash64("*"), _role=F.explode(roles))).withColumns(
+        {
+            "_block": instant - offset + F.when(role == _OLDER, span).otherwise(0),
+            "_offset": offset,
+            "_own": F.when(role == _OWN, F.col(value)),
+            "_older": F.when(role == _OLDER, F.col(value)),
+        }
     )
-    listed = (
-        having(readings, *keys, time, value)
-        .groupBy(*keys, time)
-        .agg(F.struct(F.count("*").alias("count"), F.sum(value).alias("sum")).alias("_totals"))
-        .withColumn("_again", F.explode(F.lit([False, True])))
-        .select(
-            *keys,
-            F.when(F.col("_again"), block + span).otherwise(block).alias("_block"),
-            offset.alias("_offset"),
-            F.lit(True).alias("_is_reading"),
-            F.when(~F.col("_again"), F.col("_totals")).alias("_own"),
-            F.when(F.col("_again"), F.col("_totals")).alias("_older"),
-        )
+    in_blocks = replace(
+        in_order, keys=[*in_order.keys, "_block"], order=["_offset", "_role", "_spread"]
     )
-    summed = KeyOrder([*keys, "_block"], ["_offset", "_is_reading", "_spread"]).with_running(
-        stack([asked, listed]),
-        _own_count=running_sum("_own.count"),
-        _own_sum=running_sum("_own.sum"),
-        _older_count=running_sum("_older.count", after=True),
-        _older_sum=running_sum("_older.sum", after=True),
+    summed = in_blocks.with_running(
+        listed,
+        _own_count=running_sum(F.isnotnull("_own").cast("int")),
+        _own_sum=running_sum("_own"),
+        _older_count=running_sum(F.isnotnull("_older").cast("int"), after=True),
+        _older_sum=running_sum("_older", after=True),
     )
-    return summed.where("NOT _is_reading").select(
-        *probes.columns,
+    return summed.where(role == _ASKING).select(
+        *rows.columns,
         F.expr("_own_count + _older_count AS trailing_count"),
         F.expr("_own_sum + _older_sum AS trailing_sum"),
     )
@@ -115,18 +123,25 @@ def join_covering(
         F.explode(F.array(start, end)).alias("_at"),
         F.struct((-start).alias("earliness"), label).alias("_candidate"),
     )
-    sizes = sized.groupBy(*keys).agg(F.collect_set("_size").alias("_sizes"))
-    visits = lookup(probes, sizes, keys).select(
-        *probes.columns,
-        *named(_size=F.explode_outer("_sizes"), _at=F.unix_micros(time) + _ORIGIN),
-        F.xxhash64(*probes.columns).alias("_spread"),
-    )
     # Pieces have no hash, so they sort before the visits at the same position.
-    answered = KeyOrder([*keys, "_size", "_cell"], ["_position", "_spread"]).with_running(
-        _in_cells(stack([pieces, visits])), _best=running_min("_candidate")
+    asked = probes.select("*", *named(_at=F.unix_micros(time) + _ORIGIN, _spread=F.xxhash64("*")))
+
+    def answer(own: DataFrame, in_order: KeyOrder) -> DataFrame:
+        used = F.collect_set("_size")
+        if in_order.sliced:
+            own = lookup(own, own.groupBy(*keys).agg(used.alias("_sizes")), keys)
+        else:
+            own = own.withColumn("_sizes", used.over(Window.partitionBy(*keys)))
+        sizes = F.when(F.isnull("_spread"), F.array("_size")).otherwise(F.col("_sizes"))
+        visits = _in_cells(own.withColumn("_size", F.explode_outer(sizes)).drop("_sizes"))
+        in_cells = replace(in_order, keys=[*keys, "_size", "_cell"])
+        answered = in_cells.with_running(visits, _best=running_min("_candidate"))
+        best = F.min("_best").getField(label).alias(label)
+        return having(answered, "_spread").groupBy(*probes.columns).agg(best)
+
+    return KeyOrder(keys, ["_position", "_spread"]).transform_derived(
+        stack([pieces, asked]), answer
     )
-    best = F.min("_best").getField(label).alias(label)
-    return having(answered, "_spread").groupBy(*probes.columns).agg(best)
 
 
 def _in_cells(points: DataFrame) -> DataFrame:
@@ -149,10 +164,11 @@ def _as_of_join(
         *keys, *_sort_columns(mark_time, is_probe=False), F.struct(*payload).alias("_mark")
     )
     asked = probes.select("*", *_sort_columns(probe_time, is_probe=True))
-    in_order = KeyOrder(keys, ["_time", "_is_probe", "_spread"])
+    matched = KeyOrder(keys, ["_time", "_is_probe", "_spread"]).transform_derived(
+        stack([asked, listed]), lambda own, in_order: in_order.with_running(own, _match=nearest)
+    )
     return (
-        in_order.with_running(stack([asked, listed]), _match=nearest)
-        .where("_is_probe")
+        matched.where("_is_probe")
         .withColumn("_match", F.when(F.col("_time").isNotNull(), F.col("_match")))
         .select(*probes.columns, "_match.*")
     )

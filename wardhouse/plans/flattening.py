@@ -9,6 +9,7 @@ from wardhouse.functions.json_text import strict_variant, string_at
 from wardhouse.functions.paths import extract_path
 from wardhouse.functions.times import parse_instant, utc_month
 from wardhouse.operators.drift import RESCUED
+from wardhouse.operators.history import END, START
 from wardhouse.operators.rows import named, stack
 from wardhouse.plans.observations import measurements
 from wardhouse.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, UPDATED_AT, Resource
@@ -121,6 +122,22 @@ def recover_rescued_values(observations: DataFrame) -> DataFrame:
     )
 
 
+def remapped_values(resource: Resource, old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per version and column with a fallback in which two histories differ."""
+    names = dict.fromkeys(fallback.column for fallback in resource.fallbacks)
+    pairs = [
+        F.struct(named(column_name=F.lit(name), old_value=old[name], new_value=new[name]))
+        for name in names
+    ]
+    return (
+        new.join(old, resource.versioning.version)
+        .select(F.col(resource.key).alias("id"), new[START], new[END], F.inline(F.array(pairs)))
+        .where("old_value IS DISTINCT FROM new_value")
+        .withColumn("resource_type", F.lit(resource.name))
+        .select("resource_type", "id", START, "column_name", END, "old_value", "new_value")
+    )
+
+
 def unit_profile(observations: DataFrame) -> DataFrame:
     """The units in which each kind of measurement arrives, with their shares and mean values.
 

@@ -1,5 +1,7 @@
 """Checks of current records against each other."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,24 +31,32 @@ def reference_integrity(
 
 
 def missing_records(
-    patients: DataFrame,
     encounters: DataFrame,
     conditions: DataFrame,
     observations: DataFrame,
+    bronze: Mapping[Resource, DataFrame],
     source_url: str,
 ) -> DataFrame:
     """The records that well-formed references name but no load brought, and the URL of each.
 
-    Searching by update day never finds a record that was last changed before the first run.
+    Searching by update day never finds a record that was last changed before the first run. Ids are
+    compared without padding, and any ``bronze`` row counts as loaded, even one without a readable
+    update time, which asking again would not mend.
     """
-    escaped_id = F.replace(F.url_encode("id"), F.lit("+"), F.lit("%20"))
-    return (
-        _checked_references(patients, encounters, conditions, observations)
-        .where("outcome = 'orphan'")
-        .groupBy(F.col("target_type").alias("resource_type"), "id")
+    wanted = (
+        _different_references(encounters, conditions, observations)
+        .where(_unpadded(F.substring_index("reference", "/", 1)) == F.col("target_type"))
+        .groupBy(named(resource_type=F.col("target_type"), id=_unpadded(F.col("id"))))
         .agg(F.sum("records").alias("referring_records"))
-        .withColumn("url", F.concat_ws("/", F.lit(source_url), "resource_type", escaped_id))
+        .where("id != ''")
     )
+    loaded = stack(
+        rows.select(named(resource_type=F.lit(resource.name), id=_unpadded(F.col("id"))))
+        for resource, rows in bronze.items()
+    )
+    escaped_id = F.replace(F.url_encode("id"), F.lit("+"), F.lit("%20"))
+    url = F.concat_ws("/", F.lit(source_url), "resource_type", escaped_id)
+    return wanted.join(loaded.distinct(), loaded.columns, "left_anti").withColumn("url", url)
 
 
 def consistency_findings(
@@ -87,17 +97,7 @@ def _checked_references(
     patients: DataFrame, encounters: DataFrame, conditions: DataFrame, observations: DataFrame
 ) -> DataFrame:
     """Each link's different references, with their ``records``, ``id`` and ``outcome``."""
-    links = [
-        _references(ENCOUNTER, encounters, [PATIENT]),
-        _references(CONDITION, conditions, [PATIENT, ENCOUNTER]),
-        _references(OBSERVATION, observations, [PATIENT, ENCOUNTER]),
-    ]
-    references = (
-        stack(links)
-        .groupBy("source_type", "target_type", "reference")
-        .agg(F.count("*").alias("records"))
-        .withColumn("id", reference_id("reference"))
-    )
+    references = _different_references(encounters, conditions, observations)
     targets = stack(
         rows.select(named(target_type=F.lit(kind.name), id=F.col(kind.key), known=F.lit(True)))
         for kind, rows in ((PATIENT, patients), (ENCOUNTER, encounters))
@@ -112,6 +112,26 @@ def _checked_references(
     return lookup(references, targets, ["target_type", "id"]).withColumn("outcome", outcome)
 
 
+def _different_references(
+    encounters: DataFrame, conditions: DataFrame, observations: DataFrame
+) -> DataFrame:
+    links = [
+        _references(ENCOUNTER, encounters, [PATIENT]),
+        _references(CONDITION, conditions, [PATIENT, ENCOUNTER]),
+        _references(OBSERVATION, observations, [PATIENT, ENCOUNTER]),
+    ]
+    return (
+        stack(links)
+        .groupBy("source_type", "target_type", "reference")
+        .agg(F.count("*").alias("records"))
+        .withColumn("id", reference_id("reference"))
+    )
+
+
+def _unpadded(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \t\r\n"))
+
+
 def _references(source: Resource, rows: DataFrame, targets: list[Resource]) -> DataFrame:
     links = [
         F.struct(named(target_type=F.lit(target.name), reference=F.col(f"{target.slug}_reference")))

@@ -5,7 +5,7 @@ Functions that take ``bronze`` expect each resource's bronze rows.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.functions.clinical import reference_id
@@ -13,7 +13,7 @@ from wardhouse.functions.times import utc_date
 from wardhouse.operators.drift import RESCUED
 from wardhouse.operators.history import latest_versions, usable_changes
 from wardhouse.operators.ordered import KeyOrder, running_min
-from wardhouse.operators.rows import having, listing, stack
+from wardhouse.operators.rows import having, listing, named, stack
 from wardhouse.operators.skew import per_key
 from wardhouse.resources import CONDITION, ENCOUNTER, UPDATED_AT, Resource
 from wardhouse.sources.paging import LOOKBACK_DAYS
@@ -37,23 +37,35 @@ def deliveries(bronze: Mapping[Resource, DataFrame]) -> DataFrame:
     )
 
 
-def load_metrics(bronze: Mapping[Resource, DataFrame]) -> DataFrame:
-    """Each load's rows, split into null keys, null sequences, new versions and duplicates."""
+def load_metrics(bronze: Mapping[Resource, DataFrame], wanted: Column | None = None) -> DataFrame:
+    """Each load's rows, split into null keys, null sequences, new versions and duplicates.
+
+    ``wanted`` selects each resource's latest loads. These are read once, for both their own counts
+    and their versions; earlier ones are only asked which versions they hold.
+    """
     delivered = deliveries(bronze)
-    read = delivered.groupBy(*LOAD).agg(
-        F.count("*").alias("rows_read"),
-        F.count_if(F.isnull("id")).alias("null_keys"),
-        F.count_if(F.isnotnull("id") & F.isnull("updated_at")).alias("null_sequences"),
-        F.count(RESCUED).alias("rescued_rows"),
+    is_version = F.grouping("id") == 0
+    is_usable = F.isnotnull("id") & F.isnotnull("updated_at")
+    rows = (delivered if wanted is None else delivered.where(wanted)).withColumns(
+        {"loaded": F.col(LOAD[1]), "has_key": F.isnotnull("id"), "is_usable": is_usable}
     )
-    new = (
-        _first_deliveries(delivered)
-        .groupBy("resource_type", F.col("first_extracted").alias("extraction_timestamp"))
-        .agg(F.count("*").alias("new_versions"))
+    counts = {
+        "rows_read": F.count("*"),
+        "null_keys": F.count_if(~F.col("has_key")),
+        "null_sequences": F.count_if(F.col("has_key") & ~F.col("is_usable")),
+        "rescued_rows": F.count(RESCUED),
+    }
+    groups = rows.groupingSets([LOAD, VERSION], *VERSION, LOAD[1]).agg(
+        *named(is_version=is_version, loaded=F.min("loaded"), **counts)
     )
+    if wanted is not None:
+        groups = groups.join(
+            delivered.where(~wanted).select(*VERSION).distinct(), VERSION, "left_anti"
+        )
+    of_load = {name: F.sum(F.when(~F.col("is_version"), F.col(name))) for name in counts}
     return (
-        read.join(new, LOAD, "left")
-        .fillna(0, ["new_versions"])
+        groups.groupBy("resource_type", F.col("loaded").alias(LOAD[1]))
+        .agg(*named(new_versions=F.count_if(is_usable), **of_load))
         .selectExpr(
             *LOAD,
             "rows_read",

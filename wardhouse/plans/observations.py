@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from wardhouse.functions.clinical import is_finite, named_id, reference_id
 from wardhouse.functions.times import DAY, shifted, utc_month
 from wardhouse.operators.history import latest_versions
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import join_many, lookup
 from wardhouse.operators.ordered import KeyOrder
 from wardhouse.operators.rows import having
-from wardhouse.operators.temporal import join_covering, with_trailing_totals
+from wardhouse.operators.temporal import join_covering, trailing_totals, with_trailing_totals
 from wardhouse.plans.conditions import diagnosed
 from wardhouse.resources import OBSERVATION
+from wardhouse.scratch import materialize
 
 # One patient's observations of one kind.
 SERIES = ["patient_id", "observation_name"]
@@ -115,10 +116,15 @@ def rolling_baseline(observations: DataFrame, width: timedelta = 7 * DAY) -> Dat
     points = having(in_series(measurements(observations)), TAKEN).select(
         "observation_id", *SERIES, TAKEN, "value_numeric"
     )
-    in_order = KeyOrder(SERIES, [TAKEN, "observation_id"])
-    followed = in_order.with_previous(points, previous_value="value_numeric")
-    return with_trailing_totals(followed, points, SERIES, TAKEN, "value_numeric", width).select(
-        *followed.columns,
+
+    def look_back(own: DataFrame, in_order: KeyOrder) -> DataFrame:
+        followed = in_order.with_previous(own, previous_value="value_numeric")
+        return trailing_totals(followed, in_order, "value_numeric", width)
+
+    compared = KeyOrder(SERIES, [TAKEN, "observation_id"]).transform_derived(points, look_back)
+    return compared.select(
+        *points.columns,
+        "previous_value",
         F.col("trailing_count").alias("baseline_count"),
         F.try_divide("trailing_sum", "trailing_count").alias("baseline_mean"),
     )
@@ -149,19 +155,21 @@ def around_diagnosis(
     """Mean measurements in the ``width`` before and after a diagnosis was first recorded.
 
     Only patients with values in both periods count, and each weighs the same. Diagnoses meet a
-    patient's kinds of measurement, never the measurements themselves, so no patient makes more
-    pairs than the two vocabularies do.
+    patient's kinds of measurement, never the measurements themselves, and a patient with very many
+    of both is shared among all tasks.
     """
     points = having(in_series(measurements(observations)), TAKEN)
-    first_records = (
+    points = materialize(points.select(*SERIES, TAKEN, "value_numeric"), "measurements")
+    first_records = materialize(
         having(diagnosed(conditions), "recorded_time")
         .groupBy("patient_id", "condition_name")
-        .agg(F.min("recorded_time").alias("index_time"))
+        .agg(F.min("recorded_time").alias("index_time")),
+        "diagnoses",
     )
     kinds = points.groupBy(*SERIES).agg(F.min(TAKEN).alias("first"), F.max(TAKEN).alias("last"))
     period_ends = F.array("index_time", shifted("index_time", width))
     periods = (
-        lookup(first_records, kinds, ["patient_id"], "inner")
+        join_many(first_records, kinds, ["patient_id"])
         .where("first < index_time AND index_time <= last")
         .select(*SERIES, "condition_name", F.posexplode(period_ends).alias("period", TAKEN))
     )

@@ -107,8 +107,9 @@ def patient_timeline(
             _events(observations, "observation_id", "observation_name", observation=TAKEN),
         ]
     )
-    numbered = KeyOrder(["patient_id"], ["event_time", "type_no", "record_id"]).with_running(
-        having(events, "patient_id", "event_time"), earlier_events=running_sum(F.lit(1))
+    numbered = KeyOrder(["patient_id"], ["event_time", "type_no", "record_id"]).transform_derived(
+        having(events, "patient_id", "event_time"),
+        lambda own, in_order: in_order.with_running(own, earlier_events=running_sum(F.lit(1))),
     )
     return numbered.select(
         "patient_id",

@@ -4,11 +4,13 @@ A description lists the flat columns and where each lies in the nested record. T
 the flattening, the history keys and the quality checks are all derived from it.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -20,6 +22,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from wardhouse.functions.json_text import strict_variant, string_at
 from wardhouse.functions.paths import extract_path, path_schema
 from wardhouse.functions.times import parse_date, parse_instant
 from wardhouse.operators.history import END, START, Versioning
@@ -65,6 +68,32 @@ class Attribute:
 UPDATED_AT = Attribute("updated_at", "meta.lastUpdated", TimestampType())
 
 
+@dataclass(frozen=True)
+class Fallback:
+    """Where a text ``column`` finds its value among the rescued data after the source has moved it.
+
+    ``rescued_path`` is a key of ``_rescued_data``, and ``within`` leads on from its value, as in
+    ``[0].display``. Only a JSON string counts.
+    """
+
+    resource_type: str
+    column: str
+    rescued_path: str
+    within: str = ""
+
+    def value(self) -> Column:
+        path = f'$["{self.rescued_path}"]{self.within}'
+        return string_at(strict_variant(F.col("_rescued_data")), path)
+
+    @staticmethod
+    def to_json(fallbacks: Sequence["Fallback"]) -> str:
+        return json.dumps([astuple(fallback) for fallback in fallbacks])
+
+    @staticmethod
+    def from_json(text: str) -> list["Fallback"]:
+        return [Fallback(*fields) for fields in json.loads(text or "[]")]
+
+
 @dataclass(frozen=True)
 class Resource:
     """A kind of record. ``bronze_only`` attributes are typed on load but not flattened."""
@@ -72,6 +101,7 @@ class Resource:
     name: str
     attributes: tuple[Attribute, ...]
     bronze_only: tuple[Attribute, ...] = ()
+    fallbacks: tuple[Fallback, ...] = ()
 
     @property
     def slug(self) -> str:
@@ -136,7 +166,20 @@ class Resource:
         if through is not None:
             last = [attribute.name for attribute in wanted].index(through)
             wanted, audit = wanted[: last + 1], self.versioning.tiebreak
-        return bronze.select(*(attribute.column() for attribute in wanted), *audit, *extra)
+        return bronze.select(*map(self._column, wanted), *audit, *extra)
+
+    def with_fallbacks(self, mapping: Sequence[Fallback]) -> "Resource":
+        """This resource, filling null values as those of ``mapping`` that are its own say."""
+        own = tuple(fallback for fallback in mapping if fallback.resource_type == self.name)
+        texts = {a.name for a in self.attributes if a.data_type == StringType()}
+        if unknown := {fallback.column for fallback in own} - texts:
+            raise ValueError(f"{self.name} has no text column {', '.join(sorted(unknown))}")
+        return replace(self, fallbacks=own)
+
+    def _column(self, attribute: Attribute) -> Column:
+        others = [other.value() for other in self.fallbacks if other.column == attribute.name]
+        own = attribute.column()
+        return F.coalesce(own, *others).alias(attribute.name) if others else own
 
     @property
     def _identity(self) -> list[Attribute]:
@@ -219,3 +262,11 @@ RESOURCE_TYPES = tuple(resource.name for resource in RESOURCES)
 
 # Quantities are doubles even when the files that a schema is inferred from hold whole numbers.
 QUANTITY_HINTS = merge_types(_QUANTITY.schema, _COMPONENT.schema)
+
+# Where servers are known to have moved fields to.
+MOVED_FIELDS = (
+    Fallback("Patient", "marital_status", "maritalStatus.coding", "[0].display"),
+    Fallback("Encounter", "encounter_class", "class", "[0].display"),
+    Fallback("Condition", "severity", "severity.text"),
+    Fallback("Condition", "clinical_status", "clinicalStatus"),
+)

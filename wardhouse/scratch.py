@@ -4,9 +4,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardhouse.sources.files import Location, OwnFolder
+
+_SCOPE: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_FOLDERS: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path nobody has used yet, under the shared folder named by ``spark.checkpoint.dir``."""
@@ -14,11 +23,59 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage by writing them to the shared folder."""
+    """Compute ``rows`` once and cut their lineage by writing them to the shared folder.
+
+    They stay there until they are released or the enclosing ``scratch_scope`` ends.
+    """
     spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.parquet(path, compression=compression)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _in_scope(OwnFolder(Location(spark, _shared_folder(spark)), label))
+    rows.write.parquet(folder.path, compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def materialize_result(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like ``materialize`` of ``compute()``, but what that stores on the way is removed."""
+    with scratch_scope() as folders:
+        stored = materialize(compute(), label)
+        folders.remove(_FOLDERS[stored])
+    _in_scope(_FOLDERS[stored])
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove the files of a result of ``materialize`` that nothing will read any more."""
+    _FOLDERS.pop(stored).discard()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[OwnFolder]]:
+    """Remove everything that is materialized inside this block when the block ends."""
+    folders: list[OwnFolder] = []
+    outer = _SCOPE.set(folders)
+    try:
+        yield folders
+    finally:
+        _SCOPE.reset(outer)
+        for folder in folders:
+            folder.discard()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that are used several times from being computed again each time."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _in_scope(folder: OwnFolder) -> OwnFolder:
+    if (folders := _SCOPE.get()) is not None:
+        folders.append(folder)
+    return folder
 
 
 def _shared_folder(spark: SparkSession) -> str:

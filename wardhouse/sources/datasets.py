@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampType
 
-from wardhouse.operators.history import current_rows, distinct_versions, latest_versions
+from wardhouse.operators.history import distinct_versions, latest_versions
 from wardhouse.operators.skew import spread_if_small
 from wardhouse.resources import RESOURCES, Resource
 from wardhouse.sources.files import Location
+from wardhouse.sources.switched import SwitchedTable
+from wardhouse.sources.tables import Database
+from wardhouse.streaming.silver import history_table, open_rows
 
 _LOAD_FIELDS = [
     StructField("date", DateType()),
@@ -28,6 +31,10 @@ TABLE_SCHEMAS = {
         "run_timestamp timestamp, pipeline_step string, target_catalog string, status string, "
         "objects_processed string"
     ),
+    "unit_conversions": (
+        "conversion_id bigint, observation_name string, unit string, standard_unit string, "
+        "factor double, value_offset double"
+    ),
 }
 
 
@@ -65,6 +72,10 @@ class Dataset:
         """One row per resource and past fetch run."""
         return self._table("audit_log")
 
+    def unit_conversions(self) -> DataFrame:
+        """The rules for converting each kind of measurement from one unit to its standard one."""
+        return self._table("unit_conversions")
+
     def records(self, resource: Resource) -> DataFrame:
         """Bronze rows: one per delivery of a record."""
         reader = self.spark.read.schema(records_schema(resource))
@@ -111,14 +122,13 @@ class WarehouseDataset(Dataset):
     """
 
     def versions(self, resource: Resource, through: str | None = None) -> DataFrame:
-        return self._history(resource).select(resource.flat_schema().names)
+        return self._history(resource).read().select(resource.flat_schema().names)
 
     def current(self, resource: Resource, through: str | None = None) -> DataFrame:
-        return current_rows(self._history(resource)).select(resource.flat_schema().names)
+        return open_rows(self._history(resource)).select(resource.flat_schema().names)
 
-    def _history(self, resource: Resource) -> DataFrame:
-        reader = self.spark.read.schema(resource.history_schema())
-        return reader.parquet(self._path(resource.silver_table))
+    def _history(self, resource: Resource) -> SwitchedTable:
+        return history_table(Database(self.spark, self.folder), resource)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"

@@ -51,6 +51,21 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def any_name(self, subfolder: str) -> str | None:
+        """The name of some file in a subfolder; the same one as long as its files stay."""
+        entries = self._system.listStatus(self._path.suffix(f"/{subfolder}"))
+        return entries[0].getPath().getName() if len(entries) else None
+
+    def empty_files(self) -> list[str]:
+        """The visible files of zero bytes at any depth under this folder."""
+        found, folders = [], [self._path]
+        while folders:
+            for entry in self._system.listStatus(folders.pop()):
+                is_folder = entry.isDirectory()
+                if (is_folder or not entry.getLen()) and entry.getPath().getName()[0] not in "._":
+                    (folders if is_folder else found).append(entry.getPath())
+        return sorted(path.toUri().toString() for path in found)
+
     def has_match(self, pattern: str) -> bool:
         """Whether anything in this folder matches a glob pattern."""
         return bool(self._system.globStatus((self / pattern)._path))
@@ -82,18 +97,20 @@ class Location:
         """Create this file in one step, so that a crash never leaves half of it."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
         draft.write_text(text)
-        if not self._system.rename(draft._path, self._path):
-            raise OSError(f"Could not create {self.path}")
+        draft.rename_to(self)
+
+    def rename_to(self, target: "Location") -> None:
+        """Give this file or folder a name that is not taken yet."""
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not create {target.path}")
 
 
 class OwnFolder(Location):
     """A folder made here and now under a fresh name, and so the only kind that may be removed."""
 
-    def __init__(self, parent: Location):
-        super().__init__(parent.spark, f"{parent.path}/{uuid.uuid4().hex}")
-        self.make_folder()
+    def __init__(self, parent: Location, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
 
-    def discard(self, marker: str) -> None:
-        """Remove the folder, its ``marker`` first, so that remains never look complete."""
-        self._system.delete((self / marker)._path, False)
+    def discard(self) -> None:
+        """Remove the folder with all that was written into it."""
         self._system.delete(self._path, True)

@@ -8,6 +8,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
+from itertools import count, islice
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
 from urllib.request import Request, urlopen
@@ -15,6 +16,8 @@ from urllib.request import Request, urlopen
 import pandas as pd
 
 RESPONSE_COLUMNS = ["page_no", "url", "http_status", "body", "failure"]
+LOOP = "link leads back to an earlier page"
+_PAGES_PER_FRAME = 50
 # Statuses with which a server asks to be tried again later.
 _BUSY = {429, 502, 503, 504}
 
@@ -31,16 +34,23 @@ class HttpClient:
     backoff_seconds: float = 1
     opener: Callable = urlopen
 
-    def fetch_chains(self, plans: Iterator[pd.DataFrame], max_pages: int) -> Iterator[pd.DataFrame]:
-        """One frame of responses per planned chain, so a task holds one chain at a time."""
+    def fetch_chains(
+        self, plans: Iterator[pd.DataFrame], max_pages: int | None
+    ) -> Iterator[pd.DataFrame]:
+        """The responses of the planned chains, a few at a time however long a chain is."""
         for plan in plans:
             for chain in plan.to_dict("records"):
-                answers = list(self._follow(chain.pop("url"), max_pages))
-                yield pd.DataFrame(answers, columns=RESPONSE_COLUMNS, dtype=object).assign(**chain)
+                answers = self._follow(chain.pop("url"), max_pages)
+                while some := list(islice(answers, _PAGES_PER_FRAME)):
+                    yield pd.DataFrame(some, columns=RESPONSE_COLUMNS, dtype=object).assign(**chain)
 
-    def _follow(self, first_url: str, max_pages: int) -> Iterator[tuple]:
-        url = first_url
-        for page_no in range(1, max_pages + 1):
+    def _follow(self, first_url: str, max_pages: int | None) -> Iterator[tuple]:
+        url, visited = first_url, set()
+        for page_no in islice(count(1), max_pages):
+            if max_pages is None and url in visited:
+                yield page_no, url, None, None, LOOP
+                return
+            visited.add(url)
             status, body, failure = self._get_patiently(url, first_url)
             yield page_no, url, status, body, failure
             url = _next_url(body)

@@ -4,18 +4,18 @@ Files are never overwritten, because a file stream reads each path once and woul
 is fetched again. Any tool may drop files here.
 
 Restoring an archive file by file would create millions of tiny files, so ``restore`` packs them:
-each line then wraps one original file's text together with its id and landing time.
+each line then wraps one original file's text together with its id and landing time. The day folders
+of one restore lie together in ``<Resource>/restored=<name>/``, which appears in a single step.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.concurrency import side_by_side
-from wardhouse.sources.files import Location, appending
+from wardhouse.sources.files import Location, OwnFolder, appending
 from wardhouse.sources.paging import page_records
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -45,7 +45,11 @@ class LandingZone:
             F.col("base_url").alias("share"),
             line.alias("line"),
         )
-        side_by_side(self.root.spark, partial(self._append, lines), resource_types)
+        side_by_side(
+            self.root.spark,
+            lambda name: self._write(lines, name, self._folder(name)),
+            resource_types,
+        )
 
     def restore(self, archive: DataFrame, resource_types: Sequence[str], name: str) -> None:
         """Put archived raw files, one per row, back into their folders, once per ``name``."""
@@ -58,14 +62,26 @@ class LandingZone:
         )
 
         def restore_once(resource_type: str) -> None:
-            receipt = self.root / f"_restored/{resource_type}-{name}"
-            receipt.once(lambda: self._append(lines, resource_type))
+            restored = Location(self.root.spark, f"{self._folder(resource_type)}/restored={name}")
+            if restored.exists():
+                return
+            draft = OwnFolder(self.root / "_restoring", resource_type)
+            try:
+                self._write(lines, resource_type, draft.path)
+                draft.rename_to(restored)
+            finally:
+                draft.discard()
 
         side_by_side(self.root.spark, restore_once, resource_types)
 
     def is_empty(self, resource_type: str) -> bool:
         """Whether no file of a resource has landed yet."""
-        return not (self.root / resource_type).has_match("date=*/[!_.]*")
+        patterns = ("date=*/[!_.]*", "restored=*/date=*/[!_.]*")
+        return not any(map((self.root / resource_type).has_match, patterns))
+
+    def empty_files(self, resource_type: str) -> list[str]:
+        """The paths of a resource's files that have no bytes, and so no pages."""
+        return Location(self.root.spark, self._folder(resource_type)).empty_files()
 
     def read(self, resource_type: str) -> DataFrame:
         """Every page: its ``content``, folder ``date`` and ``source_file``.
@@ -87,13 +103,12 @@ class LandingZone:
         folder.make_folder()
         return folder.path
 
-    def _append(self, lines: DataFrame, resource_type: str) -> None:
+    def _write(self, lines: DataFrame, resource_type: str, folder: str) -> None:
         """Write few files per day, and yet share a day with many pages among many tasks."""
         own = lines.where(F.col("resource_type") == resource_type)
         tasks = max(own.rdd.getNumPartitions(), self.root.spark.sparkContext.defaultParallelism)
         shares = own.repartition(tasks, "date", "share")
-        writer = appending(shares.select("date", "line")).partitionBy("date")
-        writer.text(self._folder(resource_type))
+        appending(shares.select("date", "line")).partitionBy("date").text(folder)
 
 
 def _pages(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardhouse.scratch import materialize
 from wardhouse.sources import http_chains
 from wardhouse.sources.http_chains import HttpClient
-from wardhouse.sources.paging import CHAIN, MAX_PAGES, PAGE_COLUMNS, read_bundles
+from wardhouse.sources.paging import CHAIN, PAGE_COLUMNS, read_bundles
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(http_chains)
@@ -31,13 +31,13 @@ class LiveApi:
     client: HttpClient = field(default_factory=HttpClient)
     connections: int | None = None
 
-    def fetch(self, plan: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    def fetch(self, plan: DataFrame, max_pages: int | None = None) -> DataFrame:
         """Follow each chain of ``plan`` to a failure, an empty page, its last page or the cap.
 
         The answers are written down before they are used, so the server is asked only once,
         however often the result is read and whichever executor is lost afterwards.
         """
-        if max_pages < 1:
+        if max_pages is not None and max_pages < 1:
             raise ValueError("max_pages must be at least 1")
         tasks = self.connections or plan.sparkSession.sparkContext.defaultParallelism
         responses = (

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.functions.json_text import (
@@ -21,6 +21,7 @@ from wardhouse.functions.json_text import (
 
 LOOKBACK_DAYS = 3
 MAX_PAGES = 50
+CAPPED = "stopped at the page cap"
 
 CHAIN = ["base_url", "resource_type", "fetch_date"]
 PAGE_COLUMNS = [*CHAIN, "page_no", "url", "error", "entries", "next_url"]
@@ -29,8 +30,11 @@ PAGE_COLUMNS = [*CHAIN, "page_no", "url", "error", "entries", "next_url"]
 class PagedApi(Protocol):
     """Something that answers searches: a live server or a recording of one."""
 
-    def fetch(self, plan: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-        """Follow each chain of ``plan`` to a failure, an empty page, its last page or the cap."""
+    def fetch(self, plan: DataFrame, max_pages: int | None = None) -> DataFrame:
+        """Follow each chain of ``plan`` to a failure, an empty page, its last page or the cap.
+
+        Under a cap, a loop repeats until the cap ends it. Without one, it fails where it closes.
+        """
 
 
 def fetch_plan(
@@ -133,21 +137,30 @@ def chain_outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
-def resume_chains(api: PagedApi, pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """Take up the failed and capped chains of ``pages`` again, for another ``max_pages``.
+def unfinished_chains(pages: DataFrame) -> DataFrame:
+    """The chains that failed or hit the cap, with the ``page_no`` and ``url`` to go on from."""
+    failed = F.col("error").isNotNull()
+    onward = F.struct(
+        (F.col("page_no") + (~failed).cast("int")).alias("page_no"),
+        F.when(failed, F.col("url")).when(leads_on(), F.col("next_url")).alias("url"),
+        F.coalesce("error", F.lit(CAPPED)).alias("error"),
+    )
+    ends = pages.groupBy(*CHAIN).agg(F.max_by(onward, "page_no").alias("onward"))
+    return ends.select(*CHAIN, "onward.*").where("url IS NOT NULL")
+
+
+def resume_chains(api: PagedApi, pages: DataFrame) -> DataFrame:
+    """Take up the failed and capped chains of ``pages`` again, and follow them to their ends.
 
     Returns the further requests, numbered on from the earlier ones. A page that a chain has
     already brought is left out, so a chain that was capped because it loops adds nothing.
     """
-    stopped = chain_outcomes(pages).where("resume_url IS NOT NULL")
-    further = api.fetch(stopped.select(*CHAIN, F.col("resume_url").alias("url")), max_pages)
-    first_visit = F.min("page_no").over(Window.partitionBy(*CHAIN, "url"))
+    stopped = unfinished_chains(pages)
     return (
-        further.join(pages.where("entries IS NOT NULL"), [*CHAIN, "url"], "left_anti")
-        .withColumn("first_visit", first_visit)
-        .where("page_no = first_visit")
-        .join(stopped, CHAIN)
-        .withColumn("page_no", F.expr("int(pages_landed + page_no)"))
+        api.fetch(stopped)
+        .join(pages.where("entries IS NOT NULL"), [*CHAIN, "url"], "left_anti")
+        .join(stopped.select(*CHAIN, F.col("page_no").alias("resumed_at")), CHAIN)
+        .withColumn("page_no", F.expr("resumed_at + page_no - 1"))
         .select(*PAGE_COLUMNS)
     )
 
@@ -172,5 +185,7 @@ def bundle_entries(responses: DataFrame) -> DataFrame:
 def _resource_text(entry: Column) -> Column:
     text = F.get_json_object(entry, "$.resource")
     # That keeps an object's member order but strips the quotes off a string.
-    string = F.when(entry.contains('"resource":"'), string_at(F.try_parse_json(entry), "$.resource"))
+    string = F.when(
+        entry.contains('"resource":"'), string_at(F.try_parse_json(entry), "$.resource")
+    )
     return F.coalesce(json_string(string), text)

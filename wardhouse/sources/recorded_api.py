@@ -2,14 +2,17 @@
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import lookup
+from wardhouse.operators.rows import stack
 from wardhouse.scratch import materialize
-from wardhouse.sources.paging import CHAIN, MAX_PAGES, PAGE_COLUMNS, leads_on, read_bundles
+from wardhouse.sources.http_chains import LOOP
+from wardhouse.sources.paging import CHAIN, PAGE_COLUMNS, leads_on, read_bundles
+
+_STRIDE = 7
 
 
 @dataclass(frozen=True)
@@ -18,37 +21,48 @@ class RecordedApi:
 
     responses: DataFrame
 
-    def fetch(self, plan: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    def fetch(self, plan: DataFrame, max_pages: int | None = None) -> DataFrame:
         """Follow each chain of ``plan`` to a failure, an empty page, its last page or the cap.
 
         Following 49 links one by one would take 49 joins. Instead every page first learns the
         next seven URLs, and the chains advance seven pages at a time. Only URLs take part in these
         joins; each body is parsed once and joined once.
         """
-        if max_pages < 1:
+        if max_pages is not None and max_pages < 1:
             raise ValueError("max_pages must be at least 1")
-        bundles = self._bundles
+        bundles = materialize(read_bundles(self.responses), "bundles")
         links = bundles.where(leads_on()).select("url", F.array("next_url").alias("path"))
-        stride = max(math.isqrt(max_pages - 1), 1)
-        strides = materialize(_extended(links, links, stride - 1), "strides")
-        chains = _extended(
-            plan.select(*CHAIN, F.array("url").alias("path")),
-            strides,
-            math.ceil((max_pages - 1) / stride),
-        )
-        requests = chains.select(
-            *CHAIN, F.posexplode(F.slice("path", 1, max_pages)).alias("hops", "url")
+        strides = materialize(_extended(links, links, _STRIDE - 1), "strides")
+        chains = plan.select(*CHAIN, F.array("url").alias("path"))
+        if max_pages is None:
+            chains, length = _to_their_ends(chains, strides), F.size(F.array_distinct("path")) + 1
+        else:
+            steps = math.ceil((max_pages - 1) / _STRIDE)
+            chains, length = _extended(chains, strides, steps), F.lit(max_pages)
+        requests = chains.withColumn("length", length).select(
+            *CHAIN, "length", F.posexplode(F.slice("path", 1, "length")).alias("hops", "url")
         )
-        error = F.when(F.col("recorded"), F.col("error")).otherwise("no response")
+        loops = F.lit(max_pages is None) & (F.col("hops") + 1 == F.col("length"))
+        error = F.when(loops, LOOP).when(F.col("recorded"), F.col("error")).otherwise("no response")
+        answer = {name: F.when(~loops, F.col(name)) for name in ("entries", "next_url")}
         return (
             lookup(requests, bundles.withColumn("recorded", F.lit(True)), ["url"])
-            .withColumns({"page_no": F.col("hops") + 1, "error": error})
+            .withColumns({"page_no": F.col("hops") + 1, "error": error, **answer})
             .select(*PAGE_COLUMNS)
         )
 
-    @cached_property
-    def _bundles(self) -> DataFrame:
-        return materialize(read_bundles(self.responses), "bundles")
+
+def _to_their_ends(chains: DataFrame, strides: DataFrame) -> DataFrame:
+    """Extend each ``path`` until it stops growing or holds a URL twice."""
+    size = F.size("path")
+    goes_on = (size == F.col("full_size")) & (size == F.size(F.array_distinct("path")))
+    ended = []
+    while not ended or not chains.isEmpty():
+        asked = chains.withColumn("full_size", size + _STRIDE * _STRIDE)
+        longer = materialize(_extended(asked, strides, _STRIDE), "paths")
+        ended.append(longer.where(~goes_on))
+        chains = longer.where(goes_on)
+    return stack(ended)
 
 
 def _extended(paths: DataFrame, onward: DataFrame, times: int) -> DataFrame:

@@ -5,10 +5,9 @@ own.
 """
 
 import threading
-import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +15,8 @@ from pyspark.sql.types import StructType
 
 from wardhouse.functions.sql_text import literal, quoted, type_sql
 from wardhouse.functions.times import utc_month
-from wardhouse.sources.files import Location, OwnFolder, appending, fingerprint
-
-# Marks a staged rewrite as complete, and one left by an earlier run as applied.
-_READY = "_READY"
-_APPLIED = "_APPLIED"
-_LAST_WRITE = "_LAST_WRITE"
+from wardhouse.sources.files import Location, appending, fingerprint
+from wardhouse.sources.switched import PERIOD, SHOWN_CONTENT, SwitchedTable
 
 _REGISTERING = threading.Lock()
 
@@ -40,18 +35,12 @@ def by_month(instant: str) -> Partitioning:
     return Partitioning(f"{instant}_month", "date", utc_month(instant))
 
 
-def by_hash(keys: Sequence[str], buckets: int = 16) -> Partitioning:
-    """A fixed number of partitions by key. A large one is still written and read by many tasks."""
-    return Partitioning("key_bucket", "int", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-
-
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Get one from ``Database.table``."""
+    """A table that grows by rows or whole partitions. Get one from ``Database.table``."""
 
     name: str
     folder: Location
-    staging: Location
     partitioning: Partitioning | None
 
     @property
@@ -70,10 +59,11 @@ class Table:
         """Whether nothing was ever written."""
         return not self.folder.has_match("[!_.]*")
 
-    def last_write(self) -> str | None:
-        """For a table with derived partitions, a token that changes whenever a write begins."""
-        token = self.folder / _LAST_WRITE
-        return token.read_text() if token.exists() else None
+    def partitions(self) -> list[str]:
+        """The values of the partition column, as the folders name them."""
+        prefix = f"{self.partitioning.name}="
+        folders = (name for name in self.folder.names() if name.startswith(prefix))
+        return [unquote(name.removeprefix(prefix)) for name in folders]
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. To make this safe to repeat, pass them through ``missing`` first."""
@@ -83,41 +73,8 @@ class Table:
         """Replace the partitions that ``rows`` fall into, or all of an unpartitioned table."""
         self.write(self._clustered(rows), overwrite=True)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the stored rows that share ``keys`` with ``rows``, and add the rest.
-
-        The keys must be non-null, and the partition must be derived from them.
-        """
-
-        def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return self._clustered(stored.join(new, list(keys), "left_anti").unionByName(new))
-
-        self.recover()
-        if self.is_empty():
-            self.overwrite(rows)
-        else:
-            self.rewrite(rows, merge)
-
-    def rewrite(
-        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> None:
-        """Replace the partitions that ``changes`` fall into by ``merge(their rows, changes)``.
-
-        Spark replaces a partition by deleting it first, so the new content is staged in full
-        beforehand, and ``recover`` can finish what a crash interrupts.
-        """
-        stage = OwnFolder(self.staging)
-        changes.write.parquet((stage / "changes").path)
-        changes = self.spark.read.schema(changes.schema).parquet((stage / "changes").path)
-        merge(self._partitions_of(changes), changes).write.parquet((stage / "content").path)
-        (stage / _READY).write_text("")
-        self._apply(stage)
-        stage.discard(_READY)
-
     def write(self, rows: DataFrame, overwrite: bool) -> None:
         """Write without a shuffle. Each task makes a file for every partition among its rows."""
-        if self._derived:
-            (self.folder / _LAST_WRITE).write_text(uuid.uuid4().hex)
         fitted = rows.withColumns(self._derived).to(self.spark.table(self.name).schema)
         if overwrite:
             fitted.write.insertInto(self.name, overwrite=True)
@@ -139,16 +96,6 @@ class Table:
         known = stored.join(offered, "row", "left_semi")
         return offered.join(known, "row", "left_anti").select("row.*")
 
-    def recover(self) -> None:
-        """Finish a rewrite that was staged completely but may not have reached the table.
-
-        A writer calls this before it derives new rows from stored ones. Readers must not.
-        """
-        for name in self.staging.names():
-            stage = self.staging / name
-            if (stage / _READY).exists():
-                (stage / _APPLIED).once(partial(self._apply, stage))
-
     @property
     def _derived(self) -> dict[str, Column]:
         if self.partitioning is None or self.partitioning.value is None:
@@ -164,10 +111,6 @@ class Table:
             return rows
         return self._visible(rows.withColumns(self._derived).hint("rebalance", *self._derived))
 
-    def _apply(self, stage: Location) -> None:
-        content = self.spark.read.schema(self.read().schema).parquet((stage / "content").path)
-        self.write(content, overwrite=True)
-
     def _partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into."""
         touched = [row[0] for row in rows.select(self.partitioning.value).distinct().collect()]
@@ -175,6 +118,9 @@ class Table:
         return self._visible(stored)
 
 
+StoredTable = Table | SwitchedTable
+
+
 class Database:
     """Tables and stream checkpoints under one root folder, and their names in the catalog.
 
@@ -203,30 +149,53 @@ class Database:
         partitioning: Partitioning | None = None,
     ) -> Table:
         """Open a table, creating it if needed. Columns that its older files lack read as null."""
-        table = Table(
-            f"{quoted(self.name)}.{quoted(name)}",
-            self.root / name,
-            self.root / f"staging/{name}",
-            partitioning,
-        )
+        table = Table(self._qualified(name), self.root / name, partitioning)
+        with _REGISTERING:
+            known = self._register(table, table.folder, schema, comment, layer, partitioning)
+            if not known and partitioning and not table.is_empty():
+                self.spark.catalog.recoverPartitions(table.name)
+        return table
+
+    def switched_table(
+        self, name: str, schema: StructType, comment: str, layer: str, period: Column | None = None
+    ) -> SwitchedTable:
+        """Like ``table``, for one whose rows are replaced. Read it by name, not by folder."""
+        table = SwitchedTable(self._qualified(name), self.root / name, period)
+        partitioning = None if period is None else Partitioning(PERIOD, "string")
         with _REGISTERING:
-            self._register(table, schema, comment, layer)
+            no_rows = table.folder / "side=none"
+            known = self._register(table, no_rows, schema, comment, layer, partitioning)
+            live = table.content()
+            if live.token and known.get(SHOWN_CONTENT) != live.token:
+                table.show_in_catalog(live)
         return table
 
-    def publish(self, name: str, rows: DataFrame, comment: str, layer: str) -> Table:
-        """Store ``rows`` as the whole content of a table."""
-        table = self.table(name, rows.schema, comment, layer)
-        table.overwrite(rows)
+    def publish(self, name: str, rows: DataFrame, comment: str, layer: str) -> SwitchedTable:
+        """Store ``rows`` as the whole content of a table. The old one stays until that is done."""
+        table = self.switched_table(name, rows.schema, comment, layer)
+        table.replace(rows)
         return table
 
-    def _register(self, table: Table, schema: StructType, comment: str, layer: str) -> None:
+    def _qualified(self, name: str) -> str:
+        return f"{quoted(self.name)}.{quoted(name)}"
+
+    def _register(
+        self,
+        table: StoredTable,
+        location: Location,
+        schema: StructType,
+        comment: str,
+        layer: str,
+        partitioning: Partitioning | None,
+    ) -> dict[str, str]:
+        """Enter the table into the catalog. If it is there already, returns its properties."""
         columns = {field.name: type_sql(field.dataType) for field in schema}
         layout = ""
-        if table.partitioning:
-            columns[table.partitioning.name] = table.partitioning.data_type
+        if partitioning:
+            columns[partitioning.name] = partitioning.data_type
             layout = (
                 "OPTIONS (partitionOverwriteMode 'dynamic') "
-                f"PARTITIONED BY ({quoted(table.partitioning.name)})"
+                f"PARTITIONED BY ({quoted(partitioning.name)})"
             )
         definitions = ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
         properties = {
@@ -237,17 +206,16 @@ class Database:
         if self.spark.catalog.tableExists(table.name):
             known = dict(self.spark.sql(f"SHOW TBLPROPERTIES {table.name}").collect())
             if properties.items() <= known.items():
-                return
+                return known
             if known.get("folder") != properties["folder"]:
                 raise ValueError(f"{table.name} exists, but not in {table.folder.path}")
             # The table is external, so this only removes its outdated entry from the catalog.
             self.spark.sql(f"DROP TABLE {table.name}")
         listed = ", ".join(f"{literal(key)} = {literal(text)}" for key, text in properties.items())
-        table.folder.make_folder()
+        location.make_folder()
         self.spark.sql(
             f"CREATE TABLE {table.name} ({definitions}) USING parquet {layout} "
-            f"LOCATION {literal(table.folder.path)} COMMENT {literal(comment)} "
+            f"LOCATION {literal(location.path)} COMMENT {literal(comment)} "
             f"TBLPROPERTIES ({listed})"
         )
-        if table.partitioning and not table.is_empty():
-            self.spark.catalog.recoverPartitions(table.name)
+        return {}

@@ -1,7 +1,7 @@
 """From raw pages to typed, append-only bronze tables."""
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +9,10 @@ from pyspark.sql.types import StructType
 
 from wardhouse.operators.drift import RESCUED, column_type, rescue_drift
 from wardhouse.operators.json_records import page_state, split_records
+from wardhouse.operators.rows import listing
 from wardhouse.operators.schemas import apply_hints, record_shapes
 from wardhouse.operators.skew import spread_if_small
+from wardhouse.sources.files import Location
 from wardhouse.sources.tables import Partitioning, Table
 from wardhouse.streaming.batches import drain
 
@@ -82,6 +84,20 @@ def file_metrics(pages: DataFrame, loaded: DataFrame) -> DataFrame:
     )
 
 
+def record_empty_files(paths: Sequence[str], resource_type: str, metrics: Table) -> None:
+    """Give files of zero bytes their row of ``metrics``. No reader ever yields a line of them."""
+    if not paths:
+        return
+    labels = {"resource_type": resource_type, LOAD_ID: f"{resource_type.lower()}-empty-files"}
+    values = dict.fromkeys(metrics.read().drop(*_FILE).columns, 0) | labels
+    values |= {"file_id": None, "file_state": "empty"}
+    stored = metrics.read().where(F.col(LOAD_ID) == labels[LOAD_ID]).select("source_file")
+    unseen = listing(metrics.spark, "source_file", paths).join(stored, "source_file", "left_anti")
+    if not unseen.isEmpty():
+        columns = {name: F.lit(value) for name, value in values.items()}
+        metrics.overwrite(stored.union(unseen).withColumns(columns))
+
+
 def load_pages(
     pages: DataFrame,
     to_rows: Callable[[DataFrame], DataFrame],
@@ -90,10 +106,18 @@ def load_pages(
     resource_type: str,
     metrics: Table | None = None,
 ) -> None:
-    """Append the new files of a stream of pages to ``bronze``, and their figures to ``metrics``."""
+    """Append the new files of a stream of pages to ``bronze``, and their figures to ``metrics``.
+
+    A load is named after its batch. A checkpoint that starts anew would number its batches from 0
+    and replace stored loads, so it is refused.
+    """
+    prefix = f"{resource_type.lower()}-batch-"
+    is_fresh = not Location(bronze.spark, checkpoint).has_match("offsets/[0-9]*")
+    if is_fresh and any(load.startswith(prefix) for load in bronze.partitions()):
+        raise RuntimeError(f"{bronze.name} holds loads that {checkpoint} knows nothing of")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        load = F.lit(f"{resource_type.lower()}-batch-{batch_id:06d}")
+        load = F.lit(f"{prefix}{batch_id:06d}")
         started = time.monotonic()
         bronze.overwrite(to_rows(spread_if_small(batch)).withColumn(LOAD_ID, load))
         if metrics is None:

@@ -12,18 +12,23 @@ from wardhouse.operators.joins import lookup
 from wardhouse.operators.rows import stack
 from wardhouse.plans.marts import encounter_master, with_demographics
 from wardhouse.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, Resource
-from wardhouse.sources.tables import Database, Table, by_hash, by_month
-from wardhouse.streaming.batches import cached, drain
+from wardhouse.scratch import cached
+from wardhouse.sources.switched import SwitchedTable, period_of
+from wardhouse.sources.tables import Database, Table, by_month
+from wardhouse.streaming.batches import drain
 from wardhouse.streaming.silver import latest_table, merge_latest
 
 MASTER_SOURCES = (ENCOUNTER, PATIENT, CONDITION)
 
 
-def keep_encounter_master(database: Database, bronze: Mapping[Resource, DataFrame]) -> Table:
+def keep_encounter_master(
+    database: Database, bronze: Mapping[Resource, DataFrame]
+) -> SwitchedTable:
     """Keep the encounter mart current from the bronze streams of its three sources.
 
     Each batch updates the latest state of the sources and then replaces the rows of the encounters
-    that it affects. The stored mart also holds ``condition_id``. That shows which encounter a
+    that it affects. The mart is partitioned by admission, and only the periods in which a row
+    really changes are written. It also holds ``condition_id``. That shows which encounter a
     condition is leaving, even when the batch is replayed after its sources were updated.
     """
     latest = {
@@ -35,16 +40,15 @@ def keep_encounter_master(database: Database, bronze: Mapping[Resource, DataFram
         patients, conditions = latest[PATIENT].read(), latest[CONDITION].read()
         return encounter_master(encounters, patients, conditions, with_condition_id=True)
 
-    mart = database.table(
+    mart = database.switched_table(
         "live_encounter_master",
         mart_rows(latest[ENCOUNTER].read()).schema,
         "Current encounters with their patient and diagnoses, updated batch by batch",
         "gold",
-        by_hash([ENCOUNTER.key]),
+        period_of(database.spark, "admission_time", "week"),
     )
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        mart.recover()
         with cached(batch):
             changes = {
                 resource: batch.where(f"{resource.slug} IS NOT NULL").select(f"{resource.slug}.*")
@@ -56,7 +60,13 @@ def keep_encounter_master(database: Database, bronze: Mapping[Resource, DataFram
                 MASTER_SOURCES,
             )
             affected = _affected_encounters(latest[ENCOUNTER].read(), mart.read(), changes)
-            mart.upsert(mart_rows(affected), [ENCOUNTER.key])
+            with cached(affected):
+                ids = affected.select(ENCOUNTER.key)
+                mart.revise(
+                    lambda stored: lookup(stored, ids, [ENCOUNTER.key], "left_semi"),
+                    lambda _old: mart_rows(affected),
+                    [ENCOUNTER.key, CONDITION.key],
+                )
 
     tagged = stack(
         resource.flatten(bronze[resource]).select(F.struct("*").alias(resource.slug))

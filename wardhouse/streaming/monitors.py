@@ -12,8 +12,10 @@ from wardhouse.operators.drift import CORRUPT, RESCUED
 from wardhouse.operators.rows import having, stack
 from wardhouse.plans.loads import VERSION, deliveries
 from wardhouse.resources import Resource
-from wardhouse.sources.tables import Database, Partitioning, Table, by_month
-from wardhouse.streaming.batches import cached, drain
+from wardhouse.scratch import cached
+from wardhouse.sources.switched import SwitchedTable
+from wardhouse.sources.tables import Database, Partitioning, by_month
+from wardhouse.streaming.batches import drain
 
 _SEEN_VERSIONS = "resource_type string, id string, updated_at timestamp, batch_id bigint"
 _HOURLY_COUNTS = (
@@ -22,7 +24,7 @@ _HOURLY_COUNTS = (
 )
 
 
-def keep_drift_register(database: Database, bronze: Mapping[Resource, DataFrame]) -> Table:
+def keep_drift_register(database: Database, bronze: Mapping[Resource, DataFrame]) -> SwitchedTable:
     """Keep a register of every rescued path, with when it was first and last loaded.
 
     The stream's state is one row per resource and path.
@@ -39,19 +41,21 @@ def keep_drift_register(database: Database, bronze: Mapping[Resource, DataFrame]
             F.max("extraction_timestamp").alias("last_seen"),
         )
     )
-    register = database.table(
+    register = database.switched_table(
         "drift_register", sightings.schema, "Fields that did not fit the bronze schema", "ops"
     )
     drain(
         sightings,
-        lambda totals, _batch_id: register.overwrite(totals.hint("rebalance")),
+        lambda totals, _batch_id: register.replace(totals.hint("rebalance")),
         database.checkpoint("drift_register"),
         output_mode="complete",
     )
     return register
 
 
-def keep_hourly_update_counts(database: Database, bronze: Mapping[Resource, DataFrame]) -> Table:
+def keep_hourly_update_counts(
+    database: Database, bronze: Mapping[Resource, DataFrame]
+) -> SwitchedTable:
     """Keep the number of deliveries and of different versions per resource and hour of update.
 
     A version counts in the batch that first brings it. Which ones were seen is kept in a table
@@ -69,7 +73,9 @@ def keep_hourly_update_counts(database: Database, bronze: Mapping[Resource, Data
     tallies = database.table(
         "hourly_tallies", schema, "What each batch added", "ops", Partitioning("batch_id", "bigint")
     )
-    counts = database.table("hourly_update_counts", schema, "Source changes per hour", "ops")
+    counts = database.switched_table(
+        "hourly_update_counts", schema, "Source changes per hour", "ops"
+    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         this_batch = F.lit(batch_id)
@@ -77,7 +83,7 @@ def keep_hourly_update_counts(database: Database, bronze: Mapping[Resource, Data
             seen.append(seen.missing(batch.select(*VERSION)).withColumn("batch_id", this_batch))
             new = seen.read().where(F.col("batch_id") == this_batch)
             tallies.overwrite(_tally(batch, new).withColumn("batch_id", this_batch))
-        counts.overwrite(_summed(tallies.read()))
+        counts.replace(_summed(tallies.read()))
 
     usable = having(deliveries(bronze), *VERSION).drop(RESCUED)
     drain(usable, write_batch, database.checkpoint("hourly_update_counts"))

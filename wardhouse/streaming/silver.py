@@ -1,12 +1,13 @@
 """Merging change feeds into stored tables: full history, change-only history or latest state.
 
-Every merge may be repeated with the same changes, and takes them in any order.
+Every merge may be repeated with the same changes, and takes them in any order. Tables are
+partitioned by time, on which changes cluster, so a merge leaves most of them alone.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from wardhouse.operators.history import (
@@ -16,77 +17,72 @@ from wardhouse.operators.history import (
     affected_versions,
     collapse_unchanged,
     latest_versions,
-    merged_versions,
-    version_ends,
     version_history,
 )
 from wardhouse.operators.joins import lookup
-from wardhouse.resources import Resource
-from wardhouse.sources.tables import Database, Table, by_hash, by_month
-from wardhouse.streaming.batches import cached, drain
+from wardhouse.resources import Fallback, Resource
+from wardhouse.scratch import cached
+from wardhouse.sources.switched import PERIOD, SwitchedTable, period_of
+from wardhouse.sources.tables import Database
+from wardhouse.streaming.batches import drain
 
+_OPEN = "open-"
 
-def merge_history(history: Table, changes: DataFrame, versioning: Versioning) -> None:
-    """Put each change in its place among the stored versions and adjust the one before it.
 
-    The new ends are worked out from keys and sequences alone. Only the partitions that they fall
-    into are then read in full, shuffled once and replaced.
-    """
-    history.recover()
+def merge_history(history: SwitchedTable, changes: DataFrame, versioning: Versioning) -> None:
+    """Put each change in its place among the stored versions and adjust the one before it."""
     if history.is_empty():
-        history.overwrite(version_history(changes, versioning))
+        history.replace(version_history(changes, versioning), history.content().note)
         return
-    with cached(affected_versions(history.read(), changes, versioning)) as affected:
-        history.rewrite(
-            version_ends(affected, versioning),
-            lambda stored, ends: merged_versions(stored, changes, ends, versioning),
+    with cached(changes):
+        history.revise(
+            lambda stored: affected_versions(stored, changes, versioning),
+            lambda old: version_history(old.drop(START, END).unionByName(changes), versioning),
+            versioning.version,
         )
 
 
-def merge_latest(latest: Table, changes: DataFrame, versioning: Versioning) -> None:
+def merge_latest(latest: SwitchedTable, changes: DataFrame, versioning: Versioning) -> None:
     """Keep for each key the newest of its stored row and its changes."""
-    partition = latest.partitioning
-    in_partition = replace(versioning, keys=(partition.name, *versioning.keys))
-
-    def merge(stored: DataFrame, newest: DataFrame) -> DataFrame:
-        # One shuffle both brings a key's two rows together and lays the rows out by partition.
-        rivals = stored.unionByName(newest).withColumn(partition.name, partition.value)
-        return latest_versions(rivals.repartitionByRange(*in_partition.keys), in_partition)
-
-    latest.recover()
-    if latest.is_empty():
-        latest.overwrite(latest_versions(changes, versioning))
-    else:
-        latest.rewrite(latest_versions(changes, versioning), merge)
+    latest.revise(
+        lambda stored: _of_changed_keys(stored, changes, versioning),
+        lambda old: latest_versions(old.unionByName(changes), versioning),
+        versioning.keys,
+    )
 
 
-def history_table(database: Database, resource: Resource) -> Table:
+def history_table(database: Database, resource: Resource) -> SwitchedTable:
     """The silver table of a resource."""
-    return database.table(
+    return database.switched_table(
         resource.silver_table,
         resource.history_schema(),
         f"Every version of each {resource.slug}, valid from {START} until {END}",
         "silver",
-        by_month(resource.versioning.sequence),
+        _by_validity(database.spark, "month"),
     )
 
 
-def latest_table(database: Database, resource: Resource, name: str | None = None) -> Table:
+def open_rows(history: SwitchedTable) -> DataFrame:
+    """The current rows of a stored history, without reading any file of closed ones."""
+    return history.read(F.col(PERIOD).startswith(_OPEN))
+
+
+def latest_table(database: Database, resource: Resource, name: str | None = None) -> SwitchedTable:
     """A table with one row per record of a resource."""
-    return database.table(
+    return database.switched_table(
         name or f"current_{resource.slug}",
         resource.flat_schema(),
         f"The latest version of each {resource.slug}",
         "silver",
-        by_hash([resource.key]),
+        period_of(database.spark, resource.versioning.sequence, "week"),
     )
 
 
-def keep_history(database: Database, resource: Resource, bronze: DataFrame) -> Table:
-    """Merge the new rows of a ``bronze`` stream into the resource's silver table."""
+def keep_history(database: Database, resource: Resource, bronze: DataFrame) -> SwitchedTable:
+    """Merge the new rows of a ``bronze`` stream into the silver table, under its mapping."""
     history = history_table(database, resource)
     _merge_stream(
-        resource,
+        resource.with_fallbacks(Fallback.from_json(history.content().note)),
         bronze,
         lambda changes: merge_history(history, changes, resource.versioning),
         database.checkpoint(resource.silver_table),
@@ -94,7 +90,18 @@ def keep_history(database: Database, resource: Resource, bronze: DataFrame) -> T
     return history
 
 
-def keep_latest(database: Database, resource: Resource, bronze: DataFrame) -> Table:
+def rebuild_history(database: Database, resource: Resource, bronze: DataFrame) -> SwitchedTable:
+    """Replace the silver table by the history of all ``bronze`` rows.
+
+    The resource's fallbacks are stored in the same step, and later merges go on with them.
+    """
+    history = history_table(database, resource)
+    versions = version_history(resource.flatten(bronze), resource.versioning)
+    history.replace(versions, Fallback.to_json(resource.fallbacks))
+    return history
+
+
+def keep_latest(database: Database, resource: Resource, bronze: DataFrame) -> SwitchedTable:
     """Upsert the new rows of a ``bronze`` stream into a table of each record's latest state."""
     latest = latest_table(database, resource)
     _merge_stream(
@@ -108,7 +115,7 @@ def keep_latest(database: Database, resource: Resource, bronze: DataFrame) -> Ta
 
 def keep_change_only_history(
     database: Database, resource: Resource, bronze: DataFrame, untracked: Sequence[str]
-) -> Table:
+) -> SwitchedTable:
     """Keep a history in which a change confined to ``untracked`` columns opens no new row.
 
     A merged row has forgotten its inner versions, yet a late version may fall between two of
@@ -116,24 +123,38 @@ def keep_change_only_history(
     """
     versioning, name = resource.versioning, f"change_only_{resource.slug}"
     history = history_table(database, resource)
-    compact = database.table(
+    compact = database.switched_table(
         name,
         resource.history_schema().add("versions_merged", LongType()),
         f"One row per unchanged stretch of each {resource.slug}",
         "silver",
-        by_hash(versioning.keys),
+        _by_validity(database.spark, "week"),
     )
 
     def merge(changes: DataFrame) -> None:
         merge_history(history, changes, versioning)
-        changed = changes.select(*versioning.keys).distinct()
-        versions = lookup(history.read(), changed, versioning.keys, "left_semi")
-        compact.upsert(collapse_unchanged(versions, versioning, untracked), versioning.keys)
+        versions = _of_changed_keys(history.read(), changes, versioning)
+        compact.revise(
+            lambda stored: _of_changed_keys(stored, changes, versioning),
+            lambda _old: collapse_unchanged(versions, versioning, untracked),
+            [*versioning.keys, START],
+        )
 
-    _merge_stream(resource, bronze, merge, database.checkpoint(name))
+    mapped = resource.with_fallbacks(Fallback.from_json(history.content().note))
+    _merge_stream(mapped, bronze, merge, database.checkpoint(name))
     return compact
 
 
+def _by_validity(spark: SparkSession, period: str) -> Column:
+    """Open rows by their start and closed ones by their end, so only late changes reach back."""
+    state = F.when(F.isnull(END), _OPEN).otherwise("closed-")
+    return F.concat(state, period_of(spark, F.coalesce(END, START), period))
+
+
+def _of_changed_keys(rows: DataFrame, changes: DataFrame, versioning: Versioning) -> DataFrame:
+    return lookup(rows, changes.select(*versioning.keys).distinct(), versioning.keys, "left_semi")
+
+
 def _merge_stream(
     resource: Resource, bronze: DataFrame, merge: Callable[[DataFrame], None], checkpoint: str
 ) -> None:

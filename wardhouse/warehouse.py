@@ -1,24 +1,28 @@
 """The warehouse: a landing zone and bronze, silver and gold tables under one root folder."""
 
 import json
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardhouse import refresh_log
 from wardhouse.concurrency import side_by_side
-from wardhouse.operators.history import current_rows, valid_at
+from wardhouse.operators.history import valid_at
 from wardhouse.operators.rows import stack
 from wardhouse.operators.schemas import merge_types
 from wardhouse.plans.marts import MARTS, Mart
-from wardhouse.resources import QUANTITY_HINTS, RESOURCES, Resource
+from wardhouse.resources import QUANTITY_HINTS, RESOURCES, Fallback, Resource
 from wardhouse.sources.files import Location, fingerprint
 from wardhouse.sources.landing import LandingZone
-from wardhouse.sources.tables import Database, Table
+from wardhouse.sources.switched import SwitchedTable
+from wardhouse.sources.tables import Database, StoredTable, Table
 from wardhouse.streaming.bronze import (
     BY_LOAD,
     LOAD_ID,
@@ -26,8 +30,9 @@ from wardhouse.streaming.bronze import (
     bronze_schema,
     first_load_schema,
     load_pages,
+    record_empty_files,
 )
-from wardhouse.streaming.silver import history_table, keep_history
+from wardhouse.streaming.silver import history_table, keep_history, open_rows, rebuild_history
 
 _FILE_METRICS = (
     "source_file string, file_id bigint, resource_type string, size_bytes bigint, "
@@ -63,24 +68,38 @@ class Warehouse:
 
     def refresh(
         self, as_of: date | None = None, load_time: Column | None = None
-    ) -> dict[str, Table]:
+    ) -> dict[str, StoredTable]:
         """Carry newly landed files through every layer, and return the eleven tables by name.
 
         ``as_of`` is the day for which ages are computed, and ``load_time`` stamps the new bronze
-        rows. Both default to now.
+        rows. Both default to now. The figures of the new loads are stored, and last of all the
+        refresh enters itself in the event log.
         """
-
-        def load(resource: Resource) -> dict[str, Table]:
-            bronze = self.load_bronze(resource, load_time)
-            silver = self.merge_silver(resource)
-            return {resource.bronze_table: bronze, resource.silver_table: silver}
-
-        def publish(mart: Mart) -> dict[str, Table]:
-            return {mart.name: self.publish(mart, as_of)}
-
-        loaded = side_by_side(self.spark, load, RESOURCES)
-        published = side_by_side(self.spark, publish, MARTS)
-        return {name: table for tables in loaded + published for name, table in tables.items()}
+        silver = {resource: self.silver(resource) for resource in RESOURCES}
+        begun = refresh_log.begin_refresh(self.database, silver, self._merged_loads)
+        tables: dict[str, StoredTable] = {}
+        milliseconds: dict[str, int] = {}
+
+        def timed(name: str, step: Callable[..., StoredTable], *arguments: object) -> None:
+            started = time.monotonic()
+            tables[name] = step(*arguments)
+            milliseconds[name] = int(1000 * (time.monotonic() - started))
+
+        def load(resource: Resource) -> None:
+            timed(resource.bronze_table, self.load_bronze, resource, load_time)
+            timed(resource.silver_table, self.merge_silver, resource)
+
+        side_by_side(self.spark, load, RESOURCES)
+        bronze = {resource: tables[resource.bronze_table] for resource in RESOURCES}
+        rows = {resource: table.read() for resource, table in bronze.items()}
+        last_steps = [partial(timed, mart.name, self.publish, mart, as_of) for mart in MARTS]
+        last_steps.append(partial(refresh_log.record_load_metrics, self.database, rows))
+        side_by_side(self.spark, lambda step: step(), last_steps)
+        derived = {
+            name: table for name, table in tables.items() if isinstance(table, SwitchedTable)
+        }
+        refresh_log.log_refresh(self.database, begun, bronze, derived, milliseconds)
+        return tables
 
     def load_bronze(self, resource: Resource, load_time: Column | None = None) -> Table:
         """Append the files that landed since the last load."""
@@ -95,6 +114,9 @@ class Warehouse:
             resource.name,
             self.file_metrics() if self.measure_files else None,
         )
+        if self.measure_files:
+            empty_files = self.landing.empty_files(resource.name)
+            record_empty_files(empty_files, resource.name, self.file_metrics())
         return bronze
 
     def import_bronze(self, resource: Resource, rows: DataFrame, name: str) -> Table:
@@ -106,21 +128,56 @@ class Warehouse:
         (bronze.folder / f"_IMPORTED_{name}").once(lambda: bronze.overwrite(widened))
         return bronze
 
-    def merge_silver(self, resource: Resource) -> Table:
+    def merge_silver(self, resource: Resource) -> SwitchedTable:
         """Merge the bronze rows appended since the last merge into the history."""
-        return keep_history(self.database, resource, self.bronze_stream(resource))
-
-    def publish(self, mart: Mart, as_of: date | None = None) -> Table:
-        """Rebuild a gold table from current silver rows, if they or the day have changed."""
+        bronze = self.bronze(resource)
+        loads = bronze.partitions()
+        history = keep_history(self.database, resource, bronze.read_stream(self._stream_options))
+        for load in set(loads).difference(self._merged_loads(resource)):
+            (self.database.root / f"merged/{resource.name}/{quote(load, safe='')}").write_text("")
+        return history
+
+    def publish(
+        self,
+        mart: Mart,
+        as_of: date | None = None,
+        force: bool = False,
+        source: "Warehouse | None" = None,
+    ) -> SwitchedTable:
+        """Rebuild a gold table from current silver rows, if they or the day have changed.
+
+        Nothing but silver is read, by default this warehouse's own. Readers keep the old mart until
+        the new one is complete, and for good if this fails.
+        """
         day = (as_of or datetime.now(UTC).date()) if mart.dated else None
-        sources = [self.silver(resource) for resource in mart.sources]
-        rows = mart.rows([current_rows(silver.read()) for silver in sources], day)
-        gold = self.database.table(mart.name, rows.schema, mart.comment, "gold")
-        # The receipt lies among the table's files, so the next overwrite takes it away with them.
-        inputs = fingerprint(day, rows.dtypes, *(silver.last_write() for silver in sources))
-        (gold.folder / f"_BUILT_FROM_{inputs}").once(lambda: gold.overwrite(rows))
+        sources = [(source or self).silver(resource) for resource in mart.sources]
+        rows = mart.rows([open_rows(silver) for silver in sources], day)
+        gold = self.database.switched_table(mart.name, rows.schema, mart.comment, "gold")
+        inputs = fingerprint(day, rows.dtypes, *(silver.content().token for silver in sources))
+        if force or gold.content().note != inputs:
+            gold.replace(rows, inputs)
         return gold
 
+    def publish_marts(self, as_of: date | None = None) -> dict[str, SwitchedTable]:
+        """Publish all three marts from stored silver, and return them by name."""
+        published = side_by_side(self.spark, partial(self.publish, as_of=as_of), MARTS)
+        return {mart.name: table for mart, table in zip(MARTS, published, strict=True)}
+
+    def remap(self, mapping: Sequence[Fallback], as_of: date | None = None) -> None:
+        """Rebuild from bronze the histories that ``mapping`` names, and publish their marts again.
+
+        It takes the place of those resources' earlier mappings, and later refreshes go on with it.
+        """
+        resources = [resource.with_fallbacks(mapping) for resource in RESOURCES]
+        remapped = {resource.name: resource for resource in resources if resource.fallbacks}
+
+        def rebuild(resource: Resource) -> None:
+            rebuild_history(self.database, resource, self.bronze(resource).read())
+
+        side_by_side(self.spark, rebuild, list(remapped.values()))
+        stale = [mart for mart in MARTS if any(source.name in remapped for source in mart.sources)]
+        side_by_side(self.spark, partial(self.publish, as_of=as_of), stale)
+
     def bronze(self, resource: Resource) -> Table:
         """A resource's deliveries. Opening the table for the first time freezes its schema."""
         return self.database.table(
@@ -135,14 +192,18 @@ class Warehouse:
         """A resource's deliveries as a stream, for live tables to follow."""
         return self.bronze(resource).read_stream(self._stream_options)
 
-    def silver(self, resource: Resource) -> Table:
+    def silver(self, resource: Resource) -> SwitchedTable:
         """A resource's history."""
         return history_table(self.database, resource)
 
     def current(self, resource: Resource, at: datetime | None = None) -> DataFrame:
         """Every record's latest version, or the one valid ``at`` an instant, for reports to use."""
-        history = self.silver(resource).read()
-        return current_rows(history) if at is None else valid_at(history, at)
+        history = self.silver(resource)
+        return open_rows(history) if at is None else valid_at(history.read(), at)
+
+    def events(self) -> DataFrame:
+        """What every refresh loaded, rescued, dropped, deduplicated and published in each table."""
+        return refresh_log.event_log(self.database)
 
     def file_metrics(self) -> Table:
         """The figures that ``measure_files`` records."""
@@ -168,6 +229,9 @@ class Warehouse:
             stored.create_atomically(schema.json())
         return StructType.fromJson(json.loads(stored.read_text()))
 
+    def _merged_loads(self, resource: Resource) -> list[str]:
+        return [unquote(name) for name in (self.database.root / f"merged/{resource.name}").names()]
+
     def _schema_file(self, resource_type: str) -> Location:
         return self.database.root / f"schemas/{quote(resource_type, safe='')}.json"
 

@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from wardhouse.plans.audit import AUDIT_SCHEMA, audit_rows
 from wardhouse.resources import RESOURCE_TYPES
-from wardhouse.scratch import materialize
-from wardhouse.sources.paging import CHAIN, LOOKBACK_DAYS, MAX_PAGES, PagedApi, fetch_plan
-from wardhouse.sources.tables import Database, Table
+from wardhouse.scratch import materialize_result, scratch_scope
+from wardhouse.sources.paging import LOOKBACK_DAYS, PagedApi, fetch_plan, unfinished_chains
+from wardhouse.sources.tables import Database, StoredTable, Table
 from wardhouse.warehouse import Warehouse
 
 _FAILURE_SCHEMA = (
@@ -23,13 +23,16 @@ _FAILURE_SCHEMA = (
 
 @dataclass(frozen=True)
 class FetchRun:
-    """What one run asks for. ``run_date`` defaults to the UTC day on which it ``started``."""
+    """What one run asks for. ``run_date`` defaults to the UTC day on which it ``started``.
+
+    Chains are followed to their ends unless ``max_pages`` caps them.
+    """
 
     started: datetime = field(default_factory=lambda: datetime.now(UTC))
     run_date: date | None = None
     resource_types: Sequence[str] = RESOURCE_TYPES
     lookback_days: int = LOOKBACK_DAYS
-    max_pages: int = MAX_PAGES
+    max_pages: int | None = None
     catalog: str = "clinical_catalog"
 
     @property
@@ -48,10 +51,11 @@ def run_day(
     endpoints: DataFrame,
     run: FetchRun,
     load_time: Column | None = None,
-) -> dict[str, Table]:
+) -> dict[str, StoredTable]:
     """Fetch, and only then refresh every layer. Returns the refreshed tables by name."""
-    ingest(warehouse, api, run.plan(endpoints), run)
-    return warehouse.refresh(run.day, load_time)
+    with scratch_scope():
+        ingest(warehouse, api, run.plan(endpoints), run)
+        return warehouse.refresh(run.day, load_time)
 
 
 def ingest(warehouse: Warehouse, api: PagedApi, plan: DataFrame, run: FetchRun) -> DataFrame:
@@ -67,12 +71,13 @@ def ingest(warehouse: Warehouse, api: PagedApi, plan: DataFrame, run: FetchRun)
 def land_chains(warehouse: Warehouse, api: PagedApi, plan: DataFrame, run: FetchRun) -> DataFrame:
     """Fetch the chains of ``plan``, land their pages and record failures. Returns all requests.
 
-    A failed request ends its own chain only, and the pages before it still land.
+    A failed request ends its own chain only, and the pages before it still land. A chain that the
+    cap stops is recorded like a failed one.
     """
-    pages = materialize(api.fetch(plan, run.max_pages), "pages")
+    pages = materialize_result(lambda: api.fetch(plan, run.max_pages), "pages")
     warehouse.landing.land(pages, run.resource_types)
-    failed = pages.where("error IS NOT NULL").select(*CHAIN, "page_no", "url", "error")
-    failed_chains(warehouse.database).append(failed.withColumn("run_timestamp", F.lit(run.started)))
+    stopped = unfinished_chains(pages).withColumn("run_timestamp", F.lit(run.started))
+    failed_chains(warehouse.database).append(stopped)
     return pages
 
 
@@ -91,8 +96,8 @@ def audit_log(database: Database, earlier: DataFrame | None = None) -> Table:
 
 
 def failed_chains(database: Database) -> Table:
-    """Where and why chains failed, over all runs."""
+    """Where and why chains failed or were capped, over all runs."""
     schema = StructType.fromDDL(_FAILURE_SCHEMA)
     return database.table(
-        "failed_chains", schema, "The request that ended each failed chain", "ops"
+        "failed_chains", schema, "Where each failed or capped chain would go on", "ops"
     )
