@@ -57,9 +57,9 @@ def build_index(
     are found among all rows by brute force. If ``MAX_PROBES`` per table do not reach ``recall``,
     the buckets are made coarser until they do.
 
-    Rows with a null id, and vectors that are null, zero or hold a null or non-finite component, take
-    no part. An id counts once, with its least vector; shorter vectors are padded with zeros; other
-    columns are ignored. An empty table gives an empty index.
+    Rows with a null id, and vectors that are null, zero or hold a null or non-finite component,
+    take no part. An id counts once, with its least vector; shorter vectors are padded with zeros;
+    other columns are ignored. An empty table gives an empty index.
     """
     vectors = materialize(_searchable(vectors), "vectors")
     count, longest = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
@@ -82,7 +82,9 @@ def build_index(
     return HashIndex(entries, family, k, probes, measured)
 
 
-def nearest_neighbours(index: HashIndex, queries: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+def nearest_neighbours(
+    index: HashIndex, queries: DataFrame, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """For each query, the ``k`` nearest other vectors found; all of them if there are fewer.
 
     Gives ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``, the

@@ -50,7 +50,9 @@ _NON_ASCII = re.compile(r"[^\x00-\x7f]")
 _NUMBER_TOKEN = re.compile(rf"plus|\+|{_NUMBER}")
 _NUMBER_RUN = re.compile(rf"(?<![a-z])(?:plus|\+|{_NUMBER})(?:{_NUMBER_GAP}{_NUMBER}){{2,}}+")
 _SPOKEN_GAP = re.compile("(?:[ ,-]|dash)+")
-_SPACED_AT = re.compile(rf" (?:{_AT}|@) (?=([a-z0-9-]{{1,63}}+(?:{_ANY_DOT}[a-z0-9-]{{1,63}}+){{1,8}}))")
+_SPACED_AT = re.compile(
+    rf" (?:{_AT}|@) (?=([a-z0-9-]{{1,63}}+(?:{_ANY_DOT}[a-z0-9-]{{1,63}}+){{1,8}}))"
+)
 _BRACKETED_MARK = re.compile(rf"{_OPEN}(?:({_AT}|@)|{_DOT}|\.){_CLOSE} {{0,3}}")
 _SPACED_DOT = re.compile(rf" (?:{_DOT}|\.) (?=[a-z0-9])")
 _ESCAPED_MARK = re.compile("&#0?64;|&#x40;|&commat;|%40|(&#0?46;|&#x2e;|&period;)")
@@ -103,7 +105,7 @@ class Deobfuscated:
 
 
 def fold_homoglyphs(text: str) -> Rewrite:
-    """Turn lookalike, accented, wide and foreign-digit characters into ASCII; drop invisible ones."""
+    """Turn lookalikes, accents and foreign digits into ASCII, and drop invisible characters."""
     uneven = {}
     if not text.isascii():
         for character in set(_NON_ASCII.findall(text)):

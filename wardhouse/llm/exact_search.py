@@ -36,8 +36,8 @@ def top_inner_products(
     """For each query, the ``k`` other vectors with the highest inner product; all if fewer.
 
     Both tables have ``vec_id`` and ``embedding``. A component ``x`` counts as ``floor(scale * x)``,
-    which makes scores exact integers. Gives ``query_id``, ``rank`` (from 1, ties to the smaller id),
-    ``vec_id`` and ``score``.
+    which makes scores exact integers. Gives ``query_id``, ``rank`` (from 1, ties to the smaller
+    id), ``vec_id`` and ``score``.
 
     Rows with a null id or vector, or a null or non-finite component, take no part. An id counts
     once, with its least vector; shorter vectors are padded with zeros; other columns are ignored.
@@ -47,7 +47,10 @@ def top_inner_products(
     vectors = materialize(usable_vectors(vectors), "vectors")
     queries = materialize(usable_vectors(queries), "queries")
     shard_count = parts_needed(vectors, shard_rows)
-    shards, blocks = ("shard", F.lit(shard_count)), ("block", F.lit(parts_needed(queries, block_rows)))
+    shards, blocks = ("shard", F.lit(shard_count)), (
+        "block",
+        F.lit(parts_needed(queries, block_rows)),
+    )
     is_first = F.col("shard") == F.col("block") % shard_count
 
     def search(asking: DataFrame, first: bool) -> DataFrame:

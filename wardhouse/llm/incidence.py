@@ -31,7 +31,7 @@ _LOW_BITS = (1 << 32) - 1
 def shared_columns(
     texts: DataFrame, width: int, documents: int, entries: int, stripe_entries: int
 ) -> DataFrame:
-    """How many ``columns`` each ``set_key`` has that others hold too, by ``holders`` and ``anchor``.
+    """How many ``columns`` each ``set_key`` shares with others, by ``holders`` and ``anchor``.
 
     A column's anchor is the least key among its holders. ``documents`` and ``entries`` are the
     numbers of texts and of their shingles.
@@ -155,5 +155,7 @@ def _count_holders(stripe: pa.Table, crowded: np.ndarray) -> pa.Table:
             "anchor": np.repeat(anchors, sizes),
         }
     )
-    counted = entries.group_by(entries.column_names, use_threads=False).aggregate([([], "count_all")])
+    counted = entries.group_by(
+        entries.column_names, use_threads=False
+    ).aggregate([([], "count_all")])
     return counted.rename_columns({"count_all": "columns"})

@@ -101,7 +101,9 @@ def _parts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     counts = -(-sizes // PART_BYTES)
     within = ranges(np.zeros(len(sizes), int), counts) * PART_BYTES
     starts = np.repeat(bounds_of(sizes)[:-1], counts) + within
-    return data, starts, np.minimum(np.repeat(sizes, counts) - within, PART_BYTES), bounds_of(counts)
+    return data, starts, np.minimum(
+        np.repeat(sizes, counts) - within, PART_BYTES
+    ), bounds_of(counts)
 
 
 def _blocks(parts: int, columns: int) -> Iterator[slice]:

@@ -26,8 +26,8 @@ class Marginal:
     """The wanted token shares of one column's levels.
 
     Levels in ``shares`` get theirs. The others divide the rest in proportion to their tokens to the
-    power ``exponent``: 1 keeps their mix and 0 makes them equal. The shares of the levels that occur
-    are then scaled to add up to 1. Null is the level ``""``.
+    power ``exponent``: 1 keeps their mix and 0 makes them equal. The shares of the levels that
+    occur are then scaled to add up to 1. Null is the level ``""``.
     """
 
     column: str
@@ -37,7 +37,7 @@ class Marginal:
 
 @dataclass(frozen=True)
 class Mix:
-    """Each cell's ``probability``; ``gap`` is the worst miss of a target, as a share of the budget."""
+    """Each cell's ``probability``; ``gap`` is the worst miss of a target over the budget."""
 
     marginals: Sequence[Marginal]
     cells: DataFrame
@@ -55,14 +55,16 @@ def calibrate_mix(
     """Rake the ``tokens`` of all documents so that a sample of ``token_share`` meets the marginals.
 
     No document is repeated, so a level that is too small for its target is taken whole and the miss
-    shows in ``gap``. Raking ends when the gap is within ``tolerance`` or has stopped shrinking. Null
-    or negative token counts are 0, repeated rows all count, and an empty table gives no cells.
+    shows in ``gap``. Raking ends when the gap is within ``tolerance`` or has stopped shrinking.
+    Null or negative token counts are 0, repeated rows all count, and an empty table gives no cells.
     """
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be above 0 and at most 1")
     levels = _levels(marginals)
     tokens = F.sum(F.greatest("tokens", F.lit(0))).cast("double").alias("tokens")
-    cells = materialize(docs.groupBy(*(c.alias(name) for name, c in levels.items())).agg(tokens), "cells")
+    cells = materialize(
+        docs.groupBy(*(c.alias(name) for name, c in levels.items())).agg(tokens), "cells"
+    )
     count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
     rake = _Rake(list(levels), token_share * (total or 1), is_small=count <= few_cells)
     cells, gap = rake.with_targets(cells, marginals).withColumn("weight", F.lit(token_share)), 1.0
@@ -84,7 +86,9 @@ def draw_mix(docs: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
     levels = _levels(mix.marginals)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) / (1 << 52)
     rows = docs.drop("probability", "sampled").select(
-        F.struct("*").alias("doc"), draw.alias("draw"), *(c.alias(name) for name, c in levels.items())
+        F.struct("*").alias("doc"),
+        draw.alias("draw"),
+        *(c.alias(name) for name, c in levels.items()),
     )
     probability = F.coalesce("probability", F.lit(0.0))
     return rows.join(mix.cells, list(levels), "left").select(
@@ -126,7 +130,9 @@ class _Rake:
             fixed, free = claims[level]
             rest = max(0.0, 1 - all_fixed) if all_free else 0.0
             share = F.coalesce(fixed, free * (rest / (all_free or 1)), F.lit(0.0))
-            cells = cells.withColumn(f"{level}_target", share * self.budget / (all_fixed + rest or 1))
+            cells = cells.withColumn(
+                f"{level}_target", share * self.budget / (all_fixed + rest or 1)
+            )
         return cells
 
     def sweeps(self, cells: DataFrame, count: int) -> DataFrame:
@@ -144,7 +150,9 @@ class _Rake:
     def gap(self, cells: DataFrame) -> float:
         cells, misses = self._laid_out(cells), [F.lit(0.0)]
         for level in self.levels:
-            cells = self._with_sum(cells, level, F.col("tokens") * _probability(), f"{level}_expected")
+            cells = self._with_sum(
+                cells, level, F.col("tokens") * _probability(), f"{level}_expected"
+            )
             misses.append(F.abs(F.col(f"{level}_expected") - F.col(f"{level}_target")))
         return (cells.agg(F.max(F.greatest(*misses))).first()[0] or 0.0) / self.budget
 

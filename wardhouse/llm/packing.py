@@ -54,7 +54,7 @@ def pack_documents(
 def pack_pieces(
     pieces: DataFrame, capacity: int, shards: int, steps_per_piece: int = STEPS_PER_PIECE
 ) -> DataFrame:
-    """Add or replace ``sequence_id`` and ``offset`` in rows of ``doc_id``, ``piece`` and ``length``.
+    """Set ``sequence_id`` and ``offset`` in rows of ``doc_id``, ``piece`` and ``length``.
 
     Offsets run without gaps from 0. Pieces of equal length take their places in order of
     ``doc_id`` and ``piece``. ``steps_per_piece`` limits the search for a packing that beats best
@@ -88,7 +88,9 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _place(lengths: list[int], capacity: int, steps_per_piece: int) -> tuple[np.ndarray, np.ndarray]:
+def _place(
+    lengths: list[int], capacity: int, steps_per_piece: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each piece and its offset there."""
     waiting = defaultdict(list)
     for row in reversed(range(len(lengths))):

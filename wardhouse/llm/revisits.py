@@ -46,17 +46,29 @@ def resolve_revisits(
     * ``unverified``: the original lacks the validators that the capture names.
     * ``no_original``: there is no such response, or the capture has no readable URL or time.
 
-    Of responses at one time, that with the greatest id counts. A repeated response counts once and a
-    repeated capture gives repeated rows. Other columns are ignored; an empty table gives none.
+    Of responses at one time, that with the greatest id counts. A repeated response counts once and
+    a repeated capture gives repeated rows. Other columns are ignored; an empty table gives none.
     """
     is_response, status = F.col("warc_type") == "response", F.col("status")
-    is_full = F.coalesce(is_response & status.isin(*_FULL_STATUSES) & F.col("is_whole"), F.lit(False))
-    is_revisit = (F.col("warc_type") == "revisit") & F.col("profile").endswith("/server-not-modified")
+    is_full = F.coalesce(
+        is_response & status.isin(*_FULL_STATUSES) & F.col("is_whole"), F.lit(False)
+    )
+    is_revisit = (
+        F.col("warc_type") == "revisit"
+    ) & F.col("profile").endswith("/server-not-modified")
     described = records.where(is_full | is_revisit | (is_response & (status == 304))).select(
         F.monotonically_increasing_id().alias("row"),
         is_full.alias("is_full"),
         canonical_url(F.col("target_uri")).alias("url"),
-        *("record_id", "target_uri", "captured_at", "payload_digest", "status", "headers", "payload"),
+        *(
+            "record_id",
+            "target_uri",
+            "captured_at",
+            "payload_digest",
+            "status",
+            "headers",
+            "payload",
+        ),
     )
     # Stored once, rows keep their numbers, and the as-of join can leave the payloads on disk.
     captures = materialize(described, "captures", compression="zstd")
@@ -170,6 +182,7 @@ def _renewed_headers(headers: Column, permitted: Sequence[str]) -> Column:
 
 def _kept_headers() -> Column:
     kept = F.filter(
-        "original.headers", lambda header: ~F.array_contains("renewed_names", F.lower(header["name"]))
+        "original.headers",
+        lambda header: ~F.array_contains("renewed_names", F.lower(header["name"])),
     )
     return F.coalesce(kept, F.array())

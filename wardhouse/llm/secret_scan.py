@@ -141,7 +141,9 @@ def _find(kind: str, start: Column, end: Column, entropy: Column) -> Column:
 
 def _rule_finds(text: Column, rule: Rule) -> Column:
     def is_long_enough(match: Column) -> Column:
-        part = F.regexp_extract(match.value, rule.pattern, rule.group) if rule.group else match.value
+        part = F.regexp_extract(
+            match.value, rule.pattern, rule.group
+        ) if rule.group else match.value
         return F.length(part) >= rule.min_length
 
     matches = F.filter(regexp_spans(text, rule.pattern), is_long_enough)

@@ -42,7 +42,7 @@ def fingerprint(shingles: np.ndarray) -> np.ndarray:
 
 
 def shingled(text: Column, width: int, with_shingles: bool = False) -> Column:
-    """A text's ``n_shingles``, its fingerprint as ``set_key`` and ``set_check``, and ``shingles``."""
+    """A text's ``n_shingles``, fingerprint (``set_key``, ``set_check``) and ``shingles``."""
 
     @F.arrow_udf(_SUMMARY + (", shingles array<long>" if with_shingles else ""))
     def describe(texts: pa.Array) -> pa.Array:

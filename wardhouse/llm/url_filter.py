@@ -60,8 +60,8 @@ def filter_urls(
     """Judge the ``url`` of every row.
 
     Adds or replaces ``host``, ``path``, ``rule`` (the longest that fits, the first listed of equal
-    ones, else null), ``verdict`` (the rule's, else the classifier's), ``host_words``, ``path_words``
-    and ``block_probability``.
+    ones, else null), ``verdict`` (the rule's, else the classifier's), ``host_words``,
+    ``path_words`` and ``block_probability``.
 
     The classifier learns from ``labelled`` (``url`` and ``blocked``). Without labels it is
     bootstrapped from ``pages``: hosts with one of the ``abuse_words`` are its examples of blocking,
@@ -73,7 +73,9 @@ def filter_urls(
     """
     shapes = _segmented_shapes(pages, lexicon)
     if labelled is None:
-        examples = shapes.withColumn("blocked", F.arrays_overlap("host_words", F.lit(list(abuse_words))))
+        examples = shapes.withColumn(
+            "blocked", F.arrays_overlap("host_words", F.lit(list(abuse_words)))
+        )
     else:
         labels = labelled.select(_shape(_names()).alias("shape"), "blocked").dropna().distinct()
         examples = _segmented_shapes(labelled, lexicon).join(labels, "shape")
@@ -132,11 +134,15 @@ def _segmented_shapes(urls: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
     def words_of(part: int) -> Column:
-        own = F.when((F.col("part") == part) & F.col("name").isNotNull(), F.struct("place", "words"))
+        own = F.when(
+            (F.col("part") == part) & F.col("name").isNotNull(), F.struct("place", "words")
+        )
         return F.flatten(F.sort_array(F.collect_list(own))["words"])
 
     segmented = lookup(names, segment_names(names.dropna(), lexicon), ["name"])
-    shapes = segmented.groupBy("shape").agg(words_of(0).alias("host_words"), words_of(1).alias("path_words"))
+    shapes = segmented.groupBy("shape").agg(
+        words_of(0).alias("host_words"), words_of(1).alias("path_words")
+    )
     return materialize(shapes, "url-shapes")
 
 
@@ -167,7 +173,9 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     fitting = [
         F.when(
             F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]

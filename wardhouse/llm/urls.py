@@ -35,7 +35,8 @@ def canonical_url(url: Column) -> Column:
     origin = F.lower(F.concat(F.nullif(scheme, F.lit("")), F.lit("://"), host))
     origin = F.regexp_replace(origin, r"^(http://.*):80$|^(https://.*):443$", "$1$2")
     parameters = F.filter(
-        F.split(_plain_escapes(query), "&"), lambda one: (one != "") & ~one.rlike(TRACKING_PARAMETERS)
+        F.split(_plain_escapes(query), "&"),
+        lambda one: (one != "") & ~one.rlike(TRACKING_PARAMETERS),
     )
     location = F.concat_ws(
         "?",

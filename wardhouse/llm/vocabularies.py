@@ -23,7 +23,7 @@ def byte_pieces(name: str = MULTILINGUAL_PIECES) -> list[bytes]:
 
 
 def whole_words(name: str = WORD_TOKENIZER) -> list[str]:
-    """The word-final entries of a BPE vocabulary that are plain letters, the most frequent first."""
+    """The word-final entries of a BPE vocabulary that are plain letters, most frequent first."""
     model = json.loads(read_vocabulary(name))["model"]
     word = re.compile("([a-z]{2,})" + re.escape(model["end_of_word_suffix"]))
     entries = sorted(model["vocab"], key=model["vocab"].get)

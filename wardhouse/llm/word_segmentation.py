@@ -24,12 +24,16 @@ _WORD = r"(?<![\p{L}.])\p{L}++(?!\.\p{L})"
 
 
 def build_lexicon(texts: DataFrame, ranked_words: Sequence[str] = ()) -> DataFrame:
-    """The ``log_p`` of every ``word`` in any ``text``, mixed with Zipf's law over ``ranked_words``."""
-    words = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).alias("word"))
+    """Each ``word`` and its ``log_p``: counts in ``text``, and Zipf's law on ``ranked_words``."""
+    words = texts.select(
+        F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).alias("word")
+    )
     counts = materialize(words.groupBy("word").count(), "word-counts")
     total = counts.agg(F.sum("count")).first()[0] or 1
     zipf = 1 / (np.arange(len(ranked_words)) + 10)
-    prior = pa.table({"word": pa.array(ranked_words, pa.string()), "p": PRIOR_SHARE * zipf / zipf.sum()})
+    prior = pa.table(
+        {"word": pa.array(ranked_words, pa.string()), "p": PRIOR_SHARE * zipf / zipf.sum()}
+    )
     return (
         counts.select("word", (F.col("count") * ((1 - PRIOR_SHARE) / total)).alias("p"))
         .union(texts.sparkSession.createDataFrame(prior))
@@ -44,9 +48,13 @@ def segment_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
     @F.arrow_udf("array<string>")
     def words(some_names: pa.Array, known_words: pa.Array) -> pa.Array:
         pairs = zip(some_names.to_pylist(), known_words.to_pylist())
-        return pa.array([viterbi(name, dict(known)) for name, known in pairs], pa.list_(pa.string()))
+        return pa.array(
+            [viterbi(name, dict(known)) for name, known in pairs], pa.list_(pa.string())
+        )
 
-    parts = names.select("name").distinct().withColumn("word", F.explode(_substrings(F.col("name"))))
+    parts = names.select("name").distinct().withColumn(
+        "word", F.explode(_substrings(F.col("name")))
+    )
     known = F.collect_list(F.when(F.col("log_p").isNotNull(), F.struct("word", "log_p")))
     return (
         lookup(parts, lexicon, ["word"])
@@ -63,7 +71,9 @@ def viterbi(name: str, log_p: Mapping[str, float]) -> list[str]:
         options = []
         for length in range(1, end + 1):
             unknown = _UNKNOWN_WORD + length * _UNKNOWN_LETTER
-            options.append((best[end - length][0] + log_p.get(name[end - length : end], unknown), length))
+            options.append(
+                (best[end - length][0] + log_p.get(name[end - length : end], unknown), length)
+            )
         best.append(max(options))
     words, end = [], len(name)
     while end:
@@ -77,4 +87,6 @@ def _substrings(name: Column) -> Column:
         lengths = F.sequence(F.lit(1), F.least(F.length(name) - start + 1, F.lit(LONGEST_WORD)))
         return F.transform(lengths, lambda length: F.substring(name, start, length))
 
-    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.length(name)), starting_at)))
+    return F.array_distinct(
+        F.flatten(F.transform(F.sequence(F.lit(1), F.length(name)), starting_at))
+    )
