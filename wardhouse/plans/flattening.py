@@ -125,13 +125,14 @@ def recover_rescued_values(observations: DataFrame) -> DataFrame:
 def remapped_values(resource: Resource, old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per version and column with a fallback in which two histories differ."""
     names = dict.fromkeys(fallback.column for fallback in resource.fallbacks)
+    version, before = resource.versioning.version, F.col("before")
     pairs = [
-        F.struct(named(column_name=F.lit(name), old_value=old[name], new_value=new[name]))
+        F.struct(named(column_name=F.lit(name), old_value=before[name], new_value=F.col(name)))
         for name in names
     ]
     return (
-        new.join(old, resource.versioning.version)
-        .select(F.col(resource.key).alias("id"), new[START], new[END], F.inline(F.array(pairs)))
+        new.join(old.select(*version, F.struct(*names).alias("before")), version)
+        .select(F.col(resource.key).alias("id"), START, END, F.inline(F.array(pairs)))
         .where("old_value IS DISTINCT FROM new_value")
         .withColumn("resource_type", F.lit(resource.name))
         .select("resource_type", "id", START, "column_name", END, "old_value", "new_value")
