@@ -50,9 +50,8 @@ def test_probing_starts_at_the_own_bucket_and_can_reach_all():
 
 def test_clustered_vectors_need_few_probes(spark):
     chance = np.random.default_rng(2)
-    points = np.repeat(
-        chance.normal(size=(150, 24)), 20, axis=0
-    ) + chance.normal(5, 0.2, (3000, 24))
+    centres = np.repeat(chance.normal(size=(150, 24)), 20, axis=0)
+    points = centres + chance.normal(5, 0.2, centres.shape)
     table = embeddings(spark, enumerate(points.tolist()))
     index = build_index(table, bucket_rows=20)
     assert index.entries.count() == 3000

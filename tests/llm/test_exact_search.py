@@ -55,12 +55,10 @@ def test_odd_rows_and_clashing_columns(spark):
     usable = {0: [1.0, -0.5], 1: [0.0, 0.0], 2: [-0.0001], 3: [], 4: [0.5, 0.5, 9.0]}
     unusable = [(None, [1.0]), (5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [-math.inf])]
     repeats = [(0, [1.0, -0.5]), (4, [0.6])]
-    table = embeddings(
-        spark, [*usable.items(), *unusable, *repeats]
-    ).withColumn("floor", F.lit("x"))
-    assert sorted_rows(
-        top_inner_products(table, table, shard_rows=2)
-    ) == brute_force(usable, usable, 10)
+    table = embeddings(spark, [*usable.items(), *unusable, *repeats])
+    clashing = table.withColumn("floor", F.lit("x"))
+    found = top_inner_products(clashing, clashing, shard_rows=2)
+    assert sorted_rows(found) == brute_force(usable, usable, 10)
     assert top_inner_products(table.limit(0), table).count() == 0
     assert top_inner_products(table, table.limit(0)).count() == 0
 

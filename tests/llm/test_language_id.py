@@ -66,9 +66,8 @@ def test_a_long_text_is_judged_as_a_whole(spark, model):
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
-    docs = documents(
-        spark, [None, "", " 12 -- 3.4 \u0301", "the", "the"]
-    ).withColumn("score", F.lit("x"))
+    texts = [None, "", " 12 -- 3.4 \u0301", "the", "the"]
+    docs = documents(spark, texts).withColumn("score", F.lit("x"))
     rows = identify_languages(docs, model).select("lang_pred", "score").collect()
     assert rows[:3] == [("und", 0.0)] * 3
     assert rows[3] == rows[4] and rows[3].lang_pred == "en"

@@ -43,9 +43,8 @@ def test_the_sample_meets_the_marginals_although_one_source_is_a_third(spark):
     sample = drawn.where("sampled").toPandas()
     total = sample.tokens.sum()
     assert total == pytest.approx(0.3 * 49 * 60_000, rel=0.02)
-    assert list(
-        sample.groupby("source").tokens.sum() / total
-    ) == pytest.approx([1 / 8] * 8, abs=0.01)
+    by_source = sample.groupby("source").tokens.sum() / total
+    assert list(by_source) == pytest.approx([1 / 8] * 8, abs=0.01)
     assert list(sample.groupby("lang").tokens.sum() / total) == pytest.approx([0.3, 0.7], abs=0.01)
     assert sample[sample.topic == "rare"].tokens.sum() / total == pytest.approx(0.24, abs=0.01)
     again = draw_mix(docs.repartition(7), mix).where("sampled").toPandas()

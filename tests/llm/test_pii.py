@@ -14,6 +14,8 @@ from wardhouse.llm.deobfuscation import Deobfuscated
 from wardhouse.llm.pii import KINDS, find_pii, pii_spans, redact_pii
 from wardhouse.llm.queries import personal_data_findings
 
+REWRITTEN = ["one ", " at ", "[dot]", " dot ", "%40", "ﬃ", "\u200b"]
+
 
 def digits_of(text):
     return [int(digit) for digit in re.findall("[0-9]", text)]
@@ -103,13 +105,7 @@ def test_ordinary_prose_is_left_alone(text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(
-    st.lists(
-        st.sampled_from(
-            ["one ", " at ", "[dot]", " dot ", "%40", "ﬃ", "\u200b"]
-        ) | st.text(max_size=3)
-    )
-)
+@given(st.lists(st.sampled_from(REWRITTEN) | st.text(max_size=3)))
 def test_every_normalised_character_comes_from_the_source_in_order(parts):
     source = "".join(parts)
     plain = Deobfuscated(source)

@@ -26,9 +26,8 @@ def pack_bins(sizes: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
     The result is optimal if the search ends within ``max_steps``. Otherwise it is the best complete
     packing seen, which is never worse than best-fit decreasing.
     """
-    best, bound, total = best_fit_decreasing(
-        sizes, capacity
-    ), lower_bound(sizes, capacity), sum(sizes)
+    best, bound = best_fit_decreasing(sizes, capacity), lower_bound(sizes, capacity)
+    total = sum(sizes)
     search, path, choices, wasted = _Search(sizes, capacity, max_steps), [], [], 0
 
     def allowance() -> int:

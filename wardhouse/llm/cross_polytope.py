@@ -51,9 +51,8 @@ class CrossPolytopeHash:
             rotated = pseudo_rotations(units, signs)[..., :axes]
             along, vertices = _largest(np.concatenate([rotated, -rotated], axis=2), probes)
             joined = (buckets[..., None] * 2 * axes + vertices[..., None, :]).reshape(shape)
-            promise, kept = _largest(
-                (promise[..., None] + along[..., None, :]).reshape(shape), probes
-            )
+            sums = (promise[..., None] + along[..., None, :]).reshape(shape)
+            promise, kept = _largest(sums, probes)
             buckets = np.take_along_axis(joined, kept, axis=2)
         return buckets
 

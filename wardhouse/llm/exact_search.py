@@ -46,11 +46,8 @@ def top_inner_products(
     """
     vectors = materialize(usable_vectors(vectors), "vectors")
     queries = materialize(usable_vectors(queries), "queries")
-    shard_count = parts_needed(vectors, shard_rows)
-    shards, blocks = ("shard", F.lit(shard_count)), (
-        "block",
-        F.lit(parts_needed(queries, block_rows)),
-    )
+    shard_count, block_count = parts_needed(vectors, shard_rows), parts_needed(queries, block_rows)
+    shards, blocks = ("shard", F.lit(shard_count)), ("block", F.lit(block_count))
     is_first = F.col("shard") == F.col("block") % shard_count
 
     def search(asking: DataFrame, first: bool) -> DataFrame:

@@ -155,7 +155,5 @@ def _count_holders(stripe: pa.Table, crowded: np.ndarray) -> pa.Table:
             "anchor": np.repeat(anchors, sizes),
         }
     )
-    counted = entries.group_by(
-        entries.column_names, use_threads=False
-    ).aggregate([([], "count_all")])
-    return counted.rename_columns({"count_all": "columns"})
+    alike = entries.group_by(entries.column_names, use_threads=False)
+    return alike.aggregate([([], "count_all")]).rename_columns({"count_all": "columns"})

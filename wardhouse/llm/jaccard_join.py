@@ -132,6 +132,7 @@ def _block_members(
 
 def _multiply(texts: DataFrame, members: DataFrame, min_percent: int, width: int) -> DataFrame:
     """Per tile and linked set: its ``doc_id``, and its ``root`` and ``links`` in the tile."""
+    earlier_blocks = F.filter("blocks.anchor", lambda other: other < F.col("anchor"))
     rows = (
         filter_by_ids(texts, members.select("doc_id"))
         .join(members, "doc_id")
@@ -143,23 +144,19 @@ def _multiply(texts: DataFrame, members: DataFrame, min_percent: int, width: int
             "copies",
             "set.shingles",
             "anchor",
-            F.filter(
-                "blocks.anchor", lambda other: other < F.col("anchor")
-            ).alias("earlier_blocks"),
+            earlier_blocks.alias("earlier_blocks"),
             F.pmod("set_key", "parts").cast("int").alias("part"),
             F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other_part"),
         )
-        .withColumns(
-            {"left": F.least("part", "other_part"), "right": F.greatest("part", "other_part")}
-        )
+        .withColumn("left", F.least("part", "other_part"))
+        .withColumn("right", F.greatest("part", "other_part"))
     )
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, min_percent)
 
-    return rows.groupBy("anchor", "left", "right").applyInArrow(
-        link, "doc_id long, root long, links long"
-    )
+    tiles = rows.groupBy("anchor", "left", "right")
+    return tiles.applyInArrow(link, "doc_id long, root long, links long")
 
 
 def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
@@ -170,9 +167,8 @@ def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     sizes = tile["shingles"].combine_chunks().value_lengths().to_numpy().astype(np.int64)
 
     overlaps = overlap_counts(tile["shingles"], is_left, is_right)
-    is_link = (100 + min_percent) * overlaps >= min_percent * (
-        sizes[is_left, None] + sizes[is_right]
-    )
+    size_sums = sizes[is_left, None] + sizes[is_right]
+    is_link = (100 + min_percent) * overlaps >= min_percent * size_sums
     # A pair that meets in several blocks counts in the first of them.
     is_link &= overlap_counts(tile["earlier_blocks"], is_left, is_right) == 0
     left, right = np.nonzero(np.triu(is_link, 1) if left_part == right_part else is_link)

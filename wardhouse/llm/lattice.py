@@ -1,6 +1,6 @@
 """All the ways to cut words into the pieces of a vocabulary, summed for many words at once."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -84,7 +84,9 @@ class PieceTrie:
                 rows, nodes = rows[going_on], nodes[going_on]
 
 
-def _forward(arcs, lengths: np.ndarray, probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _forward(
+    arcs: Iterable[Arcs], lengths: np.ndarray, probabilities: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The summed probability of every prefix of every part, and that of the whole parts."""
     forward = np.zeros((lengths.max() + 1, len(lengths), probabilities.shape[1]))
     forward[0] = 1
@@ -101,9 +103,8 @@ def _parts(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     counts = -(-sizes // PART_BYTES)
     within = ranges(np.zeros(len(sizes), int), counts) * PART_BYTES
     starts = np.repeat(bounds_of(sizes)[:-1], counts) + within
-    return data, starts, np.minimum(
-        np.repeat(sizes, counts) - within, PART_BYTES
-    ), bounds_of(counts)
+    lengths = np.minimum(np.repeat(sizes, counts) - within, PART_BYTES)
+    return data, starts, lengths, bounds_of(counts)
 
 
 def _blocks(parts: int, columns: int) -> Iterator[slice]:

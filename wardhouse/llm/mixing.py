@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.operators.joins import lookup
+from wardhouse.operators.rows import named
 from wardhouse.scratch import materialize
 
 # Up to this many cells are raked in one partition, which takes no shuffle; more are joined.
@@ -62,9 +63,7 @@ def calibrate_mix(
         raise ValueError("token_share must be above 0 and at most 1")
     levels = _levels(marginals)
     tokens = F.sum(F.greatest("tokens", F.lit(0))).cast("double").alias("tokens")
-    cells = materialize(
-        docs.groupBy(*(c.alias(name) for name, c in levels.items())).agg(tokens), "cells"
-    )
+    cells = materialize(docs.groupBy(named(**levels)).agg(tokens), "cells")
     count, total = cells.agg(F.count("*"), F.sum("tokens")).first()
     rake = _Rake(list(levels), token_share * (total or 1), is_small=count <= few_cells)
     cells, gap = rake.with_targets(cells, marginals).withColumn("weight", F.lit(token_share)), 1.0
@@ -85,11 +84,7 @@ def draw_mix(docs: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
     """
     levels = _levels(mix.marginals)
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) / (1 << 52)
-    rows = docs.drop("probability", "sampled").select(
-        F.struct("*").alias("doc"),
-        draw.alias("draw"),
-        *(c.alias(name) for name, c in levels.items()),
-    )
+    rows = docs.drop("probability", "sampled").select(named(doc=F.struct("*"), draw=draw, **levels))
     probability = F.coalesce("probability", F.lit(0.0))
     return rows.join(mix.cells, list(levels), "left").select(
         "doc.*", probability.alias("probability"), (F.col("draw") < probability).alias("sampled")
@@ -107,6 +102,10 @@ def _probability() -> Column:
     return F.least("weight", F.lit(1.0))
 
 
+def _expected_tokens() -> Column:
+    return F.col("tokens") * _probability()
+
+
 @dataclass(frozen=True)
 class _Rake:
     """Steps on the table of cells. Each cell carries the target of each of its levels."""
@@ -121,8 +120,8 @@ class _Rake:
         for level, marginal in zip(self.levels, marginals):
             cells = self._with_sum(cells, level, F.col("tokens"), f"{level}_tokens")
             size = F.col(f"{level}_tokens")
-            named = (F.when(F.col(level) == name, share) for name, share in marginal.shares.items())
-            fixed = F.coalesce(*named, F.lit(None).cast("double"))
+            given = (F.when(F.col(level) == name, share) for name, share in marginal.shares.items())
+            fixed = F.coalesce(*given, F.lit(None).cast("double"))
             claims[level] = fixed, F.when(fixed.isNull() & (size > 0), size**marginal.exponent)
             sums += [F.sum(claim * F.try_divide("tokens", size)) for claim in claims[level]]
         totals = [total or 0.0 for total in cells.agg(*sums).first()]
@@ -130,16 +129,15 @@ class _Rake:
             fixed, free = claims[level]
             rest = max(0.0, 1 - all_fixed) if all_free else 0.0
             share = F.coalesce(fixed, free * (rest / (all_free or 1)), F.lit(0.0))
-            cells = cells.withColumn(
-                f"{level}_target", share * self.budget / (all_fixed + rest or 1)
-            )
+            target = share * self.budget / (all_fixed + rest or 1)
+            cells = cells.withColumn(f"{level}_target", target)
         return cells
 
     def sweeps(self, cells: DataFrame, count: int) -> DataFrame:
         cells = self._laid_out(cells)
         for sweep in range(1, count + 1):
             for level in self.levels:
-                cells = self._with_sum(cells, level, F.col("tokens") * _probability(), "expected")
+                cells = self._with_sum(cells, level, _expected_tokens(), "expected")
                 factor = F.coalesce(F.try_divide(f"{level}_target", "expected"), F.lit(1.0))
                 weight = F.least(F.col("weight") * factor, F.lit(_MAX_WEIGHT))
                 cells = cells.withColumn("weight", weight).drop("expected")
@@ -150,9 +148,7 @@ class _Rake:
     def gap(self, cells: DataFrame) -> float:
         cells, misses = self._laid_out(cells), [F.lit(0.0)]
         for level in self.levels:
-            cells = self._with_sum(
-                cells, level, F.col("tokens") * _probability(), f"{level}_expected"
-            )
+            cells = self._with_sum(cells, level, _expected_tokens(), f"{level}_expected")
             misses.append(F.abs(F.col(f"{level}_expected") - F.col(f"{level}_target")))
         return (cells.agg(F.max(F.greatest(*misses))).first()[0] or 0.0) / self.budget
 

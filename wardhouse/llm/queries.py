@@ -1,5 +1,7 @@
 """The operators as jobs over a folder of Parquet tables, with their production settings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,7 +99,7 @@ def _query_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id") % 100 == 0)
 
 
-def _span_report(docs: DataFrame, base: Column, spans: Column, kinds) -> DataFrame:
+def _span_report(docs: DataFrame, base: Column, spans: Column, kinds: Sequence[str]) -> DataFrame:
     return docs.select("doc_id", base.alias("base"), spans.alias("spans")).select(
         "doc_id",
         *(count_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in kinds),

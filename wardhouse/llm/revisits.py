@@ -49,32 +49,21 @@ def resolve_revisits(
     Of responses at one time, that with the greatest id counts. A repeated response counts once and
     a repeated capture gives repeated rows. Other columns are ignored; an empty table gives none.
     """
-    is_response, status = F.col("warc_type") == "response", F.col("status")
-    is_full = F.coalesce(
-        is_response & status.isin(*_FULL_STATUSES) & F.col("is_whole"), F.lit(False)
-    )
-    is_revisit = (
-        F.col("warc_type") == "revisit"
-    ) & F.col("profile").endswith("/server-not-modified")
-    described = records.where(is_full | is_revisit | (is_response & (status == 304))).select(
+    kind, status = F.col("warc_type"), F.col("status")
+    is_full = (kind == "response") & status.isin(*_FULL_STATUSES) & F.col("is_whole")
+    is_revisit = (kind == "revisit") & F.col("profile").endswith("/server-not-modified")
+    content = ["record_id", "captured_at", "payload_digest", "status", "headers", "payload"]
+    described = records.where(is_full | is_revisit | (kind == "response") & (status == 304)).select(
         F.monotonically_increasing_id().alias("row"),
-        is_full.alias("is_full"),
+        is_full.eqNullSafe(True).alias("is_full"),
         canonical_url(F.col("target_uri")).alias("url"),
-        *(
-            "record_id",
-            "target_uri",
-            "captured_at",
-            "payload_digest",
-            "status",
-            "headers",
-            "payload",
-        ),
+        "target_uri",
+        *content,
     )
     # Stored once, rows keep their numbers, and the as-of join can leave the payloads on disk.
     captures = materialize(described, "captures", compression="zstd")
-    stored = F.struct("record_id", "captured_at", "payload_digest", "status", "headers", "payload")
     originals = captures.where("is_full").select(
-        F.col("row").alias("original_row"), stored.alias("original")
+        F.col("row").alias("original_row"), F.struct(*content).alias("original")
     )
     paired = lookup(_with_original_row(captures), originals, ["original_row"])
 

@@ -5,7 +5,7 @@ The scan is one projection of built-in functions: no shuffle and no Python on th
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,7 @@ class Rule:
 
     kind: str
     pattern: str
-    min_length: int = 1
+    min_length: int = 0
     group: int = 0
 
 
@@ -141,12 +141,11 @@ def _find(kind: str, start: Column, end: Column, entropy: Column) -> Column:
 
 def _rule_finds(text: Column, rule: Rule) -> Column:
     def is_long_enough(match: Column) -> Column:
-        part = F.regexp_extract(
-            match.value, rule.pattern, rule.group
-        ) if rule.group else match.value
-        return F.length(part) >= rule.min_length
+        return F.length(F.regexp_extract(match.value, rule.pattern, rule.group)) >= rule.min_length
 
-    matches = F.filter(regexp_spans(text, rule.pattern), is_long_enough)
+    matches = regexp_spans(text, rule.pattern)
+    if rule.min_length:
+        matches = F.filter(matches, is_long_enough)
     return F.transform(matches, lambda match: _find(rule.kind, match.start, match.end, F.lit(None)))
 
 
@@ -200,7 +199,7 @@ def _without_covered(finds: Column, kinds: Sequence[str]) -> Column:
     return let(_ordered(finds, kinds, lambda find: [find.start, -find.end]), sweep)
 
 
-def _ordered(finds: Column, kinds: Sequence[str], keys) -> Column:
+def _ordered(finds: Column, kinds: Sequence[str], keys: Callable[[Column], list[Column]]) -> Column:
     """Sort by the integers that ``keys`` gives for a find, then by kind as listed."""
 
     def keyed(find: Column) -> Column:

@@ -29,10 +29,9 @@ def describe_documents(docs: DataFrame, topic_words: Mapping[str, str] = TOPIC_W
 
     def strongest(hits: Column) -> Column:
         votes = F.array(*(F.size(F.array_intersect(words, hits)) for words in vocabularies))
-        winner = F.array_position(votes, F.array_max(votes)).cast("int")
-        return F.when(
-            F.size(hits) > 0, F.element_at(F.lit(list(topic_words)), winner)
-        ).otherwise(GENERAL)
+        place = F.array_position(votes, F.array_max(votes)).cast("int")
+        winner = F.element_at(F.lit(list(topic_words)), place)
+        return F.when(F.size(hits) > 0, winner).otherwise(GENERAL)
 
     text = F.lower(F.coalesce("text", F.lit("")))
     split = docs.withColumn("tokens", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wardhouse.llm.urls import url_host, url_path
 from wardhouse.llm.word_segmentation import segment_names
 from wardhouse.operators.joins import lookup
+from wardhouse.operators.rows import named
 from wardhouse.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -73,9 +74,8 @@ def filter_urls(
     """
     shapes = _segmented_shapes(pages, lexicon)
     if labelled is None:
-        examples = shapes.withColumn(
-            "blocked", F.arrays_overlap("host_words", F.lit(list(abuse_words)))
-        )
+        is_abusive = F.arrays_overlap("host_words", F.lit(list(abuse_words)))
+        examples = shapes.withColumn("blocked", is_abusive)
     else:
         labels = labelled.select(_shape(_names()).alias("shape"), "blocked").dropna().distinct()
         examples = _segmented_shapes(labelled, lexicon).join(labels, "shape")
@@ -100,9 +100,7 @@ def filter_urls(
         "block_probability": 1 / (1 + F.exp(-F.col("log_odds"))),
     }
     kept = [F.col("page")[name].alias(name) for name in pages.columns if name.lower() not in added]
-    return lookup(rows, scores, ["shape"]).select(
-        *kept, *(column.alias(name) for name, column in added.items())
-    )
+    return lookup(rows, scores, ["shape"]).select(*kept, *named(**added))
 
 
 def visible_text(html: Column) -> Column:
@@ -140,9 +138,7 @@ def _segmented_shapes(urls: DataFrame, lexicon: DataFrame) -> DataFrame:
         return F.flatten(F.sort_array(F.collect_list(own))["words"])
 
     segmented = lookup(names, segment_names(names.dropna(), lexicon), ["name"])
-    shapes = segmented.groupBy("shape").agg(
-        words_of(0).alias("host_words"), words_of(1).alias("path_words")
-    )
+    shapes = segmented.groupBy("shape").agg(*named(host_words=words_of(0), path_words=words_of(1)))
     return materialize(shapes, "url-shapes")
 
 
@@ -173,9 +169,7 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     fitting = [
         F.when(
             F.concat(F.lit("."), host).endswith(f".{rule.host}") & path.startswith(rule.path),
-            F.struct(
-                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
-            ),
+            F.struct(named(rule=F.lit(rule.host + rule.path), verdict=F.lit(rule.verdict))),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]

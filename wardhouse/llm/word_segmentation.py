@@ -25,10 +25,8 @@ _WORD = r"(?<![\p{L}.])\p{L}++(?!\.\p{L})"
 
 def build_lexicon(texts: DataFrame, ranked_words: Sequence[str] = ()) -> DataFrame:
     """Each ``word`` and its ``log_p``: counts in ``text``, and Zipf's law on ``ranked_words``."""
-    words = texts.select(
-        F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).alias("word")
-    )
-    counts = materialize(words.groupBy("word").count(), "word-counts")
+    word = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).alias("word")
+    counts = materialize(texts.select(word).groupBy("word").count(), "word-counts")
     total = counts.agg(F.sum("count")).first()[0] or 1
     zipf = 1 / (np.arange(len(ranked_words)) + 10)
     prior = pa.table(
@@ -48,13 +46,11 @@ def segment_names(names: DataFrame, lexicon: DataFrame) -> DataFrame:
     @F.arrow_udf("array<string>")
     def words(some_names: pa.Array, known_words: pa.Array) -> pa.Array:
         pairs = zip(some_names.to_pylist(), known_words.to_pylist())
-        return pa.array(
-            [viterbi(name, dict(known)) for name, known in pairs], pa.list_(pa.string())
-        )
+        splits = [viterbi(name, dict(known)) for name, known in pairs]
+        return pa.array(splits, pa.list_(pa.string()))
 
-    parts = names.select("name").distinct().withColumn(
-        "word", F.explode(_substrings(F.col("name")))
-    )
+    substring = F.explode(_substrings(F.col("name")))
+    parts = names.select("name").distinct().withColumn("word", substring)
     known = F.collect_list(F.when(F.col("log_p").isNotNull(), F.struct("word", "log_p")))
     return (
         lookup(parts, lexicon, ["word"])
@@ -71,9 +67,8 @@ def viterbi(name: str, log_p: Mapping[str, float]) -> list[str]:
         options = []
         for length in range(1, end + 1):
             unknown = _UNKNOWN_WORD + length * _UNKNOWN_LETTER
-            options.append(
-                (best[end - length][0] + log_p.get(name[end - length : end], unknown), length)
-            )
+            last_word = log_p.get(name[end - length : end], unknown)
+            options.append((best[end - length][0] + last_word, length))
         best.append(max(options))
     words, end = [], len(name)
     while end:
