@@ -4,6 +4,8 @@ Each stage is stored as Parquet before the next one reads it, so a lost executor
 tasks at most. All stages but the last return the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from wardhouse.llm.pii import redact_pii
 from wardhouse.llm.queries import MIX_MARGINALS, MIX_TOKEN_SHARE
 from wardhouse.llm.tables import read_table
 from wardhouse.llm.topics import describe_documents
-from wardhouse.scratch import materialize
+from wardhouse.scratch import materialize_result, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +58,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``sf_dir``."""
+    """Apply all stages to the ``documents`` table in ``sf_dir``. Only the result stays stored."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    for number, (name, stage) in enumerate(STAGES):
+        before, docs = docs, materialize_result(partial(stage, spark, docs, sf_dir), name)
+        if number:
+            release(before)
     return docs
