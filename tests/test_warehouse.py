@@ -25,7 +25,7 @@ from wardhouse.resources import MOVED_FIELDS, Fallback
 from wardhouse.sources.datasets import Dataset
 from wardhouse.sources.files import OwnFolder
 from wardhouse.sources.recorded_api import RecordedApi
-from wardhouse.sources.tables import Table
+from wardhouse.sources.tables import Database, Table
 
 SITE = "https://clinic.example/r4"
 
@@ -75,6 +75,9 @@ def test_refreshes_add_only_new_files_and_place_late_versions(warehouse, drop, t
     warehouse.refresh(as_of=date(2024, 1, 1))
     changed = set(tmp_path.rglob("*.parquet")) ^ stored
     assert {file.parent.name for file in changed} == {"refresh_no=3"}
+    elsewhere = Database(warehouse.spark, str(tmp_path / "tables"), "opened_again")
+    assert Warehouse(elsewhere, SITE).open_tables().keys() == tables.keys()
+    assert warehouse.spark.table("opened_again.gold_patient_snapshot").first().city == "Bergen"
     older = warehouse.refresh(as_of=date(2028, 1, 1))["gold_patient_snapshot"]
     assert older.read().first().current_age == 28.0
 

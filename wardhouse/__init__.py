@@ -1,6 +1,14 @@
 """A PySpark warehouse for nested, changing clinical records."""
 
-from wardhouse.resources import CONDITION, ENCOUNTER, OBSERVATION, PATIENT, RESOURCES, Resource
+from wardhouse.resources import (
+    CONDITION,
+    ENCOUNTER,
+    OBSERVATION,
+    PATIENT,
+    RESOURCES,
+    Fallback,
+    Resource,
+)
 from wardhouse.session import build_session
 from wardhouse.sources.tables import Database
 from wardhouse.warehouse import Warehouse
@@ -12,6 +20,7 @@ __all__ = [
     "PATIENT",
     "RESOURCES",
     "Database",
+    "Fallback",
     "Resource",
     "Warehouse",
     "build_session",

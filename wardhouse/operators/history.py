@@ -105,9 +105,8 @@ def affected_versions(history: DataFrame, changes: DataFrame, versioning: Versio
     arriving = usable_changes(changes, versioning).groupBy(*versioning.keys)
     earliest = arriving.agg(F.min(versioning.sequence).alias("_earliest"))
     reached = F.col(END).isNull() | (F.col(END) > F.col("_earliest"))
-    return lookup(
-        history, earliest, versioning.keys, "inner"
-    ).where(reached).select(history.columns)
+    of_changed_keys = lookup(history, earliest, versioning.keys, "inner")
+    return of_changed_keys.where(reached).select(history.columns)
 
 
 def merge_actions(before: DataFrame, after: DataFrame, versioning: Versioning) -> DataFrame:

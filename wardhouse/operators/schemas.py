@@ -82,11 +82,12 @@ def record_shapes(
     unambiguous = F.when(
         text.rlike(r"\.0(?<=[0-9]{19}\.0)"), F.try_parse_json(replace_fractions(text, "0.5"))
     )
+    readable = F.when(F.isnotnull("record"), F.array(F.coalesce(unambiguous, "record")))
     unopened = records.select(
         group.alias("group"),
         F.array().cast("array<string>").alias("steps"),
-        F.explode(F.when(F.isnotnull("record"), F.array(F.coalesce(unambiguous, "record")))),
-    ).withColumnRenamed("col", "record")
+        F.explode(readable).alias("record"),
+    )
     while True:
         nodes = unopened.select("group", F.inline(F.expr(_nodes_sql("record", []))))
         different = nodes.withColumn("record", F.isnotnull("record")).distinct()

@@ -152,7 +152,7 @@ class Warehouse:
         day = (as_of or datetime.now(UTC).date()) if mart.dated else None
         sources = [(source or self).silver(resource) for resource in mart.sources]
         rows = mart.rows([open_rows(silver) for silver in sources], day)
-        gold = self.database.switched_table(mart.name, rows.schema, mart.comment, "gold")
+        gold = self._gold(mart, rows.schema)
         inputs = fingerprint(day, rows.dtypes, *(silver.content().token for silver in sources))
         if force or gold.content().note != inputs:
             gold.replace(rows, inputs)
@@ -178,6 +178,17 @@ class Warehouse:
         stale = [mart for mart in MARTS if any(source.name in remapped for source in mart.sources)]
         side_by_side(self.spark, partial(self.publish, as_of=as_of), stale)
 
+    def open_tables(self) -> dict[str, StoredTable]:
+        """The eleven tables by name, made known to the catalog without changing their rows."""
+        tables: dict[str, StoredTable] = {}
+        for resource in RESOURCES:
+            tables[resource.bronze_table] = self.bronze(resource)
+            tables[resource.silver_table] = self.silver(resource)
+        for mart in MARTS:
+            rows = mart.rows([self.current(source) for source in mart.sources])
+            tables[mart.name] = self._gold(mart, rows.schema)
+        return tables
+
     def bronze(self, resource: Resource) -> Table:
         """A resource's deliveries. Opening the table for the first time freezes its schema."""
         return self.database.table(
@@ -229,6 +240,9 @@ class Warehouse:
             stored.create_atomically(schema.json())
         return StructType.fromJson(json.loads(stored.read_text()))
 
+    def _gold(self, mart: Mart, schema: StructType) -> SwitchedTable:
+        return self.database.switched_table(mart.name, schema, mart.comment, "gold")
+
     def _merged_loads(self, resource: Resource) -> list[str]:
         return [unquote(name) for name in (self.database.root / f"merged/{resource.name}").names()]
 
