@@ -1,11 +1,14 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,8 +29,10 @@ _PIECES = pa.schema(
     }
 )
 _CHUNK_BYTES = 16 << 20
-_WORDS_PER_CALL = 1024
 _PIECES_PER_BATCH = 512
+# Latin, Greek and Cyrillic end here. Unicode normalisation never joins two of their letters.
+_ALPHABETS_END = 0x530
+_PROBE = " The  Émigré's ΟΔΟΣ,\n\twon't cost 1,50€... <|endoftext|>İt's e\u0301te\u0301! "
 
 
 def cut_pieces(
@@ -35,9 +40,9 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenize each whole ``text``, append ``end_id``, and cut after every ``capacity`` ids.
 
-    Gives ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before the piece), ``length``
-    and ``ids`` (little-endian unsigned 32-bit integers). A null or empty text is one piece that
-    holds ``end_id``. ``tokenizer`` names a file of the ``tokenizers`` library.
+    Gives ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before the piece),
+    ``length`` and ``ids`` (little-endian unsigned 32-bit integers). A null or empty text is one
+    piece that holds ``end_id``. ``tokenizer`` names a file of the ``tokenizers`` library.
     """
     cut = partial(_cut, read_vocabulary(tokenizer), capacity, end_id)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -47,11 +52,10 @@ def cut_pieces(
 def _cut(
     definition: str, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer, pieces = None, []
+    encode, pieces = None, []
     for chunk in text_chunks(batches, _CHUNK_BYTES):
-        tokenizer = tokenizer or Tokenizer.from_str(definition)
-        encode = _encode_by_word if _ignores_white_space(tokenizer) else _encode_whole
-        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encode(tokenizer, chunk["text"])):
+        encode = encode or _encoder(Tokenizer.from_str(definition))
+        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encode(chunk["text"])):
             ids = np.append(ids, end_id).astype("<u4")
             for number, start in enumerate(range(0, len(ids), capacity)):
                 part = ids[start : start + capacity]
@@ -63,30 +67,54 @@ def _cut(
         yield pa.record_batch(list(zip(*pieces)), schema=_PIECES)
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether a word has the same ids wherever it stands, and white space has none."""
-    text = " The  end,\n\tof it. "
-    whole = tokenizer.encode(text, add_special_tokens=False)
-    by_word = tokenizer.encode(text.split(), is_pretokenized=True, add_special_tokens=False)
-    return whole.ids == by_word.ids
-
-
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    for text in texts:
-        yield np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.int64)
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """Run the tokenizer on the distinct words only, and put each text together from their ids."""
-    words = split_words(texts)
-    ids, lengths = [], []
-    for first in range(0, len(words.vocabulary), _WORDS_PER_CALL):
-        some = words.vocabulary[first : first + _WORDS_PER_CALL].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int32), minlength=len(some)))
-    ids, lengths = np.concatenate(ids), np.concatenate(lengths)
-    starts = bounds_of(lengths)
-    for first, last in pairwise(words.bounds):
-        codes = words.codes[first:last]
-        yield ids[ranges(starts[codes], lengths[codes])]
+def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    """Word by word if the tokenizer then gives the same ids, which is several times faster."""
+
+    def encode_whole(texts: pa.Array) -> Iterator[np.ndarray]:
+        for text in texts:
+            yield np.array(tokenizer.encode(text.as_py(), add_special_tokens=False).ids, np.int32)
+
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return encode_whole
+    by_word, probe = _WordEncoder(tokenizer).encode, pa.array([_PROBE])
+    return by_word if np.array_equal(*by_word(probe), *encode_whole(probe)) else encode_whole
+
+
+class _WordEncoder:
+    """For tokenizers that drop white space and end a word where its letters end.
+
+    Each distinct word of a batch is tokenized once. Normalising costs the tokenizer more than
+    merging does, so it is asked once how it spells each letter, and words of such letters go
+    straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model, self._spellings = tokenizer, tokenizer.model, {}
+        for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+            normal = tokenizer.normalizer.normalize_str(f"a{letter}a")
+            (word, _), *others = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+            if not others:
+                self._spellings[ord(letter)] = word[1:-1]
+        self._letters = re.compile(f"[a{''.join(map(chr, self._spellings))}]+")
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        words = split_words(texts)
+        before_punctuation = f"^({self._letters.pattern})([[:punct:]])"
+        parts = split_words(
+            pc.replace_substring_regex(words.vocabulary, before_punctuation, r"\1 \2")
+        )
+        ids, lengths = array("i"), np.empty(len(parts.vocabulary), np.int64)
+        for number, part in enumerate(parts.vocabulary.to_numpy(zero_copy_only=False)):
+            own = self._part_ids(part)
+            ids.extend(own)
+            lengths[number] = len(own)
+        ids = np.asarray(ids)[ranges(bounds_of(lengths)[parts.codes], lengths[parts.codes])]
+        starts = bounds_of(lengths[parts.codes])[parts.bounds]
+        for first, last in pairwise(words.bounds):
+            codes = words.codes[first:last]
+            yield ids[ranges(starts[codes], starts[codes + 1] - starts[codes])]
+
+    def _part_ids(self, part: str) -> list[int]:
+        if self._letters.fullmatch(part):
+            return [token.id for token in self._model.tokenize(part.translate(self._spellings))]
+        return self._tokenizer.encode(part, add_special_tokens=False).ids
