@@ -57,7 +57,7 @@ def test_capped_fetch_says_so_and_backfill_gets_the_rest(spark, tmp_path, monkey
         "Patient",
     ]
     assert cli.main(["fetch", *run, "--max-pages", "1"]) == cli.CHAINS_FAILED
-    assert cli.main(["backfill", *run, "--since", "2025-03-08"]) == 0
+    assert cli.main(["backfill", *run, "--since", "2025-03-09"]) == 0
     assert spark.read.text(str(tmp_path / "landing/Patient")).count() == 4
 
 

@@ -89,8 +89,10 @@ def backfill_plan(
         F.col("objects_processed").alias("resource_type"),
         F.explode(finished_days.cast("array<date>")).alias("fetch_date"),
     )
+    # A sequence would count backwards from a first day that lies after the last.
+    days = F.when(F.lit(first_day <= last_day), F.sequence(F.lit(first_day), F.lit(last_day)))
     wanted = listing(audit_log.sparkSession, "resource_type", resource_types).withColumn(
-        "fetch_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
+        "fetch_date", F.explode(days)
     )
     # The calendar bounds this list: at most one entry per resource and day.
     gaps = wanted.join(covered, ["resource_type", "fetch_date"], "left_anti").collect()
