@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from tests.comparing import assert_same_rows
 from wardhouse.operators import joins
+from wardhouse.sources import switched
 from wardhouse.sources.switched import SwitchedTable
 from wardhouse.sources.tables import Database, Partitioning
 
@@ -61,7 +62,7 @@ def test_revising_writes_only_partitions_that_change_and_each_row_once(spark, ta
 
 
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
-def test_unchanged_rows_are_not_sorted_by_key(table, settings, monkeypatch, broadcast_bytes):
+def test_large_partitions_are_copied_unsorted(table, settings, monkeypatch, broadcast_bytes):
     plans, write = [], SwitchedTable.write_idle
 
     def note_plan(self, content, live):
@@ -70,6 +71,7 @@ def test_unchanged_rows_are_not_sorted_by_key(table, settings, monkeypatch, broa
 
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(switched, "SMALL_PARTITION_BYTES", 0)
     monkeypatch.setattr(SwitchedTable, "write_idle", note_plan)
     exchange(table, [2], [(2, "x")])
     above_the_stored_rows = plans[0].partition("FileScan")[0]

@@ -24,6 +24,8 @@ PERIOD = "stored_period"
 # The session setting that overrides each table's own period: "day", "week", "month" or "year".
 PARTITION_PERIOD = "spark.wardhouse.partitionPeriod"
 SHOWN_CONTENT = "content"
+# Partitions under this size are shuffled into one file again, so that they do not crumble.
+SMALL_PARTITION_BYTES = 32 << 20
 _WHOLE_TABLE = ""
 
 
@@ -85,13 +87,11 @@ class SwitchedTable:
         before = self.content()
         if self.period is None:
             self.write_idle(rows, before)
-            self._switch(before, {_WHOLE_TABLE}, (), note)
-            return
-        stale = self._idle_files(before)
-        self.write_idle(rows.withColumn(PERIOD, self.period).hint("rebalance", PERIOD), before)
-        written = [
-            name for name, files in self._idle_files(before).items() if files != stale.get(name)
-        ]
+            written = [_WHOLE_TABLE]
+        else:
+            written = self._write_partitions(
+                _gathered(rows.withColumn(PERIOD, self.period)), before
+            )
         self._switch(before, written, before.sides, note)
 
     def revise(
@@ -115,21 +115,18 @@ class SwitchedTable:
             cached(pick(self._stored([row[0] for row in holding]))) as old,
             cached(self._differences(old, rebuild(old.drop(PERIOD)), keys)) as differences,
         ):
-            touched, key_bytes = differences.agg(
-                F.array_union(F.collect_set(f"old.{PERIOD}"), F.collect_set(f"new.{PERIOD}")),
-                F.sum(F.octet_length(F.to_json("key"))),
-            ).first()
+            periods = F.array_union(F.collect_set(f"old.{PERIOD}"), F.collect_set(f"new.{PERIOD}"))
+            touched, key_bytes = differences.agg(periods, F.sum(F.length(F.to_json("key")))).first()
             if not touched:
                 return
             changed = probe_side(differences.select(F.col("key").alias("_key")), key_bytes)
-            kept = self._stored(touched).join(
-                changed, F.struct(*keys) == F.col("_key"), "left_anti"
-            )
-            added = differences.where("new IS NOT NULL").select("new.*").hint("rebalance", PERIOD)
-            stale = self._idle_files(before, touched)
-            self.write_idle(kept.unionByName(added), before)
-        fresh = self._idle_files(before, touched)
-        written = [name for name, files in fresh.items() if files != stale.get(name)]
+            kept = self._stored(touched).join(changed, F.struct(*keys) == F.col("_key"), "anti")
+            added = differences.where("new IS NOT NULL").select("new.*")
+            if self._are_small(before, touched):
+                rows = _gathered(kept.unionByName(added))
+            else:
+                rows = kept.unionByName(_gathered(added))
+            written = self._write_partitions(rows, before, touched)
         self._switch(before, written, touched, before.note)
 
     def write_idle(self, rows: DataFrame, live: Content) -> None:
@@ -167,6 +164,18 @@ class SwitchedTable:
         )
         self.spark.catalog.refreshTable(self.name)
 
+    def _write_partitions(
+        self, rows: DataFrame, live: Content, among: Collection[str] | None = None
+    ) -> list[str]:
+        """Write the idle sides, and tell which partitions got any rows."""
+        stale = self._idle_files(live, among)
+        self.write_idle(rows, live)
+        return [name for name, _ in self._idle_files(live, among).items() - stale.items()]
+
+    def _are_small(self, live: Content, partitions: Collection[str]) -> bool:
+        paths = (self._path(name, live.sides[name]) for name in live.sides.keys() & partitions)
+        return all(Location(self.spark, path).size() < SMALL_PARTITION_BYTES for path in paths)
+
     def _switch(
         self, before: Content, written: Collection[str], replaced: Collection[str], note: str
     ) -> None:
@@ -206,5 +215,10 @@ class SwitchedTable:
         return self.folder / f"_LIVE_{turn}"
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Rebalancing gives small partitions one file each and splits large ones."""
+    return rows.hint("rebalance", PERIOD)
+
+
 def _spec(partition: str) -> str:
     return f"PARTITION ({PERIOD} = {literal(partition)})"
