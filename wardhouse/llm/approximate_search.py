@@ -30,6 +30,7 @@ from wardhouse.scratch import materialize
 
 TILE_ROWS = 1500
 MAX_PROBES = 256
+_LEAST_BUCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -67,10 +68,11 @@ def build_index(
     draw = F.pmod(F.xxhash64(F.lit("sample"), "vec_id"), F.lit(max(1, count)))
     drawn = vectors.where(draw < 2 * sample_rows).orderBy(draw, "vec_id").limit(sample_rows)
     sample = materialize(drawn, "vector-sample")
+    # At most k rows per sampled vector.
     truth = F.broadcast(exact_neighbours(vectors, sample, k)).join(vectors, "vec_id").toArrow()
     asking = sample.toArrow().sort_by("vec_id")
     asked = as_matrix(asking["embedding"], width)
-    bits = max(1, round(math.log2(max(1, count / bucket_rows))), min(width.bit_length(), 5))
+    bits = round(math.log2(max(_LEAST_BUCKETS, count / bucket_rows)))
     family, probes, measured = _fit_probes(
         CrossPolytopeHash(asked.sum(axis=0) / max(1, len(asked)), tables, bits),
         asked,

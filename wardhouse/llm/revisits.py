@@ -112,6 +112,7 @@ def _with_original_row(captures: DataFrame) -> DataFrame:
         .withColumn("range", F.spark_partition_id()),
         "ranged-captures",
     )
+    # One row per shuffle partition, so it fits a single window and a broadcast.
     earlier_ranges = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranged.groupBy("range")
