@@ -65,7 +65,7 @@ def test_daily_run_publishes_despite_failed_chains_and_backfill_fills_gaps(
     spark, tmp_path, monkeypatch, capsys
 ):
     def answer(day):
-        record = {"id": f"made-up-{day}", "meta": {"lastUpdated": day}}
+        record = {"id": f"made-up-{day}", "meta": {"lastUpdated": day}, "sex": "other"}
         body = json.dumps({"entry": [{"resource": record}]})
         return f"{SITE}/Patient?_lastUpdated={day}", [(200, body)]
 
@@ -82,5 +82,9 @@ def test_daily_run_publishes_despite_failed_chains_and_backfill_fills_gaps(
     cli.main(["refresh", *run])
     assert spark.table("from_the_command_line.gold_patient_snapshot").count() == 2
     assert spark.table("from_the_command_line.audit_log").count() == 4
+    (tmp_path / "mapping.json").write_text('[["Patient", "gender", "sex"]]')
+    cli.main(["remap", *run, "--mapping", str(tmp_path / "mapping.json")])
+    cli.main(["publish", *run])
+    assert spark.table("from_the_command_line.gold_patient_snapshot").first().gender == "other"
     cli.main(["status", *stored])
     assert "is_fresh" in capsys.readouterr().out

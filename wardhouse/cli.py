@@ -85,6 +85,16 @@ def _refresh(options: argparse.Namespace) -> None:
     _warehouse(options).refresh(options.date)
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Publish the marts from stored silver alone."""
+    _warehouse(options).publish_marts(options.date)
+
+
+def _remap(options: argparse.Namespace) -> None:
+    """Rebuild histories from bronze, taking moved fields from rescued data."""
+    _warehouse(options).remap(Fallback.from_json(options.mapping.read_text()), options.date)
+
+
 def _daily(options: argparse.Namespace) -> int:
     """Fetch, then refresh."""
     status = _fetch(options)
@@ -193,6 +203,11 @@ def _parser() -> argparse.ArgumentParser:
     add("daily", _daily, fetching)
     add("fetch", _fetch, fetching)
     add("refresh", _refresh, loading)
+    add("publish", _publish, loading)
+    remap = add("remap", _remap, loading)
+    remap.add_argument(
+        "--mapping", required=True, type=Path, help="JSON list of [resource, column, rescued path]"
+    )
     backfill = add("backfill", _backfill, fetching)
     backfill.add_argument("--since", required=True, type=date.fromisoformat)
     add("status", _status, stored)

@@ -59,9 +59,8 @@ def load_metrics(bronze: Mapping[Resource, DataFrame], wanted: Column | None = N
         *named(is_version=is_version, loaded=F.min("loaded"), **counts)
     )
     if wanted is not None:
-        groups = groups.join(
-            delivered.where(~wanted).select(*VERSION).distinct(), VERSION, "left_anti"
-        )
+        known = delivered.where(~wanted).select(*VERSION).distinct()
+        groups = groups.join(known, VERSION, "left_anti")
     of_load = {name: F.sum(F.when(~F.col("is_version"), F.col(name))) for name in counts}
     return (
         groups.groupBy("resource_type", F.col("loaded").alias(LOAD[1]))
