@@ -27,6 +27,8 @@ MAX_LANGUAGES = 256
 # The share of each language's probability that is spread evenly over all pieces.
 SMOOTHING = 1e-3
 _CHUNK_BYTES = 8 << 20
+_STRATUM_DOCS = 25
+_DRAWS = 1 << 52
 
 
 @dataclass(frozen=True)
@@ -124,18 +126,20 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 
 def _sample(labelled: DataFrame, sizes: dict[str, int], bound: int) -> DataFrame:
-    """The ``bound`` lowest draws of each language. Only about twice as many reach the shuffle."""
+    """At most ``bound`` documents of each language; only about twice as many reach the shuffle.
+
+    A language is dealt into strata that each keep their lowest draws, so no task ranks all of it.
+    """
     language = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
-    cutoffs = F.lit([2 * (bound + 16) / size for size in sizes.values()])
-    rank = F.row_number().over(Window.partitionBy("language").orderBy("draw", "text"))
+    size, strata = F.get(F.lit(list(sizes.values())), "language"), max(1, bound // _STRATUM_DOCS)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS))
+    stratum = Window.partitionBy("language", F.col("draw") % strata).orderBy("draw", "text")
     return (
         labelled.select(language.alias("language"), draw.alias("draw"), whole_text().alias("text"))
-        .where(F.col("draw") < F.get(cutoffs, "language"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= bound)
+        .where(F.col("draw") / _DRAWS < 2 * (bound + _STRATUM_DOCS) / size)
+        .withColumn("rank", F.row_number().over(stratum))
+        .where((size <= bound) | (F.col("rank") <= bound // strata))
         .select("language", "text")
-        .repartition(min(labelled.sparkSession.sparkContext.defaultParallelism, 8 * len(sizes)))
     )
 
 
