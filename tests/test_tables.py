@@ -143,6 +143,12 @@ def test_table_of_the_same_name_elsewhere_is_left_alone(spark, database, table,
     assert_same_rows(table.read(), STORED)
 
 
+def test_files_in_another_layout_are_not_taken_for_an_empty_table(spark, database):
+    rows(spark, STORED).write.parquet((database.root / "items").path)
+    with pytest.raises(ValueError, match="another layout"):
+        open_table(database)
+
+
 def test_readers_keep_a_published_table_until_its_successor_is_complete(spark, database, tmp_path):
     report = database.publish("report", rows(spark, STORED), "", "gold")
     running_query = spark.table(report.name)

@@ -162,6 +162,8 @@ class Database:
         """Like ``table``, for one whose rows are replaced. Read it by name, not by folder."""
         table = SwitchedTable(self._qualified(name), self.root / name, period)
         partitioning = None if period is None else Partitioning(PERIOD, "string")
+        if any(not own.startswith(("side=", "_", ".")) for own in table.folder.names()):
+            raise ValueError(f"{table.folder.path} holds files in another layout; use a new root")
         with _REGISTERING:
             no_rows = table.folder / "side=none"
             known = self._register(table, no_rows, schema, comment, layer, partitioning)
