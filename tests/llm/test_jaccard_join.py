@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, jumbles, sorted_rows, sql_rows
+from wardhouse.llm import jaccard_join
 from wardhouse.llm.incidence import overlap_counts
 from wardhouse.llm.jaccard_join import Blocking, drop_near_duplicates, jaccard_components
 from wardhouse.llm.queries import NEAR_DUPLICATE_COMPONENTS_SQL, near_duplicate_components
@@ -43,6 +44,14 @@ def tangled_texts():
             words[chance.randrange(120)] = chance.choice(["x", "y"])
         texts.append(" ".join(words))
     texts += [f"{passage} {numbered(9000 + 100 * n, 9000 + 101 * n)}" for n in range(40)]
+    # Twins that are linked to each other, only through their template, or not at all.
+    for start, own in ((2000, 1), (3000, 8), (4000, 8)):
+        template = numbered(start, start + 50)
+        filled = [
+            f"{template} {numbered(at, at + own)}" for at in range(start + 100, start + 140, 10)
+        ]
+        texts += [*filled, filled[0]]
+    texts.append(numbered(3000, 3050))
     texts += jumbles(["a ", "B\t", "b\n"], 150, 14) + [None, "", " \n", "É", "é", "a\u00a0b", "a b"]
     chance.shuffle(texts)
     return texts
@@ -61,6 +70,24 @@ def test_components_and_links_equal_brute_force(spark, tangled_texts, min_percen
     assert sorted_rows(found) == brute_force(tangled_texts, min_percent, width)
 
 
+def test_a_crowd_filled_into_one_template_is_multiplied_as_one_row(spark, monkeypatch):
+    multiplied, multiply = [], jaccard_join._multiply
+
+    def count_rows(texts, members, *settings):
+        multiplied.append(members.count())
+        return multiply(texts, members, *settings)
+
+    monkeypatch.setattr(jaccard_join, "_multiply", count_rows)
+    text = F.concat_ws(
+        " ", F.lit(numbered(0, 60)), F.nullif("id", F.lit(7)), F.lit(numbered(60, 99))
+    )
+    found = jaccard_components(
+        spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    )
+    assert found.groupBy("component_id", "n_links").count().collect() == [(0, 29_999, 30_000)]
+    assert multiplied[0] < 10
+
+
 def test_the_panelled_product_equals_intersecting_sets():
     chance = random.Random(6)
     sets = [set(chance.sample(range(4000), chance.randint(0, 900))) for _ in range(30)]

@@ -47,10 +47,12 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """The positions at which a new run of equal values begins."""
-    begins = np.ones(len(values), bool)
-    begins[1:] = values[1:] != values[:-1]
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The positions at which a new run of equal values begins in any of the columns."""
+    begins = np.zeros(len(columns[0]), bool)
+    begins[:1] = True
+    for values in columns:
+        begins[1:] |= values[1:] != values[:-1]
     return np.flatnonzero(begins)
 
 

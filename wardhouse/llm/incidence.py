@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardhouse.llm.batches import as_lists, bounds_of, list_parts, ranges, run_starts, text_chunks
-from wardhouse.llm.shingles import CHUNK_BYTES, fingerprint, shingle_sets, shingled
+from wardhouse.llm.shingles import CHUNK_BYTES, fingerprint, mixed, shingle_sets, shingled
 from wardhouse.operators.skew import shuffle_tasks
 
 STRIPE_ENTRIES = 2_500_000
@@ -26,6 +26,7 @@ _MAX_CROWDED_COLUMNS = 200_000
 _SAMPLED_HOLDERS = 100
 _COUNTLESS = 1 << 62
 _LOW_BITS = (1 << 32) - 1
+_SHARED = "set_key long, holders long, anchor long, columns long, signature long"
 
 
 def shared_columns(
@@ -33,8 +34,8 @@ def shared_columns(
 ) -> DataFrame:
     """How many ``columns`` each ``set_key`` shares with others, by ``holders`` and ``anchor``.
 
-    A column's anchor is the least key among its holders. ``documents`` and ``entries`` are the
-    numbers of texts and of their shingles.
+    A column's anchor is the least key among its holders, and ``signature`` is the exclusive or of
+    the columns' hashes. ``documents`` and ``entries`` are the numbers of texts and their shingles.
 
     A column that alone would fill a fifth of a stripe is spread over all stripes instead. It then
     counts as more frequent than all others and is its own anchor.
@@ -51,9 +52,9 @@ def shared_columns(
 
     return (
         cells.groupBy("stripe")
-        .applyInArrow(count_holders, "set_key long, holders long, anchor long, columns long")
+        .applyInArrow(count_holders, _SHARED)
         .groupBy("set_key", "holders", "anchor")
-        .agg(F.sum("columns").alias("columns"))
+        .agg(F.sum("columns").alias("columns"), F.bit_xor("signature").alias("signature"))
     )
 
 
@@ -120,7 +121,7 @@ def _cut_into_stripes(
         stripe_of = (((hashes ^ salt) >> 32) % stripes).astype(np.min_scalar_type(stripes))
         order = stripe_of.argsort(kind="stable")
         stripe_of, owners = stripe_of[order], owners[order]
-        starts = np.union1d(run_starts(stripe_of), run_starts(owners))
+        starts = run_starts(stripe_of, owners)
         firsts = run_starts(stripe_of[starts])
         row_bounds, entry_bounds = np.append(firsts, len(starts)), np.append(starts, len(hashes))
         yield pa.record_batch(
@@ -146,14 +147,23 @@ def _count_holders(stripe: pa.Table, crowded: np.ndarray) -> pa.Table:
     sizes, names = np.diff(starts, append=len(cells)), (cells[starts] >> 32) & _LOW_BITS
     is_crowded = np.isin(names, crowded)
     shared = np.flatnonzero((sizes > 1) | is_crowded)
-    starts, sizes, is_crowded = starts[shared], sizes[shared], is_crowded[shared]
-    anchors = np.where(is_crowded, names[shared], keys[cells[starts] & _LOW_BITS])
-    entries = pa.table(
+    starts, sizes, names, is_crowded = (own[shared] for own in (starts, sizes, names, is_crowded))
+    holders = np.where(is_crowded, _COUNTLESS, sizes)
+    anchors = np.where(is_crowded, names, keys[cells[starts] & _LOW_BITS])
+    signatures = mixed([names, anchors, holders])
+
+    # Entries are put in order of their row and, within it, of their column's holders and anchor.
+    ranked = np.lexsort((anchors, holders))
+    rows = cells[ranges(starts[ranked], sizes[ranked])] & _LOW_BITS
+    by_row = rows.argsort(kind="stable")
+    rows, column_of = rows[by_row], np.repeat(ranked, sizes[ranked])[by_row]
+    firsts = run_starts(rows, holders[column_of], anchors[column_of])
+    return pa.table(
         {
-            "set_key": keys[cells[ranges(starts, sizes)] & _LOW_BITS],
-            "holders": np.repeat(np.where(is_crowded, _COUNTLESS, sizes), sizes),
-            "anchor": np.repeat(anchors, sizes),
+            "set_key": keys[rows[firsts]],
+            "holders": holders[column_of[firsts]],
+            "anchor": anchors[column_of[firsts]],
+            "columns": np.diff(firsts, append=len(rows)),
+            "signature": np.bitwise_xor.reduceat(signatures[column_of], firsts),
         }
     )
-    alike = entries.group_by(entries.column_names, use_threads=False)
-    return alike.aggregate([([], "count_all")]).rename_columns({"count_all": "columns"})

@@ -3,7 +3,8 @@
 With ``A`` the incidence matrix of documents by shingles, ``A @ A.T`` holds all overlaps. Only the
 blocks of it that can hold a link are computed:
 
-1. Documents with equal sets become one row.
+1. Documents with equal sets become one row. So do *twins*: sets of one size that differ only in
+   shingles which nobody else holds, such as the countless pages filled into one template.
 2. Columns are ordered from rare to frequent. Linked rows overlap in at least the threshold's share
    of either, so both have that share still ahead at their first common column. A row joins the
    blocks of just those early columns. Passages that many documents share come late, and pair
@@ -13,10 +14,11 @@ blocks of it that can hold a link are computed:
 """
 
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.llm.incidence import STRIPE_ENTRIES, overlap_counts, shared_columns
@@ -27,6 +29,9 @@ from wardhouse.operators.joins import lookup
 from wardhouse.scratch import materialize
 
 _SET = ["set_key", "set_check", "n_shingles"]
+_TWINS = ["signature", "n_shared", "n_shingles"]
+
+Counts = TypeVar("Counts", Column, np.ndarray)
 
 
 @dataclass(frozen=True)
@@ -66,16 +71,17 @@ def jaccard_components(
     )
     documents, entries = sets.agg(F.sum("copies"), F.sum("n_shingles")).first()
     shared = shared_columns(texts, width, documents or 0, entries or 0, blocking.stripe_entries)
-    members = materialize(_block_members(sets, shared, min_percent, blocking), "block-members")
-    linked = materialize(_multiply(texts, members, min_percent, width), "linked-sets")
-
-    degrees = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    components = connected_items(linked, "doc_id", "root", "component_id")
-    outcomes = sets.join(degrees, "doc_id", "left").join(components, "doc_id", "left")
-    outcomes = outcomes.where("n_shingles > 0").select(
+    candidates = materialize(_candidates(sets, shared, min_percent), "candidates")
+    twins = materialize(_twins(candidates), "twins")
+    members = materialize(_block_members(twins, blocking), "block-members")
+    linked = materialize(_multiply(texts, members, min_percent, width), "linked-rows")
+
+    found = lookup(candidates.select("doc_id", *_TWINS), _links(twins, linked, min_percent), _TWINS)
+    outcomes = sets.join(found.drop(*_TWINS), "doc_id", "left").where("n_shingles > 0")
+    outcomes = outcomes.select(
         *_SET,
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        (F.zeroifnull("links") + F.coalesce("linked_twins", "copies") - 1).alias("n_links"),
     )
     return lookup(described, outcomes, _SET).select(
         "doc_id",
@@ -102,25 +108,38 @@ def drop_near_duplicates(docs: DataFrame, min_percent: int = 80, width: int = 5)
     return filter_by_ids(kept, repeated, keep=False).unionByName(once.select("doc.*"))
 
 
-def _block_members(
-    sets: DataFrame, shared: DataFrame, min_percent: int, blocking: Blocking
-) -> DataFrame:
-    """The sets that may have a link, with the ``anchor`` and ``parts`` of each of their blocks."""
+def _candidates(sets: DataFrame, shared: DataFrame, min_percent: int) -> DataFrame:
+    """The sets that may have a link: what they share, and their early columns' ``anchors``."""
     from_frequent = Window.partitionBy("set_key").orderBy(F.desc("holders"), F.desc("anchor"))
-    memberships = materialize(
-        shared.withColumn("ahead", F.sum("columns").over(from_frequent))
+    ahead = {"ahead": F.sum("columns"), "signature": F.bit_xor("signature")}
+    return (
+        shared.withColumns({name: total.over(from_frequent) for name, total in ahead.items()})
         .join(sets, "set_key")
         .where(100 * F.col("ahead") >= min_percent * F.col("n_shingles"))
-        .select("set_key", "doc_id", "copies", "n_shingles", "anchor")
-        .distinct(),
-        "memberships",
-    )
-    parts = F.greatest(
-        F.count("*") / blocking.tile_rows, F.sum("n_shingles") / blocking.tile_entries
+        .groupBy("set_key", "doc_id", "copies", "n_shingles")
+        .agg(
+            F.max("ahead").alias("n_shared"),
+            F.max_by("signature", "ahead").alias("signature"),
+            F.collect_set("anchor").alias("anchors"),
+        )
     )
+
+
+def _twins(candidates: DataFrame) -> DataFrame:
+    """One row per family of twins: its first set, standing for the ``copies`` of them all."""
+    first = F.min_by(F.struct("doc_id", "set_key", "anchors"), "doc_id").alias("first")
+    families = candidates.groupBy(*_TWINS).agg(first, F.sum("copies").alias("copies"))
+    return families.select(*_TWINS, "first.*", "copies")
+
+
+def _block_members(twins: DataFrame, blocking: Blocking) -> DataFrame:
+    """The rows that are not alone in a block, with the ``anchor`` and ``parts`` of such blocks."""
+    memberships = twins.withColumn("anchor", F.explode("anchors")).drop("anchors")
+    members, entries = F.count("*"), F.sum("n_shingles")
+    parts = F.ceil(F.greatest(members / blocking.tile_rows, entries / blocking.tile_entries))
     blocks = (
         memberships.groupBy("anchor")
-        .agg(F.count("*").alias("members"), F.ceil(parts).cast("int").alias("parts"))
+        .agg(members.alias("members"), parts.cast("int").alias("parts"))
         .where("members > 1")
     )
     return (
@@ -130,8 +149,34 @@ def _block_members(
     )
 
 
+def _links(twins: DataFrame, linked: DataFrame, min_percent: int) -> DataFrame:
+    """The families with a link: their ``component_id``, and each member's ``links`` to others.
+
+    Two twins overlap in just what they share. Where that links them, ``linked_twins`` is the number
+    of documents in the family.
+    """
+    degrees = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    is_close = _is_link(F.col("n_shared"), 2 * F.col("n_shingles"), min_percent)
+    return (
+        twins.join(degrees, "doc_id", "left")
+        .join(connected_items(linked, "doc_id", "root", "component_id"), "doc_id", "left")
+        .where(is_close | F.col("links").isNotNull())
+        .select(
+            *_TWINS,
+            F.coalesce("component_id", "doc_id").alias("component_id"),
+            "links",
+            F.when(is_close, F.col("copies")).alias("linked_twins"),
+        )
+    )
+
+
+def _is_link(overlap: Counts, size_sum: Counts, min_percent: int) -> Counts:
+    """Whether an overlap reaches the bound that the two sets' sizes put on it."""
+    return (100 + min_percent) * overlap >= min_percent * size_sum
+
+
 def _multiply(texts: DataFrame, members: DataFrame, min_percent: int, width: int) -> DataFrame:
-    """Per tile and linked set: its ``doc_id``, and its ``root`` and ``links`` in the tile."""
+    """Per tile and linked row: its ``doc_id``, and its ``root`` and ``links`` in the tile."""
     earlier_blocks = F.filter("blocks.anchor", lambda other: other < F.col("anchor"))
     rows = (
         filter_by_ids(texts, members.select("doc_id"))
@@ -167,8 +212,7 @@ def _link_tile(tile: pa.Table, min_percent: int) -> pa.Table:
     sizes = tile["shingles"].combine_chunks().value_lengths().to_numpy().astype(np.int64)
 
     overlaps = overlap_counts(tile["shingles"], is_left, is_right)
-    size_sums = sizes[is_left, None] + sizes[is_right]
-    is_link = (100 + min_percent) * overlaps >= min_percent * size_sums
+    is_link = _is_link(overlaps, sizes[is_left, None] + sizes[is_right], min_percent)
     # A pair that meets in several blocks counts in the first of them.
     is_link &= overlap_counts(tile["earlier_blocks"], is_left, is_right) == 0
     left, right = np.nonzero(np.triu(is_link, 1) if left_part == right_part else is_link)

@@ -1,6 +1,6 @@
 """Texts as sets of word shingles, each shingle standing as its 64-bit hash."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -60,11 +60,17 @@ def shingled(text: Column, width: int, with_shingles: bool = False) -> Column:
     return describe.asNondeterministic()(text)
 
 
-def _window_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    """The hash of every ``width`` consecutive word hashes."""
-    hashes = np.zeros(max(0, len(words) - width + 1), np.uint64)
-    for offset in range(width):
-        hashes ^= words[offset : offset + len(hashes)]
+def mixed(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """One hash for each row of some columns of 64-bit integers. Their order matters."""
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for values in columns:
+        hashes ^= values.view(np.uint64)
         hashes *= _ODD_MULTIPLIER
         hashes ^= hashes >> np.uint64(32)
     return hashes.view(np.int64)
+
+
+def _window_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every ``width`` consecutive word hashes."""
+    windows = max(0, len(words) - width + 1)
+    return mixed([words[offset : offset + windows] for offset in range(width)])
