@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.incidence import STRIPE_ENTRIES, overlap_counts, shared_columns
 from wardhouse.llm.shingles import shingled
-from wardhouse.llm.tables import filter_by_ids, whole_text
+from wardhouse.llm.tables import filter_by_ids, limit_text_batches, whole_text
 from wardhouse.operators.components import connected_items
 from wardhouse.operators.joins import lookup
 from wardhouse.scratch import materialize
@@ -57,6 +57,7 @@ def jaccard_components(
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
+    limit_text_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna()
     described = materialize(
         texts.select("doc_id", shingled(F.col("text"), width).alias("set"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.batches import Words, segment_sums, split_words, text_chunks, text_slices
 from wardhouse.llm.lattice import PieceTrie
-from wardhouse.llm.tables import whole_text
+from wardhouse.llm.tables import limit_text_batches, whole_text
 from wardhouse.llm.vocabularies import byte_pieces
 from wardhouse.scratch import materialize
 
@@ -106,6 +106,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         slices = text_slices(texts, _CHUNK_BYTES * 8 // max(8, len(model.languages)))
         return pa.concat_arrays([model.predict(texts[rows]) for rows in slices])
 
+    limit_text_batches(docs.sparkSession)
     prediction = predict(whole_text())
     return docs.withColumns({name: prediction[name] for name in ("lang_pred", "score")})
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from wardhouse.llm.deobfuscation import Deobfuscated
-from wardhouse.llm.tables import whole_text
+from wardhouse.llm.tables import limit_text_batches, whole_text
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -56,6 +56,7 @@ def find_pii(docs: DataFrame) -> DataFrame:
     def spans(texts: pa.Array) -> pa.Array:
         return pa.array([pii_spans(text.as_py()) for text in texts], _SPANS)
 
+    limit_text_batches(docs.sparkSession)
     return docs.withColumn("pii", spans(whole_text()))
 
 
@@ -70,6 +71,7 @@ def redact_pii(docs: DataFrame) -> DataFrame:
     def redacted(texts: pa.Array) -> pa.Array:
         return pa.array((text and _masked(text) for text in texts.to_pylist()), pa.string())
 
+    limit_text_batches(docs.sparkSession)
     return docs.withColumn("text", redacted(F.make_valid_utf8("text")))
 
 

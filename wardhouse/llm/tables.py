@@ -7,6 +7,7 @@ from wardhouse.sources.files import Location
 
 BROADCAST_IDS = 2_000_000
 _BYTES_PER_CORE = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,6 +18,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows.repartition(cores) if is_small else rows
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Send texts to Python 8 MB at a time, unless the session has chosen a size.
+
+    Each task keeps several buffers of a batch's size outside the heap, and the default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 8 << 20)
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column with null read as empty, and broken UTF-8 as replacement characters."""
     return F.coalesce(F.make_valid_utf8(name), F.lit(""))

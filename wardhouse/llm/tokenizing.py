@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from wardhouse.llm.batches import bounds_of, ranges, split_words, text_chunks
-from wardhouse.llm.tables import whole_text
+from wardhouse.llm.tables import limit_text_batches, whole_text
 from wardhouse.llm.vocabularies import WORD_TOKENIZER, read_vocabulary
 
 END_OF_DOCUMENT = 1
@@ -28,7 +28,7 @@ _PIECES = pa.schema(
         "ids": pa.binary(),
     }
 )
-_CHUNK_BYTES = 16 << 20
+_CHUNK_BYTES = 8 << 20
 _PIECES_PER_BATCH = 512
 # Latin, Greek and Cyrillic end here. Unicode normalisation never joins two of their letters.
 _ALPHABETS_END = 0x530
@@ -44,6 +44,7 @@ def cut_pieces(
     ``length`` and ``ids`` (little-endian unsigned 32-bit integers). A null or empty text is one
     piece that holds ``end_id``. ``tokenizer`` names a file of the ``tokenizers`` library.
     """
+    limit_text_batches(docs.sparkSession)
     cut = partial(_cut, read_vocabulary(tokenizer), capacity, end_id)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
