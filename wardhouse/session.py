@@ -13,8 +13,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # One refresh compiles more classes than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Compressed rows are small, so the default of 1 MB leaves a day's changes to a single core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # One refresh compiles more classes than the default cache holds, and a class loader per stream
+    # would have it compile them again for each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution prints the plan after every stage, for a page that is switched off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column operation dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
