@@ -33,6 +33,13 @@ def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     before = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     for start, stop in pairwise([*run_starts(before // max_bytes), len(texts)]):
         yield slice(int(start), int(stop))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Arrow and NumPy each keep their own, and a worker outlives a task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.llm.batches import as_lists, bounds_of, list_parts, ranges, run_starts, text_chunks
+from wardhouse.llm.batches import (
+    as_lists,
+    list_parts,
+    ranges,
+    release_memory,
+    run_starts,
+    text_chunks,
+)
 from wardhouse.llm.shingles import CHUNK_BYTES, fingerprint, mixed, shingle_sets, shingled
 from wardhouse.operators.skew import shuffle_tasks
 
@@ -134,20 +141,30 @@ def _cut_into_stripes(
         )
 
 
-def _count_holders(stripe: pa.Table, crowded: np.ndarray) -> pa.Table:
+def _shared_cells(stripe: pa.Table, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stripe's sorted set keys, and its entries in shared columns as ``column << 32 | row``."""
     keys, lengths, columns = (
         list_parts(stripe[name])[0] for name in ("set_keys", "lengths", "columns")
     )
     # Copies of a text in different chunks bring the same row again.
-    keys, once = np.unique(keys, return_index=True)
-    cells = columns[ranges(bounds_of(lengths)[once], lengths[once])].astype(np.int64) << 32
-    cells |= np.repeat(np.arange(len(keys)), lengths[once])
+    keys, first_runs, rows = np.unique(keys, return_index=True, return_inverse=True)
+    is_first = first_runs[rows] == np.arange(len(rows))
+    cells = np.left_shift(columns[np.repeat(is_first, lengths)], 32, dtype=np.int64)
+    cells |= np.repeat(rows[is_first].astype(np.int32), lengths[is_first])
     cells.sort()
+    names = (cells >> 32).astype(np.uint32)
+    is_shared, repeats = np.isin(names, crowded), names[1:] == names[:-1]
+    is_shared[1:] |= repeats
+    is_shared[:-1] |= repeats
+    return keys, cells[is_shared]
+
+
+def _count_holders(stripe: pa.Table, crowded: np.ndarray) -> pa.Table:
+    keys, cells = _shared_cells(stripe, crowded)
+    release_memory()
     starts = run_starts(cells >> 32)
     sizes, names = np.diff(starts, append=len(cells)), (cells[starts] >> 32) & _LOW_BITS
     is_crowded = np.isin(names, crowded)
-    shared = np.flatnonzero((sizes > 1) | is_crowded)
-    starts, sizes, names, is_crowded = (own[shared] for own in (starts, sizes, names, is_crowded))
     holders = np.where(is_crowded, _COUNTLESS, sizes)
     anchors = np.where(is_crowded, names, keys[cells[starts] & _LOW_BITS])
     signatures = mixed([names, anchors, holders])

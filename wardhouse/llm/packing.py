@@ -11,10 +11,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardhouse.llm.batches import release_memory
 from wardhouse.llm.bin_completion import pack_bins
 from wardhouse.llm.tokenizing import END_OF_DOCUMENT, cut_pieces
 from wardhouse.llm.vocabularies import WORD_TOKENIZER
@@ -64,8 +66,8 @@ def pack_pieces(
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
 
     def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
-        bins, offsets = _place(shard["length"].to_pylist(), capacity, steps_per_piece)
+        release_memory()
+        bins, offsets = _place(shard, capacity, steps_per_piece)
         sequence_ids = pa.array(bins * shards + key[0].as_py())
         return shard.append_column("sequence_id", sequence_ids).append_column("offset", [offsets])
 
@@ -88,12 +90,11 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _place(
-    lengths: list[int], capacity: int, steps_per_piece: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _place(shard: pa.Table, capacity: int, steps_per_piece: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each piece and its offset there."""
-    waiting = defaultdict(list)
-    for row in reversed(range(len(lengths))):
+    lengths, waiting = shard["length"].to_pylist(), defaultdict(list)
+    last_first = pc.sort_indices(shard, [("doc_id", "descending"), ("piece", "descending")])
+    for row in last_first.to_pylist():
         waiting[lengths[row]].append(row)
     bins, offsets = np.empty((2, len(lengths)), np.int64)
     steps = max(_LEAST_STEPS, steps_per_piece * len(lengths))
