@@ -68,6 +68,50 @@ def test_payloads_survive_a_file_even_if_they_look_like_records(spark, tmp_path,
     assert [row.is_whole for row in rows] == [True, True, True, False]
 
 
+def test_a_damaged_gzip_member_costs_only_its_own_record(spark, tmp_path):
+    def member(name, body, level=9):
+        whole = record(name, "http://a/", 0, "response", 200, body=body) + b"\r\n\r\n"
+        return gzip.compress(whole, level)
+
+    noise = random.Random(1).randbytes(60_000)
+    packed, huge = member("bad", b"some words " * 99), member("bad", b"long " * 8_000_000)
+    damaged = [
+        packed[:30] + b"\xff" * 20 + packed[50:],
+        member("bad", b"true", level=0).replace(b"true", b"lies"),
+        huge[:-8] + bytes(8),
+        b"not gzip \x1f\x8b\x08 at all",
+        member("bad", noise, level=0)[:1000],
+    ]
+    members = [member(str(n), b"sound") + bad for n, bad in enumerate([*damaged, bytes(50)])]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
+    records = read_warc_files(spark, str(tmp_path))
+    whole = parse_records(records).where("is_whole").select("record_id", "payload").collect()
+    assert whole == [(str(n), b"sound") for n in range(6)]
+    kept_raw = records.where(~F.col("record").startswith(F.lit(b"WARC/"))).collect()
+    assert [row.record for row in kept_raw] == damaged
+
+
+def test_records_may_span_gzip_members(spark, tmp_path):
+    content = b"".join(response(str(n), "http://a/", n) + b"\r\n\r\n" for n in range(9))
+    members = (gzip.compress(content[at : at + 70]) for at in range(0, len(content), 70))
+    (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(b"").join(members))
+    rows = parse_records(read_warc_files(spark, str(tmp_path))).collect()
+    assert [(row.payload, row.is_whole) for row in rows] == [(b"%d" % n, True) for n in range(9)]
+
+
+def test_http_lines_may_end_in_a_bare_line_feed(spark):
+    bodies = [b"", b"\r\n\xff one\n\ntwo\r\n\r\nthree", b"\none\r\n\r\ntwo\n\nthree"]
+    blocks = [
+        line_end.join([b"HTTP/1.0 200 OK", b"A: 1,", b" 2", b"B: 3", blank_line + body])
+        for line_end in (b"\n", b"\r\n")
+        for blank_line in (b"\n", b"\r\n")
+        for body in bodies
+    ]
+    records = [b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%b" % (len(one), one) for one in blocks]
+    rows = parsed(spark, records).select("headers", "payload").collect()
+    assert rows == [([("A", "1, 2"), ("B", "3")], body) for body in bodies] * 4
+
+
 def test_the_as_of_join_equals_brute_force_on_a_crowded_url(spark):
     chance, captures = random.Random(7), []
     for number in range(600):

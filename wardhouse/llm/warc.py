@@ -1,8 +1,8 @@
 """Reading WARC files into one typed row per record."""
 
-import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -10,9 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BLANK_LINE = "\r\n\r\n"
 _LENGTH = re.compile(rb"(?im)^content-length:[ \t]*([0-9]{1,10})[ \t]*\r?$")
 _BATCH_BYTES = 8 << 20
+_GZIP_START = re.compile(b"\x1f\x8b\x08")
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+# Deflate expands about a thousandfold at most, so a step gives no more than 17 MB.
+_INFLATE_STEP = 16 << 10
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
@@ -20,6 +23,9 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
 
     Records are delimited by their declared length, so a payload may hold anything. Bytes between
     records are skipped, and a record that a file cuts off is returned as far as it goes.
+
+    A gzip member that cannot be inflated or fails its checksum is returned as its raw bytes, 8 MB
+    to a row, which never parse as a whole record. Reading goes on at the next sound member.
     """
     files = spark.read.format("binaryFile").load(path).select("content")
     return files.mapInArrow(_split_files, "record binary")
@@ -31,7 +37,8 @@ def parse_records(records: DataFrame) -> DataFrame:
     Gives ``record_id``, ``warc_type``, ``target_uri``, ``captured_at``, ``profile``,
     ``payload_digest``, ``is_whole`` (neither cut off nor marked as truncated), and the ``status``,
     ``headers`` (``name`` and ``value``, in order) and ``payload`` of the HTTP message. What is
-    missing or unreadable is null, so every input row gives one output row.
+    missing or unreadable is null, so every input row gives one output row. Lines may end in a bare
+    line feed, as some servers send them.
     """
     head, http_head = F.col("head"), F.col("http_head")
 
@@ -44,9 +51,11 @@ def parse_records(records: DataFrame) -> DataFrame:
         value = F.btrim(F.substr(line, F.length(name) + 2), F.lit(" \t"))
         return F.struct(name.alias("name"), value.alias("value"))
 
-    lines = F.split(F.regexp_replace(F.make_valid_utf8(http_head), r"\r\n[ \t]+", " "), "\r\n")
+    unfolded = F.regexp_replace(F.make_valid_utf8(http_head), r"\r?\n[ \t]+", " ")
+    lines = F.split(unfolded, r"\r\n?|\n")
     header_lines = F.filter(lines, lambda line, number: (number > 0) & line.contains(":"))
-    is_whole = (F.octet_length("block") == F.col("declared")) & field("WARC-Truncated").isNull()
+    has_its_length = F.octet_length("block") == F.col("declared")
+    is_whole = head.startswith("WARC/") & has_its_length & field("WARC-Truncated").isNull()
     utc_time = F.regexp_extract(field("WARC-Date"), r"^[0-9-]{10}T[0-9:.]+(Z|[+-][0-9:]+)$", 0)
     return (
         records.select("record", _head("record").alias("head"))
@@ -69,19 +78,21 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 
 def _head(message: str) -> Column:
-    return F.substring_index(F.col(message).cast("string"), _BLANK_LINE, 1)
+    """What precedes the last line feed before a blank line. A regex would alter invalid UTF-8."""
+    text = F.col(message).cast("string")
+    return F.least(*(F.substring_index(text, end, 1) for end in ("\n\r\n", "\n\n")))
 
 
 def _after(message: str, head: Column) -> Column:
-    return F.substr(F.col(message), F.octet_length(head) + len(_BLANK_LINE) + 1)
+    blank_line = F.octet_length(head) + 2
+    length = F.when(F.substring(message, blank_line, 1) == F.lit(b"\r"), 2).otherwise(1)
+    return F.substr(F.col(message), blank_line + length)
 
 
 def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, size = [], 0
     for content in (content for batch in batches for content in batch["content"]):
-        stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-        is_gzipped = stream.peek(2).startswith(b"\x1f\x8b")
-        for record in _records(gzip.GzipFile(fileobj=stream) if is_gzipped else stream):
+        for record in _file_records(memoryview(content.as_buffer())):
             records.append(record)
             size += len(record)
             if size >= _BATCH_BYTES:
@@ -91,21 +102,81 @@ def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"record": records})
 
 
+def _file_records(data: memoryview) -> Iterator[bytes]:
+    if not _GZIP_START.match(data):
+        yield from _records(io.BufferedReader(pa.BufferReader(data)))
+        return
+    while data:
+        members = _SoundMembers(data)
+        yield from _records(io.BufferedReader(members))
+        resume = _next_member(members.unread)
+        damaged, data = members.unread[:resume], members.unread[resume:]
+        for start in range(0, len(damaged), _BATCH_BYTES):
+            part = bytes(damaged[start : start + _BATCH_BYTES])
+            # Zeros after a member are padding.
+            if any(part):
+                yield part
+
+
 def _records(stream: BinaryIO) -> Iterator[bytes]:
     record = bytearray()
-    try:
-        for line in iter(stream.readline, b""):
-            if record or line.startswith(b"WARC/"):
-                record += line
-            if record and not line.strip():
-                declared = _LENGTH.search(bytes(record))
-                end = len(record) + (int(declared[1]) if declared else 0)
-                while part := stream.read1(min(end - len(record), _BATCH_BYTES)):
-                    record += part
-                yield bytes(record)
-                record.clear()
-    except EOFError:
-        # The last gzip member is cut off; what was read of it follows.
-        pass
+    for line in iter(stream.readline, b""):
+        if record or line.startswith(b"WARC/"):
+            record += line
+        if record and not line.strip():
+            declared = _LENGTH.search(bytes(record))
+            end = len(record) + (int(declared[1]) if declared else 0)
+            while part := stream.read1(min(end - len(record), _BATCH_BYTES)):
+                record += part
+            yield bytes(record)
+            record.clear()
     if record:
         yield bytes(record)
+
+
+class _SoundMembers(io.RawIOBase):
+    """The content of consecutive gzip members. It ends before a damaged one, left in ``unread``."""
+
+    def __init__(self, data: memoryview):
+        self.unread = data
+        self._parts, self._part = filter(None, self._inflate()), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        part = self._part or memoryview(next(self._parts, b""))
+        size = min(len(buffer), len(part))
+        buffer[:size], self._part = part[:size], part[size:]
+        return size
+
+    def _inflate(self) -> Iterator[bytearray]:
+        """A member's last 8 MB wait for its checksum, so that an altered record stays unfinished."""
+        while rest := self.unread:
+            member, held = zlib.decompressobj(_GZIP_FORMAT), bytearray()
+            while rest and not member.eof:
+                if len(held) > 2 * _BATCH_BYTES:
+                    yield held[:-_BATCH_BYTES]
+                    del held[:-_BATCH_BYTES]
+                step = rest[:_INFLATE_STEP]
+                try:
+                    held += member.decompress(step)
+                except zlib.error:
+                    return
+                rest = rest[len(step) - len(member.unused_data) :]
+            if not member.eof and _next_member(self.unread) < len(self.unread):
+                return
+            self.unread = rest
+            yield held
+
+
+def _next_member(data: memoryview) -> int:
+    """Where, after the first byte, a gzip member starts with a record; else the end of ``data``."""
+    for found in _GZIP_START.finditer(data, 1):
+        opening = data[found.start() : found.start() + _INFLATE_STEP]
+        try:
+            if zlib.decompressobj(_GZIP_FORMAT).decompress(opening, 5) == b"WARC/":
+                return found.start()
+        except zlib.error:
+            continue
+    return len(data)
