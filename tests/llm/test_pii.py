@@ -15,6 +15,7 @@ from wardhouse.llm.pii import KINDS, find_pii, pii_spans, redact_pii
 from wardhouse.llm.queries import personal_data_findings
 
 REWRITTEN = ["one ", " at ", "[dot]", " dot ", "%40", "ﬃ", "\u200b"]
+REWRITTEN += ["double ", "2O", " a b @ c . d e "]
 
 
 def digits_of(text):
@@ -72,11 +73,17 @@ def test_plain_spans_equal_a_plain_search():
         ("email", "j\u200bo@\u200bexam\u00adple.org"),
         ("email", "ﬁona@oﬃce.org"),
         ("email", "josé@example.org"),
+        ("email", "j o @ e x a m p l e . o r g"),
+        ("ip", "192.O.2.l7"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("ip", "١٩٢.٠.٢.١٧"),
         ("card", "four one one one 1111 1111 one-one-one-one"),
         ("card", "𝟒𝟏𝟏𝟏–𝟏𝟏𝟏𝟏–𝟏𝟏𝟏𝟏–𝟏𝟏𝟏𝟏"),
+        ("card", "4l11 1111 1I11 111l"),
+        ("phone", "+1 2O2 555 O143"),
+        ("phone", "+1 202 triple 5 0143"),
+        ("phone", "two oh two triple five oh one double four"),
         ("phone", "plus one, two oh two, Five Five Five, 0143"),
         ("phone", "+vier neun drei null fünf fünf fünf null eins zwei"),
         ("phone", "two zero two five five five zero one four three"),
@@ -97,6 +104,8 @@ def test_a_disguised_identifier_is_mapped_back_to_its_characters(kind, disguise)
         "We met at the dot com boom, at one point two years ago.",
         "Count: one two three four five six seven eight nine.",
         "Version 1.2.3 of 2024-01-15 costs 1,299.00, and 999.1.1.1 is no address.",
+        "Clause 4.1.2.ii allows 10l of oil, a double 6 or a triple one, lol.",
+        "Son 4111111 o 41111119, y a b c d e f g cuestan 3 @ 5.",
         "Привет, это обычный текст. Un deux trois, nous irons au bois.",
     ],
 )
@@ -114,7 +123,10 @@ def test_every_normalised_character_comes_from_the_source_in_order(parts):
     assert all(0 <= start < end <= len(source) for start, end in origins)
 
 
-@pytest.mark.parametrize("filler", ["a", "1", "1.", "1 ", "a@", "one ", " at ", "[", "é", "+1"])
+@pytest.mark.parametrize(
+    "filler",
+    ["a", "1", "1.", "1 ", "a@", "one ", " at ", "[", "é", "+1", "1o", "l.1", "a @ ", "double 1 "],
+)
 def test_time_is_linear_in_long_repetitive_texts(filler):
     text, started = filler * 200_000 + "; jo@example.org", time.process_time()
     assert ("email", len(text) - 14, len(text), True) in pii_spans(text)

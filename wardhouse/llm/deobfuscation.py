@@ -39,6 +39,8 @@ Edit = tuple[int, int, str]
 _PLAIN = {other: plain for plain, others in LOOKALIKES.items() for other in others}
 _DIGITS = {name: str(digit) for row in DIGIT_NAMES for digit, name in enumerate(row.split())}
 _DIGITS["oh"] = "0"
+_LETTER_DIGITS = {"o": "0", "i": "1", "l": "1"}
+_REPEATS = {"double": 2, "triple": 3}
 
 _AT, _DOT = "|".join(AT_NAMES), "|".join(DOT_NAMES)
 _OPEN, _CLOSE = r"[\[({<] ?", r" ?[\])}>]"
@@ -49,6 +51,12 @@ _NUMBER_GAP = rf"(?:[ ,.()\[\]{{}}-]|{_DOT}|dash){{0,5}}+"
 _NON_ASCII = re.compile(r"[^\x00-\x7f]")
 _NUMBER_TOKEN = re.compile(rf"plus|\+|{_NUMBER}")
 _NUMBER_RUN = re.compile(rf"(?<![a-z])(?:plus|\+|{_NUMBER})(?:{_NUMBER_GAP}{_NUMBER}){{2,}}+")
+_REPEATED_DIGIT = re.compile(rf"\b({'|'.join(_REPEATS)})[ -]([0-9]|{'|'.join(_DIGITS)})\b")
+_LETTER_BESIDE_DIGIT = re.compile("[0-9](?:[.-]?[oil]|(?<=[oil].)|(?<=[oil][.-].))")
+# A group of nothing but "i" is a Roman numeral, as in "clause 4.1.2.ii".
+_MIXED_GROUP = "(?:[oil]*+[0-9][0-9oil]*+|[ol]++)(?![a-z0-9])"
+_MIXED_NUMBER = re.compile(f"(?<![a-z0-9]){_MIXED_GROUP}(?:[.-]{_MIXED_GROUP})*+")
+_SPREAD_OUT = re.compile("(?<![a-z0-9])[a-z0-9](?: [a-z0-9@._+-](?![a-z0-9])){6,}+")
 _SPOKEN_GAP = re.compile("(?:[ ,-]|dash)+")
 _SPACED_AT = re.compile(
     rf" (?:{_AT}|@) (?=([a-z0-9-]{{1,63}}+(?:{_ANY_DOT}[a-z0-9-]{{1,63}}+){{1,8}}))"
@@ -92,7 +100,11 @@ class Deobfuscated:
 
     def __init__(self, source: str):
         self._steps = [fold_homoglyphs(source)]
-        for transducer in (escaped_marks, spelled_digits, spaced_ats, bracketed_marks, spaced_dots):
+        for transducer in (
+            *(escaped_marks, spread_addresses),
+            *(lookalike_digits, repeated_digits, spelled_digits),
+            *(spaced_ats, bracketed_marks, spaced_dots),
+        ):
             text = self._steps[-1].text
             self._steps.append(Rewrite(text, transducer(text)))
         self.text = self._steps[-1].text
@@ -127,6 +139,31 @@ def escaped_marks(text: str) -> Iterator[Edit]:
             yield *mark.span(), "." if mark[1] else "@"
 
 
+def spread_addresses(text: str) -> Iterator[Edit]:
+    """``j o @ h o s t . o r g``."""
+    if " @ " in text:
+        for run in _SPREAD_OUT.finditer(text):
+            if "@" in run[0]:
+                yield from ((gap, gap + 1, "") for gap in range(run.start() + 1, run.end(), 2))
+
+
+def lookalike_digits(text: str) -> Iterator[Edit]:
+    """``2O2`` and ``192.O.2.l7``: letters in a number that has at least as many real digits."""
+    if _LETTER_BESIDE_DIGIT.search(text):
+        for number in _MIXED_NUMBER.finditer(text):
+            letters = [at for at in range(*number.span()) if text[at] in _LETTER_DIGITS]
+            if len(letters) <= sum(map(str.isdigit, number[0])):
+                yield from ((at, at + 1, _LETTER_DIGITS[text[at]]) for at in letters)
+
+
+def repeated_digits(text: str) -> Iterator[Edit]:
+    """``double five`` to ``five five``, and ``triple 5`` to ``555``."""
+    if any(word in text for word in _REPEATS):
+        for phrase in _REPEATED_DIGIT.finditer(text):
+            gap = " " if phrase[2].isalpha() else ""
+            yield *phrase.span(), gap.join([phrase[2]] * _REPEATS[phrase[1]])
+
+
 def spelled_digits(text: str) -> Iterator[Edit]:
     """``plus four four, two oh 7946`` to ``+44207946``. It takes three numbers in a row."""
     for run in _NUMBER_RUN.finditer(text):
