@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.llm.incidence import STRIPE_ENTRIES, overlap_counts, shared_columns
 from wardhouse.llm.shingles import shingled
-from wardhouse.llm.tables import filter_by_ids, limit_text_batches, whole_text
+from wardhouse.llm.tables import filter_by_ids, limit_text_batches, one_row_per_id, whole_text
 from wardhouse.operators.components import connected_items
 from wardhouse.operators.joins import lookup
 from wardhouse.scratch import materialize
@@ -100,13 +100,8 @@ def drop_near_duplicates(docs: DataFrame, min_percent: int = 80, width: int = 5)
     losers = jaccard_components(docs, min_percent, width).where("doc_id != component_id")
     named = docs.where(F.col("doc_id").isNotNull())
     kept = filter_by_ids(named, materialize(losers.select("doc_id"), "duplicates"), keep=False)
-    counts = named.groupBy("doc_id").count()
-    repeated = materialize(counts.where("count > 1").select("doc_id"), "repeated-ids")
-    if repeated.isEmpty():
-        return kept
     longest = F.max_by(F.struct("*"), F.struct(F.length("text"), "text"))
-    once = filter_by_ids(kept, repeated).groupBy("doc_id").agg(longest.alias("doc"))
-    return filter_by_ids(kept, repeated, keep=False).unionByName(once.select("doc.*"))
+    return one_row_per_id(kept, named.select("doc_id"), longest)
 
 
 def _candidates(sets: DataFrame, shared: DataFrame, min_percent: int) -> DataFrame:

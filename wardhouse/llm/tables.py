@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardhouse.scratch import materialize
 from wardhouse.sources.files import Location
 
 BROADCAST_IDS = 2_000_000
@@ -32,6 +33,20 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(name), F.lit(""))
 
 
+def one_row_per_id(rows: DataFrame, ids: DataFrame, choice: Column) -> DataFrame:
+    """Replace the ``rows`` that share an id by the aggregate ``choice``, a struct of a whole row.
+
+    The single column of ``ids`` holds the id of every row, and may hold more. Only it and the rows
+    whose id it repeats are shuffled.
+    """
+    repeated = ids.groupBy(*ids.columns).count().where("count > 1").drop("count")
+    if repeated.isEmpty():
+        return rows
+    repeated = materialize(repeated, "repeated-ids")
+    once = filter_by_ids(rows, repeated).groupBy(*ids.columns).agg(choice.alias("row"))
+    return once.select("row.*").unionByName(filter_by_ids(rows, repeated, keep=False))
+
+
 def filter_by_ids(rows: DataFrame, ids: DataFrame, keep: bool = True) -> DataFrame:
     """Keep, or drop, the ``rows`` that the single integer column of ``ids`` names.
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardhouse.llm.batches import list_parts
+from wardhouse.llm.tables import one_row_per_id
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -17,11 +18,9 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     Of several such rows with one id, the lexicographically least vector counts.
     """
     is_finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
-    return (
-        rows.where(F.col("vec_id").isNotNull() & is_finite)
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min("embedding").alias("embedding"))
-    )
+    named = rows.select(F.col("vec_id").cast("long"), "embedding").dropna(subset="vec_id")
+    least = F.min(F.struct("vec_id", "embedding"))
+    return one_row_per_id(named.where(is_finite), named.select("vec_id"), least)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int = 1) -> np.ndarray:
