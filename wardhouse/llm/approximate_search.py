@@ -6,6 +6,7 @@ and the number of probes is fitted so that the recall, measured against brute fo
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -67,18 +68,14 @@ def build_index(
     width = 1 << ((longest or 1) - 1).bit_length()
     draw = F.pmod(F.xxhash64(F.lit("sample"), "vec_id"), F.lit(max(1, count)))
     drawn = vectors.where(draw < 2 * sample_rows).orderBy(draw, "vec_id").limit(sample_rows)
-    sample = materialize(drawn, "vector-sample")
-    # At most k rows per sampled vector.
-    truth = F.broadcast(exact_neighbours(vectors, sample, k)).join(vectors, "vec_id").toArrow()
-    asking = sample.toArrow().sort_by("vec_id")
-    asked = as_matrix(asking["embedding"], width)
+    sample = drawn.toArrow()
+    truth = _true_neighbours(vectors, sample, k)
+    asked, neighbours = (as_matrix(rows["embedding"], width) for rows in (sample, truth))
+    query_rows = pc.index_in(truth["query_id"], sample["vec_id"].combine_chunks()).to_numpy()
+    centre = asked.sum(axis=0) / max(1, len(asked))
     bits = round(math.log2(max(_LEAST_BUCKETS, count / bucket_rows)))
     family, probes, measured = _fit_probes(
-        CrossPolytopeHash(asked.sum(axis=0) / max(1, len(asked)), tables, bits),
-        asked,
-        pc.index_in(truth["query_id"], asking["vec_id"].combine_chunks()).to_numpy(),
-        as_matrix(truth["embedding"], width),
-        recall,
+        CrossPolytopeHash(centre, tables, bits), asked, query_rows, neighbours, recall
     )
     entries = materialize(vectors.withColumn("buckets", _buckets(family, 1)), "vector-index")
     return HashIndex(entries, family, k, probes, measured)
@@ -138,6 +135,20 @@ def _searchable(rows: DataFrame) -> DataFrame:
     return usable_vectors(rows.where(F.exists("embedding", lambda component: component != 0)))
 
 
+def _true_neighbours(vectors: DataFrame, sample: pa.Table, k: int) -> pa.Table:
+    """The ``k`` nearest of each sampled vector. The sample travels, and ``vectors`` stay put."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, TILE_ROWS):
+                tile = pa.table(batch.slice(start, TILE_ROWS)).sort_by("vec_id")
+                yield from _rerank(k, tile, sample).to_batches()
+
+    found = vectors.mapInArrow(search, "query_id long, vec_id long, score double")
+    # At most k rows per sampled vector.
+    return F.broadcast(best_per_query(found, F.asc("score"), k)).join(vectors, "vec_id").toArrow()
+
+
 def _fit_probes(
     family: CrossPolytopeHash,
     queries: np.ndarray,
