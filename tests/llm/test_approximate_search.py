@@ -60,6 +60,17 @@ def test_clustered_vectors_need_few_probes(spark):
     assert checked_recall(found, points, range(0, 3000, 50)) >= 0.95
 
 
+def test_more_tables_are_built_only_for_many_queries(spark):
+    points = np.random.default_rng(5).normal(size=(4000, 16))
+    table = embeddings(spark, enumerate(points.tolist()))
+    few, many = (build_index(table, bucket_rows=8, queries_per_vector=n) for n in (0.001, 10))
+    assert 2 == few.family.tables < many.family.tables
+    assert few.probes > many.probes
+    for index in (few, many):
+        found = nearest_neighbours(index, table.where("vec_id % 50 = 0"))
+        assert checked_recall(found, points, range(0, 4000, 50)) >= 0.95
+
+
 def test_uneven_lengths_and_a_crowd_of_copies_in_small_tiles(spark):
     chance = np.random.default_rng(3)
     points = chance.normal(size=(900, 12)) * chance.lognormal(0, 1, (900, 1))

@@ -3,6 +3,7 @@
 The index is a table of vectors with their buckets. Queries meet only the buckets that they probe,
 where candidates are reranked by their exact distance. The number of buckets grows with the data,
 and the number of probes is fitted so that the recall, measured against brute force, meets a target.
+A search shuffles every vector once per table, so few queries are best served by few tables.
 """
 
 import math
@@ -32,6 +33,8 @@ from wardhouse.scratch import materialize
 TILE_ROWS = 1500
 MAX_PROBES = 256
 _LEAST_BUCKETS = 32
+# Roughly how many pairs a tile compares in the time that it takes to shuffle one row to it.
+_PAIRS_PER_SHUFFLED_ROW = 200
 
 
 @dataclass(frozen=True)
@@ -52,12 +55,14 @@ def build_index(
     tables: int = 8,
     bucket_rows: int = 400,
     sample_rows: int = 256,
+    queries_per_vector: float | None = None,
 ) -> HashIndex:
     """Index every ``vec_id`` and ``embedding`` for searches of ``k`` neighbours.
 
     The centre and the number of probes are fitted on ``sample_rows`` vectors, whose true neighbours
     are found among all rows by brute force. If ``MAX_PROBES`` per table do not reach ``recall``,
-    the buckets are made coarser until they do.
+    the buckets are made coarser until they do. Given the expected ``queries_per_vector``, a half
+    and a quarter of the ``tables`` are fitted too, and the index that searches cheapest is built.
 
     Rows with a null id, and vectors that are null, zero or hold a null or non-finite component,
     take no part. An id counts once, with its least vector; shorter vectors are padded with zeros;
@@ -74,8 +79,13 @@ def build_index(
     query_rows = pc.index_in(truth["query_id"], sample["vec_id"].combine_chunks()).to_numpy()
     centre = asked.sum(axis=0) / max(1, len(asked))
     bits = round(math.log2(max(_LEAST_BUCKETS, count / bucket_rows)))
-    family, probes, measured = _fit_probes(
-        CrossPolytopeHash(centre, tables, bits), asked, query_rows, neighbours, recall
+    divisors = (1,) if queries_per_vector is None else (1, 2, 4)
+    fits = (
+        _fit_probes(CrossPolytopeHash(centre, number, bits), asked, query_rows, neighbours, recall)
+        for number in sorted({math.ceil(tables / divisor) for divisor in divisors})
+    )
+    family, probes, measured = min(
+        fits, key=lambda fit: _search_cost(*fit[:2], count, queries_per_vector or 0)
     )
     entries = materialize(vectors.withColumn("buckets", _buckets(family, 1)), "vector-index")
     return HashIndex(entries, family, k, probes, measured)
@@ -149,6 +159,14 @@ def _true_neighbours(vectors: DataFrame, sample: pa.Table, k: int) -> pa.Table:
     return F.broadcast(best_per_query(found, F.asc("score"), k)).join(vectors, "vec_id").toArrow()
 
 
+def _search_cost(
+    family: CrossPolytopeHash, probes: int, count: int, queries_per_vector: float
+) -> float:
+    """The work of a search among ``count`` vectors, in shuffled rows per vector."""
+    per_probe = 1 + count / (1 << family.bits) / _PAIRS_PER_SHUFFLED_ROW
+    return family.tables * (1 + queries_per_vector * probes * per_probe)
+
+
 def _fit_probes(
     family: CrossPolytopeHash,
     queries: np.ndarray,

@@ -31,6 +31,7 @@ URL_RULES = (
 # Large sources are damped most, topics least.
 MIX_MARGINALS = (Marginal("source", 0.5), Marginal("lang", 0.7), Marginal("topic", 0.9))
 MIX_TOKEN_SHARE = 0.6
+VECTORS_PER_QUERY = 100
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,8 @@ def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, the ten nearest others that the hash tables find."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(build_index(vectors), _query_vectors(vectors))
+    index = build_index(vectors, queries_per_vector=1 / VECTORS_PER_QUERY)
+    return nearest_neighbours(index, _query_vectors(vectors))
 
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _query_vectors(vectors: DataFrame) -> DataFrame:
-    return vectors.where(F.col("vec_id") % 100 == 0)
+    return vectors.where(F.col("vec_id") % VECTORS_PER_QUERY == 0)
 
 
 def _span_report(docs: DataFrame, base: Column, spans: Column, kinds: Sequence[str]) -> DataFrame:
