@@ -72,3 +72,13 @@ def test_scores_that_cannot_be_exact_are_refused(spark):
 def test_the_job_equals_its_sql(spark, sample_dir):
     expected = sql_rows(HIGHEST_INNER_PRODUCTS_SQL, sample_dir, "embeddings")
     assert sorted_rows(highest_inner_products(spark, sample_dir)) == expected
+
+
+def test_one_tree_answers_more_queries_than_step_together():
+    chance = np.random.default_rng(9)
+    points, queries = chance.integers(-50, 50, (1024, 2)), chance.integers(-50, 50, (2500, 2))
+    own_rows, scores = np.arange(2500) % 1024, queries @ points.T
+    scores[np.arange(2500), own_rows] = LOWEST
+    rows, found = KdTree(points, leaf_rows=2).search(queries, own_rows, np.full(2500, LOWEST), 3)
+    assert (rows == np.argsort(-scores, kind="stable")[:, :3]).all()
+    assert (found == np.take_along_axis(scores, rows, axis=1)).all()

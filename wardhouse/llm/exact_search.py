@@ -3,6 +3,9 @@
 Vectors are dealt into shards and queries into blocks, both by a hash of their ids, so a task's
 memory is bounded however alike the vectors are. Each block first searches one shard. The k-th score
 found there goes along to all other shards, which open only the boxes that can still beat it.
+
+A shard is copied to every block and a block to every shard, so for a task of a given size the
+least is shuffled when both are equally large.
 """
 
 from functools import partial
@@ -31,7 +34,7 @@ def top_inner_products(
     k: int = 10,
     scale: int = 1024,
     shard_rows: int = 16_000,
-    block_rows: int = 4096,
+    block_rows: int = 16_000,
 ) -> DataFrame:
     """For each query, the ``k`` other vectors with the highest inner product; all if fewer.
 

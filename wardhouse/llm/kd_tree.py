@@ -9,6 +9,7 @@ from wardhouse.llm.batches import run_starts
 LEAF_ROWS = 128
 # Lower than any score, and exact both as a double and as a 64-bit integer.
 LOWEST = -(1 << 62)
+_FRONTIER_CELLS = 1 << 20
 
 
 class KdTree:
@@ -48,8 +49,19 @@ class KdTree:
         stay empty hold the row number ``size``.
 
         Every query has a frontier of its own and always opens the box that promises most, until no
-        box can beat its k-th score. The queries take their steps together, as array operations.
+        box can beat its k-th score. As many queries as fit a few megabytes of frontiers take their
+        steps together, as array operations.
         """
+        step = max(1, _FRONTIER_CELLS // (2 * self.leaves))
+        rows, scores = np.empty((len(queries), k), int), np.empty((len(queries), k), floors.dtype)
+        for start in range(0, len(queries), step):
+            some = slice(start, start + step)
+            rows[some], scores[some] = self._descend(queries[some], own_rows[some], floors[some], k)
+        return rows, scores
+
+    def _descend(
+        self, queries: np.ndarray, own_rows: np.ndarray, floors: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         rows, scores = np.full((len(queries), k), self.size), np.repeat(floors[:, None], k, axis=1)
         live = np.arange(len(queries))
         frontier = np.full((len(queries), 2 * self.leaves), LOWEST, queries.dtype)
