@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, jumbles, sorted_rows, sql_rows
@@ -12,6 +13,8 @@ from wardhouse.llm import jaccard_join
 from wardhouse.llm.incidence import overlap_counts
 from wardhouse.llm.jaccard_join import Blocking, drop_near_duplicates, jaccard_components
 from wardhouse.llm.queries import NEAR_DUPLICATE_COMPONENTS_SQL, near_duplicate_components
+from wardhouse.llm.shingles import mixed
+from wardhouse.operators.skew import shuffle_tasks
 
 
 def brute_force(texts, min_percent=80, width=5):
@@ -88,6 +91,19 @@ def test_a_crowd_filled_into_one_template_is_multiplied_as_one_row(spark, monkey
     assert multiplied[0] < 10
 
 
+def test_shingles_with_the_same_column_name_make_no_link(spark):
+    words = [f"own{number}" for number in range(2_000_000)]
+    hashes = mixed([np.array([xxhash.xxh3_64_intdigest(word.encode()) for word in words], "u8")])
+    columns = (hashes >> 32) % shuffle_tasks(spark) << 32 | hashes & 0xFFFFFFFF
+    order = columns.argsort()
+    alike = np.flatnonzero(np.diff(columns[order]) == 0)[0]
+    one, other = (words[row] for row in order[alike : alike + 2])
+    # They share 15 of 21 words. Taking those two for one would make it 16 of 20, and a link.
+    texts = [f"{numbered(0, 15)} a b {one}", f"{numbered(0, 15)} c d {other}"]
+    found = jaccard_components(documents(spark, texts), width=1)
+    assert sorted_rows(found) == [(0, 18, 0, 0), (1, 18, 1, 0)]
+
+
 def test_the_panelled_product_equals_intersecting_sets():
     chance = random.Random(6)
     sets = [set(chance.sample(range(4000), chance.randint(0, 900))) for _ in range(30)]

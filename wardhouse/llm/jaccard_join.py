@@ -30,6 +30,8 @@ from wardhouse.scratch import materialize
 
 _SET = ["set_key", "set_check", "n_shingles"]
 _TWINS = ["signature", "n_shared", "n_shingles"]
+# A column with fewer holders may be different shingles that happen to have the same short name.
+_CERTAIN_HOLDERS = 4
 
 Counts = TypeVar("Counts", Column, np.ndarray)
 
@@ -105,7 +107,13 @@ def drop_near_duplicates(docs: DataFrame, min_percent: int = 80, width: int = 5)
 
 
 def _candidates(sets: DataFrame, shared: DataFrame, min_percent: int) -> DataFrame:
-    """The sets that may have a link: what they share, and their early columns' ``anchors``."""
+    """The sets that may have a link: what they share, and their early columns' ``anchors``.
+
+    A set with an uncertain column signs with its own key. It is then nobody's twin, and its
+    overlaps are counted from its shingles.
+    """
+    is_certain = F.min("holders") >= _CERTAIN_HOLDERS
+    signature = F.when(is_certain, F.max_by("signature", "ahead")).otherwise(F.col("set_key"))
     from_frequent = Window.partitionBy("set_key").orderBy(F.desc("holders"), F.desc("anchor"))
     ahead = {"ahead": F.sum("columns"), "signature": F.bit_xor("signature")}
     return (
@@ -115,7 +123,7 @@ def _candidates(sets: DataFrame, shared: DataFrame, min_percent: int) -> DataFra
         .groupBy("set_key", "doc_id", "copies", "n_shingles")
         .agg(
             F.max("ahead").alias("n_shared"),
-            F.max_by("signature", "ahead").alias("signature"),
+            signature.alias("signature"),
             F.collect_set("anchor").alias("anchors"),
         )
     )
