@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import lookup, sift
 from wardhouse.operators.ordered import KeyOrder, running_max
 from wardhouse.operators.rows import greatest_per_key, having
 
@@ -100,12 +100,13 @@ def affected_versions(history: DataFrame, changes: DataFrame, versioning: Versio
     """The rows of ``history`` that ``changes`` may deliver again, or whose end they may move.
 
     Versions that ended before a key's earliest change are left out, so a long history costs little
-    to extend.
+    to extend. The rows of other keys are sifted out before the shuffle.
     """
     arriving = usable_changes(changes, versioning).groupBy(*versioning.keys)
     earliest = arriving.agg(F.min(versioning.sequence).alias("_earliest"))
     reached = F.col(END).isNull() | (F.col(END) > F.col("_earliest"))
-    of_changed_keys = lookup(history, earliest, versioning.keys, "inner")
+    candidates, _ = sift(history, changes, versioning.keys)
+    of_changed_keys = lookup(candidates, earliest, versioning.keys, "inner")
     return of_changed_keys.where(reached).select(history.columns)
 
 

@@ -1,6 +1,6 @@
 """Equi-joins shaped so that adaptive execution can split a hot key over many tasks.
 
-A side is broadcast only after it has been measured and found small.
+A side is broadcast only if its size is bounded, or has been measured and found small.
 """
 
 import math
@@ -13,6 +13,8 @@ from wardhouse.operators.skew import crowded_key_filter, shuffle_tasks
 
 BROADCAST_BYTES = 16 << 20
 _KEY_HASH = "_key_hash"
+# A sieve has at most this many words of 64 bits, however many keys it stands for.
+_SIEVE_WORDS = 1 << 20
 
 
 def lookup(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -23,7 +25,8 @@ def lookup(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "lef
     the key would be joined in place, and so would a later aggregation on it. Joining on the key's
     hash as well gives the join a partitioning of its own, so the split always applies.
     """
-    key_hash = F.xxhash64(*keys)
+    # Two bytes are enough to sort by, and a hash does not compress in the shuffle.
+    key_hash = F.xxhash64(*keys).bitwiseAND(0xFFFF)
     return (
         many.withColumn(_KEY_HASH, key_hash)
         .join(one.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
@@ -68,6 +71,27 @@ def join_on_grid(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return joined.drop("_row", "_column")
 
 
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, without shuffling them, into those whose key may be ``wanted`` and the rest.
+
+    The sieve is a Bloom filter: each wanted key sets four bits of one word. No wanted row ends up
+    in the rest, but the fuller the sieve, the more others pass, so an exact join must follow.
+    """
+    key_hash, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    word, bits = F.pmod(key_hash, F.lit(_SIEVE_WORDS)), F.lit(0).cast("long")
+    for shift in (32, 40, 48, 56):
+        place = F.shiftright(key_hash, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", one, place))
+    sieve = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
+def fits_broadcast(measured_bytes: int) -> bool:
+    """Whether a side of this size may be sent to every task."""
+    return measured_bytes <= BROADCAST_BYTES
+
+
 def probe_side(keys: DataFrame, measured_bytes: int) -> DataFrame:
     """Have a join look ``keys`` up in a hash table, so that its other side is not sorted."""
-    return keys.hint("broadcast" if measured_bytes <= BROADCAST_BYTES else "shuffle_hash")
+    return keys.hint("broadcast" if fits_broadcast(measured_bytes) else "shuffle_hash")

@@ -12,6 +12,7 @@ from wardhouse.functions.clinical import reference_id
 from wardhouse.functions.times import utc_date
 from wardhouse.operators.drift import RESCUED
 from wardhouse.operators.history import latest_versions, usable_changes
+from wardhouse.operators.joins import sift
 from wardhouse.operators.ordered import KeyOrder, running_min
 from wardhouse.operators.rows import having, listing, named, stack
 from wardhouse.operators.skew import per_key
@@ -40,8 +41,8 @@ def deliveries(bronze: Mapping[Resource, DataFrame]) -> DataFrame:
 def load_metrics(bronze: Mapping[Resource, DataFrame], wanted: Column | None = None) -> DataFrame:
     """Each load's rows, split into null keys, null sequences, new versions and duplicates.
 
-    ``wanted`` selects each resource's latest loads. These are read once, for both their own counts
-    and their versions; earlier ones are only asked which versions they hold.
+    ``wanted`` selects each resource's latest loads. These are grouped once, for both their own
+    counts and their versions; earlier ones are only asked which versions of those ids they hold.
     """
     delivered = deliveries(bronze)
     is_version = F.grouping("id") == 0
@@ -59,7 +60,8 @@ def load_metrics(bronze: Mapping[Resource, DataFrame], wanted: Column | None = N
         *named(is_version=is_version, loaded=F.min("loaded"), **counts)
     )
     if wanted is not None:
-        known = delivered.where(~wanted).select(*VERSION).distinct()
+        earlier, _ = sift(delivered.where(~wanted), rows, ["resource_type", "id"])
+        known = earlier.select(*VERSION).distinct()
         groups = groups.join(known, VERSION, "left_anti")
     of_load = {name: F.sum(F.when(~F.col("is_version"), F.col(name))) for name in counts}
     return (

@@ -7,6 +7,7 @@ repair.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardhouse.functions.sql_text import literal
 from wardhouse.functions.times import utc_date
-from wardhouse.operators.joins import probe_side
+from wardhouse.operators.joins import fits_broadcast, probe_side, sift
 from wardhouse.scratch import cached
 from wardhouse.sources.files import Location
 
@@ -24,8 +25,9 @@ PERIOD = "stored_period"
 # The session setting that overrides each table's own period: "day", "week", "month" or "year".
 PARTITION_PERIOD = "spark.wardhouse.partitionPeriod"
 SHOWN_CONTENT = "content"
-# Partitions under this size are shuffled into one file again, so that they do not crumble.
+# Partitions that together stay under this size are shuffled into one file each again.
 SMALL_PARTITION_BYTES = 32 << 20
+_ADDED_ROWS_PER_TASK = 250_000
 _WHOLE_TABLE = ""
 
 
@@ -104,7 +106,7 @@ class SwitchedTable:
 
         ``keys`` tell rows apart. The whole table is read only in the columns that ``pick`` looks
         at. Only partitions in which a row really changes are written, and their other rows are
-        copied without being sorted by key.
+        copied from file to file, without a shuffle, unless they are few.
         """
         before = self.content()
         if not before.sides:
@@ -116,16 +118,22 @@ class SwitchedTable:
             cached(self._differences(old, rebuild(old.drop(PERIOD)), keys)) as differences,
         ):
             periods = F.array_union(F.collect_set(f"old.{PERIOD}"), F.collect_set(f"new.{PERIOD}"))
-            touched, key_bytes = differences.agg(periods, F.sum(F.length(F.to_json("key")))).first()
+            sizes = F.count("*"), F.sum(F.length(F.to_json("key")))
+            touched, count, key_bytes = differences.agg(periods, *sizes).first()
             if not touched:
                 return
             changed = probe_side(differences.select(F.col("key").alias("_key")), key_bytes)
-            kept = self._stored(touched).join(changed, F.struct(*keys) == F.col("_key"), "anti")
+            stored, is_changed = self._stored(touched), F.struct(*keys) == F.col("_key")
             added = differences.where("new IS NOT NULL").select("new.*")
+            bundled = added.coalesce(math.ceil(count / _ADDED_ROWS_PER_TASK))
             if self._are_small(before, touched):
-                rows = _gathered(kept.unionByName(added))
+                rows = _gathered(stored.join(changed, is_changed, "anti").unionByName(added))
+            elif fits_broadcast(key_bytes):
+                rows = stored.join(changed, is_changed, "anti").unionByName(bundled)
             else:
-                rows = kept.unionByName(_gathered(added))
+                candidates, others = sift(stored, differences.select("key.*"), keys)
+                kept = candidates.join(changed, is_changed, "anti")
+                rows = _gathered(kept).unionByName(others).unionByName(bundled)
             written = self._write_partitions(rows, before, touched)
         self._switch(before, written, touched, before.note)
 
@@ -174,7 +182,7 @@ class SwitchedTable:
 
     def _are_small(self, live: Content, partitions: Collection[str]) -> bool:
         paths = (self._path(name, live.sides[name]) for name in live.sides.keys() & partitions)
-        return all(Location(self.spark, path).size() < SMALL_PARTITION_BYTES for path in paths)
+        return sum(Location(self.spark, path).size() for path in paths) < SMALL_PARTITION_BYTES
 
     def _switch(
         self, before: Content, written: Collection[str], replaced: Collection[str], note: str

@@ -19,7 +19,7 @@ from wardhouse.operators.history import (
     latest_versions,
     version_history,
 )
-from wardhouse.operators.joins import lookup
+from wardhouse.operators.joins import lookup, sift
 from wardhouse.resources import Fallback, Resource
 from wardhouse.scratch import cached
 from wardhouse.sources.switched import PERIOD, SwitchedTable, period_of
@@ -152,7 +152,9 @@ def _by_validity(spark: SparkSession, period: str) -> Column:
 
 
 def _of_changed_keys(rows: DataFrame, changes: DataFrame, versioning: Versioning) -> DataFrame:
-    return lookup(rows, changes.select(*versioning.keys).distinct(), versioning.keys, "left_semi")
+    keys = versioning.keys
+    candidates, _ = sift(rows, changes, keys)
+    return lookup(candidates, changes.select(*keys).distinct(), keys, "left_semi")
 
 
 def _merge_stream(
