@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
-from wardhouse import PATIENT
+from wardhouse import PATIENT, Warehouse
 from wardhouse.operators import joins
 from wardhouse.operators.history import latest_versions, version_history
 from wardhouse.plans.loads import load_metrics
@@ -17,6 +17,7 @@ from wardhouse.sources.datasets import records_schema
 from wardhouse.streaming import silver
 
 ROWS = 6000
+SITE = "https://clinic.example"
 
 
 def patients(spark, ids, month):
@@ -89,3 +90,32 @@ def test_sieve_loses_no_row_however_full_it_is(spark, monkeypatch, words):
     passed, others = joins.sift(rows, rows.where("id < 100"), ["key"])
     assert others.where("id % 500 < 100").isEmpty()
     assert_same_rows(passed.union(others), rows_of(rows))
+
+
+def test_restored_files_take_less_room_than_their_text(spark, database):
+    archive = patients(spark, range(ROWS), 1).selectExpr(
+        "bigint(id) AS file_id",
+        "'Patient' AS resource_type",
+        "DATE '2025-01-01' AS folder_date",
+        "extraction_timestamp AS landed_at",
+        "to_json(array(struct(id, meta))) AS content",
+    )
+    landing, kept = Warehouse(database, SITE).landing, ["file_id", "landed_at", "content"]
+    landing.restore(archive, ["Patient"], "archive")
+    assert landing.root.size() < archive.agg(F.sum(F.length("content"))).first()[0] / 2
+    assert_same_rows(landing.read("Patient").select(kept), rows_of(archive.select(kept)))
+
+
+def test_large_fetch_lands_compressed_and_unchanged(spark, database, tmp_path):
+    pages = patients(spark, range(2 * ROWS), 1).selectExpr(
+        "'Patient' AS resource_type",
+        "DATE '2025-01-01' AS fetch_date",
+        f"'{SITE}' AS base_url",
+        "array(to_json(struct(id, meta))) AS entries",
+    )
+    landing = Warehouse(database, SITE).landing
+    landing.land(pages, ["Patient"])
+    files = tmp_path.glob("tables/landing/Patient/date=2025-01-01/part-*")
+    assert [file.suffix for file in files] == [".gz", ".gz"]
+    lines = rows_of(pages.selectExpr("'[' || entries[0] || ']'"))
+    assert_same_rows(landing.read("Patient").select("content"), lines)

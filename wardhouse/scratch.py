@@ -35,10 +35,12 @@ def materialize(rows: DataFrame, label: str, compression: str | None = None) ->
     return stored
 
 
-def materialize_result(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+def materialize_result(
+    compute: Callable[[], DataFrame], label: str, compression: str | None = None
+) -> DataFrame:
     """Like ``materialize`` of ``compute()``, but what that stores on the way is removed."""
     with scratch_scope() as folders:
-        stored = materialize(compute(), label)
+        stored = materialize(compute(), label, compression)
         folders.remove(_FOLDERS[stored])
     _in_scope(_FOLDERS[stored])
     return stored

@@ -7,6 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+PARQUET_CODEC = "zstd"
+
 
 def fingerprint(*values: object) -> str:
     """A short name for some plain values that is the same in every run."""

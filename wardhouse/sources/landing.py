@@ -4,8 +4,9 @@ Files are never overwritten, because a file stream reads each path once and woul
 is fetched again. Any tool may drop files here.
 
 Restoring an archive file by file would create millions of tiny files, so ``restore`` packs them:
-each line then wraps one original file's text together with its id and landing time. The day folders
-of one restore lie together in ``<Resource>/restored=<name>/``, which appears in a single step.
+each line of a gzip file then wraps one original file's text together with its id and landing time.
+The day folders of one restore lie together in ``<Resource>/restored=<name>/``, which appears in a
+single step.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,6 +21,8 @@ from wardhouse.sources.paging import page_records
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FILES_PER_PACK = 10_000
+# One task reads a whole gzip file, so a pack must stay small.
+_PACK_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": str(_FILES_PER_PACK)}
 _PACKED = "packed_file"
 _PACKED_SCHEMA = f"{_PACKED} struct<file_id: bigint, landed_micros: bigint, content: string>"
 
@@ -37,7 +40,10 @@ class LandingZone:
             spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
     def land(self, pages: DataFrame, resource_types: Sequence[str]) -> None:
-        """Write the resources of every fetched page that has entries as one JSON array."""
+        """Write the resources of every fetched page that has entries as one JSON array.
+
+        A fetch of more pages than a pack holds lands in gzip files, with the same lines.
+        """
         line = F.concat(F.lit("["), F.array_join(page_records(), ","), F.lit("]"))
         lines = pages.where("entries IS NOT NULL").select(
             "resource_type",
@@ -45,9 +51,10 @@ class LandingZone:
             F.col("base_url").alias("share"),
             line.alias("line"),
         )
+        options = _PACK_OPTIONS if pages.count() > _FILES_PER_PACK else {}
         side_by_side(
             self.root.spark,
-            lambda name: self._write(lines, name, self._folder(name)),
+            lambda name: self._write(lines, name, self._folder(name), **options),
             resource_types,
         )
 
@@ -67,7 +74,7 @@ class LandingZone:
                 return
             draft = OwnFolder(self.root / "_restoring", resource_type)
             try:
-                self._write(lines, resource_type, draft.path)
+                self._write(lines, resource_type, draft.path, **_PACK_OPTIONS)
                 draft.rename_to(restored)
             finally:
                 draft.discard()
@@ -103,12 +110,12 @@ class LandingZone:
         folder.make_folder()
         return folder.path
 
-    def _write(self, lines: DataFrame, resource_type: str, folder: str) -> None:
+    def _write(self, lines: DataFrame, resource_type: str, folder: str, **options: str) -> None:
         """Write few files per day, and yet share a day with many pages among many tasks."""
         own = lines.where(F.col("resource_type") == resource_type)
         tasks = max(own.rdd.getNumPartitions(), self.root.spark.sparkContext.defaultParallelism)
         shares = own.repartition(tasks, "date", "share")
-        appending(shares.select("date", "line")).partitionBy("date").text(folder)
+        appending(shares.select("date", "line")).options(**options).partitionBy("date").text(folder)
 
 
 def _pages(lines: DataFrame) -> DataFrame:

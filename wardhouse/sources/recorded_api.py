@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wardhouse.operators.joins import lookup
 from wardhouse.operators.rows import stack
 from wardhouse.scratch import materialize
+from wardhouse.sources.files import PARQUET_CODEC
 from wardhouse.sources.http_chains import LOOP
 from wardhouse.sources.paging import CHAIN, PAGE_COLUMNS, leads_on, read_bundles
 
@@ -30,7 +31,7 @@ class RecordedApi:
         """
         if max_pages is not None and max_pages < 1:
             raise ValueError("max_pages must be at least 1")
-        bundles = materialize(read_bundles(self.responses), "bundles")
+        bundles = materialize(read_bundles(self.responses), "bundles", PARQUET_CODEC)
         links = bundles.where(leads_on()).select("url", F.array("next_url").alias("path"))
         strides = materialize(_extended(links, links, _STRIDE - 1), "strides")
         chains = plan.select(*CHAIN, F.array("url").alias("path"))

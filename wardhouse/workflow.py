@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from wardhouse.plans.audit import AUDIT_SCHEMA, audit_rows
 from wardhouse.resources import RESOURCE_TYPES
 from wardhouse.scratch import materialize_result, scratch_scope
+from wardhouse.sources.files import PARQUET_CODEC
 from wardhouse.sources.paging import LOOKBACK_DAYS, PagedApi, fetch_plan, unfinished_chains
 from wardhouse.sources.tables import Database, StoredTable, Table
 from wardhouse.warehouse import Warehouse
@@ -74,7 +75,7 @@ def land_chains(warehouse: Warehouse, api: PagedApi, plan: DataFrame, run: Fetch
     A failed request ends its own chain only, and the pages before it still land. A chain that the
     cap stops is recorded like a failed one.
     """
-    pages = materialize_result(lambda: api.fetch(plan, run.max_pages), "pages")
+    pages = materialize_result(lambda: api.fetch(plan, run.max_pages), "pages", PARQUET_CODEC)
     warehouse.landing.land(pages, run.resource_types)
     stopped = unfinished_chains(pages).withColumn("run_timestamp", F.lit(run.started))
     failed_chains(warehouse.database).append(stopped)
