@@ -119,3 +119,24 @@ def test_large_fetch_lands_compressed_and_unchanged(spark, database, tmp_path):
     assert [file.suffix for file in files] == [".gz", ".gz"]
     lines = rows_of(pages.selectExpr("'[' || entries[0] || ']'"))
     assert_same_rows(landing.read("Patient").select("content"), lines)
+
+
+def test_large_first_load_is_written_without_another_shuffle(spark, database, monkeypatch):
+    monkeypatch.setattr(silver, "LARGE_LOAD_ROWS", ROWS, raising=False)
+    history = silver.history_table(database, PATIENT)
+    changes = PATIENT.flatten(patients(spark, range(ROWS), 1).union(patients(spark, range(9), 2)))
+    with measured(spark) as ordering:
+        version_history(changes, PATIENT.versioning).write.save(format="noop", mode="append")
+    with measured(spark) as storing:
+        silver.merge_history(history, changes, PATIENT.versioning)
+    assert sum(storing.shuffled) < sum(ordering.shuffled) + ROWS / 10
+    assert_same_rows(history.read(), rows_of(version_history(changes, PATIENT.versioning)))
+
+
+def test_imported_rows_are_written_without_being_held_in_memory(spark, database):
+    rows = patients(spark, range(ROWS), 1)
+    with measured(spark) as figures:
+        bronze = Warehouse(database, SITE).import_bronze(PATIENT, rows, "Bodø 1/2")
+    assert max(figures.memory) == 0
+    assert bronze.partitions() == ["import-Bodø 1/2"]
+    assert_same_rows(PATIENT.flatten(bronze.read()), rows_of(PATIENT.flatten(rows)))

@@ -84,16 +84,18 @@ class SwitchedTable:
         """Whether no partition is live."""
         return not self.content().sides
 
-    def replace(self, rows: DataFrame, note: str = "") -> None:
-        """Make ``rows`` the whole content."""
+    def replace(self, rows: DataFrame, note: str = "", gather: bool = True) -> None:
+        """Make ``rows`` the whole content.
+
+        Without ``gather`` they are not shuffled: each task makes a file for each of its partitions.
+        """
         before = self.content()
         if self.period is None:
             self.write_idle(rows, before)
             written = [_WHOLE_TABLE]
         else:
-            written = self._write_partitions(
-                _gathered(rows.withColumn(PERIOD, self.period)), before
-            )
+            placed = rows.withColumn(PERIOD, self.period)
+            written = self._write_partitions(_gathered(placed) if gather else placed, before)
         self._switch(before, written, before.sides, note)
 
     def revise(

@@ -7,7 +7,7 @@ own.
 import threading
 from collections.abc import Mapping
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from wardhouse.functions.sql_text import literal, quoted, type_sql
 from wardhouse.functions.times import utc_month
-from wardhouse.sources.files import Location, appending, fingerprint
+from wardhouse.sources.files import Location, OwnFolder, appending, fingerprint
 from wardhouse.sources.switched import PERIOD, SHOWN_CONTENT, SwitchedTable
 
 _REGISTERING = threading.Lock()
@@ -73,6 +73,22 @@ class Table:
         """Replace the partitions that ``rows`` fall into, or all of an unpartitioned table."""
         self.write(self._clustered(rows), overwrite=True)
 
+    def add_partition(self, rows: DataFrame, value: str) -> None:
+        """Add ``rows`` as one partition, unless it exists. Naming it spares sorting them."""
+        column = self.partitioning.name
+        escaped = "".join(quote(char, safe="") if char.isascii() else char for char in value)
+        partition = self.folder / f"{column}={escaped}"
+        if not partition.exists() and not rows.isEmpty():
+            fitted = rows.to(self.spark.table(self.name).drop(column).schema)
+            draft = OwnFolder(self.folder, "_draft")
+            try:
+                fitted.write.parquet(draft.path)
+                draft.rename_to(partition)
+            finally:
+                draft.discard()
+        self.spark.catalog.recoverPartitions(self.name)
+        self.spark.catalog.refreshTable(self.name)
+
     def write(self, rows: DataFrame, overwrite: bool) -> None:
         """Write without a shuffle. Each task makes a file for every partition among its rows."""
         fitted = rows.withColumns(self._derived).to(self.spark.table(self.name).schema)

@@ -22,17 +22,20 @@ from wardhouse.operators.history import (
 from wardhouse.operators.joins import lookup, sift
 from wardhouse.resources import Fallback, Resource
 from wardhouse.scratch import cached
-from wardhouse.sources.switched import PERIOD, SwitchedTable, period_of
+from wardhouse.sources.switched import PARTITION_PERIOD, PERIOD, SwitchedTable, period_of
 from wardhouse.sources.tables import Database
 from wardhouse.streaming.batches import drain
 
+# A first load of at least this many changes is written by the tasks that order its versions.
+LARGE_LOAD_ROWS = 250_000
 _OPEN = "open-"
 
 
 def merge_history(history: SwitchedTable, changes: DataFrame, versioning: Versioning) -> None:
     """Put each change in its place among the stored versions and adjust the one before it."""
     if history.is_empty():
-        history.replace(version_history(changes, versioning), history.content().note)
+        versions = version_history(changes, versioning)
+        history.replace(versions, history.content().note, gather=_would_crumble(changes))
         return
     with cached(changes):
         history.revise(
@@ -151,6 +154,12 @@ def _by_validity(spark: SparkSession, period: str) -> Column:
     return F.concat(state, period_of(spark, F.coalesce(END, START), period))
 
 
+def _would_crumble(changes: DataFrame) -> bool:
+    """Whether the changes are too few, or the periods too short, for a file per task and period."""
+    is_short = changes.sparkSession.conf.get(PARTITION_PERIOD, None) in ("day", "week")
+    return is_short or changes.count() < LARGE_LOAD_ROWS
+
+
 def _of_changed_keys(rows: DataFrame, changes: DataFrame, versioning: Versioning) -> DataFrame:
     keys = versioning.keys
     candidates, _ = sift(rows, changes, keys)

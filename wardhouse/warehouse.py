@@ -9,7 +9,6 @@ from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardhouse import refresh_log
@@ -25,7 +24,6 @@ from wardhouse.sources.switched import SwitchedTable
 from wardhouse.sources.tables import Database, StoredTable, Table
 from wardhouse.streaming.bronze import (
     BY_LOAD,
-    LOAD_ID,
     bronze_rows,
     bronze_schema,
     first_load_schema,
@@ -122,10 +120,10 @@ class Warehouse:
     def import_bronze(self, resource: Resource, rows: DataFrame, name: str) -> Table:
         """Take over bronze rows that were loaded elsewhere. A ``name`` is imported only once."""
         bronze = self.bronze(resource)
-        tagged = rows.withColumn(LOAD_ID, F.lit(f"import-{name}"))
         # Stacking them under no stored rows adds the columns that they lack, at any depth.
-        widened = stack([bronze.read().where("false"), tagged])
-        (bronze.folder / f"_IMPORTED_{name}").once(lambda: bronze.overwrite(widened))
+        widened = stack([bronze.read().where("false"), rows])
+        receipt = bronze.folder / f"_IMPORTED_{name}"
+        receipt.once(lambda: bronze.add_partition(widened, f"import-{name}"))
         return bronze
 
     def merge_silver(self, resource: Resource) -> SwitchedTable:
