@@ -4,6 +4,7 @@ import uuid
 from contextlib import contextmanager
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from wardhouse import PATIENT, Warehouse
 from wardhouse.operators import joins
 from wardhouse.operators.history import latest_versions, version_history
 from wardhouse.plans.loads import load_metrics
+from wardhouse.plans.marts import PATIENT_SNAPSHOT
 from wardhouse.sources import switched
 from wardhouse.sources.datasets import records_schema
 from wardhouse.streaming import silver
@@ -140,3 +142,25 @@ def test_imported_rows_are_written_without_being_held_in_memory(spark, database)
     assert max(figures.memory) == 0
     assert bronze.partitions() == ["import-Bodø 1/2"]
     assert_same_rows(PATIENT.flatten(bronze.read()), rows_of(PATIENT.flatten(rows)))
+
+
+def test_every_layer_is_stored_with_zstd(spark, database, tmp_path):
+    warehouse = Warehouse(database, SITE)
+    warehouse.import_bronze(PATIENT, patients(spark, range(10), 1), "earlier")
+    warehouse.merge_silver(PATIENT)
+    warehouse.publish(PATIENT_SNAPSHOT)
+    for table in (PATIENT.bronze_table, PATIENT.silver_table, PATIENT_SNAPSHOT.name):
+        files = map(pq.read_metadata, (tmp_path / "tables" / table).rglob("*.parquet"))
+        codecs = {file.row_group(0).column(0).compression for file in files if file.num_rows}
+        assert codecs == {"ZSTD"}
+
+
+def test_history_files_are_in_time_order(spark, database, tmp_path):
+    history = silver.history_table(database, PATIENT)
+    scattered = F.expr("updated_at + make_dt_interval(0, 0, pmod(hash(patient_id), 1000))")
+    for ids in (range(100), range(100, 200)):
+        changes = PATIENT.flatten(patients(spark, ids, 1)).withColumn("updated_at", scattered)
+        silver.merge_history(history, changes, PATIENT.versioning)
+    files = map(pq.ParquetFile, tmp_path.rglob("*.parquet"))
+    times = [file.read()["updated_at"].to_pylist() for file in files]
+    assert times and times == list(map(sorted, times))

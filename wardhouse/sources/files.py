@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 PARQUET_CODEC = "zstd"
+# Merges and publishes write whole tables again, so a thorough compression pays.
+TABLE_OPTIONS = {"compression": PARQUET_CODEC, "parquet.compression.codec.zstd.level": "9"}
 
 
 def fingerprint(*values: object) -> str:

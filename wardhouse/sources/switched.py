@@ -19,7 +19,7 @@ from wardhouse.functions.sql_text import literal
 from wardhouse.functions.times import utc_date
 from wardhouse.operators.joins import fits_broadcast, probe_side, sift
 from wardhouse.scratch import cached
-from wardhouse.sources.files import Location
+from wardhouse.sources.files import TABLE_OPTIONS, Location
 
 PERIOD = "stored_period"
 # The session setting that overrides each table's own period: "day", "week", "month" or "year".
@@ -55,11 +55,15 @@ class Content:
 
 @dataclass(frozen=True, eq=False)
 class SwitchedTable:
-    """Get one from ``Database.switched_table``. ``period`` names each row's partition, if any."""
+    """Get one from ``Database.switched_table``. ``period`` names each row's partition, if any.
+
+    The files of a partition are sorted by ``order``, which puts like values side by side.
+    """
 
     name: str
     folder: Location
     period: Column | None
+    order: Sequence[str] = ()
 
     @property
     def spark(self) -> SparkSession:
@@ -143,12 +147,16 @@ class SwitchedTable:
         """Write ``rows`` over the idle sides of their partitions."""
         rows = rows.to(self.spark.table(self.name).schema)
         if self.period is None:
-            rows.write.parquet(self._path(_WHOLE_TABLE, live.idle_side(_WHOLE_TABLE)), "overwrite")
+            path = self._path(_WHOLE_TABLE, live.idle_side(_WHOLE_TABLE))
+            rows.write.options(**TABLE_OPTIONS).parquet(path, "overwrite")
             return
-        to_b = F.col(PERIOD).isin([name for name in live.sides if live.idle_side(name) == "b"])
-        writer = rows.withColumn("side", F.when(to_b, "b").otherwise("a")).write
+        on_a = [name for name in live.sides if live.idle_side(name) == "b"]
+        # An empty list would make the side a constant, and the writer would then drop the order.
+        to_b = F.col(PERIOD).isin(on_a or [_WHOLE_TABLE])
+        sided = rows.withColumn("side", F.when(to_b, "b").otherwise("a"))
+        writer = sided.sortWithinPartitions("side", PERIOD, *self.order).write
         writer.option("partitionOverwriteMode", "dynamic").partitionBy("side", PERIOD)
-        writer.parquet(self.folder.path, "overwrite")
+        writer.options(**TABLE_OPTIONS).parquet(self.folder.path, "overwrite")
 
     def show_in_catalog(self, live: Content, shown: Mapping[str, str] | None = None) -> None:
         """Point the catalog at the live sides, given the sides that it shows now, if known."""

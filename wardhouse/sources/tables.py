@@ -5,7 +5,7 @@ own.
 """
 
 import threading
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from wardhouse.functions.sql_text import literal, quoted, type_sql
 from wardhouse.functions.times import utc_month
-from wardhouse.sources.files import Location, OwnFolder, appending, fingerprint
+from wardhouse.sources.files import TABLE_OPTIONS, Location, OwnFolder, appending, fingerprint
 from wardhouse.sources.switched import PERIOD, SHOWN_CONTENT, SwitchedTable
 
 _REGISTERING = threading.Lock()
@@ -82,7 +82,7 @@ class Table:
             fitted = rows.to(self.spark.table(self.name).drop(column).schema)
             draft = OwnFolder(self.folder, "_draft")
             try:
-                fitted.write.parquet(draft.path)
+                fitted.write.options(**TABLE_OPTIONS).parquet(draft.path)
                 draft.rename_to(partition)
             finally:
                 draft.discard()
@@ -95,10 +95,11 @@ class Table:
         if overwrite:
             fitted.write.insertInto(self.name, overwrite=True)
         elif self.partitioning:
-            appending(fitted).partitionBy(self.partitioning.name).parquet(self.folder.path)
+            writer = appending(fitted).partitionBy(self.partitioning.name)
+            writer.options(**TABLE_OPTIONS).parquet(self.folder.path)
             self.spark.catalog.recoverPartitions(self.name)
         else:
-            appending(fitted).parquet(self.folder.path)
+            appending(fitted).options(**TABLE_OPTIONS).parquet(self.folder.path)
         self.spark.catalog.refreshTable(self.name)
 
     def missing(self, rows: DataFrame) -> DataFrame:
@@ -173,10 +174,16 @@ class Database:
         return table
 
     def switched_table(
-        self, name: str, schema: StructType, comment: str, layer: str, period: Column | None = None
+        self,
+        name: str,
+        schema: StructType,
+        comment: str,
+        layer: str,
+        period: Column | None = None,
+        order: Sequence[str] = (),
     ) -> SwitchedTable:
         """Like ``table``, for one whose rows are replaced. Read it by name, not by folder."""
-        table = SwitchedTable(self._qualified(name), self.root / name, period)
+        table = SwitchedTable(self._qualified(name), self.root / name, period, order)
         partitioning = None if period is None else Partitioning(PERIOD, "string")
         if any(not own.startswith(("side=", "_", ".")) for own in table.folder.names()):
             raise ValueError(f"{table.folder.path} holds files in another layout; use a new root")
@@ -208,11 +215,12 @@ class Database:
     ) -> dict[str, str]:
         """Enter the table into the catalog. If it is there already, returns its properties."""
         columns = {field.name: type_sql(field.dataType) for field in schema}
-        layout = ""
+        codec = ", ".join(f"{literal(key)} {literal(text)}" for key, text in TABLE_OPTIONS.items())
+        layout = f"OPTIONS ({codec})"
         if partitioning:
             columns[partitioning.name] = partitioning.data_type
             layout = (
-                "OPTIONS (partitionOverwriteMode 'dynamic') "
+                f"OPTIONS ({codec}, partitionOverwriteMode 'dynamic') "
                 f"PARTITIONED BY ({quoted(partitioning.name)})"
             )
         definitions = ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())

@@ -62,6 +62,7 @@ def history_table(database: Database, resource: Resource) -> SwitchedTable:
         f"Every version of each {resource.slug}, valid from {START} until {END}",
         "silver",
         _by_validity(database.spark, "month"),
+        [START],
     )
 
 
