@@ -13,6 +13,7 @@ from wardhouse import OBSERVATION, PATIENT, Warehouse
 from wardhouse.concurrency import side_by_side
 from wardhouse.jobs import histories, quality, reports
 from wardhouse.jobs.catalog import JOBS
+from wardhouse.operators import skew
 from wardhouse.operators.history import Versioning, version_history
 from wardhouse.operators.joins import join_children, join_many, lookup
 from wardhouse.operators.ordered import KeyOrder, running_sum
@@ -122,6 +123,23 @@ def test_ordered_work_on_ordinary_keys_takes_one_shuffle(spark, settings, odd_di
     assert_as_defined(result, name, odd_dir)
 
 
+@pytest.mark.parametrize("keys", ["key != 0", "key = 0"])
+def test_more_ordered_rows_get_more_tasks(crowded, settings, monkeypatch, keys):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(skew, "WINDOW_TASK_ROWS", ROWS // 100, raising=False)
+    summed = KeyOrder(["key"], ["at"]).transform_derived(
+        crowded.where(keys), lambda own, order: order.with_running(own, total=running_sum("at"))
+    )
+    assert largest_task_share(summed) < 0.1
+    assert plan_of(summed).count("Exchange") == (5 if keys == "key = 0" else 1)
+
+
+@pytest.mark.parametrize("name", ["observation_rolling_baseline", "patient_timeline"])
+def test_ordered_results_do_not_depend_on_the_size_of_tasks(spark, monkeypatch, sample_dir, name):
+    monkeypatch.setattr(skew, "WINDOW_TASK_ROWS", 1000)
+    assert_as_defined(JOBS[name](spark, sample_dir), name, sample_dir)
+
+
 def test_one_keys_product_is_shared_among_tasks(spark, settings):
     settings({"spark.sql.shuffle.partitions": "24"})
     left, right = (

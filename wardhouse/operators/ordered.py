@@ -19,7 +19,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardhouse.operators.skew import per_key
+from wardhouse.operators.skew import per_key, window_tasks
 from wardhouse.scratch import materialize
 
 _SLICE = "_slice"
@@ -53,11 +53,15 @@ def running_max(value: Column | str, after: bool = False) -> Running:
 
 @dataclass(frozen=True)
 class KeyOrder:
-    """The rows of each key in ascending ``order``. Without ``sliced``, plain windows are used."""
+    """The rows of each key in ascending ``order``. Without ``sliced``, plain windows are used.
+
+    ``tasks`` is the number of tasks that share the rows. By default the session chooses it.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     sliced: bool = True
+    tasks: int | None = None
 
     def with_previous(self, rows: DataFrame, **values: Column | str) -> DataFrame:
         """Add each of ``values`` as it is on the key's previous row. The order must not tie."""
@@ -82,10 +86,10 @@ class KeyOrder:
             carried[carry] = F.when(F.col(_ENVOY), total.aggregate(carry).over(frame))
             final[name] = total.combine(F.col(name), F.col(carry))
         local[_ENVOY] = F.row_number().over(self._in_slice.orderBy(*self.order)) == 1
+        within = self._slices(rows).withColumns(local)
+        across = self._dealt(within, _slice_unless_envoy()).withColumns(carried)
         return (
-            self._slices(rows)
-            .withColumns(local)
-            .withColumns(carried)
+            self._dealt(across, _SLICE)
             .withColumns({carry: F.max(carry).over(self._in_slice) for carry in carried})
             .withColumns(final)
             .select(*rows.columns, *totals)
@@ -96,14 +100,21 @@ class KeyOrder:
     ) -> DataFrame:
         """Apply ``steps`` as ``per_key`` does, giving them this order sliced where needed."""
         return per_key(
-            rows, self.keys, lambda own, crowded: steps(own, replace(self, sliced=crowded))
+            rows,
+            self.keys,
+            lambda own, crowded: steps(own, replace(self, sliced=crowded)),
+            self.tasks,
         )
 
     def transform_derived(
         self, rows: DataFrame, steps: Callable[[DataFrame, "KeyOrder"], DataFrame]
     ) -> DataFrame:
-        """Like ``transform``, for rows that are too costly to compute again just to count them."""
-        return self.transform(materialize(rows, "ordered"), steps)
+        """Like ``transform``, for rows that are too costly to compute again just to count them.
+
+        More rows get more tasks, so the memory of a task does not grow with them.
+        """
+        stored = materialize(rows, "ordered")
+        return replace(self, tasks=self.tasks or window_tasks(stored)).transform(stored, steps)
 
     def _with_neighbour(
         self,
@@ -118,16 +129,21 @@ class KeyOrder:
         # A struct is never null, which tells a neighbour's null value from a missing neighbour.
         own = F.named_struct(*(part for n, value in values.items() for part in (F.lit(n), value)))
         across_cut = shift(own).over(self._among_envoys.orderBy(*self.order))
+        local = {"_neighbour": shift(own).over(in_slice), _ENVOY: at_an_end}
         return (
-            self._slices(rows)
-            .withColumns({"_neighbour": shift(own).over(in_slice), _ENVOY: at_an_end})
+            self._dealt(self._slices(rows).withColumns(local), _slice_unless_envoy())
             .withColumn("_neighbour", F.coalesce("_neighbour", across_cut))
             .select(*rows.columns, "_neighbour.*")
         )
 
     def _slices(self, rows: DataFrame) -> DataFrame:
-        ranged = rows.repartitionByRange(*self.keys, *self.order)
-        return ranged.withColumn(_SLICE, F.spark_partition_id())
+        tasks = [self.tasks] if self.tasks else []
+        ranged = rows.repartitionByRange(*tasks, *self.keys, *self.order)
+        return self._dealt(ranged.withColumn(_SLICE, F.spark_partition_id()), _SLICE)
+
+    def _dealt(self, rows: DataFrame, part: Column | str) -> DataFrame:
+        """With ``tasks``, this takes the place of the shuffle that the next window would make."""
+        return rows.repartition(self.tasks, *self.keys, part) if self.tasks else rows
 
     @property
     def _in_slice(self) -> WindowSpec:
@@ -136,7 +152,11 @@ class KeyOrder:
     @property
     def _among_envoys(self) -> WindowSpec:
         """The envoys of a key's slices share a window; all other rows stay in their slice."""
-        return Window.partitionBy(*self.keys, F.when(~F.col(_ENVOY), F.col(_SLICE)))
+        return Window.partitionBy(*self.keys, _slice_unless_envoy())
+
+
+def _slice_unless_envoy() -> Column:
+    return F.when(~F.col(_ENVOY), F.col(_SLICE))
 
 
 def _frame(window: WindowSpec, order: Sequence[str], after: bool) -> WindowSpec:

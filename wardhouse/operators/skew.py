@@ -1,5 +1,6 @@
 """Keeping tasks balanced when keys or input files are not."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 # Keys with no more rows than this session setting are never worth splitting.
 CROWDED_KEY_ROWS = "spark.wardhouse.crowdedKeyRows"
 _DEFAULT_ROWS = 5000
+# Chained windows hold a task's rows several times over, uncompressed.
+WINDOW_TASK_ROWS = 100_000
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -15,7 +18,18 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def crowded_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def window_tasks(rows: DataFrame) -> int | None:
+    """Count ``rows``, and give the tasks that their windows need; ``None`` if one would do.
+
+    Adaptive execution goes by compressed bytes, and would give a task millions of narrow rows.
+    """
+    needed = math.ceil(rows.count() / WINDOW_TASK_ROWS)
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
+
+
+def crowded_key_filter(
+    rows: DataFrame, keys: Sequence[str], tasks: int | None = None
+) -> Column | None:
     """Count ``rows`` by key, and give a filter for the largest, or ``None`` if all are small.
 
     At most as many key hashes are fetched as a shuffle has tasks. That is enough: any other key
@@ -24,23 +38,26 @@ def crowded_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
     least = int(spark.conf.get(CROWDED_KEY_ROWS, str(_DEFAULT_ROWS)))
     counts = rows.groupBy(key_hash).count().where(F.col("count") > least)
-    largest = counts.orderBy(F.desc("count")).take(shuffle_tasks(spark))
+    largest = counts.orderBy(F.desc("count")).take(max(shuffle_tasks(spark), tasks or 0))
     return key_hash.isin([row[0] for row in largest]) if largest else None
 
 
 def per_key(
-    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame, bool], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    steps: Callable[[DataFrame, bool], DataFrame],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Apply ``steps``, which work key by key, to ordinary and to crowded keys apart.
 
     ``steps`` is told whether its keys are crowded. Ordinary ones come partitioned by key, so all
     their steps share that one shuffle. The keys are counted first; use this where they are cheap
-    to read.
+    to read. Without a number of ``tasks``, the session chooses it.
     """
-    crowded = crowded_key_filter(rows, keys)
+    crowded, by_key = crowded_key_filter(rows, keys, tasks), [tasks, *keys] if tasks else keys
     if crowded is None:
-        return steps(rows.repartition(*keys), False)
-    ordinary = steps(rows.where(~crowded).repartition(*keys), False)
+        return steps(rows.repartition(*by_key), False)
+    ordinary = steps(rows.where(~crowded).repartition(*by_key), False)
     return ordinary.unionByName(steps(rows.where(crowded), True))
 
 
